@@ -36,8 +36,11 @@ def cost_rollup(
         .when(F.grouping("month") == 0, "month")
         .otherwise("total")
     )
+    # Spark rolls an empty table up to no rows at all. A blank row makes sure of the grand total.
+    blank = usage.sparkSession.range(1).select()
     totals = (
         regions.attach(by_workspace, workspaces)
+        .unionByName(blank, allowMissingColumns=True)
         .rollup("month", "region", "product")
         .agg(
             grain.alias("grain"),
@@ -45,6 +48,7 @@ def cost_rollup(
             sum_or_zero("unpriced_records").alias("unpriced_records"),
             total_cost().alias("cost"),
         )
+        .filter((F.col("records") > 0) | (F.col("grain") == "total"))
     )
     return totals.select(
         "grain",
