@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from monthlake import schemas
 from monthlake.functions.dates import date_literal, utc_week
+from monthlake.schemas import JOB_KEY, SAMPLE_KEY
 from monthlake.storage.partitioned import PartitionedTable, shard_of
 
-SAMPLE_KEY = ["cluster_id", "instance_id", "start_time"]
-
 METRIC_HISTORY = schemas.extended(
     schemas.NODE_TIMELINE, first_loaded=schemas.DAY, last_loaded=schemas.DAY, week=schemas.DAY
 )
@@ -71,14 +70,14 @@ def merge_job_changes(catalog: PartitionedTable, changes: DataFrame, batch: int)
             "deleted": F.col("delete_time").isNotNull(),
             "first_batch": F.lit(batch),
             "last_batch": F.lit(batch),
-            "shard": shard_of("workspace_id", "job_id"),
+            "shard": shard_of(*JOB_KEY),
         }
     )
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         merged = (
             stored.unionByName(new)
-            .groupBy("shard", "workspace_id", "job_id")
+            .groupBy("shard", *JOB_KEY)
             .agg(
                 F.max(F.struct("change_time", "deleted", "name", "run_as")).alias("current"),
                 F.min("first_batch").alias("first_batch"),

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.nodes import CLUSTER_KEY, load_samples, node_samples
+from monthlake.compute.nodes import load_samples, node_samples
 from monthlake.functions.amounts import sum_or_zero, total_cost
 from monthlake.functions.dates import DAY, HOUR, MINUTE, slot_number, utc_date
 from monthlake.operators.ordered import accumulate, following, number_sessions, position
 from monthlake.operators.percentiles import exact_percentiles
 from monthlake.operators.pricing import priced_records
 from monthlake.operators.versions import greatest_version
+from monthlake.schemas import CLUSTER_KEY
 
 IDLE_CPU_PERCENT = 5
 TARGET_LOAD_PERCENT = 80

@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.functions.dates import utc_week
-
-CLUSTER_KEY = ["workspace_id", "cluster_id"]
-
-# Estimated percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 1000
+from monthlake.operators.percentiles import estimated_percentiles
+from monthlake.operators.versions import once_per
+from monthlake.schemas import SAMPLE_KEY
 
 
 def node_samples(timeline: DataFrame, *columns: Column | str) -> DataFrame:
     """Each sample once: its cluster, machine, ``start_time``, total ``cpu`` and ``columns``."""
     cpu = (F.col("cpu_user_percent") + F.col("cpu_system_percent")).alias("cpu")
-    return timeline.select(*CLUSTER_KEY, "instance_id", "start_time", cpu, *columns).distinct()
+    return once_per(timeline, SAMPLE_KEY, "workspace_id", cpu, *columns)
 
 
 def load_samples(timeline: DataFrame, *columns: Column | str) -> DataFrame:
@@ -26,16 +24,12 @@ def load_samples(timeline: DataFrame, *columns: Column | str) -> DataFrame:
 def weekly_node_load(timeline: DataFrame) -> DataFrame:
     """The estimated median and 95th percentile of CPU and memory per node type, role and week."""
     node_type = F.coalesce("node_type", F.lit("unknown")).alias("node_type")
-    percentiles = [
-        F.percentile_approx(reading, [0.5, 0.95], PERCENTILE_ACCURACY).alias(reading)
-        for reading in ("cpu", "mem")
-    ]
-    weeks = (
+    return (
         load_samples(timeline, node_type, "driver")
         .groupBy("node_type", "driver", utc_week("start_time").alias("week_start"))
-        .agg(F.count("*").alias("samples"), *percentiles)
+        .agg(
+            F.count("*").alias("samples"),
+            *estimated_percentiles("cpu", {"p50_cpu": 50, "p95_cpu": 95}),
+            *estimated_percentiles("mem", {"p50_mem": 50, "p95_mem": 95}),
+        )
     )
-    cpu, mem = F.col("cpu"), F.col("mem")
-    return weeks.withColumns(
-        {"p50_cpu": cpu[0], "p95_cpu": cpu[1], "p50_mem": mem[0], "p95_mem": mem[1]}
-    ).drop("cpu", "mem")

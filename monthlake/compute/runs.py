@@ -9,9 +9,7 @@ from monthlake.operators.graphs import connected_components, forest_roots
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, running_total
 from monthlake.operators.pricing import priced_records
-
-JOB_KEY = ["workspace_id", "job_id"]
-RUN_KEY = [*JOB_KEY, "run_id"]
+from monthlake.schemas import JOB_KEY, RUN_KEY
 
 FAILURES = ("FAILED", "TIMED_OUT")
 

@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthlake.compute import clusters, warehouses
-from monthlake.compute.nodes import CLUSTER_KEY, load_samples
-from monthlake.compute.runs import JOB_KEY
-from monthlake.compute.statements import WAREHOUSE_KEY
+from monthlake.compute.nodes import load_samples
 from monthlake.functions.amounts import total_cost
 from monthlake.functions.dates import (
     MICROS_PER_SECOND,
@@ -24,10 +22,10 @@ from monthlake.functions.dates import (
     slot_number,
 )
 from monthlake.operators.joins import lookup
-from monthlake.operators.names import RESOURCE_KEY
 from monthlake.operators.ordered import accumulate, position
 from monthlake.operators.pricing import priced_records, with_prices
 from monthlake.operators.versions import greatest_version
+from monthlake.schemas import CLUSTER_KEY, JOB_KEY, RESOURCE_KEY, WAREHOUSE_KEY
 from monthlake.sources import Source
 from monthlake.storage.scratch import materialize
 

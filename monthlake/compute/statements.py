@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.nodes import PERCENTILE_ACCURACY
 from monthlake.functions.amounts import sum_or_zero, total_cost
 from monthlake.functions.dates import HOUR, date_literal, midnight, slot_number, utc_date
 from monthlake.functions.statements import statement_shape
 from monthlake.operators.ordered import accumulate, running_total
+from monthlake.operators.percentiles import estimated_percentiles
 from monthlake.operators.pricing import priced_records
-
-WAREHOUSE_KEY = ["workspace_id", "warehouse_id"]
+from monthlake.schemas import WAREHOUSE_KEY
 
 UNKNOWN_USER = "(unknown)"
 NO_USER = "(idle)"
@@ -119,17 +118,15 @@ def recurring_shapes(history: DataFrame) -> DataFrame:
 
 def latency_percentiles(history: DataFrame) -> DataFrame:
     """The estimated median and tail duration of finished statements per warehouse and type."""
-    duration, estimates = F.col("total_duration_ms"), F.col("estimates")
+    duration = "total_duration_ms"
     return (
         on_warehouses(history)
-        .filter((F.col("execution_status") == "FINISHED") & duration.isNotNull())
+        .filter((F.col("execution_status") == "FINISHED") & F.col(duration).isNotNull())
         .fillna({"statement_type": "UNKNOWN"})
         .groupBy(*WAREHOUSE_KEY, "statement_type")
         .agg(
             F.count("*").alias("statements"),
             F.max(duration).alias("max_ms"),
-            F.percentile_approx(duration, [0.5, 0.95, 0.99], PERCENTILE_ACCURACY).alias("estimates"),
+            *estimated_percentiles(duration, {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}),
         )
-        .withColumns({"p50_ms": estimates[0], "p95_ms": estimates[1], "p99_ms": estimates[2]})
-        .drop("estimates")
     )

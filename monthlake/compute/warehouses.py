@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.statements import WAREHOUSE_KEY, running_changes
+from monthlake.compute.statements import running_changes
 from monthlake.functions.amounts import sum_or_zero
 from monthlake.functions.dates import (
     DAY,
@@ -21,6 +21,7 @@ from monthlake.functions.dates import (
     slot_number,
 )
 from monthlake.operators.ordered import accumulate, following, overall, running_max, running_total
+from monthlake.schemas import WAREHOUSE_KEY
 
 STOPPED = "STOPPED"
 

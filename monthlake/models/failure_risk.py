@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.runs import JOB_KEY, RUN_KEY, finished_runs
+from monthlake.compute.runs import finished_runs
 from monthlake.functions.dates import midnight
 from monthlake.operators.joins import lookup
+from monthlake.schemas import JOB_KEY, RUN_KEY
 from monthlake.storage.scratch import materialize
 
 # The account's failure rate counts as much as this many runs of the job itself.

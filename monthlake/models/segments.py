@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.nodes import CLUSTER_KEY, load_samples
+from monthlake.compute.nodes import load_samples
+from monthlake.schemas import CLUSTER_KEY
 from monthlake.storage.scratch import materialize
 
 # The centres are final once none is further than this, in percentage points, from its mean.

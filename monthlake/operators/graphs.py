@@ -5,52 +5,63 @@ Nodes are identified within ``scope``, the columns that both ends of a link shar
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from monthlake.operators.joins import lookup
 from monthlake.storage.scratch import materialize
 
+# The jumps of one pass share their lookup table, which makes them cheaper than further passes.
+_JUMPS_PER_PASS = 3
+
 
 def forest_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The ``root`` and ``depth`` of every ``node`` in ``links``, which gives each one ``parent``.
 
     A root is a parent without a link of its own. A node that never reaches one, as in a cycle,
-    has a null root. Every pass doubles the distance covered, so n nodes in a row take log n passes.
+    has a null root. Each node jumps to where its ancestor has got to, so every pass multiplies the
+    distance covered and n nodes in a row take about log n passes.
     """
-    reach = materialize(
+    reach, unrooted = _store_reach(
         links.select(
             *scope,
             "node",
             F.col("parent").alias("ancestor"),
             F.lit(1).cast("long").alias("depth"),
             F.lit(False).alias("rooted"),
-        ),
-        "ancestors",
+        )
     )
-    unrooted_before, unrooted = None, reach.count()
+    unrooted_before = None
     while unrooted and unrooted != unrooted_before:
-        reach = materialize(_double_reach(reach, scope), "ancestors")
-        unrooted_before, unrooted = unrooted, reach.filter(~F.col("rooted")).count()
+        unrooted_before = unrooted
+        reach, unrooted = _store_reach(_extend_reach(reach, scope))
     root = F.when(F.col("rooted"), F.col("ancestor"))
     return reach.select(*scope, "node", root.alias("root"), "depth")
 
 
-def _double_reach(reach: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _store_reach(reach: DataFrame) -> tuple[DataFrame, int]:
+    """The stored pass, and how many of its nodes have not found a root."""
+    progress = Observation()
+    counted = reach.observe(progress, F.count_if(~F.col("rooted")).alias("unrooted"))
+    return materialize(counted, "ancestors"), progress.get["unrooted"]
+
+
+def _extend_reach(reach: DataFrame, scope: Sequence[str]) -> DataFrame:
     onward = reach.select(
         *scope,
         F.col("node").alias("ancestor"),
         F.struct("ancestor", "depth", "rooted").alias("onward"),
     )
-    climbing = reach.filter(~F.col("rooted")).join(onward, [*scope, "ancestor"], "left")
-    climbed = climbing.select(
-        *scope,
-        "node",
+    after_jump = [
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
-        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
         F.coalesce("onward.rooted", F.lit(True)).alias("rooted"),
-    )
-    return reach.filter("rooted").unionByName(climbed)
+    ]
+    climbing = reach.filter(~F.col("rooted"))
+    for _ in range(_JUMPS_PER_PASS):
+        joined = climbing.join(onward, [*scope, "ancestor"], "left")
+        climbing = joined.select(*scope, "node", *after_jump)
+    return reach.filter("rooted").unionByName(climbing)
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

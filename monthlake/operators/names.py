@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from monthlake.operators.joins import lookup
 from monthlake.operators.versions import greatest_version
+from monthlake.schemas import RESOURCE_KEY
 from monthlake.sources import Source
 from monthlake.storage.retry import describe_error
 from monthlake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-RESOURCE_KEY = ["workspace_id", "resource_type", "resource_id"]
-
 # The change log of each resource type, and the column that holds the name.
 CHANGE_LOGS: Mapping[str, tuple[str, str]] = {
     "job": ("jobs", "name"),

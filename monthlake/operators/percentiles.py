@@ -1,4 +1,4 @@
-"""Exact percentiles from counts per value, without gathering a group's values in memory."""
+"""Percentiles that never gather a group's values in memory."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from monthlake.operators.ordered import accumulate, overall, running_total
 
+# An estimate is off by at most one rank in this many.
+_ACCURACY = 1000
+
+
+def estimated_percentiles(value: str, percents: Mapping[str, int]) -> list[Column]:
+    """Aggregates that share one sketch. ``percents`` maps result columns to percentages."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in percents.values()], _ACCURACY)
+    return [sketch[index].alias(name) for index, name in enumerate(percents)]
+
 
 def exact_percentiles(
     rows: DataFrame,

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.operators.versions import once_per
+
 
 def price_spans(prices: DataFrame) -> DataFrame:
     """The price list cut into spans that never overlap, so that a lookup cannot multiply usage.
@@ -57,7 +59,7 @@ def dated_records(usage: DataFrame, *columns: Column | str) -> DataFrame:
     Rows with the same id are redeliveries of one record. Only the named columns are shuffled.
     """
     dated = usage.filter(F.col("usage_date").isNotNull())
-    return dated.select("record_id", "usage_date", *columns).distinct()
+    return once_per(dated, ["record_id"], "usage_date", *columns)
 
 
 def priced_records(usage: DataFrame, prices: DataFrame, *columns: Column | str) -> DataFrame:

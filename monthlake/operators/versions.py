@@ -1,6 +1,6 @@
 """Reducing repeated rows and change logs to one row per thing.
 
-Both are aggregations, so copies and versions collapse before the shuffle, however many there are.
+All are aggregations, so copies and versions collapse before the shuffle, however many there are.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 
+def once_per(rows: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
+    """``identity`` and ``columns`` of rows that are copies if they agree in ``identity``, once each.
+
+    A batch groups by all these columns, which Spark can hash where picking a first row would make
+    it sort. A stream has to remember what it has seen, and remembers only the identity.
+    """
+    chosen = rows.select(*identity, *columns)
+    return chosen.dropDuplicates(list(identity)) if rows.isStreaming else chosen.distinct()
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Map columns are allowed."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]

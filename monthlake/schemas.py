@@ -1,4 +1,4 @@
-"""Declared schemas of the system tables and of a storage listing."""
+"""Declared schemas and keys of the system tables and of a storage listing."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -226,6 +226,14 @@ TABLES = {
     "lake_listing": LAKE_LISTING,
 }
 
+# What identifies a thing. Ids are only unique within their workspace.
+CLUSTER_KEY = ["workspace_id", "cluster_id"]
+WAREHOUSE_KEY = ["workspace_id", "warehouse_id"]
+JOB_KEY = ["workspace_id", "job_id"]
+RUN_KEY = [*JOB_KEY, "run_id"]
+RESOURCE_KEY = ["workspace_id", "resource_type", "resource_id"]
+SAMPLE_KEY = ["cluster_id", "instance_id", "start_time"]
+
 
 class SchemaError(ValueError):
     """A table lacks declared columns or holds them with other types."""

@@ -30,23 +30,27 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._store.exists(self._entry(name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names in the folder that match a glob pattern; a missing folder has none."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The names in the folder that start with ``prefix``; a missing folder has none."""
         with _unless_missing():
-            entries = self._store.listStatus(self._root, self._hadoop("GlobFilter")(pattern))
-            return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+            paths = self._hadoop("FileUtil").stat2Paths(self._store.listStatus(self._root))
+            # One text for all entries: a call into the JVM for each is slow on a large folder.
+            listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+            names = (path.rpartition("/")[2] for path in listing.splitlines())
+            return sorted(name for name in names if name.startswith(prefix))
         return []
 
     def data_files(self, prefix: str = "") -> list[str]:
         """The names of the Parquet files that Spark would read from the folder."""
-        return [name for name in self.names(f"{prefix}*.parquet") if name[0] not in "._"]
+        visible = (name for name in self.names(prefix) if not name.startswith((".", "_")))
+        return [name for name in visible if name.endswith(".parquet")]
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         with _unless_missing():
             stream = self._store.open(self._entry(name))
             try:
-                return bytes(stream.readAllBytes()).decode(errors="replace")
+                return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
             finally:
                 stream.close()
         return None
@@ -56,7 +60,7 @@ class Folder:
         draft, target = self._entry(f".{name}.{uuid.uuid4().hex}.tmp"), self._entry(name)
         stream = self._store.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(text.encode())
         finally:
             stream.close()
         if self._store.getUri().getScheme() == "file" or not self._store.exists(target):
@@ -95,7 +99,10 @@ class Folder:
         return store.getRawFileSystem() if store.getUri().getScheme() == "file" else store
 
     def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+        return self._java(f"org.apache.hadoop.fs.{class_name}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     def _entry(self, name: str):
         return self._root.suffix(f"/{name}")

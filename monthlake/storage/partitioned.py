@@ -33,7 +33,7 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as their folders spell them."""
         prefix = f"{self.partition_by}="
-        return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.folder.names(prefix)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of those of ``partitions`` that exist."""

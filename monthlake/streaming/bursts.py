@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.compute.statements import WAREHOUSE_KEY, on_warehouses
+from monthlake.compute.statements import on_warehouses
 from monthlake.functions.dates import MINUTE, slot_number, utc_week
 from monthlake.operators.ordered import number_sessions
+from monthlake.schemas import WAREHOUSE_KEY
 from monthlake.storage.partitioned import PartitionedTable
 from monthlake.streaming.runner import StreamOptions, start_batches
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.compute.nodes import CLUSTER_KEY, node_samples
+from monthlake.compute.nodes import node_samples
 from monthlake.functions.dates import utc_week
+from monthlake.schemas import CLUSTER_KEY
 from monthlake.storage.partitioned import PartitionedTable
 from monthlake.streaming.runner import StreamOptions, start_upserts
 

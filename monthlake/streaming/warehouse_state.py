@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.compute.statements import WAREHOUSE_KEY
 from monthlake.compute.warehouses import STOPPED
+from monthlake.schemas import WAREHOUSE_KEY
 from monthlake.storage.partitioned import PartitionedTable, shard_of
 from monthlake.streaming.runner import StreamOptions, start_batches
 
