@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from monthlake.compute.nodes import load_samples, node_samples
 from monthlake.functions.amounts import sum_or_zero, total_cost
-from monthlake.functions.dates import DAY, HOUR, MINUTE, slot_number, utc_date
+from monthlake.functions.dates import HOUR, MINUTE, slot_number, utc_date
 from monthlake.operators.ordered import accumulate, following, number_sessions, position
-from monthlake.operators.percentiles import exact_percentiles
+from monthlake.operators.percentiles import banded_percentiles
 from monthlake.operators.pricing import priced_records
 from monthlake.operators.versions import greatest_version
 from monthlake.schemas import CLUSTER_KEY
+from monthlake.storage.scratch import materialize
 
 IDLE_CPU_PERCENT = 5
 TARGET_LOAD_PERCENT = 80
@@ -27,7 +28,6 @@ def config_periods(clusters: DataFrame) -> DataFrame:
         greatest_version(changes, [*CLUSTER_KEY, "valid_from"], *reversed(settings)),
         CLUSTER_KEY,
         ["valid_from"],
-        slot_number("valid_from", DAY),
         valid_to=following("valid_from"),
         version=position(),
     )
@@ -107,9 +107,10 @@ def idle_periods(minutes: DataFrame, min_minutes: int) -> DataFrame:
 
 def worker_peaks(timeline: DataFrame) -> DataFrame:
     """The exact 95th percentiles of worker load, for clusters with enough samples to judge by."""
-    workers = load_samples(timeline.filter(~F.col("driver")))
+    samples = load_samples(timeline.filter(~F.col("driver")))
+    workers = materialize(samples.select(*CLUSTER_KEY, "cpu", "mem"), "worker-load")
     readings = workers.unpivot(CLUSTER_KEY, ["cpu", "mem"], "reading", "percent")
-    peaks = exact_percentiles(
+    peaks = banded_percentiles(
         readings, [*CLUSTER_KEY, "reading"], "percent", {"p95": 95}, band=F.floor("percent")
     )
     by_cluster = peaks.groupBy(*CLUSTER_KEY).agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.functions.amounts import total_cost
-from monthlake.functions.dates import DAY, MICROS_PER_SECOND, micros_between, slot_number
+from monthlake.functions.dates import MICROS_PER_SECOND, micros_between
 from monthlake.operators.graphs import connected_components, forest_roots
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, running_total
@@ -51,7 +51,6 @@ def reliability(timeline: DataFrame) -> DataFrame:
         finished_runs(timeline),
         JOB_KEY,
         ["started", "run_id"],
-        slot_number("started", DAY),
         series=running_total((~F.col("failed")).cast("int")),
     )
     series = in_order.groupBy(*JOB_KEY, "series").agg(

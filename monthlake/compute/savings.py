@@ -248,6 +248,5 @@ def _ranked(advice: DataFrame) -> DataFrame:
     left_over = F.col("recent_cost") * F.coalesce(F.product(1 - share).over(greater), F.lit(1.0))
     savings = materialize(advice.withColumn("estimated_saving", left_over * share), "savings")
     order = [saving.desc(), *RESOURCE_KEY, "action"]
-    band = -F.floor(F.log1p(saving) * 100)
-    ranked = accumulate(savings, ["account_id"], order, band, saving_rank=position())
+    ranked = accumulate(savings, ["account_id"], order, saving_rank=position())
     return ranked.select("saving_rank", *savings.columns)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.functions.amounts import sum_or_zero, total_cost
-from monthlake.functions.dates import HOUR, date_literal, midnight, slot_number, utc_date
+from monthlake.functions.dates import date_literal, midnight, utc_date
 from monthlake.functions.statements import statement_shape
+from monthlake.operators.joins import apportion
 from monthlake.operators.ordered import accumulate, running_total
 from monthlake.operators.percentiles import estimated_percentiles
 from monthlake.operators.pricing import priced_records
@@ -45,10 +46,7 @@ def daily_concurrency(history: DataFrame) -> DataFrame:
             F.count_if(starts & F.col("waited")).alias("queued"),
         )
     )
-    hour = slot_number("instant", HOUR)
-    timeline = accumulate(
-        instants, WAREHOUSE_KEY, ["instant"], hour, running=running_total("change")
-    )
+    timeline = accumulate(instants, WAREHOUSE_KEY, ["instant"], running=running_total("change"))
     return (
         timeline.filter(F.col("started") > 0)
         .groupBy(*WAREHOUSE_KEY, utc_date("instant").alias("query_date"))
@@ -74,7 +72,7 @@ def cost_by_user(
     days = (
         priced_records(billed, prices, "workspace_id", "usage_metadata.warehouse_id")
         .groupBy(*day_key)
-        .agg(total_cost().cast("double").alias("day_cost"))
+        .agg(total_cost().alias("cost"))
     )
     work = F.col("total_task_duration_ms")
     users = (
@@ -85,15 +83,8 @@ def cost_by_user(
         .groupBy(*day_key, "executed_by")
         .agg(F.count("*").alias("statements"), F.sum(work).alias("task_ms"))
     )
-    day_work = users.groupBy(*day_key).agg(F.sum("task_ms").alias("day_task_ms"))
-    share = F.coalesce(F.col("task_ms") / F.col("day_task_ms"), F.lit(1.0))
-    return (
-        days.join(day_work, day_key, "left")
-        .join(users, day_key, "left")
-        .withColumn("cost", F.col("day_cost") * share)
-        .fillna({"executed_by": NO_USER, "statements": 0, "task_ms": 0})
-        .drop("day_cost", "day_task_ms")
-    )
+    shares = apportion(days, users, day_key, "cost", "task_ms")
+    return shares.fillna({"executed_by": NO_USER, "statements": 0, "task_ms": 0})
 
 
 def recurring_shapes(history: DataFrame) -> DataFrame:

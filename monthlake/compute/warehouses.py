@@ -13,7 +13,6 @@ from monthlake.compute.statements import running_changes
 from monthlake.functions.amounts import sum_or_zero
 from monthlake.functions.dates import (
     DAY,
-    HOUR,
     MICROS_PER_SECOND,
     day_start,
     micros_between,
@@ -36,8 +35,7 @@ def up_spans(events: DataFrame) -> DataFrame:
             F.zeroifnull(F.max("cluster_count")).alias("clusters"),
         )
     )
-    day = slot_number("up_from", DAY)
-    spans = accumulate(instants, WAREHOUSE_KEY, ["up_from"], day, up_until=following("up_from"))
+    spans = accumulate(instants, WAREHOUSE_KEY, ["up_from"], up_until=following("up_from"))
     return spans.filter(F.col("up") & F.col("up_until").isNotNull()).drop("up")
 
 
@@ -85,7 +83,6 @@ def idle_time(events: DataFrame, history: DataFrame, first_day: date) -> DataFra
         instants,
         WAREHOUSE_KEY,
         ["instant"],
-        slot_number("instant", HOUR),
         until=following("instant"),
         running=running_total("change"),
         latest_event=running_max(F.when(is_event, F.col("instant"))),

@@ -8,7 +8,7 @@ from monthlake.functions.dates import billing_period, month_start
 from monthlake.functions.usage import RETRACTION, is_correction, product
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, position
-from monthlake.operators.percentiles import exact_percentiles
+from monthlake.operators.percentiles import counted_percentiles
 from monthlake.operators.pricing import dated_records, priced_records
 
 
@@ -43,20 +43,14 @@ def retractions_without_counterpart(usage: DataFrame) -> DataFrame:
         F.when(retracts, -quantity).otherwise(quantity).alias("quantity"),
     ).alias("charge")
     retractions = usage.filter(retracts).select(charge, "ingestion_date", "record_id").distinct()
-    retracted = retractions.select("charge").distinct()
+    in_line = accumulate(retractions, ["charge"], ["ingestion_date", "record_id"], turn=position())
+    retracted = in_line.filter(F.col("turn") == 1).select("charge")
     others = usage.filter(~retracts).select(charge, "record_id")
     counterparts = (
         lookup(others, retracted, ["charge"], "left_semi")
         .groupBy("charge")
         .agg(F.count_distinct("record_id").alias("counterparts"))
     )
-    in_line = accumulate(
-        retractions,
-        ["charge"],
-        ["ingestion_date", "record_id"],
-        F.struct("ingestion_date", F.left("record_id", F.lit(2))),
-        turn=position(),
-    )
     available = F.zeroifnull("counterparts")
     return (
         lookup(in_line, counterparts, ["charge"])
@@ -107,7 +101,7 @@ def ingestion_lags(usage: DataFrame) -> DataFrame:
         (F.col("ingestion_date") > window_end).cast("int").alias("after_window"),
     )
     percents = {"p50_days": 50, "p95_days": 95, "p99_days": 99, "max_days": 100}
-    profile = exact_percentiles(
+    profile = counted_percentiles(
         lags, ["month", "record_type"], "lag", percents, also_sum=["after_window"]
     )
     return profile.select(

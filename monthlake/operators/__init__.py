@@ -1,5 +1 @@
-"""DataFrame building blocks that stay parallel when one key holds a large share of the rows.
-
-None of them forces a broadcast. Spark broadcasts a join side that it finds to be under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-"""
+"""DataFrame building blocks that stay parallel when one key holds a large share of the rows."""

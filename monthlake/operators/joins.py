@@ -1,10 +1,27 @@
-"""Joining many rows to an aggregate of them."""
+"""Joins of many rows to few, which stay parallel when one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS_SETTING = "spark.monthlake.maxBroadcastRows"
+_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(table: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """A table of short rows, such as prices, made ready to be the right side of a join.
+
+    It is broadcast after a check of its rows against ``spark.monthlake.maxBroadcastRows``. Spark's
+    own check needs statistics, which shared catalog tables often lack. A larger table gets a
+    shuffle of its own, so that adaptive execution can split the join's hot keys.
+
+    ``origin`` is counted instead, if the table is derived from it and of about the same size.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+    is_small = (table if origin is None else origin).offset(limit).isEmpty()
+    return F.broadcast(table) if is_small else table.hint("rebalance")
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key. A null in the key matches a null.
@@ -16,3 +33,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     whole_key = F.struct(*key).alias("_lookup_key")
     values = table.select(whole_key, *[name for name in table.columns if name not in key])
     return rows.select("*", whole_key).join(values, "_lookup_key", how).drop("_lookup_key")
+
+
+def apportion(
+    totals: DataFrame, claims: DataFrame, key: Sequence[str], amount: str, weight: str
+) -> DataFrame:
+    """Split each key's ``amount`` among its claims, in proportion to their positive ``weight``.
+
+    The result has the key, the claims' other columns and the amount as a double. An amount that
+    nothing claims stays whole on a row of nulls, so the parts always add up to the totals.
+    """
+    weights = claims.groupBy(*key).agg(F.sum(weight).alias("_all_weight"))
+    weighed = lookup(totals.select(*key, F.col(amount).cast("double")), weights, key)
+    part = F.col(amount) * (F.col(weight) / F.col("_all_weight"))
+    claimed = lookup(claims, weighed, key, "inner").withColumn(amount, part)
+    unclaimed = weighed.filter(F.col("_all_weight").isNull())
+    return claimed.unionByName(unclaimed, allowMissingColumns=True).drop("_all_weight")

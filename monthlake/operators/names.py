@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.operators.joins import lookup
+from monthlake.operators.joins import broadcast_if_small, lookup
 from monthlake.operators.versions import greatest_version
 from monthlake.schemas import RESOURCE_KEY
 from monthlake.sources import Source
@@ -52,7 +52,8 @@ def with_resource_names(rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def with_workspace_names(rows: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Add ``workspace_name``, which is the id as text for an unknown or nameless workspace."""
-    joined = rows.join(workspaces.select("workspace_id", "workspace_name"), "workspace_id", "left")
+    names = broadcast_if_small(workspaces.select("workspace_id", "workspace_name"))
+    joined = rows.join(names, "workspace_id", "left")
     name = F.coalesce("workspace_name", F.col("workspace_id").cast("string"))
     return joined.select(*rows.columns, name.alias("workspace_name"))
 

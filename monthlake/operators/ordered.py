@@ -1,8 +1,9 @@
 """Running totals, next values and as-of lookups that do not put a whole key into one task.
 
-A plain window sorts all rows of a key in one task. Here the rows of a key are cut into blocks, such
-as days. Windows run inside each block, and a second window over one summary row per block supplies
-what the other blocks contribute.
+A plain window sorts all rows of a key in one task. Here range partitioning first cuts the rows into
+blocks of about equal size, so a large key spans many blocks however its rows are spread over time.
+Windows run inside each block, and a second window over one summary row per block supplies what the
+key's other blocks contribute.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthlake.functions.dates import DAY, MICROS_PER_SECOND, micros_between, slot_number
+from monthlake.functions.dates import MICROS_PER_SECOND, micros_between
+from monthlake.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -71,18 +73,16 @@ def overall(fold: Callable[[Column | str], Column], value: Column | str) -> Meas
 
 
 def accumulate(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    **measures: Measure,
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each key.
 
-    The key columns and ``block`` must not be null, and ``block`` must never decrease along
-    ``order``. The choice of blocks changes how the work is spread, never the result.
+    The key columns must not be null. Rows that are equal in key and order share a block, so
+    aggregate them first. The blocks are stored because Spark cuts ranges by a sample, and both
+    windows must see the same cuts.
     """
-    blocked = rows.withColumn("_block", block)
+    ranged = rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id())
+    blocked = materialize(ranged, "ordered-blocks")
     blocks = Window.partitionBy(*key).orderBy("_block")
     within = Window.partitionBy(*key, "_block").orderBy(*order)
 
@@ -130,13 +130,7 @@ def as_of_join(
         allowMissingColumns=True,
     )
     is_version = F.col("_version").isNotNull()
-    filled = accumulate(
-        timeline,
-        ["_key"],
-        ["_time", is_version],
-        slot_number("_time", DAY),
-        _latest=running_max("_version"),
-    )
+    filled = accumulate(timeline, ["_key"], ["_time", is_version], _latest=running_max("_version"))
     return filled.filter(~is_version).select(
         *facts.columns, *[F.col("_latest")[name].alias(name) for name in looked_up]
     )

@@ -1,11 +1,14 @@
 """Percentiles that never gather a group's values in memory."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthlake.operators.ordered import accumulate, overall, running_total
+from monthlake.operators.joins import lookup
+from monthlake.operators.ordered import accumulate, running_total
 
 # An estimate is off by at most one rank in this many.
 _ACCURACY = 1000
@@ -17,40 +20,68 @@ def estimated_percentiles(value: str, percents: Mapping[str, int]) -> list[Colum
     return [sketch[index].alias(name) for index, name in enumerate(percents)]
 
 
-def exact_percentiles(
+def counted_percentiles(
     rows: DataFrame,
     key: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    band: Column | None = None,
     also_sum: Sequence[str] = (),
 ) -> DataFrame:
     """Per key, its ``row_count`` and the least value that each percentage of rows does not exceed.
 
-    ``percents`` maps result columns to percentages. Unless the value has few distinct values, give
-    ``band``, a coarser form of it such as its floor, to spread one key over many tasks.
+    ``percents`` maps result columns to percentages. A key's distinct values are sorted in one task,
+    so this is for values of a small range, such as days.
     """
     sums = [F.sum(name).alias(name) for name in also_sum]
-    histogram = rows.groupBy(*key, value).agg(F.count("*").alias("row_count"), *sums)
-    if band is None:
-        group = Window.partitionBy(*key)
-        ranked = histogram.withColumns(
-            {
-                "reached": F.sum("row_count").over(group.orderBy(value)),
-                "total": F.sum("row_count").over(group),
-            }
-        )
-    else:
-        ranked = accumulate(
-            histogram,
-            key,
-            [value],
-            band,
-            reached=running_total("row_count"),
-            total=overall(F.sum, "row_count"),
-        )
-    percentiles = [
-        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
+    ranked = _with_ranks(rows.groupBy(*key, value).agg(_row_count(), *sums), key, value)
+    return ranked.groupBy(*key).agg(*_nearest_ranks(value, percents), *sums)
+
+
+def banded_percentiles(
+    rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int], band: Column
+) -> DataFrame:
+    """``counted_percentiles`` for values that may all differ. ``rows`` is read twice.
+
+    ``band`` is a coarse form of the value with a small range, such as its floor. Counting the rows
+    per band shows which bands hold a percentile, and only their values are put in order.
+    """
+    banded, band_key = rows.withColumn("_band", band), [*key, "_band"]
+    below = F.col("reached") - F.col("row_count")
+    holds_one = [_reaches(F.col("reached"), p) & ~_reaches(below, p) for p in percents.values()]
+    bands = (
+        _with_ranks(banded.groupBy(*band_key).agg(_row_count()), key, "_band")
+        .filter(reduce(or_, holds_one))
+        .select(*band_key, below.alias("below"), "total")
+    )
+    inside = lookup(banded, bands, band_key, "inner").groupBy(*bands.columns, value)
+    ordered = accumulate(
+        inside.agg(_row_count()), band_key, [value], in_band=running_total("row_count")
+    )
+    ranked = ordered.withColumn("reached", F.col("below") + F.col("in_band"))
+    return ranked.groupBy(*key).agg(*_nearest_ranks(value, percents))
+
+
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
+def _with_ranks(histogram: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Add the rows ``reached`` up to and including each value, and the key's ``total``."""
+    group = Window.partitionBy(*key)
+    return histogram.withColumns(
+        {
+            "reached": F.sum("row_count").over(group.orderBy(value)),
+            "total": F.sum("row_count").over(group),
+        }
+    )
+
+
+def _reaches(row_count: Column, percent: int) -> Column:
+    return row_count * 100 >= F.col("total") * percent
+
+
+def _nearest_ranks(value: str, percents: Mapping[str, int]) -> list[Column]:
+    return [F.max("total").alias("row_count")] + [
+        F.min(F.when(_reaches(F.col("reached"), percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return ranked.groupBy(*key).agg(F.sum("row_count").alias("row_count"), *percentiles, *sums)

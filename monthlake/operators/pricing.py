@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.operators.joins import broadcast_if_small
 from monthlake.operators.versions import once_per
 
 
@@ -43,7 +44,8 @@ def with_prices(usage: DataFrame, prices: DataFrame) -> DataFrame:
     applies = (F.col("sku_name") == F.col("priced_sku")) & _covers(
         F.col("priced_from"), F.col("priced_until"), F.col("usage_start_time")
     )
-    return usage.join(price_spans(prices), applies, "left").select(
+    spans = broadcast_if_small(price_spans(prices), origin=prices)
+    return usage.join(spans, applies, "left").select(
         *usage.columns,
         "price.unit_price",
         "price.effective_price",

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.operators.joins import broadcast_if_small
+
 log = logging.getLogger(__name__)
 
 
@@ -41,7 +43,8 @@ class Regions:
         if workspaces is None:
             raise ValueError("a region map needs the workspaces table to resolve its URLs")
         is_mapped = F.col("workspace_id") == F.col("_mapped_workspace")
-        joined = usage.join(self._mapped_workspaces(workspaces), is_mapped, "left")
+        mapped = broadcast_if_small(self._mapped_workspaces(workspaces), origin=workspaces)
+        joined = usage.join(mapped, is_mapped, "left")
         located = joined.withColumn("region", F.coalesce("_mapped_region", default))
         return located.drop("_mapped_workspace", "_mapped_region")
 

@@ -88,6 +88,13 @@ class Folder:
         yield stage
         self._store.delete(stage._root, True)
 
+    def temporary(self, purpose: str) -> Folder:
+        """A new, empty subfolder that is removed when the Spark application ends."""
+        made = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._store.mkdirs(made._root)
+        self._store.deleteOnExit(made._root)
+        return made
+
     @cached_property
     def _root(self):
         return self._hadoop("Path")(self.path)

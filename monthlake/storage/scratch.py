@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthlake.storage.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,16 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, empty folder inside the shared folder."""
+    """A new path inside the shared folder, for output that the caller may want to look at."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored result.
+    """Compute ``rows`` once and continue from a stored copy that lasts as long as the application.
 
     Besides cutting the lineage this gives the planner the true size, which a checkpoint does not.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
+    path = Folder(spark, shared_folder(spark)).temporary(purpose).path
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,11 +5,12 @@ from pyspark.sql import SparkSession
 
 from monthlake.defaults import AS_OF
 from monthlake.export import ExportConfig
+from monthlake.session import settings
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.retry import Retry
 from tests.comparison import data_folder
 from tests.odd_tables import odd_tables
-from tests.rows import write_tables
+from tests.rows import MANY_TASKS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging small shuffles, so that a few rows are split as many would be."""
+    with settings(spark, MANY_TASKS):
+        yield
+
+
 @pytest.fixture(scope="session")
 def generated():
     return data_folder("sf0.01")

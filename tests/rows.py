@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from monthlake.schemas import TABLES
 
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def at(text: str) -> datetime:
     """An ISO time in UTC."""

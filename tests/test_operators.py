@@ -11,15 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from monthlake import session
 from monthlake.functions.dates import utc_date, utc_week
 from monthlake.functions.statements import statement_shape
 from monthlake.operators import ordered
 from monthlake.operators.graphs import connected_components, forest_roots
-from monthlake.operators.percentiles import exact_percentiles
+from monthlake.operators.percentiles import banded_percentiles, counted_percentiles
 from monthlake.operators.pricing import with_prices
 from monthlake.schemas import INSTANT, INT, TEXT, struct
 from monthlake.session import small_table
-from tests.rows import at, frame, price_row, usage_frame, usage_row
+from tests.rows import at, frame, price_row, usage_frame, usage_row, values
 
 few_examples = settings(max_examples=12, deadline=None, database=None)
 KEYS, TIMES = st.integers(0, 1), st.integers(-20, 20)
@@ -31,7 +32,7 @@ def instant(step):
 
 @few_examples
 @given(st.dictionaries(st.tuples(KEYS, TIMES), TIMES, min_size=10), st.integers(1, 15))
-def test_blocks_do_not_change_what_is_accumulated(spark, amounts, block_size):
+def test_blocks_do_not_change_what_is_accumulated(spark, amounts, blocks):
     rows = [(key, time, amount) for (key, time), amount in sorted(amounts.items())]
     expected = []
     for key, time, amount in rows:
@@ -41,21 +42,32 @@ def test_blocks_do_not_change_what_is_accumulated(spark, amounts, block_size):
         measures = (len(so_far), sum(so_far), max(so_far), min(later, default=None), total)
         expected.append((key, time, amount, *measures))
 
-    found = ordered.accumulate(
-        small_table(spark, rows, struct(key=INT, time=INT, amount=INT)),
-        ["key"],
-        ["time"],
-        F.floor(F.col("time") / block_size),
-        number=ordered.position(),
-        balance=ordered.running_total("amount"),
-        record=ordered.running_max("amount"),
-        until=ordered.following("time"),
-        total=ordered.overall(F.sum, "amount"),
-    )
+    with session.settings(spark, MANY_TASKS | {"spark.sql.shuffle.partitions": str(blocks)}):
+        found = ordered.accumulate(
+            small_table(spark, rows, struct(key=INT, time=INT, amount=INT)),
+            ["key"],
+            ["time"],
+            number=ordered.position(),
+            balance=ordered.running_total("amount"),
+            record=ordered.running_max("amount"),
+            until=ordered.following("time"),
+            total=ordered.overall(F.sum, "amount"),
+        )
 
     assert sorted(found.collect()) == expected
 
 
+def test_hot_key_is_cut_into_blocks_no_larger_than_the_others(spark, many_tasks):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000).select(key, "id")
+
+    numbered = ordered.accumulate(rows, ["key"], ["id"], number=ordered.position())
+
+    blocks = spark.read.parquet(*numbered.inputFiles()).groupBy("_block").count()
+    assert max(values(blocks, "count")) < 6_000
+    assert values(numbered.filter("key = 0"), "number") == list(range(1, 10_001))
+
+
 @few_examples
 @given(
     st.lists(st.tuples(st.none() | KEYS, TIMES), min_size=8),
@@ -69,27 +81,30 @@ def test_as_of_join_finds_the_latest_earlier_version(spark, facts, versions):
     fact_rows = [(number, key, instant(time)) for number, (key, time) in enumerate(facts)]
     version_rows = [(key, instant(time), value) for key, time, value in versions]
 
-    joined = ordered.as_of_join(
-        small_table(spark, fact_rows, struct(number=INT, key=INT, time=INSTANT)),
-        small_table(spark, version_rows, struct(key=INT, since=INSTANT, value=INT)),
-        ["key"],
-        "time",
-        "since",
-    )
+    with session.settings(spark, MANY_TASKS):
+        joined = ordered.as_of_join(
+            small_table(spark, fact_rows, struct(number=INT, key=INT, time=INSTANT)),
+            small_table(spark, version_rows, struct(key=INT, since=INSTANT, value=INT)),
+            ["key"],
+            "time",
+            "since",
+        )
 
     assert [row.value for row in sorted(joined.collect())] == [latest(*fact) for fact in facts]
 
 
-@pytest.mark.parametrize("banded", [False, True])
-def test_percentiles_are_nearest_ranks(spark, banded):
+@pytest.mark.parametrize("band_width", [None, 7, 1000])
+def test_percentiles_are_nearest_ranks(spark, many_tasks, band_width):
     random = Random(0)
     groups = {size: sorted(random.choices(range(-50, 50), k=size)) for size in (1, 2, 20, 21, 300)}
     rows = [(size, value) for size, numbers in groups.items() for value in numbers]
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    band = F.floor(F.col("value") / 7) if banded else None
+    arguments = (small_table(spark, rows, struct(size=INT, value=INT)), ["size"], "value", percents)
 
-    table = small_table(spark, rows, struct(size=INT, value=INT))
-    found = exact_percentiles(table, ["size"], "value", percents, band)
+    if band_width:
+        found = banded_percentiles(*arguments, F.floor(F.col("value") / band_width))
+    else:
+        found = counted_percentiles(*arguments)
 
     assert sorted(found.collect()) == [
         (size, size, *[numbers[ceil(size * percent / 100) - 1] for percent in percents.values()])

@@ -10,13 +10,22 @@ from monthlake.catalog import QUERIES
 from monthlake.export import Cutoff
 from monthlake.export.selection import rows_of_months
 from monthlake.export.snapshot import recent_rows
-from monthlake.operators.joins import lookup
+from monthlake.operators.joins import BROADCAST_ROWS_SETTING, lookup
+from monthlake.operators.pricing import with_prices
 from monthlake.session import settings
 from monthlake.sources import read_table
 from monthlake.sql_files import load_sql
 from tests.comparison import assert_matches_sql
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.rows import frame, price_row
+
+# Spark's size check fails for every table with the first, and the library's too with the second.
+NO_STATISTICS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = NO_STATISTICS | {BROADCAST_ROWS_SETTING: "0"}
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "40",
+}
 REPORTS = [
     name
     for name, query in QUERIES.items()
@@ -70,12 +79,22 @@ def test_cost_report_reads_only_the_nested_fields_it_needs(spark, generated, pla
 def test_hot_key_of_a_lookup_is_split(spark, plan_of):
     key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=24).select(key, F.md5(F.col("id").cast("string")))
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    with settings(spark, NO_BROADCASTS | thresholds):
+    with settings(spark, NO_BROADCASTS | SMALL_SKEW):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("row_limit", "join"), [("2", "BroadcastHashJoin"), ("1", "skew=true")])
+def test_prices_are_broadcast_up_to_the_limit_and_split_beyond_it(spark, plan_of, row_limit, join):
+    prices = frame(spark, "list_prices", [price_row("0", "2"), price_row("other", "3")])
+    usage = spark.range(60_000, numPartitions=24).select(
+        F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).cast("string").alias("sku_name"),
+        F.current_timestamp().alias("usage_start_time"),
+        F.col("id").alias("usage_quantity"),
+        F.md5(F.col("id").cast("string")).alias("record_id"),
+    )
+    with settings(spark, NO_STATISTICS | SMALL_SKEW | {BROADCAST_ROWS_SETTING: row_limit}):
+        priced = with_prices(usage, prices)
+        assert sum(row.cost is not None for row in priced.collect()) == 20_000
+    assert join in plan_of(priced)
