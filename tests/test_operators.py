@@ -20,7 +20,7 @@ from monthlake.operators.percentiles import banded_percentiles, counted_percenti
 from monthlake.operators.pricing import with_prices
 from monthlake.schemas import INSTANT, INT, TEXT, struct
 from monthlake.session import small_table
-from tests.rows import at, frame, price_row, usage_frame, usage_row, values
+from tests.rows import MANY_TASKS, at, frame, price_row, usage_frame, usage_row, values
 
 few_examples = settings(max_examples=12, deadline=None, database=None)
 KEYS, TIMES = st.integers(0, 1), st.integers(-20, 20)
