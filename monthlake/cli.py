@@ -3,9 +3,10 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,8 +127,7 @@ def _query(options: Namespace) -> None:
     """Run one query by name."""
     query = QUERIES[options.name]
     accepted = inspect.signature(query).parameters
-    given = {name: value for name, value in vars(options).items() if value is not None}
-    _deliver(query(_session(), **{name: given[name] for name in accepted if name in given}), options)
+    _deliver(query(_session(), **_given(options, accepted)), options)
 
 
 def _list(_: Namespace) -> None:
@@ -145,9 +145,13 @@ def _lake(options: Namespace) -> BillingLake:
 
 
 def _config(options: Namespace) -> ExportConfig:
-    given = {field.name: getattr(options, field.name, None) for field in fields(ExportConfig)}
-    chosen = {name: value for name, value in given.items() if value is not None}
-    return ExportConfig(run_time=options.as_of, **chosen)
+    names = [field.name for field in fields(ExportConfig)]
+    return ExportConfig(run_time=options.as_of, **_given(options, names))
+
+
+def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:
+    """Those of the named options that have a value, so that the others keep their defaults."""
+    return {name: value for name in names if (value := getattr(options, name, None)) is not None}
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.functions.dates import billing_period, day_start, month_start
+from monthlake.functions.maps import constant_map
 from monthlake.functions.tags import tag_entries
 from monthlake.functions.usage import is_correction, product, resource_id, resource_type
 from monthlake.operators.names import with_resource_names, with_workspace_names
@@ -108,10 +109,10 @@ def _amounts(currency: str) -> dict[str, Column]:
 
 
 def _resource() -> dict[str, Column]:
-    categories = F.create_map(*[F.lit(text) for pair in SERVICE_CATEGORIES.items() for text in pair])
+    category = constant_map(SERVICE_CATEGORIES)[F.col("product")]
     return {
         "ServiceName": F.col("product"),
-        "ServiceCategory": F.coalesce(categories[F.col("product")], F.lit("Other")),
+        "ServiceCategory": F.coalesce(category, F.lit("Other")),
         "RegionId": F.col("region"),
         "RegionName": F.col("region"),
         "ResourceId": F.col("resource_id"),

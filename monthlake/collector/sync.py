@@ -2,9 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthlake import schemas
+from monthlake.functions.amounts import total_quantity
+from monthlake.lake.contents import published_months
+from monthlake.session import small_table
 from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, folder_period
 from monthlake.storage.manifest import Manifest
 from monthlake.storage.partitioned import PartitionedTable
@@ -32,6 +36,39 @@ def sync_months(
     return (retry or Retry()).run(table.folder.path, lambda: _sync_once(lake, table))
 
 
+def loaded_months(table: PartitionedTable) -> DataFrame:
+    """The ``row_count`` and ``net_quantity`` of each billing period in the reader's table."""
+    months = table.read().groupBy("billing_period")
+    return months.agg(F.count("*").alias("row_count"), total_quantity().alias("net_quantity"))
+
+
+def sync_and_report(lake: BillingLake, table: PartitionedTable) -> DataFrame:
+    """``sync_months``, with the rows that the reader had of each month before and has now."""
+    before = dict(loaded_months(table).select("billing_period", "row_count").collect())
+    synced = sync_months(lake, table)
+    changes = small_table(
+        table.spark,
+        [(period, change, before.get(period, 0)) for period, change in synced.items()],
+        schemas.struct(billing_period=schemas.TEXT, change=schemas.TEXT, rows_before=schemas.LONG),
+    )
+    after = loaded_months(table).withColumnRenamed("row_count", "rows_after")
+    return changes.join(after, "billing_period", "left").fillna(0)
+
+
+def reader_agreement(lake: BillingLake, table: PartitionedTable) -> DataFrame:
+    """Whether each manifest, the files that it names and the reader's table have equal rows."""
+    loaded = loaded_months(table).select("billing_period", F.col("row_count").alias("reader_rows"))
+    months = published_months(lake).join(loaded, "billing_period", "left").fillna(0)
+    promised = F.col("row_count")
+    return months.select(
+        "billing_period",
+        promised.alias("manifest_rows"),
+        "data_rows",
+        "reader_rows",
+        ((F.col("data_rows") == promised) & (F.col("reader_rows") == promised)).alias("consistent"),
+    )
+
+
 def month_change(manifest: Manifest, loaded: Mapping[str, str]) -> str:
     """What a manifest means to a reader that holds the versions in ``loaded``."""
     if loaded.get(manifest.period) == manifest.assembly_id:

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from monthlake import schemas
 from monthlake.functions.dates import billing_period
+from monthlake.operators.joins import broadcast_if_small
 from monthlake.operators.pricing import with_prices
 from monthlake.operators.versions import count_copies
+from monthlake.storage.writes import rebuild_table
 
+CHECKED_TABLE = "checked_usage"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -19,7 +22,7 @@ def check_records(usage: DataFrame, workspaces: DataFrame, prices: DataFrame) ->
         SchemaError: The source lacks a declared column or has another type for it.
     """
     schemas.require_columns(usage.schema, schemas.BILLING_USAGE)
-    listed = workspaces.select("workspace_id", F.lit(True).alias("listed"))
+    listed = broadcast_if_small(workspaces.select("workspace_id", F.lit(True).alias("listed")))
     records = with_prices(count_copies(usage), prices).join(listed, "workspace_id", "left")
     failures = {
         "no_date": F.col("usage_date").isNull(),
@@ -33,7 +36,7 @@ def check_records(usage: DataFrame, workspaces: DataFrame, prices: DataFrame) ->
 def load_records(
     usage: DataFrame, workspaces: DataFrame, prices: DataFrame, target: str
 ) -> DataFrame:
-    """Store the checked records by ``outcome`` and month, and return what is stored.
+    """Store the checked records below ``target``, by ``outcome`` and month, and return them.
 
     One write replaces both outcomes, so a record is never in both, even after a rerun that accepts
     what was quarantined before.
@@ -45,6 +48,4 @@ def load_records(
         }
     )
     folders = ["outcome", "billing_period"]
-    writer = routed.hint("rebalance", *folders).write.option("partitionOverwriteMode", "static")
-    writer.parquet(target, mode="overwrite", partitionBy=folders)
-    return usage.sparkSession.read.schema(routed.schema).parquet(target)
+    return rebuild_table(routed.hint("rebalance", *folders), target, CHECKED_TABLE, folders)

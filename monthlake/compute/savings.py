@@ -6,6 +6,7 @@ are the assumptions they rest on.
 """
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from monthlake.functions.dates import (
     midnight,
     slot_number,
 )
+from monthlake.functions.maps import constant_map
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, position
 from monthlake.operators.pricing import priced_records, with_prices
@@ -131,7 +133,8 @@ def _overlong_idling(timeline: DataFrame) -> DataFrame:
     """The share of a cluster's reported minutes that prompt termination would have cut off."""
     minutes = clusters.cluster_minutes(timeline)
     excess = F.sum(F.col("idle_minutes") - AUTO_TERMINATION_MINUTES).alias("excess_minutes")
-    idle = clusters.idle_periods(minutes, AUTO_TERMINATION_MINUTES).groupBy(*CLUSTER_KEY).agg(excess)
+    periods = clusters.idle_periods(minutes, AUTO_TERMINATION_MINUTES)
+    idle = periods.groupBy(*CLUSTER_KEY).agg(excess)
     return idle.join(minutes.groupBy(*CLUSTER_KEY).count(), CLUSTER_KEY).select(
         *CLUSTER_KEY, (F.col("excess_minutes") / F.col("count")).alias("excess_idle_share")
     )
@@ -144,7 +147,9 @@ def _warehouse_activity(events: DataFrame) -> DataFrame:
     return uptime.join(stops.agg(F.count_distinct("event_time").alias("stops")), WAREHOUSE_KEY)
 
 
-def _rule(action: str, current: Column, suggested: Column, share: Column, evidence: Column) -> Column:
+def _rule(
+    action: str, current: Column, suggested: Column, share: Column, evidence: Column
+) -> Column:
     return F.struct(
         F.lit(action).alias("action"),
         current.alias("current_setting"),
@@ -162,7 +167,7 @@ def _smaller_nodes() -> Column:
     """Half-sized workers, where even the peak would then stay within the target load."""
     node_type = F.col("worker_node_type")
     workers = F.coalesce("worker_count", "max_autoscale_workers")
-    next_smaller = F.map_from_arrays(F.lit(NODE_SIZES[1:]), F.lit(NODE_SIZES[:-1]))
+    next_smaller = constant_map(dict(pairwise(reversed(NODE_SIZES))))
     size = next_smaller[F.substring_index(node_type, ".", -1)]
     fits = size.isNotNull() & (2 * F.col("peak_load") <= clusters.TARGET_LOAD_PERCENT)
     return _rule(
@@ -238,7 +243,7 @@ def _apply_rules(facts: DataFrame, kind: str, rules: list[Column]) -> DataFrame:
 
 
 def _ranked(advice: DataFrame) -> DataFrame:
-    """Rank an account's advice. Each saving is taken from what the resource's greater ones leave."""
+    """Rank an account's advice. A saving is taken from what the resource's greater ones leave."""
     share, saving = F.col("saving_share"), F.col("estimated_saving")
     greater = (
         Window.partitionBy("account_id", *RESOURCE_KEY)

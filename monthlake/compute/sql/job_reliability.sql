@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY workspace_id, job_id ORDER BY started, run_id) AS n,
-           n - row_number() OVER (PARTITION BY workspace_id, job_id, failed ORDER BY started, run_id)
+           n - row_number() OVER (PARTITION BY workspace_id, job_id, failed
+                                  ORDER BY started, run_id)
                AS island
     FROM {{job_runs}}
     WHERE result IS NOT NULL

@@ -5,7 +5,8 @@ WITH active AS (
           FROM job_run_timeline)
     GROUP BY ALL
 ), billed AS (
-    SELECT workspace_id, usage_metadata.job_id, usage_metadata.job_run_id AS run_id, sum(cost) AS cost
+    SELECT workspace_id, usage_metadata.job_id, usage_metadata.job_run_id AS run_id,
+           sum(cost) AS cost
     FROM {{priced_records}}
     GROUP BY ALL
 )

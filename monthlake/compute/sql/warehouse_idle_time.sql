@@ -4,7 +4,8 @@ WITH spans AS (
     FROM {{up_spans}}
     WHERE up_until > counted_from
 ), overlapping AS (
-    SELECT s.workspace_id, s.warehouse_id, greatest(epoch_us(start_time), counted_from) AS busy_from,
+    SELECT s.workspace_id, s.warehouse_id,
+           greatest(epoch_us(start_time), counted_from) AS busy_from,
            least(epoch_us(end_time), up_until) AS busy_until
     FROM spans s
     JOIN query_history q

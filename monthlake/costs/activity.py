@@ -18,7 +18,7 @@ _SKETCH_BITS = 14
 
 def daily_sketches(usage: DataFrame) -> DataFrame:
     """One row per usage day, with its row count and a HyperLogLog sketch of each counted id."""
-    # Sketches skip empty text, which is an id like any other here, so every id gets a mark in front.
+    # Sketches skip empty text, which here is an id like any other, so each id gets a mark in front.
     sketches = [
         F.hll_sketch_agg(F.concat(F.lit("#"), column), _SKETCH_BITS).alias(f"{name}_sketch")
         for name, column in COUNTED.items()

@@ -25,7 +25,7 @@ def cost_by_tag_set(usage: DataFrame, prices: DataFrame, *also_by: str) -> DataF
 
 
 def tag_costs(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Monthly cost per tag. A record counts in full under each tag, and untagged ones under null."""
+    """Monthly cost per tag. A record counts in full under each tag, or else under null."""
     return (
         cost_by_tag_set(usage, prices)
         .select("billing_period", F.inline_outer(clean_tags("tags")), "records", "cost")

@@ -6,7 +6,8 @@ WITH located AS (
     LEFT JOIN workspaces USING (workspace_id)
 )
 SELECT CASE grouping(billing_period, region, product)
-            WHEN 0 THEN 'product' WHEN 1 THEN 'region' WHEN 3 THEN 'month' ELSE 'total' END AS grain,
+            WHEN 0 THEN 'product' WHEN 1 THEN 'region' WHEN 3 THEN 'month'
+            ELSE 'total' END AS grain,
        billing_period, region, product, count(*) AS records,
        count(*) - count(unit_price) AS unpriced_records, coalesce(sum(cost), 0) AS cost
 FROM located

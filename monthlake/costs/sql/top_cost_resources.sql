@@ -6,7 +6,8 @@ WITH resources AS (
 )
 SELECT billing_period, resource_type,
        row_number() OVER (PARTITION BY billing_period, resource_type
-                          ORDER BY cost DESC, workspace_id NULLS LAST, resource_id)::INT AS cost_rank,
+                          ORDER BY cost DESC, workspace_id NULLS LAST, resource_id)::INT
+           AS cost_rank,
        workspace_id, resource_id, cost,
        sum(cost) OVER (PARTITION BY billing_period, resource_type) AS type_cost
 FROM resources

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, usage_date - lag(usage_date) OVER (PARTITION BY workspace_id ORDER BY usage_date) AS step
+    SELECT *, usage_date - lag(usage_date) OVER (PARTITION BY workspace_id ORDER BY usage_date)
+                  AS step
     FROM (SELECT DISTINCT workspace_id, usage_date FROM billing_usage WHERE usage_date IS NOT NULL)
 )
 SELECT workspace_id, workspace_id IN (SELECT workspace_id FROM workspaces) AS listed,

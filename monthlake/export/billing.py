@@ -9,13 +9,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from monthlake import schemas
 from monthlake.export.config import ExportConfig
 from monthlake.export.cutoff import Cutoff, billing_cutoff
 from monthlake.export.selection import list_corrected_months, rows_of_months
 from monthlake.periods import parse_period, period_name
+from monthlake.session import small_table
 from monthlake.storage.billing_lake import BillingLake, arranged_by_month
 from monthlake.storage.manifest import Manifest, MonthContents
 
@@ -48,6 +49,22 @@ class BillingExport:
         """The rows written."""
         return sum(manifest.contents.row_count for manifest in self.published)
 
+    def month_table(self, spark: SparkSession) -> DataFrame:
+        """One row per month written, as its manifest describes it."""
+        schema = schemas.struct(
+            billing_period=schemas.TEXT,
+            billing_cutoff=schemas.DAY,
+            cutoff_mode=schemas.TEXT,
+            row_count=schemas.LONG,
+            date_to=schemas.DAY,
+        )
+        cutoff = (self.cutoff.start, self.cutoff.mode)
+        rows = [
+            (each.period, *cutoff, each.contents.row_count, each.contents.date_to)
+            for each in self.published
+        ]
+        return small_table(spark, rows, schema)
+
 
 def export_billing(
     usage: DataFrame,
@@ -87,7 +104,7 @@ def write_months(
     """Replace the data of all months that are due, including any that an earlier run left open."""
     schemas.require_columns(usage.schema, schemas.struct(usage_date=schemas.DAY))
     cutoff = next_cutoff(lake, config, cutoff)
-    unpublished = _unpublished_files(lake)
+    unpublished = lake.unpublished_files()
     left_open = lake.folder.read_json(_UNFINISHED_FILE).get("older_months", [])
     older = list_corrected_months(usage, cutoff, config.correction_cutoff)
     older.update(unpublished, map(parse_period, left_open))
@@ -101,7 +118,7 @@ def write_months(
     rows = config.regions.attach(rows_of_months(usage, cutoff, older), workspaces)
     _note_unfinished(lake, config, intent)
     config.retry.run(lake.folder.path, lambda: lake.replace_months(arranged_by_month(rows)))
-    stored = _unpublished_files(lake)
+    stored = lake.unpublished_files()
     return WrittenMonths(cutoff, tuple(m for m in stored if stored[m] != unpublished.get(m)))
 
 
@@ -131,12 +148,6 @@ def publish_months(
     return BillingExport(written.cutoff, published, retracted)
 
 
-def _unpublished_files(lake: BillingLake) -> dict[date, list[str]]:
-    """The data files of each month that has some but no manifest."""
-    bare = [month for month in lake.months() if lake.manifest(month) is None]
-    return {month: files for month in bare if (files := lake.month_folder(month).data_files())}
-
-
 def _had_rows(lake: BillingLake, month: date) -> bool:
     """Whether a reader may still hold rows of the month."""
     manifest = lake.manifest(month)

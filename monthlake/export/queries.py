@@ -17,8 +17,8 @@ from monthlake.export.billing import export_billing
 from monthlake.export.config import ExportConfig
 from monthlake.export.cutoff import WHOLE_HISTORY, Cutoff, billing_cutoff
 from monthlake.export.snapshot import export_snapshot
-from monthlake.functions.amounts import total_quantity
 from monthlake.functions.tags import tag_entries
+from monthlake.lake.contents import published_months, published_totals
 from monthlake.operators.regions import Regions
 from monthlake.periods import days_before, run_day
 from monthlake.sources import open_source, read_table
@@ -96,11 +96,7 @@ def billing_export_multi_region(
     """Export all billing with per-workspace regions, and total it by month and workspace."""
     config = _config(spark, target, as_of, metastore_id=metastore_id, region_map=region_map)
     lake = _exported_billing(spark, source, config, WHOLE_HISTORY)
-    return (
-        lake.read(schema=schemas.EXPORTED_USAGE)
-        .groupBy(folder_period(), "workspace_id", "region")
-        .agg(F.count("*").alias("row_count"), total_quantity().alias("net_quantity"))
-    )
+    return published_totals(lake, folder_period(), "workspace_id", "region")
 
 
 def billing_month_manifests(
@@ -108,20 +104,8 @@ def billing_month_manifests(
 ) -> DataFrame:
     """Export all billing, and return each stored manifest beside the rows its files hold."""
     lake = _exported_billing(spark, source, _config(spark, target, as_of), WHOLE_HISTORY)
-    found = lake.read(schema=schemas.EXPORTED_USAGE).groupBy(folder_period()).count()
-    manifests = lake.manifest_table().join(found, "billing_period", "left")
-    return manifests.select(
-        "billing_period",
-        F.col("assemblyId").alias("assembly_id"),
-        F.col("table").alias("table_name"),
-        "run_ts",
-        "lookback_days",
-        F.col("date_range.from").cast("date").alias("date_from"),
-        F.col("date_range.to").cast("date").alias("date_to"),
-        "row_count",
-        F.size(F.flatten("dataFiles.paths")).alias("file_count"),
-        F.zeroifnull("count").alias("rows_in_files"),
-    )
+    months = published_months(lake).drop("net_quantity")
+    return months.withColumnRenamed("data_rows", "rows_in_files")
 
 
 def billing_nested_roundtrip(

@@ -3,13 +3,14 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake import schemas
 from monthlake.export.config import ExportConfig
 from monthlake.functions.dates import date_literal, midnight
 from monthlake.storage.layout import table_path
+from monthlake.storage.writes import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +27,12 @@ def export_snapshot(
 ) -> int:
     """Replace a table's folder by ``rows``, unflattened, and return how many were written.
 
-    With ``time_column`` only the configured metric lookback is kept. Rebalancing sizes the files by
-    the data, one for a small table and many for a large one. Under adaptive execution it also
-    makes Spark read the whole source before it clears the folder, so a source that fails halfway
-    leaves the earlier snapshot intact.
+    With ``time_column`` only the configured metric lookback is kept. The files follow the splits of
+    the source, so a small table gets one and a large table many. The earlier snapshot stays until
+    the new one is complete.
     """
     path = table_path(config.root, table)
-    if time_column:
-        rows = recent_rows(rows, time_column, config.metric_cutoff)
-
-    def write() -> int:
-        written = Observation()
-        counted = rows.hint("rebalance").observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(path, mode="overwrite")
-        return written.get["rows"]
-
-    row_count = config.retry.run(path, write)
+    kept = recent_rows(rows, time_column, config.metric_cutoff) if time_column else rows
+    row_count = config.retry.run(path, lambda: replace_table(kept, config.root, table))
     log.info("%s: %d rows written", path, row_count)
     return row_count

@@ -8,8 +8,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.functions.maps import constant_map
 from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, folder_period
 from monthlake.storage.manifest import Manifest
+from monthlake.storage.writes import add_files
 
 MAX_ROWS_PER_FILE = 1_000_000
 
@@ -34,7 +36,7 @@ def compact(
         return restored
     with lake.folder.staging() as copy:
         rows = lake.read(fragmented)
-        rows.write.parquet(copy.path)
+        add_files(rows, copy.path)
         recovery = {"copy": copy.path, "manifests": [each.to_json() for each in fragmented]}
         lake.folder.write_json(_RECOVERY_FILE, recovery)
         copied = lake.spark.read.schema(rows.schema).parquet(copy.path)
@@ -111,14 +113,13 @@ def _one_task_per_file(
     Rows are hashed by their place in the copy, which a retried task finds unchanged and which
     separates even equal rows. A task that gets slightly too many rows writes a second file.
     """
-    periods = [each.period for each in manifests]
-    files = [_fewest_files(each, max_rows_per_file) for each in manifests]
-    *first_tasks, task_count = accumulate(files, initial=0)
-    first_task = F.map_from_arrays(F.lit(periods), F.lit(first_tasks))[folder_period()]
-    task_span = F.map_from_arrays(F.lit(periods), F.lit(files))[folder_period()]
+    files = {each.period: _fewest_files(each, max_rows_per_file) for each in manifests}
+    *first_tasks, task_count = accumulate(files.values(), initial=0)
+    first_task = constant_map(dict(zip(files, first_tasks, strict=True)))[folder_period()]
+    task_span = constant_map(files)[folder_period()]
     place = F.hash("_metadata.file_name", "_metadata.row_index")
     return (
-        copied.filter(folder_period().isin(periods))
+        copied.filter(folder_period().isin(*files))
         .withColumn("_task", first_task + F.pmod(place, task_span))
         .repartitionById(task_count, "_task")
         .drop("_task")

@@ -13,6 +13,9 @@ from monthlake.functions import documents
 from monthlake.functions.amounts import sum_or_zero
 from monthlake.functions.dates import billing_period, midnight
 from monthlake.storage.layout import BILLING_TABLE, MANIFEST_FILE, MARKER_FILE, SOURCE_FOLDER
+from monthlake.storage.writes import rebuild_table
+
+CATALOG_TABLE = "manifest_catalog"
 
 _ROOT_END = f"/{SOURCE_FOLDER}/"
 _MONTH_FOLDER = rf"^table={BILLING_TABLE}/year=[1-9][0-9]{{3}}/month=(0?[1-9]|1[0-2])/"
@@ -95,8 +98,8 @@ def parse_manifests(listing: DataFrame) -> DataFrame:
 def write_manifest_catalog(listing: DataFrame, target: str) -> DataFrame:
     """Store the readable manifests as a table, set the others aside, and return both.
 
-    One pass fills ``target/outcome=accepted`` and ``target/outcome=quarantined``. Only the
-    quarantine keeps the raw ``content``.
+    One pass fills the partitions ``outcome=accepted`` and ``outcome=quarantined`` of a table below
+    ``target``. Only the quarantine keeps the raw ``content``.
     """
     corrupt = F.col("state") == "corrupt"
     catalog = (
@@ -110,9 +113,7 @@ def write_manifest_catalog(listing: DataFrame, target: str) -> DataFrame:
         )
         .drop("named_paths")
     )
-    writer = catalog.write.option("partitionOverwriteMode", "static")
-    writer.parquet(target, mode="overwrite", partitionBy="outcome")
-    return listing.sparkSession.read.schema(catalog.schema).parquet(target)
+    return rebuild_table(catalog, target, CATALOG_TABLE, ["outcome"])
 
 
 def file_findings(listing: DataFrame) -> DataFrame:
@@ -189,7 +190,9 @@ def _parse_markers(markers: DataFrame) -> DataFrame:
         F.size(skipped).alias("skipped_tables"),
         exported_rows.alias("exported_rows"),
     )
-    return parsed.select("root", F.lit(True).alias("has_marker"), F.when(readable, run).alias("run"))
+    return parsed.select(
+        "root", F.lit(True).alias("has_marker"), F.when(readable, run).alias("run")
+    )
 
 
 def _folder_of(path: str) -> Column:

@@ -5,7 +5,8 @@ WITH rooted AS (
     WHERE contains(path, '/source=system_tables/')
 ), matched AS (
     SELECT *, regexp_extract(
-        p.rest, '(?s)^table=billing_usage/year=(\d{4})/month=(\d\d?)/(.*)$', ['y', 'm', 'name']) AS f
+        p.rest, '(?s)^table=billing_usage/year=(\d{4})/month=(\d\d?)/(.*)$', ['y', 'm', 'name']
+    ) AS f
     FROM rooted
 )
 SELECT size_bytes, modified_time, content, p.root, p.rest, f.name,

@@ -18,8 +18,8 @@ PRIOR_RUNS = 2
 def failure_risks(timeline: DataFrame, train_before: date) -> DataFrame:
     """Score the runs that started from ``train_before`` on by the runs that started earlier.
 
-    ``baseline_risk`` is the job's plain failure rate. ``risk`` is the mean of a beta-binomial model,
-    which takes one good or bad run as a hint and a hundred as proof.
+    ``baseline_risk`` is the job's plain failure rate. ``risk`` is the mean of a beta-binomial
+    model, which takes one good or bad run as a hint and a hundred as proof.
     """
     runs = finished_runs(timeline)
     is_past = F.col("started") < midnight(train_before)

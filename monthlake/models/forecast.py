@@ -45,7 +45,7 @@ def forecast_daily_cost(daily_cost: DataFrame, first_day: date, days: int) -> Da
 
 
 def _forecast_cases(daily_cost: DataFrame, first_day: date, days: int) -> DataFrame:
-    """The baseline, signals and actual cost of every day to forecast; backtest 0 is the real one."""
+    """Baseline, signals and actual cost of each day to forecast; backtest 0 is the real one."""
     spacing = 7 * -(-days // 7)
     offset, cost, ahead = F.col("offset"), F.col("cost"), F.col("ahead")
     in_baseline = offset.between(-7 * BASELINE_WEEKS, -1)
@@ -53,17 +53,17 @@ def _forecast_cases(daily_cost: DataFrame, first_day: date, days: int) -> DataFr
         total_cost(F.when(in_baseline & (F.weekday("usage_date") == day), cost)).cast("double")
         for day in range(7)
     ]
+    days_in = F.datediff("usage_date", date_literal(first_day))
+    due = F.when(offset.between(0, days - 1), F.struct(offset, cost))
     histories = (
         daily_cost.withColumn("backtest", F.explode(F.sequence(F.lit(0), F.lit(_BACKTESTS))))
-        .withColumn(
-            "offset", F.datediff("usage_date", date_literal(first_day)) + F.col("backtest") * spacing
-        )
+        .withColumn("offset", days_in + F.col("backtest") * spacing)
         .groupBy("workspace_id", "backtest")
         .agg(
             F.min(offset).alias("first_offset"),
             F.array(*[total / BASELINE_WEEKS for total in weekday_totals]).alias("weekdays"),
             total_cost(F.when(offset.between(-RECENT_DAYS, -1), cost)).alias("recent_total"),
-            F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, cost))).alias("due"),
+            F.collect_list(due).alias("due"),
         )
         .filter(F.col("first_offset") < 0)
     )

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.functions.maps import constant_map
 from monthlake.operators.joins import broadcast_if_small
 
 log = logging.getLogger(__name__)
@@ -50,13 +51,12 @@ class Regions:
 
     def _mapped_workspaces(self, workspaces: DataFrame) -> DataFrame:
         """One row per workspace whose URL is in the map, so that the join cannot multiply usage."""
-        urls, regions = map(list, zip(*self.by_url.items(), strict=True))
-        region = F.map_from_arrays(F.lit(urls), F.lit(regions))[F.col("workspace_url")]
+        region = constant_map(self.by_url)[F.col("workspace_url")]
         only_region = F.when(F.min(region) == F.max(region), F.min(region)).otherwise(
             F.raise_error("a workspace is listed under URLs of different regions")
         )
         return (
-            workspaces.filter(F.col("workspace_url").isin(urls))
+            workspaces.filter(F.col("workspace_url").isin(*self.by_url))
             .groupBy(F.col("workspace_id").alias("_mapped_workspace"))
             .agg(only_region.alias("_mapped_region"))
         )

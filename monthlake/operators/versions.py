@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType
 
 
 def once_per(rows: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
-    """``identity`` and ``columns`` of rows that are copies if they agree in ``identity``, once each.
+    """``identity`` and ``columns`` once per row, where rows that agree in ``identity`` are copies.
 
     A batch groups by all these columns, which Spark can hash where picking a first row would make
     it sort. A stream has to remember what it has seen, and remembers only the identity.

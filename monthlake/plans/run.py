@@ -11,6 +11,7 @@ from monthlake.export import ExportConfig
 from monthlake.export.billing import next_cutoff
 from monthlake.plans.daily import DAILY_PLAN, TableExport
 from monthlake.plans.summary import Outcome, RunSummary, write_marker
+from monthlake.session import wide_rows
 from monthlake.sources import Source
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.retry import describe_error
@@ -55,7 +56,7 @@ def export_tables(
     The tables are submitted together, so small ones use the executors that large ones leave idle.
     """
     cutoff = next_cutoff(BillingLake.under(spark, config.root), config)
-    with ThreadPoolExecutor(max(len(plan), 1), thread_name_prefix="export") as threads:
+    with wide_rows(spark), ThreadPoolExecutor(max(len(plan), 1), "export") as threads:
         started = [
             threads.submit(inheritable_thread_target(spark)(_attempt), table, source, config)
             for table in plan

@@ -116,3 +116,19 @@ def read_marker(spark: SparkSession, root: str) -> DataFrame:
     text = Folder(spark, root).read_text(MARKER_FILE)
     stored = small_table(spark, [text.partition("\n")[2:]] if text else [], struct(summary=TEXT))
     return stored.select(F.from_json("summary", SUMMARY_SCHEMA).alias("run")).select("run.*")
+
+
+def last_run(spark: SparkSession, root: str) -> DataFrame:
+    """``read_marker`` in short: what the last good run exported, and which tables it skipped."""
+    rows = F.aggregate("exported.rows", F.lit(0).cast("long"), lambda total, more: total + more)
+    return read_marker(spark, root).select(
+        "org",
+        "cloud",
+        "billing_cutoff",
+        "cutoff_mode",
+        "status",
+        F.size("exported").alias("exported_tables"),
+        rows.alias("exported_rows"),
+        F.array_join("skipped.table", ",").alias("skipped_tables"),
+        F.size("failed").alias("failed_tables"),
+    )

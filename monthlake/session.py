@@ -1,13 +1,18 @@
 """Helpers around the Spark session."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The bytecode size above which the HotSpot JVM interprets a method instead of compiling it.
+_LARGEST_COMPILED_METHOD = "8000"
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as one per month or table, as a DataFrame.
@@ -40,6 +45,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated code small enough to be compiled, unless the session has its own limit.
+
+    Spark fuses a stage into one method. For whole billing rows that method is too large for the
+    JVM to compile, and reading them takes twice as long as without the fusion.
+    """
+    is_set = spark.conf.get(METHOD_SIZE_SETTING, None) is not None
+    return settings(spark, {} if is_set else {METHOD_SIZE_SETTING: _LARGEST_COMPILED_METHOD})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Lost parts are computed again from their lineage."""

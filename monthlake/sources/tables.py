@@ -54,6 +54,6 @@ def _read(spark: SparkSession, location: str, name: str, schema: StructType | No
     folder = location.rstrip("/")
     is_export = folder.endswith(f"/{SOURCE_FOLDER}")
     if is_export and name == BILLING_TABLE:
-        return BillingLake.under(spark, folder).read(schema=schema).drop(*MONTH_COLUMNS)
+        return BillingLake.under(spark, folder).read_whole(schema).drop(*MONTH_COLUMNS)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(folder, name) if is_export else f"{folder}/{name}.parquet")

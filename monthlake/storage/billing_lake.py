@@ -17,9 +17,13 @@ from monthlake.session import no_rows
 from monthlake.storage.folders import Folder
 from monthlake.storage.layout import BILLING_TABLE, MANIFEST_FILE, month_path, table_path
 from monthlake.storage.manifest import MANIFEST_SCHEMA, Manifest, MonthContents
+from monthlake.storage.writes import replace_partitions
 
 MONTH_COLUMNS = ("year", "month")
 
+GATHERED_ROWS_SETTING = "spark.monthlake.maxGatheredRows"
+_GATHERED_ROWS = 1_000_000
+
 _YEAR_FOLDER = re.compile(r"year=(?!0000)([0-9]{4})")
 _MONTH_FOLDER = re.compile(r"month=(0?[1-9]|1[0-2])")
 
@@ -35,8 +39,15 @@ def with_month_columns(usage: DataFrame) -> DataFrame:
 
 
 def arranged_by_month(usage: DataFrame) -> DataFrame:
-    """Lay rows out for writing: a small month goes to one task, a large one is split among many."""
-    return with_month_columns(usage).hint("rebalance", *MONTH_COLUMNS)
+    """Lay rows out for writing, after a count that reads only their dates.
+
+    Few rows are gathered by month, which gives each month one file. Many are written by the tasks
+    that read them: the source lies roughly in order of time, so these hold few months each, and
+    shuffling whole rows would cost more than writing them.
+    """
+    limit = int(usage.sparkSession.conf.get(GATHERED_ROWS_SETTING, str(_GATHERED_ROWS)))
+    rows = with_month_columns(usage)
+    return rows.hint("rebalance", *MONTH_COLUMNS) if usage.count() <= limit else rows
 
 
 def folder_period() -> Column:
@@ -44,6 +55,10 @@ def folder_period() -> Column:
     return F.concat_ws("-", *MONTH_COLUMNS).alias("billing_period")
 
 
+class IncompleteLake(RuntimeError):
+    """An export is at work, or has stopped between a month's data and its manifest."""
+
+
 class BillingLake:
     """Reads and writes the month folders below one path.
 
@@ -82,6 +97,11 @@ class BillingLake:
         """The manifests of all complete months, oldest first."""
         return {month: found for month in self.months() if (found := self.manifest(month))}
 
+    def unpublished_files(self) -> dict[date, list[str]]:
+        """The data files of each month that has some but no manifest."""
+        bare = [month for month in self.months() if self.manifest(month) is None]
+        return {month: files for month in bare if (files := self.month_folder(month).data_files())}
+
     def manifest_table(self) -> DataFrame:
         """The stored manifests as a DataFrame with their declared schema."""
         names = (f"{month_path(month)}/{MANIFEST_FILE}" for month in self.months())
@@ -102,6 +122,18 @@ class BillingLake:
         chosen = self.manifests().values() if manifests is None else manifests
         return self.read_paths([path for each in chosen for path in each.contents.paths], schema)
 
+    def read_whole(self, schema: StructType | None = None) -> DataFrame:
+        """``read`` for reports, whose totals would be wrong if a month were left out.
+
+        Raises:
+            IncompleteLake: A month has data but no manifest, as while it is being exported.
+        """
+        manifests = self.manifests()
+        for month in self.months():
+            if month not in manifests and self.month_folder(month).data_files():
+                raise IncompleteLake(f"{self.month_folder(month).path} has not been published")
+        return self.read(manifests.values(), schema)
+
     def read_folders(
         self, months: Iterable[date] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -154,10 +186,7 @@ class BillingLake:
 
     def replace_months(self, arranged: DataFrame, max_rows_per_file: int | None = None) -> None:
         """Replace the folder of every month that ``arranged`` has rows for, and no other."""
-        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
-        if max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=list(MONTH_COLUMNS))
+        replace_partitions(arranged, self.folder.path, MONTH_COLUMNS, max_rows_per_file)
 
     def publish(self, contents: MonthContents, run_time: datetime, lookback_days: int) -> Manifest:
         """Declare a month complete under a new version id."""

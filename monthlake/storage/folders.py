@@ -32,7 +32,9 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with ``prefix``; a missing folder has none."""
-        with _unless_missing():
+        if not self._store.exists(self._root):
+            return []
+        with _unless_gone():
             paths = self._hadoop("FileUtil").stat2Paths(self._store.listStatus(self._root))
             # One text for all entries: a call into the JVM for each is slow on a large folder.
             listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
@@ -47,7 +49,9 @@ class Folder:
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
-        with _unless_missing():
+        if not self.has(name):
+            return None
+        with _unless_gone():
             stream = self._store.open(self._entry(name))
             try:
                 return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
@@ -102,7 +106,7 @@ class Folder:
     @cached_property
     def _store(self):
         store = self._root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        # The local store keeps a checksum beside each file, and two files cannot be swapped at once.
+        # The local store keeps a checksum beside each file, and the two cannot be swapped at once.
         return store.getRawFileSystem() if store.getUri().getScheme() == "file" else store
 
     def _hadoop(self, class_name: str):
@@ -129,7 +133,8 @@ class Folder:
 
 
 @contextmanager
-def _unless_missing() -> Iterator[None]:
+def _unless_gone() -> Iterator[None]:
+    """Leave the block if another job has just replaced the folder that it reads."""
     try:
         yield
     except Py4JJavaError as error:

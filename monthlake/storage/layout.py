@@ -9,6 +9,7 @@ TARGET/org=ORG/cloud=CLOUD/source=system_tables/      the root of one organisati
 from datetime import date
 
 SOURCE_FOLDER = "source=system_tables"
+TABLE_LEVEL = "table"
 BILLING_TABLE = "billing_usage"
 MANIFEST_FILE = "manifest.json"
 MARKER_FILE = "_SUCCESS"
@@ -21,7 +22,7 @@ def export_root(target: str, org: str, cloud: str) -> str:
 
 def table_path(root: str, table: str) -> str:
     """The folder of one exported table."""
-    return f"{root.rstrip('/')}/table={table}"
+    return f"{root.rstrip('/')}/{TABLE_LEVEL}={table}"
 
 
 def month_path(month: date) -> str:

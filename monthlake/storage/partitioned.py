@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from monthlake.session import no_rows
 from monthlake.storage.folders import Folder
+from monthlake.storage.writes import replace_partitions, replace_with_nothing
 
 _PROGRESS_FILE = "_progress.json"
 
@@ -73,19 +74,23 @@ class PartitionedTable:
         """Replace the rows of ``partitions`` by what ``change`` makes of them.
 
         Those rows exist nowhere else, so the result is staged in full before any folder is touched,
-        and the next writer completes a rewrite that stopped halfway.
+        and the next writer completes a rewrite that stopped halfway. With no stored rows to lose
+        and no ``position`` to record, the result is written straight into the table.
         """
         earlier = self.position()
-        position = earlier if position is None else position
         stored = set(partitions).intersection(self.partitions())
-        rows = change(self.read(stored)).select(*self.schema.names)
+        changed = change(self.read(stored)).select(*self.schema.names)
+        rows = changed.hint("rebalance", self.partition_by)
+        if not stored and position is None:
+            self.replace(rows)
+            return
         with self.folder.staging() as stage:
             staged = self._beside(stage)
-            staged.replace(rows.hint("rebalance", self.partition_by))
+            staged.replace(rows)
             progress = {
                 "staged": stage.path,
                 "clear": sorted(stored.difference(staged.partitions())),
-                "position": position,
+                "position": earlier if position is None else position,
             }
             self.folder.write_json(_PROGRESS_FILE, progress)
             self._install(progress)
@@ -121,11 +126,9 @@ class PartitionedTable:
         self.folder.write_json(_PROGRESS_FILE, {"position": progress["position"]})
 
     def _overwrite(self, rows: DataFrame, clear: Collection[str]) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition_by)
+        replace_partitions(rows, self.folder.path, [self.partition_by])
         for name in clear:
-            nothing = rows.drop(self.partition_by).limit(0)
-            nothing.write.parquet(self._partition_path(name), mode="overwrite")
+            replace_with_nothing(rows.drop(self.partition_by), self._partition_path(name))
 
     def _beside(self, folder: Folder) -> "PartitionedTable":
         return PartitionedTable(self.spark, folder.path, self.schema, self.partition_by)

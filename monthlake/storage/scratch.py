@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from monthlake.storage.folders import Folder
+from monthlake.storage.writes import add_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,5 +39,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = Folder(spark, shared_folder(spark)).temporary(purpose).path
-    rows.write.parquet(path, mode="append")
+    add_files(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from monthlake.export import ExportConfig
 from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, arranged_by_month
 from monthlake.storage.manifest import Manifest
+from monthlake.storage.writes import add_files
 from monthlake.streaming.runner import StreamOptions, start_batches
 
 # Names the last batch that was staged in full, and the folder it was staged in.
@@ -49,7 +50,7 @@ def append_batch(lake: BillingLake, rows: DataFrame, prefix: str, lookback_days:
         _move_in(lake, BillingLake(lake.spark, earlier["stage"]), prefix, lookback_days)
         return
     with lake.folder.staging() as stage:
-        arranged_by_month(rows).write.parquet(stage.path, partitionBy=list(MONTH_COLUMNS))
+        add_files(arranged_by_month(rows), stage.path, MONTH_COLUMNS)
         lake.folder.write_json(_STAGED_FILE, {"prefix": prefix, "stage": stage.path})
         _move_in(lake, BillingLake(lake.spark, stage.path), prefix, lookback_days)
 

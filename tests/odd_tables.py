@@ -220,8 +220,8 @@ class _Maker(Random):
                 if self.random() < 0.8:
                     entries[f"{month}manifest.json"] = self.manifest(self.choices(files, k=2))
         return [
-            {"path": path, "size_bytes": len(path), "modified_time": self.instant(), "content": text}
-            for path, text in entries.items()
+            {"path": key, "size_bytes": len(key), "modified_time": self.instant(), "content": text}
+            for key, text in entries.items()
         ]
 
     def manifest(self, paths):

@@ -44,7 +44,7 @@ def test_export_then_read_the_lake(spark, odd, tmp_path, command):
 def test_stream_catches_up_and_ends(odd, tmp_path, command, name, table):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd}/{table}.parquet", tmp_path / "inbox")
-    folders = " ".join(f"--{folder} {tmp_path}/{folder}" for folder in ("inbox", "target", "progress"))
+    folders = f"--inbox {tmp_path}/inbox --target {tmp_path}/target --progress {tmp_path}/progress"
     command(f"stream {name} {folders} --source {odd}")
     assert list((tmp_path / "target").rglob("*.parquet"))
 

@@ -10,11 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.collector import history, queries
-from monthlake.collector.sync import collected_usage, sync_months
+from monthlake.collector.sync import (
+    collected_usage,
+    reader_agreement,
+    sync_and_report,
+    sync_months,
+)
 from monthlake.collector.validation import load_records
 from monthlake.export import WHOLE_HISTORY, export_billing
 from monthlake.schemas import SchemaError
-from monthlake.sources import read_table, read_tables
+from monthlake.sources import read_tables
 from monthlake.sql_files import load_sql
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.folders import Folder
@@ -33,6 +38,7 @@ from tests.rows import (
 )
 
 MARCH, APRIL, MAY, JUNE = (usage_row(str(month), f"2025-0{month}-10") for month in range(3, 7))
+CHECK_INPUTS = ("billing_usage", "workspaces", "list_prices")
 
 
 @pytest.fixture
@@ -55,6 +61,21 @@ def test_sync_loads_only_months_with_a_new_version(spark, config, lake, reader):
     assert set(sync_months(lake, reader).values()) == {"unchanged"}
 
 
+def test_sync_reports_what_brought_the_reader_back_into_agreement(spark, config, lake, reader):
+    export_billing(usage_frame(spark, JUNE, JUNE), config)
+    behind = reader_agreement(lake, reader).filter("NOT consistent")
+    assert sorted(behind.collect()) == [("2025-05", 0, 0, 1, False), ("2025-06", 2, 2, 0, False)]
+
+    report = sorted(sync_and_report(lake, reader).collect())
+
+    assert report[1:] == [
+        ("2025-04", "unchanged", 1, 1, 1),
+        ("2025-05", "removed", 1, 0, 0),
+        ("2025-06", "added", 0, 2, 2),
+    ]
+    assert values(reader_agreement(lake, reader), "consistent") == [True] * 4
+
+
 def test_restarted_sync_doubles_nothing(spark, config, lake, reader):
     export_billing(usage_frame(spark, MAY, JUNE), config)
     with crash_at(Folder, "write_json"):
@@ -84,11 +105,13 @@ def test_reader_beside_a_running_exporter_only_holds_whole_versions(spark, confi
 
 
 def test_every_record_is_stored_whole_under_exactly_one_outcome(spark, odd, tmp_path):
-    usage, workspaces, prices = read_tables(spark, odd, "billing_usage", "workspaces", "list_prices")
+    usage, workspaces, prices = read_tables(spark, odd, *CHECK_INPUTS)
+    (tmp_path / "unrelated.txt").write_text("kept")
     load_records(usage, workspaces, prices.limit(0), str(tmp_path))
 
     stored = load_records(usage, workspaces, prices, str(tmp_path))
 
+    assert (tmp_path / "unrelated.txt").exists()
     assert values(stored) == sorted(set(values(usage)))
     assert set(values(stored, "outcome")) == {"accepted", "quarantined"}
     originals = {row.record_id: row for row in usage.collect()}
@@ -96,7 +119,7 @@ def test_every_record_is_stored_whole_under_exactly_one_outcome(spark, odd, tmp_
 
 
 def test_wrong_source_columns_are_named_before_anything_is_written(spark, odd, tmp_path):
-    usage, *lookups = read_tables(spark, odd, "billing_usage", "workspaces", "list_prices")
+    usage, *lookups = read_tables(spark, odd, *CHECK_INPUTS)
     changes = {
         "usage_quantity": F.col("usage_quantity").cast("double"),
         "usage_metadata": F.col("usage_metadata").dropFields("job_id"),
@@ -112,6 +135,7 @@ def test_cost_lines_are_replaced_by_a_rerun(spark, odd, tmp_path):
     assert (tmp_path / "billing_period=2025-06").is_dir()
 
 
+# The second case is a deliberately corrupted file, made up for the test.
 @pytest.mark.parametrize("damage", [Path.unlink, lambda path: path.write_text("not Parquet")])
 def test_unreadable_pipelines_leave_raw_ids(spark, tmp_path, damage):
     version = {"workspace_id": 1, "change_time": at("2025-01-01"), "name": "nightly"}
@@ -130,7 +154,8 @@ def test_unreadable_pipelines_leave_raw_ids(spark, tmp_path, damage):
 def test_open_format_has_one_charge_per_record_at_its_list_cost(spark, tables):
     charges = queries.open_cost_format_export(spark, tables)
     expected = f"SELECT record_id, cost FROM ({load_sql()['priced_records']})"
-    assert_matches_sql(charges["x_RecordId", "ListCost"].toDF("record_id", "cost"), expected, tables)
+    list_costs = charges.select("x_RecordId", "ListCost").toDF("record_id", "cost")
+    assert_matches_sql(list_costs, expected, tables)
 
 
 def test_open_format_describes_a_late_discounted_retraction(spark, tmp_path):
@@ -192,7 +217,8 @@ def test_job_catalog_does_not_depend_on_order_or_replays(spark, tmp_path):
     job = {"workspace_id": 1, "job_id": "j"}
     older = frame(spark, "jobs", [{**job, "name": "old", "change_time": at("2025-01-01")}])
     later = {**job, "change_time": at("2025-04-01")}
-    newer = frame(spark, "jobs", [{**later, "name": "z"}, {**later, "delete_time": at("2025-04-01")}])
+    deletion = {**later, "delete_time": at("2025-04-01")}
+    newer = frame(spark, "jobs", [{**later, "name": "z"}, deletion])
     catalog = history.job_catalog(spark, str(tmp_path))
 
     for batch, changes in ((2, newer), (1, older), (2, newer)):

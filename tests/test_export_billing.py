@@ -16,7 +16,12 @@ from monthlake.export.queries import billing_month_manifests
 from monthlake.session import settings
 from monthlake.sources import read_table
 from monthlake.sql_files import load_sql
-from monthlake.storage.billing_lake import BillingLake, arranged_by_month
+from monthlake.storage.billing_lake import (
+    GATHERED_ROWS_SETTING,
+    BillingLake,
+    IncompleteLake,
+    arranged_by_month,
+)
 from tests.comparison import assert_matches_sql
 from tests.faults import crash_at
 from tests.rows import arrow_table, at, lose_files, stored_files, usage_frame, usage_row, values
@@ -72,7 +77,10 @@ def test_manifests_describe_the_source(spark, tables):
 
 def test_only_open_and_corrected_months_are_touched(spark, config, lake, filled):
     march_before = stored_files(lake.month_folder(MARCH).path)
-    late = [usage_row("fix", "2025-01-02", "2025-06-08"), usage_row("old", "2025-03-02", "2025-06-07")]
+    late = [
+        usage_row("fix", "2025-01-02", "2025-06-08"),
+        usage_row("old", "2025-03-02", "2025-06-07"),
+    ]
 
     result = export_billing(usage_frame(spark, *HISTORY, *late), config)
 
@@ -114,6 +122,14 @@ def test_stopped_run_leaves_no_manifest_beside_new_files(spark, config, lake, fi
     assert list(lake.manifests()) == [JANUARY, MARCH]
 
 
+def test_reports_refuse_a_lake_with_an_unpublished_month(spark, config, lake, filled):
+    written = write_months(usage_frame(spark, *HISTORY), lake, config)
+    with pytest.raises(IncompleteLake, match="month=05"):
+        read_table(spark, config.root, "billing_usage")
+    publish_months(written, lake, config)
+    assert read_table(spark, config.root, "billing_usage").count() == len(HISTORY)
+
+
 def test_restart_weeks_later_finishes_the_stopped_runs_corrections(spark, config, lake, filled):
     usage = usage_frame(spark, *HISTORY, usage_row("fix", "2025-01-02", "2025-06-08"))
     with crash_at(BillingLake, "replace_months"):
@@ -137,6 +153,7 @@ def test_run_that_died_between_two_folder_swaps_leaves_no_gap(spark, config, lak
 
 
 def test_old_month_with_a_damaged_manifest_is_exported_again(spark, config, lake, filled):
+    # A deliberately corrupted manifest, made up for the test.
     lake.month_folder(MARCH).write_text("manifest.json", "{")
     assert MARCH in months_of(export_billing(usage_frame(spark, *HISTORY), config).published)
 
@@ -184,3 +201,12 @@ def test_large_month_is_written_by_several_tasks(spark, config, lake):
         (manifest,) = export_billing(usage, config).published
     assert len(manifest.contents.paths) > 1
     assert manifest.contents.row_count == lake.read().count() == 40_000
+
+
+@pytest.mark.parametrize(("row_limit", "files"), [("1000", 1), ("999", 4)])
+def test_rows_are_gathered_only_up_to_the_limit(spark, config, lake, row_limit, files):
+    usage = spark.range(1000, numPartitions=4).withColumn("usage_date", F.lit(JUNE))
+    with settings(spark, {GATHERED_ROWS_SETTING: row_limit}):
+        (manifest,) = export_billing(usage, config).published
+    assert len(manifest.contents.paths) == files
+    assert values(lake.read(), "id") == list(range(1000))

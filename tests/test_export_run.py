@@ -57,11 +57,24 @@ def test_source_that_fails_while_it_is_read_leaves_the_snapshot_intact(spark, co
     jobs = read_table(spark, odd, "jobs")
     export_snapshot(jobs, "jobs", config)
     before = stored_files(config.root)
+    broken = jobs.withColumn("name", F.raise_error("unreadable").cast("string"))
     with pytest.raises(PySparkException, match="unreadable"):
-        export_snapshot(jobs.withColumn("name", F.raise_error("unreadable").cast("string")), "jobs", config)
+        export_snapshot(broken, "jobs", config)
     assert stored_files(config.root) == before
 
 
+def test_snapshot_is_written_by_the_tasks_that_read_it(spark, config):
+    assert export_snapshot(spark.range(100, numPartitions=3), "jobs", config) == 100
+    assert len(list(Path(table_path(config.root, "jobs")).glob("*.parquet"))) == 3
+    assert [entry.name for entry in Path(config.root).iterdir()] == ["table=jobs"]
+
+
+def test_run_leaves_the_settings_of_the_session_as_they_were(spark, config, odd):
+    before = spark.conf.getAll
+    run_export(spark, open_source(spark, odd), config, plan_for("billing_usage", "jobs"))
+    assert spark.conf.getAll == before
+
+
 def test_run_keeps_every_schema_and_ends_with_the_marker(spark, config, odd):
     source, exported = open_source(spark, odd), open_source(spark, config.root)
     assert read_marker(spark, config.root).isEmpty()

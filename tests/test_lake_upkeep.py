@@ -22,6 +22,7 @@ def test_reconciling_names_each_kind_of_damage(spark, config, lake):
     rows = [usage_row(str(month), f"2025-0{month}-10") for month in range(1, 6)]
     export_billing(usage_frame(spark, *rows), config, cutoff=WHOLE_HISTORY)
     lose_files(lake.month_folder(JANUARY).path, "*.parquet")
+    # A deliberately cut-off manifest, made up for the test.
     lake.month_folder(FEBRUARY).write_text("manifest.json", lake.manifest(FEBRUARY).to_json()[:-1])
     (march_file,) = lake.manifest(MARCH).contents.paths
     shutil.copy(march_file, f"{lake.month_folder(MARCH).path}/copy.parquet")

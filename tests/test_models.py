@@ -63,11 +63,15 @@ def test_segments_are_settled_and_tighter_than_quartiles(spark, scale):
 
 
 @pytest.mark.parametrize(
-    "loads", [[7.0], [7.0, 7.0, 50.0], [0.125, 0.25, 0.375, 0.5, 0.5], [0.0] * 30 + [1.0, 2.0, 99.0]]
+    "loads",
+    [[7.0], [7.0, 7.0, 50.0], [0.125, 0.25, 0.375, 0.5, 0.5], [0.0] * 30 + [1.0, 2.0, 99.0]],
 )
 def test_segments_of_few_or_very_close_clusters(spark, loads):
     readings = {"cpu_system_percent": 0.0, "mem_used_percent": 10.0}
-    rows = [{"cluster_id": str(n), "cpu_user_percent": cpu, **readings} for n, cpu in enumerate(loads)]
+    rows = [
+        {"cluster_id": str(number), "cpu_user_percent": cpu, **readings}
+        for number, cpu in enumerate(loads)
+    ]
     check_segments(load_segments(frame(spark, "node_timeline", rows), 4).toPandas())
 
 

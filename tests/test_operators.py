@@ -156,8 +156,9 @@ def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
             components |= dict.fromkeys(joined, joined)
         expected |= {(scope, n, min(nodes)) for n, nodes in components.items() if n != min(nodes)}
     rows = [(scope, a, b) for scope, edges in enumerate(graphs) for a, b in edges]
+    all_edges = small_table(spark, rows, struct(scope=INT, a=INT, b=INT))
 
-    found = connected_components(small_table(spark, rows, struct(scope=INT, a=INT, b=INT)), ["scope"])
+    found = connected_components(all_edges, ["scope"])
 
     assert sorted(found.collect()) == sorted(expected)
 

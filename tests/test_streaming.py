@@ -52,7 +52,12 @@ def test_billing_batches_touch_only_their_months(config, lake, deliver):
 
 @pytest.mark.parametrize(
     "step",
-    [(Folder, "write_json", 1), (Folder, "move", 2), *[(BillingLake, "publish", n) for n in (1, 2)]],
+    [
+        (Folder, "write_json", 1),
+        (Folder, "move", 2),
+        (BillingLake, "publish", 1),
+        (BillingLake, "publish", 2),
+    ],
     ids=lambda step: f"{step[1]}-{step[2]}",
 )
 def test_billing_batch_is_added_once_wherever_it_stopped(spark, lake, step):
