@@ -6,18 +6,22 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthlake.catalog import QUERIES
 from monthlake.collector import history
-from monthlake.collector.sync import collected_usage, sync_months
+from monthlake.collector.sync import collected_usage, reader_agreement, sync_months
 from monthlake.export import ExportConfig
-from monthlake.lake import compaction
+from monthlake.lake import compaction, contents
 from monthlake.lake.reconcile import missing_records, reconcile_months
+from monthlake.lake.repair import repair_drift
 from monthlake.periods import run_day
-from monthlake.plans import ExportFailed, run_export
+from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
+from monthlake.plans.summary import last_run
+from monthlake.session import wide_rows
 from monthlake.sources import open_source, read_table
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
@@ -40,6 +44,21 @@ _PLAIN_STREAMS = {
     "bursts": ("query_history", bursts.burst_table, bursts.start_bursts),
 }
 
+# What ``inspect`` can show of the billing lake, and of the other exported tables.
+_BILLING_VIEWS = {
+    "months": contents.published_months,
+    "files": contents.file_layout,
+    "node-types": contents.node_type_totals,
+}
+_SNAPSHOT_VIEWS = {
+    "tables": partial(contents.table_sizes, tables=[table.name for table in DAILY_PLAN]),
+    "entities": contents.dimension_entities,
+    "days": partial(
+        contents.snapshot_days,
+        time_columns={table.name: table.time_column for table in DAILY_PLAN if table.time_column},
+    ),
+}
+
 _LOCATIONS = {
     "source": "the system tables: a folder of extracts, catalog:NAMESPACE or an export's root",
     "root": "the root of an export, ending in source=system_tables",
@@ -72,8 +91,11 @@ def _export(options: Namespace) -> None:
 def _sync(options: Namespace) -> None:
     """Load the billing months that changed in the lake into a reader's table."""
     lake = _lake(options)
-    for period, change in sync_months(lake, collected_usage(lake.spark, options.target)).items():
+    table = collected_usage(lake.spark, options.target)
+    for period, change in sync_months(lake, table).items():
         print(period, change)
+    if options.verify:
+        _deliver(reader_agreement(lake, table), options)
 
 
 def _keep_history(options: Namespace) -> None:
@@ -102,6 +124,27 @@ def _drift(options: Namespace) -> None:
     _deliver(missing_records(usage, _lake(options)), options)
 
 
+def _repair(options: Namespace) -> None:
+    """Export again the billing months that differ from the source."""
+    config, source = _config(options), open_source(_session(), options.source, dict(options.table))
+    usage = source("billing_usage")
+    repaired = repair_drift(usage, config, config.regions.workspaces_for(usage, source))
+    for manifest in repaired.published + repaired.retracted:
+        print(manifest.period, manifest.contents.row_count, "rows")
+
+
+def _inspect(options: Namespace) -> None:
+    """Show what an export holds."""
+    spark = _session()
+    if options.view in _BILLING_VIEWS:
+        result = _BILLING_VIEWS[options.view](_lake(options))
+    elif options.view in _SNAPSHOT_VIEWS:
+        result = _SNAPSHOT_VIEWS[options.view](partial(read_table, spark, options.root))
+    else:
+        result = last_run(spark, options.root)
+    _deliver(result, options)
+
+
 def _stream(options: Namespace) -> None:
     """Keep the billing lake or a stored table current from arriving files."""
     spark, how = _session(), StreamOptions(options.progress, options.interval)
@@ -137,7 +180,7 @@ def _list(_: Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("monthlake").getOrCreate()
+    return SparkSession.builder.appName("monthlake").config("spark.ui.enabled", False).getOrCreate()
 
 
 def _lake(options: Namespace) -> BillingLake:
@@ -146,7 +189,10 @@ def _lake(options: Namespace) -> BillingLake:
 
 def _config(options: Namespace) -> ExportConfig:
     names = [field.name for field in fields(ExportConfig)]
-    return ExportConfig(run_time=options.as_of, **_given(options, names))
+    try:
+        return ExportConfig(run_time=options.as_of, **_given(options, names))
+    except ValueError as problem:
+        raise SystemExit(f"monthlake: {problem}") from problem
 
 
 def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:
@@ -155,10 +201,11 @@ def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    with wide_rows(result.sparkSession):
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
 
 
 def _moment(text: str) -> datetime:
@@ -185,11 +232,13 @@ def _parser() -> ArgumentParser:
         return options
 
     export = command("export", _export, "source", "target")
-    command("sync", _sync, "root", "target")
+    sync = command("sync", _sync, "root", "target")
     keep_history = command("history", _keep_history, "root", "target")
     compact = command("compact", _compact, "root")
     reconcile = command("reconcile", _reconcile, "root")
     drift = command("drift", _drift, "root", "source")
+    repair = command("repair", _repair, "source", "target")
+    inspection = command("inspect", _inspect, "root")
     stream = command("stream", _stream, "inbox", "target", "progress")
     query = command("query", _query, "source")
     command("list", _list)
@@ -197,9 +246,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("--metric-lookback", type=int, help="days of metrics and events to keep")
     export.add_argument("--backfill-months", type=int, help="whole months to export again")
     export.add_argument("--correction-lookback", type=int, help="days in which to seek corrections")
-    export.add_argument(
-        "--table", type=_assignment, action="append", default=[], metavar="NAME=CATALOG_TABLE"
-    )
+    sync.add_argument("--verify", action="store_true", help="then count each month on both sides")
+    inspection.add_argument("view", choices=[*_BILLING_VIEWS, *_SNAPSHOT_VIEWS, "last-run"])
     compact.add_argument("--max-rows-per-file", type=int, default=compaction.MAX_ROWS_PER_FILE)
     stream.add_argument("name", choices=["billing", "daily-cost", *_PLAIN_STREAMS])
     stream.add_argument("--source", help="where prices and workspaces are read from")
@@ -208,15 +256,19 @@ def _parser() -> ArgumentParser:
     query.add_argument("--target", help="where a query that stores a table puts it")
 
     now = datetime.now(timezone.utc)
-    for options in (export, stream):
+    for options in (export, repair):
+        options.add_argument(
+            "--table", type=_assignment, action="append", default=[], metavar="NAME=CATALOG_TABLE"
+        )
+    for options in (export, repair, stream):
         options.add_argument("--org")
         options.add_argument("--cloud")
         options.add_argument("--lookback", type=int, help="days to record in manifests")
-    for options in (export, stream, query):
+    for options in (export, repair, stream, query):
         options.add_argument("--metastore-id", help="cloud:region:id; gives the default region")
         options.add_argument("--region-map", help="JSON object of workspace URL to region")
-    for options in (export, keep_history, compact, stream, query):
+    for options in (export, repair, keep_history, compact, stream, query):
         options.add_argument("--as-of", type=_moment, default=now, help="ISO time; default now")
-    for options in (reconcile, drift, query):
+    for options in (sync, reconcile, drift, inspection, query):
         options.add_argument("--output", help="a new folder for the result; without it, preview")
     return parser

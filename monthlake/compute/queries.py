@@ -90,6 +90,11 @@ def job_reliability(spark: SparkSession, source: str) -> DataFrame:
     return runs.reliability(read_table(spark, source, "job_run_timeline"))
 
 
+def failed_run_cost(spark: SparkSession, source: str) -> DataFrame:
+    """Each workspace's monthly cost of failed job runs, by what ended them."""
+    return runs.failure_costs(*read_tables(spark, source, "job_run_timeline", *_BILLING))
+
+
 def run_chain_cost(spark: SparkSession, source: str) -> DataFrame:
     """The cost of runs that start other runs, rolled up to the run that began the chain."""
     return runs.chain_costs(*read_tables(spark, source, "job_run_timeline", *_BILLING))

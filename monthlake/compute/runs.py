@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.functions.amounts import total_cost
-from monthlake.functions.dates import MICROS_PER_SECOND, micros_between
+from monthlake.functions.dates import MICROS_PER_SECOND, billing_period, micros_between, utc_date
 from monthlake.operators.graphs import connected_components, forest_roots
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, running_total
 from monthlake.operators.pricing import priced_records
+from monthlake.operators.versions import greatest_version
 from monthlake.schemas import JOB_KEY, RUN_KEY
 
 FAILURES = ("FAILED", "TIMED_OUT")
@@ -44,6 +45,26 @@ def run_costs(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataF
     return runs.join(_billed_to_runs(usage, prices, RUN_KEY), RUN_KEY, "left")
 
 
+def failure_costs(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """What the runs that failed for good cost, by the month they ended in and their cause."""
+    endings = timeline.filter(F.col("result_state").isNotNull())
+    last = greatest_version(endings, RUN_KEY, "period_end_time", "result_state", "termination_code")
+    return (
+        last.filter(F.col("result_state").isin(*FAILURES))
+        .join(_billed_to_runs(usage, prices, RUN_KEY), RUN_KEY, "left")
+        .groupBy(
+            billing_period(utc_date("period_end_time")).alias("billing_period"),
+            "workspace_id",
+            F.coalesce("termination_code", F.lit("UNKNOWN")).alias("termination_code"),
+        )
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.count("cost").alias("billed_runs"),
+            total_cost().alias("cost"),
+        )
+    )
+
+
 def reliability(timeline: DataFrame) -> DataFrame:
     """Each job's failures, repairs and longest series of failed runs."""
     # Failures belong to one series if equally many runs went well before them.

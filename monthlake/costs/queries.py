@@ -1,14 +1,16 @@
 """Entry points of the cost reports. Each reads the system tables at ``source``."""
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthlake.costs import activity, allocation, breakdown, corrections, trends
+from monthlake.costs import activity, allocation, breakdown, corrections, orphans, prices, trends
 from monthlake.defaults import AS_OF, METASTORE_ID
 from monthlake.operators.regions import Regions
-from monthlake.periods import run_day
+from monthlake.periods import days_before, run_day
 from monthlake.sources import read_table, read_tables
 from monthlake.storage.partitioned import store_by_month
 from monthlake.storage.scratch import work_folder
@@ -62,6 +64,34 @@ def cluster_owner_cost(spark: SparkSession, source: str) -> DataFrame:
     return breakdown.cost_by_cluster_owner(*read_tables(spark, source, *_BILLING, "clusters"))
 
 
+def orphaned_usage(spark: SparkSession, source: str) -> DataFrame:
+    """Resources that are billed although they were deleted or never logged."""
+    logged = orphans.deletion_times(partial(read_table, spark, source))
+    return orphans.orphaned_resources(*read_tables(spark, source, *_BILLING), logged)
+
+
+def price_list_faults(spark: SparkSession, source: str) -> DataFrame:
+    """Gaps and overlaps in the price list, with the usage that fell into each."""
+    return prices.usage_without_clear_price(*read_tables(spark, source, *_BILLING))
+
+
+def cost_change_causes(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each SKU's monthly change in cost is due to volume, and how much to price."""
+    return prices.price_and_volume_effects(*read_tables(spark, source, *_BILLING))
+
+
+def commitment_sizing(
+    spark: SparkSession,
+    source: str,
+    as_of: datetime = AS_OF,
+    days: int = 30,
+    discounts: Sequence[int] = (10, 20, 30),
+) -> DataFrame:
+    """The hourly spend per product that recent usage makes worth committing to, by discount."""
+    tables = read_tables(spark, source, *_BILLING)
+    return prices.best_commitments(*tables, days_before(as_of, days), days, discounts)
+
+
 def cost_by_tag(spark: SparkSession, source: str) -> DataFrame:
     """Monthly cost per custom tag, ignoring case and surrounding spaces."""
     return allocation.tag_costs(*read_tables(spark, source, *_BILLING))

@@ -2,10 +2,11 @@
 
 from monthlake.export.billing import BillingExport, export_billing
 from monthlake.export.config import ExportConfig
-from monthlake.export.cutoff import WHOLE_HISTORY, Cutoff
+from monthlake.export.cutoff import NO_WINDOW, WHOLE_HISTORY, Cutoff
 from monthlake.export.snapshot import export_snapshot
 
 __all__ = [
+    "NO_WINDOW",
     "WHOLE_HISTORY",
     "BillingExport",
     "Cutoff",

@@ -6,6 +6,7 @@ measured from the stored files, so the two agree even while the source keeps cha
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,8 +34,13 @@ class WrittenMonths:
     """The state between the two halves of an export: data stored, manifests outstanding."""
 
     cutoff: Cutoff
+    also: frozenset[date]
     months: tuple[date, ...]
 
+    def found_empty(self, month: date) -> bool:
+        """Whether all rows of the month were asked for, and the source had none."""
+        return (month >= self.cutoff.start or month in self.also) and month not in self.months
+
 
 @dataclass(frozen=True)
 class BillingExport:
@@ -71,14 +77,16 @@ def export_billing(
     config: ExportConfig,
     workspaces: DataFrame | None = None,
     cutoff: Cutoff | None = None,
+    also: Collection[date] = (),
 ) -> BillingExport:
     """Bring the lake's billing months up to date with ``usage``. It is safe to run again.
 
     ``workspaces`` is only needed with a region map. ``cutoff`` overrides the one that the
-    configuration and the lake imply, for instance with ``WHOLE_HISTORY`` for a first load.
+    configuration and the lake imply, for instance with ``WHOLE_HISTORY`` for a first load. ``also``
+    names months before the cutoff that are to be exported again.
     """
     lake = BillingLake.under(usage.sparkSession, config.root)
-    written = write_months(usage, lake, config, workspaces, cutoff)
+    written = write_months(usage, lake, config, workspaces, cutoff, also)
     result = publish_months(written, lake, config)
     log.info("%s: %d rows written", lake.folder.path, result.row_count)
     return result
@@ -100,6 +108,7 @@ def write_months(
     config: ExportConfig,
     workspaces: DataFrame | None = None,
     cutoff: Cutoff | None = None,
+    also: Collection[date] = (),
 ) -> WrittenMonths:
     """Replace the data of all months that are due, including any that an earlier run left open."""
     schemas.require_columns(usage.schema, schemas.struct(usage_date=schemas.DAY))
@@ -107,7 +116,7 @@ def write_months(
     unpublished = lake.unpublished_files()
     left_open = lake.folder.read_json(_UNFINISHED_FILE).get("older_months", [])
     older = list_corrected_months(usage, cutoff, config.correction_cutoff)
-    older.update(unpublished, map(parse_period, left_open))
+    older.update(also, unpublished, map(parse_period, left_open))
     intent = {
         "cutoff": period_name(cutoff.start),
         "cutoff_mode": cutoff.mode,
@@ -119,16 +128,17 @@ def write_months(
     _note_unfinished(lake, config, intent)
     config.retry.run(lake.folder.path, lambda: lake.replace_months(arranged_by_month(rows)))
     stored = lake.unpublished_files()
-    return WrittenMonths(cutoff, tuple(m for m in stored if stored[m] != unpublished.get(m)))
+    replaced = tuple(month for month in stored if stored[month] != unpublished.get(month))
+    return WrittenMonths(cutoff, frozenset(also), replaced)
 
 
 def publish_months(
     written: WrittenMonths, lake: BillingLake, config: ExportConfig
 ) -> BillingExport:
-    """Publish the written months, then retract those of the window that have no rows any more.
+    """Publish the written months, then retract those that were due and have no rows any more.
 
     A retracted month gets an empty manifest, which makes readers clear it. Its files stay in place.
-    Months before the cutoff were not looked at and are never retracted.
+    A month before the cutoff is only retracted if it was asked for by name.
     """
 
     def publish(contents: MonthContents) -> Manifest:
@@ -142,7 +152,7 @@ def publish_months(
     retracted = tuple(
         publish(MonthContents.empty(month))
         for month in lake.months()
-        if month >= written.cutoff.start and month not in written.months and _had_rows(lake, month)
+        if written.found_empty(month) and _had_rows(lake, month)
     )
     _note_unfinished(lake, config, {})
     return BillingExport(written.cutoff, published, retracted)

@@ -28,6 +28,7 @@ class Cutoff:
 
 
 WHOLE_HISTORY = Cutoff(date.min, "whole-history")
+NO_WINDOW = Cutoff(month_of(date.max), "chosen-months")
 
 
 def billing_cutoff(run_day: date, watermark: date | None, backfill_months: int = 0) -> Cutoff:

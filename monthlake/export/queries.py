@@ -19,6 +19,7 @@ from monthlake.export.cutoff import WHOLE_HISTORY, Cutoff, billing_cutoff
 from monthlake.export.snapshot import export_snapshot
 from monthlake.functions.tags import tag_entries
 from monthlake.lake.contents import published_months, published_totals
+from monthlake.lake.listing import month_inventory
 from monthlake.operators.regions import Regions
 from monthlake.periods import days_before, run_day
 from monthlake.sources import open_source, read_table
@@ -108,6 +109,16 @@ def billing_month_manifests(
     return months.withColumnRenamed("data_rows", "rows_in_files")
 
 
+def exported_months(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the daily billing export, and inventory the month folders that the store then lists."""
+    config = _config(spark, target, as_of)
+    _exported_billing(spark, source, config)
+    months = month_inventory(read_table(spark, config.root, "lake_listing"))
+    return months.select("billing_period", "data_files", "data_bytes", "has_manifest")
+
+
 def billing_nested_roundtrip(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -164,10 +175,9 @@ def _config(spark: SparkSession, target: str | None, as_of: datetime, **more: st
 def _exported_billing(
     spark: SparkSession, source: str, config: ExportConfig, cutoff: Cutoff | None = None
 ) -> BillingLake:
-    usage = open_source(spark, source)(BILLING_TABLE)
-    mapped = config.regions.need_workspaces(usage)
-    workspaces = read_table(spark, source, "workspaces") if mapped else None
-    export_billing(usage, config, workspaces, cutoff)
+    tables = open_source(spark, source)
+    usage = tables(BILLING_TABLE)
+    export_billing(usage, config, config.regions.workspaces_for(usage, tables), cutoff)
     return BillingLake.under(spark, config.root)
 
 

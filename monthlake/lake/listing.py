@@ -6,12 +6,13 @@ markers, their ``content``.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthlake.functions import documents
 from monthlake.functions.amounts import sum_or_zero
-from monthlake.functions.dates import billing_period, midnight
+from monthlake.functions.dates import billing_period, date_literal, midnight
+from monthlake.periods import month_of
 from monthlake.storage.layout import BILLING_TABLE, MANIFEST_FILE, MARKER_FILE, SOURCE_FOLDER
 from monthlake.storage.writes import rebuild_table
 
@@ -66,6 +67,28 @@ def watermarks(listing: DataFrame) -> DataFrame:
     return located_entries(listing).groupBy("root").agg(F.max("month").alias("watermark"))
 
 
+def month_gaps(listing: DataFrame, run_day: date) -> DataFrame:
+    """Stretches of months without a manifest between two that have one, up to the current month.
+
+    A daily run starts from the newest month and never looks further back, so only an export with
+    the given ``backfill_months`` closes such a gap.
+    """
+    current = date_literal(month_of(run_day))
+    published = located_entries(listing.filter(F.col("path").endswith(f"/{MANIFEST_FILE}"))).select(
+        "root", F.when(F.col("in_month") == MANIFEST_FILE, F.col("month")).alias("month")
+    )
+    in_order = Window.partitionBy("root").orderBy("month")
+    steps = published.distinct().withColumn("next_month", F.lead("month").over(in_order))
+    missing = F.months_between("next_month", "month").cast("int") - 1
+    return steps.filter((missing > 0) & (F.col("next_month") <= current)).select(
+        "root",
+        billing_period(F.add_months("month", 1)).alias("first_missing"),
+        billing_period(F.add_months("next_month", -1)).alias("last_missing"),
+        missing.alias("missing_months"),
+        F.months_between(current, "month").cast("int").alias("backfill_months"),
+    )
+
+
 def parse_manifests(listing: DataFrame) -> DataFrame:
     """Every listed manifest with its ``state`` and, unless that is ``corrupt``, its fields."""
     document = F.col("document")

@@ -23,6 +23,11 @@ def lake_billing_cutoffs(spark: SparkSession, source: str, as_of: datetime = AS_
     return with_daily_cutoffs(newest, run_day(as_of))
 
 
+def lake_month_gaps(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Holes in each export root's billing history, and the backfill that would close them."""
+    return listing.month_gaps(read_table(spark, source, "lake_listing"), run_day(as_of))
+
+
 def lake_manifest_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """All listed manifests as one stored table, with the corrupt ones in quarantine."""
     entries = read_table(spark, source, "lake_listing")

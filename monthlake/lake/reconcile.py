@@ -40,7 +40,7 @@ def reconcile_months(lake: BillingLake) -> DataFrame:
 def missing_records(usage: DataFrame, lake: BillingLake) -> DataFrame:
     """The dated records of the source that readers of the lake do not see, each once.
 
-    These arrived for a closed month while no run was there to notice. A backfill brings them in.
+    These arrived for a closed month while no run was there to notice. A repair brings them in.
     """
     records = usage.filter(F.col("usage_date").isNotNull()).select(
         "record_id", "usage_date", "workspace_id", "record_type", "ingestion_date", "usage_quantity"

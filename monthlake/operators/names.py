@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.operators.joins import broadcast_if_small, lookup
@@ -25,6 +25,18 @@ CHANGE_LOGS: Mapping[str, tuple[str, str]] = {
 }
 
 
+def resource_versions(source: Source, kind: str, *columns: Column | str) -> DataFrame:
+    """The change log of one resource type, keyed as usage names its resources."""
+    table, _ = CHANGE_LOGS[kind]
+    return source(table).select(
+        "workspace_id",
+        F.lit(kind).alias("resource_type"),
+        F.col(f"{kind}_id").alias("resource_id"),
+        "change_time",
+        *columns,
+    )
+
+
 def current_names(source: Source) -> DataFrame:
     """The latest ``name`` of every logged resource, deleted ones included.
 
@@ -59,11 +71,5 @@ def with_workspace_names(rows: DataFrame, workspaces: DataFrame) -> DataFrame:
 
 
 def _named_versions(source: Source, kind: str) -> DataFrame:
-    table, name_column = CHANGE_LOGS[kind]
-    return source(table).select(
-        "workspace_id",
-        F.lit(kind).alias("resource_type"),
-        F.col(f"{kind}_id").alias("resource_id"),
-        "change_time",
-        F.col(name_column).alias("name"),
-    )
+    _, name_column = CHANGE_LOGS[kind]
+    return resource_versions(source, kind, F.col(name_column).alias("name"))

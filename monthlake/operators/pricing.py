@@ -32,20 +32,25 @@ def price_spans(prices: DataFrame) -> DataFrame:
         "priced_from",
         F.get("edges", F.col("edge_number") + 1).alias("priced_until"),
         F.array_max(in_force).alias("price"),
+        F.size(in_force).alias("periods_in_force"),
     )
 
 
+def with_price_spans(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the columns of the span in which the usage started; null before a SKU's first."""
+    applies = (F.col("sku_name") == F.col("priced_sku")) & _covers(
+        F.col("priced_from"), F.col("priced_until"), F.col("usage_start_time")
+    )
+    return usage.join(broadcast_if_small(price_spans(prices), origin=prices), applies, "left")
+
+
 def with_prices(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the list ``cost`` and the price that was in force when the usage started.
 
     The price comes as ``unit_price``, ``effective_price``, ``currency_code`` and
     ``price_start_time``. All are null if the SKU had no price then.
     """
-    applies = (F.col("sku_name") == F.col("priced_sku")) & _covers(
-        F.col("priced_from"), F.col("priced_until"), F.col("usage_start_time")
-    )
-    spans = broadcast_if_small(price_spans(prices), origin=prices)
-    return usage.join(spans, applies, "left").select(
+    return with_price_spans(usage, prices).select(
         *usage.columns,
         "price.unit_price",
         "price.effective_price",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthlake.functions.maps import constant_map
 from monthlake.operators.joins import broadcast_if_small
+from monthlake.sources import Source
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,14 @@ class Regions:
         fields = metastore_id.split(":")
         return cls(fields[1] if len(fields) > 1 else None, _url_regions(region_map))
 
-    def need_workspaces(self, usage: DataFrame) -> bool:
-        """Whether ``attach`` has to look workspaces up for these rows."""
-        return bool(self.by_url) and "workspace_id" in usage.columns
+    def workspaces_for(self, usage: DataFrame, source: Source) -> DataFrame | None:
+        """The workspaces table, which is only opened if ``attach`` needs it for these rows."""
+        return source("workspaces") if self._applies_map(usage) else None
 
     def attach(self, usage: DataFrame, workspaces: DataFrame | None = None) -> DataFrame:
         """Add or replace ``region``. Rows and all other columns stay as they are."""
         default = F.lit(self.default).cast("string")
-        if not self.need_workspaces(usage):
+        if not self._applies_map(usage):
             return usage.withColumn("region", default)
         if workspaces is None:
             raise ValueError("a region map needs the workspaces table to resolve its URLs")
@@ -49,6 +50,9 @@ class Regions:
         located = joined.withColumn("region", F.coalesce("_mapped_region", default))
         return located.drop("_mapped_workspace", "_mapped_region")
 
+    def _applies_map(self, usage: DataFrame) -> bool:
+        return bool(self.by_url) and "workspace_id" in usage.columns
+
     def _mapped_workspaces(self, workspaces: DataFrame) -> DataFrame:
         """One row per workspace whose URL is in the map, so that the join cannot multiply usage."""
         region = constant_map(self.by_url)[F.col("workspace_url")]

@@ -26,8 +26,7 @@ class TableExport:
         rows = source(self.name)
         if self.name != BILLING_TABLE:
             return export_snapshot(rows, self.name, config, self.time_column)
-        workspaces = source("workspaces") if config.regions.need_workspaces(rows) else None
-        return export_billing(rows, config, workspaces).row_count
+        return export_billing(rows, config, config.regions.workspaces_for(rows, source)).row_count
 
 
 DAILY_PLAN = (

@@ -3,7 +3,7 @@
 A location is one of
 
 * ``catalog:NAMESPACE``, for the tables or views ``NAMESPACE.NAME`` of the session's catalog;
-* the root of an export, which ends in ``/source=system_tables``;
+* the root of an export, which ends in ``/source=system_tables`` and is its own ``lake_listing``;
 * any other folder, which holds one Parquet file or dataset ``NAME.parquet`` per table.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from monthlake import schemas
+from monthlake.sources.listing import list_export
 from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake
 from monthlake.storage.layout import BILLING_TABLE, SOURCE_FOLDER, table_path
 
@@ -55,5 +56,7 @@ def _read(spark: SparkSession, location: str, name: str, schema: StructType | No
     is_export = folder.endswith(f"/{SOURCE_FOLDER}")
     if is_export and name == BILLING_TABLE:
         return BillingLake.under(spark, folder).read_whole(schema).drop(*MONTH_COLUMNS)
+    if is_export and name == "lake_listing":
+        return list_export(spark, folder)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(folder, name) if is_export else f"{folder}/{name}.parquet")

@@ -181,6 +181,7 @@ class _Maker(Random):
             "parent_run_id": self.maybe(str(self.one_of(*[run + 1] * 8, self.randrange(70))), 0.6),
             "compute_ids": self.one_of(None, [], [cluster], [cluster, cluster]),
             "result_state": self.one_of(None, "SUCCEEDED", "FAILED", "TIMED_OUT", "failed"),
+            "termination_code": [None, "UNKNOWN", "NODE_LOST"][start.minute % 3],
         }
 
     def statement(self, number):

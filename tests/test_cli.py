@@ -27,12 +27,17 @@ def test_export_then_read_the_lake(spark, odd, tmp_path, command):
 
     assert root == f"{tmp_path}/lake/org=7/cloud=aws/source=system_tables"
     assert "2025-06 added" in command(f"sync --root {root} --target {tmp_path}/usage")
+    assert command(f"sync --root {root} --target {tmp_path}/usage --verify").count("|true") == 10
     assert command(f"reconcile --root {root}").count("|ok") == 10
     assert command(f"compact --root {root}") == ""
     command(f"history --root {root} --target {tmp_path}/history {when}")
     assert spark.read.parquet(f"{tmp_path}/history/jobs").count() == 12
     command(f"drift --root {root} --source {odd} --output {tmp_path}/drift")
     assert spark.read.parquet(f"{tmp_path}/drift").isEmpty()
+    assert command(f"repair --source {odd} --target {tmp_path}/lake --org 7") == ""
+    assert "|SUCCESS|11 " in command(f"inspect last-run --root {root}")
+    assert command(f"inspect months --root {root}").count("|billing_usage") == 10
+    assert "|workspaces      |4 " in command(f"inspect tables --root {root}")
     command(f"query team_chargeback --source {root} --output {tmp_path}/report")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/report"), load_sql()["team_chargeback"], odd)
 
@@ -53,5 +58,11 @@ def test_failed_export_has_a_nonzero_status(spark, tmp_path):
     assert main(["export", "--source", f"{tmp_path}/nothing", "--target", f"{tmp_path}/lake"]) == 1
 
 
+def test_wrong_parameters_are_named_before_anything_is_written(tmp_path):
+    with pytest.raises(SystemExit, match="cloud must be one of"):
+        main(f"export --source {tmp_path} --target {tmp_path}/lake --cloud moon".split())
+    assert not list(tmp_path.iterdir())
+
+
 def test_list_describes_every_query(command):
     assert [line.split()[0] for line in command("list").splitlines()] == list(QUERIES)

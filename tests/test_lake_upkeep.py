@@ -1,4 +1,4 @@
-"""Reconciling and compacting a billing lake."""
+"""Reconciling, repairing and compacting a billing lake."""
 
 import shutil
 from datetime import date
@@ -9,6 +9,7 @@ import pytest
 from monthlake.export import WHOLE_HISTORY, export_billing
 from monthlake.lake.compaction import compact
 from monthlake.lake.reconcile import missing_records, reconcile_months
+from monthlake.lake.repair import drifted_months, repair_drift
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.manifest import MonthContents
 from monthlake.streaming.billing import append_batch
@@ -45,6 +46,44 @@ def test_records_that_the_lookback_missed_are_listed_once(spark, config, lake):
     assert values(missing_records(usage, lake)) == ["missed"]
 
 
+@pytest.fixture
+def closed(spark, config):
+    """The exported rows of January to April, two a month."""
+    rows = {
+        name: usage_row(name, f"2025-0{name[0]}-10") for name in "1a 1b 2a 2b 3a 3b 4a 4b".split()
+    }
+    export_billing(usage_frame(spark, *rows.values()), config, cutoff=WHOLE_HISTORY)
+    return rows
+
+
+def test_repair_touches_exactly_the_months_that_differ(spark, config, lake, closed):
+    january = stored_files(lake.month_folder(JANUARY).path)
+    kept = [closed[name] for name in "1a 1b 2a 4a 4b 4b".split()]
+    usage = usage_frame(spark, *kept, usage_row("2c", "2025-02-10"), usage_row("undated", None))
+
+    result = repair_drift(usage, config)
+
+    assert [each.period for each in result.published] == ["2025-02", "2025-04"]
+    assert [each.period for each in result.retracted] == ["2025-03"]
+    assert values(lake.read()) == "1a 1b 2a 2c 4a 4b 4b".split()
+    assert stored_files(lake.month_folder(JANUARY).path) == january
+    assert drifted_months(usage, lake).isEmpty()
+
+
+@pytest.mark.parametrize("remaining", ["2b 3a 3b 4a 4b", ""])
+def test_repair_keeps_what_the_source_has_expired(spark, config, lake, closed, remaining):
+    repair_drift(usage_frame(spark, *[closed[name] for name in remaining.split()]), config)
+    assert values(lake.read()) == list(closed)
+
+
+def test_daily_run_finishes_a_repair_that_died(spark, config, lake, closed):
+    usage = usage_frame(spark, *closed.values(), usage_row("2c", "2025-02-10"))
+    with crash_at(BillingLake, "replace_months"):
+        repair_drift(usage, config)
+    assert export_billing(usage, config).cutoff.start == APRIL
+    assert values(lake.read()) == values(usage)
+
+
 @pytest.fixture
 def fragmented(spark, lake):
     """January in one file, and three files each for a small February and a large March."""
