@@ -21,7 +21,6 @@ from monthlake.lake.repair import repair_drift
 from monthlake.periods import run_day
 from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.summary import last_run
-from monthlake.session import wide_rows
 from monthlake.sources import open_source, read_table
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
@@ -201,11 +200,10 @@ def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
-    with wide_rows(result.sparkSession):
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=False)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
 
 
 def _moment(text: str) -> datetime:

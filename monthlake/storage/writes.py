@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from monthlake.session import wide_rows
 from monthlake.storage.layout import TABLE_LEVEL, table_path
 
 # Spark's own _SUCCESS files are switched off, since an export's root has a marker of that name.
@@ -21,8 +20,7 @@ _REPLACING = {
 
 def add_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` beside whatever the folder holds."""
-    with wide_rows(rows.sparkSession):
-        rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
 
 def replace_partitions(
@@ -32,8 +30,7 @@ def replace_partitions(
     writer = rows.write.options(**_REPLACING)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-    with wide_rows(rows.sparkSession):
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def replace_table(rows: DataFrame, root: str, table: str) -> int:
@@ -55,11 +52,10 @@ def rebuild_table(rows: DataFrame, root: str, table: str, partition_by: Sequence
 
     A failure leaves the table empty, so this is only for tables that can be computed again.
     """
-    spark, path = rows.sparkSession, table_path(root, table)
+    path = table_path(root, table)
     writer = rows.write.option("partitionOverwriteMode", "static")
-    with wide_rows(spark):
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_with_nothing(like: DataFrame, path: str) -> None:
