@@ -10,6 +10,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from monthlake.catalog import QUERIES
 from monthlake.collector import history
@@ -23,24 +24,22 @@ from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.summary import last_run
 from monthlake.sources import open_source, read_table
 from monthlake.storage.billing_lake import BillingLake
-from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
-from monthlake.streaming.runner import StreamOptions, arriving_files
+from monthlake.streaming.billing import start_billing_export
+from monthlake.streaming.bursts import burst_table, start_bursts
+from monthlake.streaming.cost import daily_cost_table, start_daily_cost
+from monthlake.streaming.runner import StreamOptions, arriving_files, redelivered_within
+from monthlake.streaming.utilization import load_window_table, start_cluster_load
+from monthlake.streaming.warehouse_state import start_warehouse_state, warehouse_state_table
 
 log = logging.getLogger(__name__)
 
-# Per stream that reads no further table: its source table, its stored table and how it starts.
-_PLAIN_STREAMS = {
-    "cluster-load": (
-        "node_timeline",
-        utilization.load_window_table,
-        utilization.start_cluster_load,
-    ),
-    "warehouse-state": (
-        "warehouse_events",
-        warehouse_state.warehouse_state_table,
-        warehouse_state.start_warehouse_state,
-    ),
-    "bursts": ("query_history", bursts.burst_table, bursts.start_bursts),
+# The table that each stream reads.
+_STREAMED_TABLES = {
+    "billing": "billing_usage",
+    "daily-cost": "billing_usage",
+    "cluster-load": "node_timeline",
+    "warehouse-state": "warehouse_events",
+    "bursts": "query_history",
 }
 
 # What ``inspect`` can show of the billing lake, and of the other exported tables.
@@ -146,23 +145,29 @@ def _inspect(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Keep the billing lake or a stored table current from arriving files."""
-    spark, how = _session(), StreamOptions(options.progress, options.interval)
-    if options.name in _PLAIN_STREAMS:
-        name, stored_table, start = _PLAIN_STREAMS[options.name]
-        rows = arriving_files(spark, options.inbox, name)
-        stream = start(rows, stored_table(spark, options.target), how)
-    elif options.name == "billing":
-        usage = arriving_files(spark, options.inbox, "billing_usage")
+    table = _STREAMED_TABLES[options.name]
+    rows = arriving_files(_session(), options.inbox, table, options.files_per_batch)
+    _start_stream(rows, options).awaitTermination()
+
+
+def _start_stream(rows: DataFrame, options: Namespace) -> StreamingQuery:
+    spark, target = rows.sparkSession, options.target
+    how = StreamOptions(options.progress, options.interval)
+    if options.name == "billing":
         workspaces = read_table(spark, options.source, "workspaces") if options.source else None
-        stream = billing.start_billing_export(usage, _config(options), how, workspaces)
-    elif options.source:
-        usage = arriving_files(spark, options.inbox, "billing_usage")
-        prices = read_table(spark, options.source, "list_prices")
-        table = cost.daily_cost_table(spark, options.target)
-        stream = cost.start_daily_cost(usage, prices, table, how)
-    else:
-        raise SystemExit("daily-cost needs --source for its prices")
-    stream.awaitTermination()
+        return start_billing_export(rows, _config(options), how, workspaces)
+    if options.name == "warehouse-state":
+        return start_warehouse_state(rows, warehouse_state_table(spark, target), how)
+    if options.name == "bursts":
+        return start_bursts(rows, burst_table(spark, target), how)
+    if options.redelivered_within:
+        rows = redelivered_within(rows, options.redelivered_within)
+    if options.name == "cluster-load":
+        return start_cluster_load(rows, load_window_table(spark, target), how)
+    if not options.source:
+        raise SystemExit("monthlake: daily-cost needs --source for its prices")
+    prices = read_table(spark, options.source, "list_prices")
+    return start_daily_cost(rows, prices, daily_cost_table(spark, target), how)
 
 
 def _query(options: Namespace) -> None:
@@ -219,7 +224,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="monthlake")
+    parser = ArgumentParser(prog="monthlake", fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[Namespace], None], *locations: str) -> ArgumentParser:
@@ -247,9 +252,11 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--verify", action="store_true", help="then count each month on both sides")
     inspection.add_argument("view", choices=[*_BILLING_VIEWS, *_SNAPSHOT_VIEWS, "last-run"])
     compact.add_argument("--max-rows-per-file", type=int, default=compaction.MAX_ROWS_PER_FILE)
-    stream.add_argument("name", choices=["billing", "daily-cost", *_PLAIN_STREAMS])
+    stream.add_argument("name", choices=_STREAMED_TABLES)
     stream.add_argument("--source", help="where prices and workspaces are read from")
     stream.add_argument("--interval", help="time between batches; without it, catch up and end")
+    stream.add_argument("--files-per-batch", type=int, help="splits a backlog into several batches")
+    stream.add_argument("--redelivered-within", help="how long to remember rows; default for good")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--target", help="where a query that stores a table puts it")
 

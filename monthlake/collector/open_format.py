@@ -45,8 +45,14 @@ def open_format_charges(
     records = priced_records(
         usage,
         prices,
-        *["account_id", "workspace_id", "cloud", "region", "record_type"],
-        *["usage_end_time", "usage_unit", "ingestion_date"],
+        "account_id",
+        "workspace_id",
+        "cloud",
+        "region",
+        "record_type",
+        "usage_end_time",
+        "usage_unit",
+        "ingestion_date",
         product().alias("product"),
         F.coalesce(resource_type(), endpoint_type).alias("resource_type"),
         F.coalesce(resource_id(), endpoint).alias("resource_id"),

@@ -7,7 +7,7 @@ from monthlake import schemas
 from monthlake.functions.dates import billing_period
 from monthlake.operators.joins import broadcast_if_small
 from monthlake.operators.pricing import with_prices
-from monthlake.operators.versions import count_copies
+from monthlake.operators.versions import COPIES, count_copies
 from monthlake.storage.writes import rebuild_table
 
 CHECKED_TABLE = "checked_usage"
@@ -30,7 +30,7 @@ def check_records(usage: DataFrame, workspaces: DataFrame, prices: DataFrame) ->
         "no_price": F.col("unit_price").isNull(),
     }
     reasons = F.concat_ws(",", *[F.when(failed, name) for name, failed in failures.items()])
-    return records.select(*usage.columns, "copies", reasons.alias("reasons"))
+    return records.select(*usage.columns, COPIES, reasons.alias("reasons"))
 
 
 def load_records(

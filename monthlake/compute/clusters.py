@@ -61,8 +61,14 @@ def daily_utilization(timeline: DataFrame) -> DataFrame:
     machines = dated.groupBy(*day_key).agg(F.count_distinct("instance_id").alias("nodes"))
     return days.join(machines, day_key).select(
         *day_key,
-        *["samples", "nodes", "peak_nodes"],
-        *["avg_cpu", "max_cpu", "avg_mem", "max_mem", "network_bytes"],
+        "samples",
+        "nodes",
+        "peak_nodes",
+        "avg_cpu",
+        "max_cpu",
+        "avg_mem",
+        "max_mem",
+        "network_bytes",
     )
 
 

@@ -51,8 +51,12 @@ def recommendations(source: Source, first_day: date) -> DataFrame:
     cluster_settings = _current(
         source("clusters"),
         CLUSTER_KEY,
-        *["cluster_name", "cluster_source", "worker_node_type", "worker_count"],
-        *["max_autoscale_workers", "auto_termination_minutes"],
+        "cluster_name",
+        "cluster_source",
+        "worker_node_type",
+        "worker_count",
+        "max_autoscale_workers",
+        "auto_termination_minutes",
     )
     cluster_facts = (
         _cluster_cost(usage, source("list_prices"), source("jobs"))
@@ -92,7 +96,11 @@ def _cluster_cost(usage: DataFrame, prices: DataFrame, jobs: DataFrame) -> DataF
     identity = ["workspace_id", "run_as"]
     records = _billed(usage, prices, "cluster_id", "identity_metadata.run_as")
     as_job_compute = records.select(
-        *["account_id", *CLUSTER_KEY, "run_as", "usage_start_time", "usage_quantity"],
+        "account_id",
+        *CLUSTER_KEY,
+        "run_as",
+        "usage_start_time",
+        "usage_quantity",
         F.col("cost").alias("paid"),
         F.replace("sku_name", F.lit(SHARED_SKU), F.lit(JOB_SKU)).alias("sku_name"),
     )
@@ -232,7 +240,8 @@ def _auto_stop() -> Column:
 
 def _apply_rules(facts: DataFrame, kind: str, rules: list[Column]) -> DataFrame:
     advice = facts.filter(F.col("recent_cost") > 0).select(
-        *["account_id", "workspace_id"],
+        "account_id",
+        "workspace_id",
         F.lit(kind).alias("resource_type"),
         F.col(f"{kind}_id").alias("resource_id"),
         F.coalesce(F.nullif(F.col(f"{kind}_name"), F.lit("")), f"{kind}_id").alias("resource_name"),

@@ -53,7 +53,11 @@ def cost_rollup(
     return totals.select(
         "grain",
         billing_period("month").alias("billing_period"),
-        *["region", "product", "records", "unpriced_records", "cost"],
+        "region",
+        "product",
+        "records",
+        "unpriced_records",
+        "cost",
     )
 
 
@@ -82,7 +86,12 @@ def costliest_resources(usage: DataFrame, prices: DataFrame, how_many: int) -> D
     types = resources.groupBy(*group).agg(total_cost().alias("type_cost"))
     return lookup(ranked.filter(F.col("cost_rank") <= how_many), types, group).select(
         billing_period("month").alias("billing_period"),
-        *["resource_type", "cost_rank", "workspace_id", "resource_id", "cost", "type_cost"],
+        "resource_type",
+        "cost_rank",
+        "workspace_id",
+        "resource_id",
+        "cost",
+        "type_cost",
     )
 
 

@@ -151,8 +151,15 @@ def node_timeline_snapshot(
     """Export the recent per-minute node metrics, and return the stored samples."""
     stored = _exported_recent(spark, source, "node_timeline", _config(spark, target, as_of))
     return stored.select(
-        *["cluster_id", "workspace_id", "instance_id", "start_time", "driver", "node_type"],
-        *["cpu_user_percent", "mem_used_percent", "network_sent_bytes"],
+        "cluster_id",
+        "workspace_id",
+        "instance_id",
+        "start_time",
+        "driver",
+        "node_type",
+        "cpu_user_percent",
+        "mem_used_percent",
+        "network_sent_bytes",
         F.col("disk_free_bytes_per_mount_point")["/scratch"].alias("scratch_free_bytes"),
     )
 
@@ -163,8 +170,15 @@ def query_history_snapshot(
     """Export the recent SQL statements with their whole texts, and return the stored ones."""
     stored = _exported_recent(spark, source, "query_history", _config(spark, target, as_of))
     return stored.select(
-        *["statement_id", "workspace_id", "compute.warehouse_id", "execution_status"],
-        *["start_time", "end_time", "statement_text", "error_message", "total_duration_ms"],
+        "statement_id",
+        "workspace_id",
+        "compute.warehouse_id",
+        "execution_status",
+        "start_time",
+        "end_time",
+        "statement_text",
+        "error_message",
+        "total_duration_ms",
     )
 
 

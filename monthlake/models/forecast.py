@@ -74,7 +74,9 @@ def _forecast_cases(daily_cost: DataFrame, first_day: date, days: int) -> DataFr
     recent = F.col("recent_total").cast("double") / RECENT_DAYS
     levels = (F.col("weekdays")[weekday], day_kind, recent)
     return histories.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
-        *["workspace_id", "backtest", "ahead"],
+        "workspace_id",
+        "backtest",
+        "ahead",
         F.zeroifnull(F.map_from_entries("due")[ahead]).cast(COST).alias("actual_cost"),
         baseline.alias("baseline"),
         *[(level - baseline).alias(name) for name, level in zip(SIGNALS, levels, strict=True)],

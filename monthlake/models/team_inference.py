@@ -31,7 +31,10 @@ def infer_teams(usage: DataFrame, train_before: date) -> DataFrame:
     that majority's share, with one more vote counted against it so that thin evidence shows.
     """
     described = usage.select(
-        *["record_id", "usage_date", "workspace_id", "identity_metadata.run_as"],
+        "record_id",
+        "usage_date",
+        "workspace_id",
+        "identity_metadata.run_as",
         F.coalesce(resource_id(), "usage_metadata.endpoint_name").alias("resource"),
         product().alias("product"),
         tag_entries().alias("tags"),

@@ -9,22 +9,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+COPIES = "copies"
+ARRIVAL = "arrival_time"
+
 
 def once_per(rows: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
     """``identity`` and ``columns`` once per row, where rows that agree in ``identity`` are copies.
 
     A batch groups by all these columns, which Spark can hash where picking a first row would make
-    it sort. A stream has to remember what it has seen, and remembers only the identity.
+    it sort. The result of ``count_copies`` has no copies left, and is not shuffled again.
+
+    A stream remembers the identities it has seen: for good, or as long as the watermark on its
+    ``ARRIVAL`` column allows.
     """
     chosen = rows.select(*identity, *columns)
-    return chosen.dropDuplicates(list(identity)) if rows.isStreaming else chosen.distinct()
+    if not rows.isStreaming:
+        return chosen if COPIES in rows.columns else chosen.distinct()
+    if ARRIVAL not in rows.columns:
+        return chosen.dropDuplicates(list(identity))
+    stamped = rows.select(*identity, *columns, ARRIVAL)
+    return stamped.dropDuplicatesWithinWatermark(list(identity)).drop(ARRIVAL)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``. Map columns are allowed."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
     comparable = rows.withColumns({name: F.sort_array(F.map_entries(name)) for name in maps})
-    counted = comparable.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    counted = comparable.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     return counted.withColumns({name: F.map_from_entries(name) for name in maps})
 
 

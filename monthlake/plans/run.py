@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from monthlake.export import ExportConfig
+from monthlake.export import Cutoff, ExportConfig
 from monthlake.export.billing import next_cutoff
+from monthlake.export.cutoff import billing_cutoff
 from monthlake.plans.daily import DAILY_PLAN, TableExport
 from monthlake.plans.summary import Outcome, RunSummary, write_marker
 from monthlake.sources import Source
@@ -54,7 +55,7 @@ def export_tables(
 
     The tables are submitted together, so small ones use the executors that large ones leave idle.
     """
-    cutoff = next_cutoff(BillingLake.under(spark, config.root), config)
+    cutoff = _cutoff_for_summary(spark, config)
     with ThreadPoolExecutor(max(len(plan), 1), thread_name_prefix="export") as threads:
         started = [
             threads.submit(inheritable_thread_target(spark)(_attempt), table, source, config)
@@ -66,6 +67,15 @@ def export_tables(
     return summary
 
 
+def _cutoff_for_summary(spark: SparkSession, config: ExportConfig) -> Cutoff:
+    """A billing folder that cannot be listed fails the billing export, but must stop no other."""
+    try:
+        return next_cutoff(BillingLake.under(spark, config.root), config)
+    except Exception as error:
+        log.warning("could not find the newest billing month: %s", describe_error(error))
+        return billing_cutoff(config.run_day, None, config.backfill_months)
+
+
 def _attempt(table: TableExport, source: Source, config: ExportConfig) -> Outcome:
     try:
         return Outcome(table, rows=table.run(source, config))

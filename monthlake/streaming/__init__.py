@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as new files arrive.
 
-None of them sets a watermark. Corrections arrive months late and must still count, so state is
-kept in RocksDB on disk instead of being expired.
+None of them has a watermark on event time, because corrections arrive months late and must still
+count. State is kept in RocksDB on disk, and ``runner.redelivered_within`` bounds most of it.
 """

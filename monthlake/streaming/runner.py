@@ -4,9 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
+from monthlake.operators.versions import ARRIVAL
 from monthlake.session import cached, settings
 from monthlake.storage.partitioned import PartitionedTable
 
@@ -46,6 +48,15 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
+def redelivered_within(rows: DataFrame, delay: str) -> DataFrame:
+    """Declare that copies of a row arrive at most ``delay`` apart, such as ``14 days``.
+
+    Streams then forget older rows, which bounds their state. The clock is that of arrival, so a
+    correction of long-past usage still counts. A copy that comes later than that counts again.
+    """
+    return rows.withColumn(ARRIVAL, F.current_timestamp()).withWatermark(ARRIVAL, delay)
+
+
 def start_batches(
     rows: DataFrame, store: Callable[[DataFrame, int], None], options: StreamOptions
 ) -> StreamingQuery:

@@ -15,9 +15,12 @@ from tests.rows import MANY_TASKS, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session whose time zone is far from UTC, so that any dependence on it shows.
+
+    As on a cluster, a task that fails is attempted again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "4g")

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Crash(BaseException):
@@ -24,3 +26,14 @@ def crash_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
         patch.setattr(owner, function, crashing)
         yield
+
+
+def dying_once(spark: SparkSession, row_count: int) -> DataFrame:
+    """Numbered rows whose tasks each fail at their first attempt, after delivering their rows."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    return spark.range(row_count, numPartitions=2).mapInArrow(deliver, "id long")

@@ -14,8 +14,12 @@ from monthlake.export.snapshot import recent_rows
 from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.daily import plan_for
 from monthlake.plans.summary import SUMMARY_SCHEMA, read_marker
+from monthlake.session import settings
 from monthlake.sources import open_source, read_table
+from monthlake.storage.billing_lake import GATHERED_ROWS_SETTING, BillingLake
 from monthlake.storage.layout import table_path
+from monthlake.storage.retry import Retry
+from tests.faults import dying_once
 from tests.rows import at, frame, stored_files, values
 
 
@@ -116,6 +120,30 @@ def test_required_table_fails_the_run_but_no_other_table(spark, config, odd):
     assert stored_files(table_path(config.root, "workspaces")) == workspaces
 
 
+def test_unlistable_billing_folder_stops_no_other_table(spark, config, odd, monkeypatch):
+    def refuse(_):
+        raise OSError("access denied")
+
+    monkeypatch.setattr(BillingLake, "months", refuse)
+    with pytest.raises(ExportFailed, match="access denied") as raised:
+        run_export(spark, open_source(spark, odd), config, plan_for("billing_usage", "jobs"))
+    assert [outcome.status for outcome in raised.value.summary.outcomes] == ["failed", "ok"]
+
+
+@pytest.mark.parametrize("gathered_rows", ["0", "1000"])
+def test_tasks_that_die_halfway_double_nothing(spark, config, lake, gathered_rows):
+    rows = dying_once(spark, 1000).withColumn("usage_date", F.lit(date(2025, 6, 1)))
+    once = replace(config, retry=Retry(attempts=1))
+
+    with settings(spark, {GATHERED_ROWS_SETTING: gathered_rows}):
+        summary = run_export(spark, lambda _: rows, once, plan_for("billing_usage", "jobs"))
+
+    for outcome in summary.outcomes:
+        stored = open_source(spark, config.root)(outcome.table.name)
+        assert (outcome.rows, values(stored, "id")) == (1000, list(range(1000)))
+    assert lake.read_folders().count() == 1000
+
+
 def test_marker_that_cannot_be_written_only_warns(spark, config, odd, monkeypatch, caplog):
     def refuse(*_):
         raise OSError("read-only")

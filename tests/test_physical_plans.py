@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.catalog import QUERIES
+from monthlake.collector.validation import load_records
+from monthlake.costs.allocation import chargeback
 from monthlake.export import Cutoff
 from monthlake.export.selection import rows_of_months
 from monthlake.export.snapshot import recent_rows
@@ -76,6 +78,16 @@ def test_cost_report_reads_only_the_nested_fields_it_needs(spark, generated, pla
     assert "custom_tags" not in plan
 
 
+def test_reports_do_not_shuffle_records_that_are_already_checked(spark, odd, plan_of, tmp_path):
+    usage, prices = (read_table(spark, odd, name) for name in ("billing_usage", "list_prices"))
+    checked = load_records(usage, read_table(spark, odd, "workspaces"), prices, str(tmp_path))
+
+    report = chargeback(checked, prices)
+
+    assert "record_id" not in plan_of(report)
+    assert_matches_sql(report, load_sql()["team_chargeback"], odd)
+
+
 def test_hot_key_of_a_lookup_is_split(spark, plan_of):
     key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(60_000, numPartitions=24).select(key, F.md5(F.col("id").cast("string")))

@@ -9,7 +9,7 @@ import pytest
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.folders import Folder
 from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
-from monthlake.streaming.runner import StreamOptions, arriving_files
+from monthlake.streaming.runner import StreamOptions, arriving_files, redelivered_within
 from tests.faults import crash_at
 from tests.rows import arrow_table, at, frame, lose_files, price_row, usage_frame, usage_row, values
 
@@ -90,6 +90,22 @@ def test_daily_cost_counts_redelivered_records_once(spark, tmp_path, deliver):
     ]
 
 
+@pytest.mark.parametrize(("delay", "records"), [("1 hour", 2), ("1 millisecond", 3)])
+def test_records_are_remembered_for_as_long_as_copies_may_come(spark, tmp_path, delay, records):
+    table = cost.daily_cost_table(spark, str(tmp_path / "table"))
+    prices, inbox = frame(spark, "list_prices", []), tmp_path / "inbox"
+    options = StreamOptions(str(tmp_path / "progress"), state_partitions=2)
+    inbox.mkdir()
+
+    for number, record_id in enumerate(["first", "second", "first"]):
+        years_late = arrow_table("billing_usage", [usage_row(record_id, "2020-01-10")])
+        pq.write_table(years_late, inbox / f"{number}.parquet")
+        usage = redelivered_within(arriving_files(spark, str(inbox), "billing_usage"), delay)
+        cost.start_daily_cost(usage, prices, table, options).awaitTermination()
+
+    assert values(table.read(), "records") == [records]
+
+
 def test_late_sample_revises_its_three_windows(spark, tmp_path, deliver):
     table = utilization.load_window_table(spark, str(tmp_path / "table"))
 
