@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake import schemas
-from monthlake.functions.dates import billing_period
-from monthlake.operators.joins import lookup
+from monthlake.export import NO_WINDOW
+from monthlake.export.selection import rows_of_months
+from monthlake.functions.dates import billing_period, month_start
 from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, folder_period
 
-_RECORD_IDS = schemas.struct(record_id=schemas.TEXT)
+_DATED_IDS = schemas.struct(record_id=schemas.TEXT, usage_date=schemas.DAY)
 
 
 def reconcile_months(lake: BillingLake) -> DataFrame:
@@ -21,7 +22,7 @@ def reconcile_months(lake: BillingLake) -> DataFrame:
         F.col("row_count").alias("manifest_rows"),
         (F.size("dataFiles") == 0).alias("retracted"),
     )
-    counted = lake.read_folders(schema=_RECORD_IDS).groupBy(*MONTH_COLUMNS).count()
+    counted = lake.read_folders(schema=_DATED_IDS).groupBy(*MONTH_COLUMNS).count()
     stored = counted.select(folder_period(), F.col("count").alias("data_rows"))
     status = (
         F.when(F.col("manifest_rows").isNull(), "no_manifest")
@@ -37,18 +38,42 @@ def reconcile_months(lake: BillingLake) -> DataFrame:
     )
 
 
+def drifted_months(usage: DataFrame, lake: BillingLake) -> DataFrame:
+    """Each ``month`` whose published records differ from the source's, with both row counts.
+
+    A month is compared by its number of rows and the sum of its ids' 64-bit hashes. Both add up
+    inside each task, so two columns are read and no record is shuffled.
+    """
+    source = _fingerprints(usage.filter(F.col("usage_date").isNotNull()), "source")
+    stored = _fingerprints(lake.read(schema=_DATED_IDS), "lake")
+    months = source.join(stored, "month", "full").fillna(0)
+    differs = (F.col("source_rows") != F.col("lake_rows")) | (
+        F.col("source_hashes") != F.col("lake_hashes")
+    )
+    return months.filter(differs).select("month", "source_rows", "lake_rows")
+
+
 def missing_records(usage: DataFrame, lake: BillingLake) -> DataFrame:
     """The dated records of the source that readers of the lake do not see, each once.
 
-    These arrived for a closed month while no run was there to notice. A repair brings them in.
+    These arrived for a closed month while no run was there to notice, and a repair brings them in.
+    Only the ``drifted_months`` are compared record by record.
     """
-    records = usage.filter(F.col("usage_date").isNotNull()).select(
+    months = [row.month for row in drifted_months(usage, lake).collect()]
+    records = rows_of_months(usage, NO_WINDOW, months).select(
         "record_id", "usage_date", "workspace_id", "record_type", "ingestion_date", "usage_quantity"
     )
-    exported = lake.read(schema=_RECORD_IDS).select("record_id").distinct()
+    exported = lake.read(filter(None, map(lake.manifest, months)), _DATED_IDS)
     return (
-        lookup(records, exported, ["record_id"], "left_anti")
-        .distinct()
+        records.dropDuplicates(["record_id"])
+        .join(exported.select("record_id").distinct(), "record_id", "left_anti")
         .withColumn("usage_date", billing_period("usage_date"))
         .withColumnRenamed("usage_date", "billing_period")
     )
+
+
+def _fingerprints(usage: DataFrame, side: str) -> DataFrame:
+    return usage.groupBy(month_start("usage_date").alias("month")).agg(
+        F.count("*").alias(f"{side}_rows"),
+        F.sum(F.xxhash64("record_id").cast("decimal(28,0)")).alias(f"{side}_hashes"),
+    )

@@ -7,28 +7,11 @@ that arrive during a longer outage, and rows that are taken out of the source, g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthlake import schemas
 from monthlake.export import NO_WINDOW, BillingExport, ExportConfig, export_billing
 from monthlake.functions.dates import month_start
+from monthlake.lake.reconcile import drifted_months
 from monthlake.storage.billing_lake import BillingLake
 
-_DATED_IDS = schemas.struct(record_id=schemas.TEXT, usage_date=schemas.DAY)
-
-
-def drifted_months(usage: DataFrame, lake: BillingLake) -> DataFrame:
-    """Each ``month`` whose published records differ from the source's, with both row counts.
-
-    A month is compared by its number of rows and the sum of its ids' 64-bit hashes. Both add up
-    inside each task, so two columns are read and no record is shuffled.
-    """
-    source = _fingerprints(usage.filter(F.col("usage_date").isNotNull()), "source")
-    stored = _fingerprints(lake.read(schema=_DATED_IDS), "lake")
-    months = source.join(stored, "month", "full").fillna(0)
-    differs = (F.col("source_rows") != F.col("lake_rows")) | (
-        F.col("source_hashes") != F.col("lake_hashes")
-    )
-    return months.filter(differs).select("month", "source_rows", "lake_rows")
-
 
 def repair_drift(
     usage: DataFrame, config: ExportConfig, workspaces: DataFrame | None = None
@@ -43,10 +26,3 @@ def repair_drift(
     not_expired = (F.col("month") > first_month) | (F.col("source_rows") >= F.col("lake_rows"))
     months = [row.month for row in drifted_months(usage, lake).filter(not_expired).collect()]
     return export_billing(usage, config, workspaces, NO_WINDOW, also=months)
-
-
-def _fingerprints(usage: DataFrame, side: str) -> DataFrame:
-    return usage.groupBy(month_start("usage_date").alias("month")).agg(
-        F.count("*").alias(f"{side}_rows"),
-        F.sum(F.xxhash64("record_id").cast("decimal(28,0)")).alias(f"{side}_hashes"),
-    )

@@ -30,9 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     straight from a shuffle. An aggregate on the join key does not, as the join reuses its
     partitioning. Joining on the key as one struct gives the table a shuffle of its own.
     """
-    whole_key = F.struct(*key).alias("_lookup_key")
-    values = table.select(whole_key, *[name for name in table.columns if name not in key])
-    return rows.select("*", whole_key).join(values, "_lookup_key", how).drop("_lookup_key")
+    joined = _packed(rows, key).join(_packed(table, key), "_lookup_key", how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_lookup_key")]
+    return joined.select("*", "_lookup_key.*").select(*rows.columns, *added)
+
+
+def _packed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    return rows.select(F.struct(*key).alias("_lookup_key"), *others)
 
 
 def apportion(

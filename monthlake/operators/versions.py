@@ -1,10 +1,11 @@
 """Reducing repeated rows and change logs to one row per thing.
 
-All are aggregations, so copies and versions collapse before the shuffle, however many there are.
+Copies and versions collapse before the shuffle, however many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -26,9 +27,24 @@ def once_per(rows: DataFrame, identity: Sequence[str], *columns: Column | str) -
     if not rows.isStreaming:
         return chosen if COPIES in rows.columns else chosen.distinct()
     if ARRIVAL not in rows.columns:
-        return chosen.dropDuplicates(list(identity))
+        return _thinned(chosen).dropDuplicates(list(identity))
     stamped = rows.select(*identity, *columns, ARRIVAL)
-    return stamped.dropDuplicatesWithinWatermark(list(identity)).drop(ARRIVAL)
+    return _thinned(stamped).dropDuplicatesWithinWatermark(list(identity)).drop(ARRIVAL)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies inside each Arrow batch.
+
+    A stream's deduplication does nothing before its shuffle, so without this all copies of a much
+    repeated row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

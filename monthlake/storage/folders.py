@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -12,6 +13,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 32
+
 
 class Folder:
     """A folder on any Hadoop-compatible store. Table rows never pass through this class."""
@@ -82,9 +85,21 @@ class Folder:
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Move one entry into another folder of the same store."""
-        self._store.mkdirs(target._root)
+        if not self._store.exists(target._root):
+            self._store.mkdirs(target._root)
         self._rename(self._entry(name), target._entry(new_name))
 
+    def move_data_files(self, target: Folder, prefix: str) -> None:
+        """Move all data files, with ``prefix`` before their names.
+
+        An object store moves a file by copying it, so several are moved at a time.
+        """
+        names = self.data_files()
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as threads:
+            moves = [threads.submit(self.move, name, target, prefix + name) for name in names]
+        for move in moves:
+            move.result()
+
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder, removed when the block succeeds and kept for recovery if not."""

@@ -62,9 +62,8 @@ def _move_in(lake: BillingLake, staged: BillingLake, prefix: str, lookback_days:
     for month, manifest in manifests.items():
         if manifest and _includes(manifest, prefix):
             continue
-        origin, folder = staged.month_folder(month), lake.month_folder(month)
-        for name in origin.data_files():
-            origin.move(name, folder, prefix + name)
+        folder = lake.month_folder(month)
+        staged.month_folder(month).move_data_files(folder, prefix)
         added += [f"{folder.path}/{name}" for name in folder.data_files(prefix)]
     for contents in lake.measure(added):
         before = manifests[contents.month]

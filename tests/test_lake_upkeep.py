@@ -8,8 +8,8 @@ import pytest
 
 from monthlake.export import WHOLE_HISTORY, export_billing
 from monthlake.lake.compaction import compact
-from monthlake.lake.reconcile import missing_records, reconcile_months
-from monthlake.lake.repair import drifted_months, repair_drift
+from monthlake.lake.reconcile import drifted_months, missing_records, reconcile_months
+from monthlake.lake.repair import repair_drift
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.manifest import MonthContents
 from monthlake.streaming.billing import append_batch

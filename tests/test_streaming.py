@@ -106,6 +106,22 @@ def test_records_are_remembered_for_as_long_as_copies_may_come(spark, tmp_path,
     assert values(table.read(), "records") == [records]
 
 
+def test_copies_are_thinned_before_they_reach_the_state_store(spark, tmp_path):
+    table = cost.daily_cost_table(spark, str(tmp_path / "table"))
+    prices, inbox = frame(spark, "list_prices", []), tmp_path / "inbox"
+    inbox.mkdir()
+    copies = arrow_table("billing_usage", [usage_row("again", "2025-06-01")] * 5000)
+    pq.write_table(copies, inbox / "copies.parquet")
+    usage = arriving_files(spark, str(inbox), "billing_usage")
+
+    stream = cost.start_daily_cost(usage, prices, table, StreamOptions(str(tmp_path / "progress")))
+    stream.awaitTermination()
+
+    states = {each.operatorName: each for each in stream.recentProgress[0].stateOperators}
+    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+    assert values(table.read(), "records") == [1]
+
+
 def test_late_sample_revises_its_three_windows(spark, tmp_path, deliver):
     table = utilization.load_window_table(spark, str(tmp_path / "table"))
 
