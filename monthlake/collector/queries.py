@@ -70,9 +70,8 @@ def open_cost_format_export(
 ) -> DataFrame:
     """Store usage as FOCUS charges by month, and return them. Exported usage keeps its regions."""
     table = partial(read_table, spark, source)
-    usage, workspaces = table("billing_usage"), table("workspaces")
-    if "region" not in usage.columns:
-        usage = Regions.parse(metastore_id, region_map).attach(usage, workspaces)
+    workspaces = table("workspaces")
+    usage = Regions.parse(metastore_id, region_map).fill_in(table("billing_usage"), workspaces)
     charges = open_format_charges(usage, table("list_prices"), workspaces, current_names(table))
     stored = store_by_month(charges, target or work_folder(spark, "charges"))
     return stored.read().drop("billing_period")

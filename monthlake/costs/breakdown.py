@@ -21,9 +21,10 @@ def cost_rollup(
 
     Records are first reduced to workspaces, so regions and subtotals are worked out on few rows.
     """
-    by_workspace = (
-        priced_records(usage, prices, "workspace_id", product().alias("product"))
-        .groupBy(month_start("usage_date").alias("month"), "workspace_id", "product")
+    place = "region" if "region" in usage.columns else "workspace_id"
+    by_place = (
+        priced_records(usage, prices, place, product().alias("product"))
+        .groupBy(month_start("usage_date").alias("month"), place, "product")
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.col("unit_price").isNull()).alias("unpriced_records"),
@@ -39,7 +40,7 @@ def cost_rollup(
     # Spark rolls an empty table up to no rows at all. A blank row makes sure of the grand total.
     blank = usage.sparkSession.range(1).select()
     totals = (
-        regions.attach(by_workspace, workspaces)
+        regions.fill_in(by_place, workspaces)
         .unionByName(blank, allowMissingColumns=True)
         .rollup("month", "region", "product")
         .agg(

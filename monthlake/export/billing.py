@@ -113,7 +113,8 @@ def write_months(
     """Replace the data of all months that are due, including any that an earlier run left open."""
     schemas.require_columns(usage.schema, schemas.struct(usage_date=schemas.DAY))
     cutoff = next_cutoff(lake, config, cutoff)
-    unpublished = lake.unpublished_files()
+    files_before = lake.data_files()
+    unpublished = [month for month in files_before if lake.manifest(month) is None]
     left_open = lake.folder.read_json(_UNFINISHED_FILE).get("older_months", [])
     older = list_corrected_months(usage, cutoff, config.correction_cutoff)
     older.update(also, unpublished, map(parse_period, left_open))
@@ -127,8 +128,8 @@ def write_months(
     rows = config.regions.attach(rows_of_months(usage, cutoff, older), workspaces)
     _note_unfinished(lake, config, intent)
     config.retry.run(lake.folder.path, lambda: lake.replace_months(arranged_by_month(rows)))
-    stored = lake.unpublished_files()
-    replaced = tuple(month for month in stored if stored[month] != unpublished.get(month))
+    files = lake.data_files()
+    replaced = tuple(month for month in files if files[month] != files_before.get(month))
     return WrittenMonths(cutoff, frozenset(also), replaced)
 
 

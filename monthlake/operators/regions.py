@@ -50,6 +50,10 @@ class Regions:
         located = joined.withColumn("region", F.coalesce("_mapped_region", default))
         return located.drop("_mapped_workspace", "_mapped_region")
 
+    def fill_in(self, usage: DataFrame, workspaces: DataFrame) -> DataFrame:
+        """``attach`` for reports: usage that comes from an export keeps the regions it has."""
+        return usage if "region" in usage.columns else self.attach(usage, workspaces)
+
     def _applies_map(self, usage: DataFrame) -> bool:
         return bool(self.by_url) and "workspace_id" in usage.columns
 

@@ -56,7 +56,7 @@ def folder_period() -> Column:
 
 
 class IncompleteLake(RuntimeError):
-    """An export is at work, or has stopped between a month's data and its manifest."""
+    """A month has data but no manifest: a writer is at work, or has stopped between the two."""
 
 
 class BillingLake:
@@ -97,10 +97,10 @@ class BillingLake:
         """The manifests of all complete months, oldest first."""
         return {month: found for month in self.months() if (found := self.manifest(month))}
 
-    def unpublished_files(self) -> dict[date, list[str]]:
-        """The data files of each month that has some but no manifest."""
-        bare = [month for month in self.months() if self.manifest(month) is None]
-        return {month: files for month in bare if (files := self.month_folder(month).data_files())}
+    def data_files(self) -> dict[date, list[str]]:
+        """The names of the data files in each month that has any, whatever the manifests say."""
+        listed = {month: self.month_folder(month).data_files() for month in self.months()}
+        return {month: names for month, names in listed.items() if names}
 
     def manifest_table(self) -> DataFrame:
         """The stored manifests as a DataFrame with their declared schema."""

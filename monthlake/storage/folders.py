@@ -13,6 +13,9 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Stores that show a file only once it is complete, but cannot rename one over another in one step.
+ATOMIC_UPLOADS = ("s3", "s3a", "gs")
+
 _CONCURRENT_MOVES = 32
 
 
@@ -64,13 +67,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create or replace a small file so that no reader ever sees a part of it."""
-        draft, target = self._entry(f".{name}.{uuid.uuid4().hex}.tmp"), self._entry(name)
-        stream = self._store.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._store.getUri().getScheme() == "file" or not self._store.exists(target):
+        scheme, target = self._store.getUri().getScheme(), self._entry(name)
+        if scheme in ATOMIC_UPLOADS:
+            self._create(target, text)
+            return
+        draft = self._entry(f".{name}.{uuid.uuid4().hex}.tmp")
+        self._create(draft, text)
+        if scheme == "file" or not self._store.exists(target):
             self._rename(draft, target)
         else:
             self._rename_over(draft, target)
@@ -133,6 +136,13 @@ class Folder:
     def _entry(self, name: str):
         return self._root.suffix(f"/{name}")
 
+    def _create(self, path, text: str) -> None:
+        stream = self._store.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _rename(self, source, target) -> None:
         if not self._store.rename(source, target):
             raise OSError(f"could not move {source} to {target}")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake.export import ExportConfig
-from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, arranged_by_month
+from monthlake.storage.billing_lake import (
+    MONTH_COLUMNS,
+    BillingLake,
+    IncompleteLake,
+    arranged_by_month,
+)
 from monthlake.storage.manifest import Manifest
 from monthlake.storage.writes import add_files
 from monthlake.streaming.runner import StreamOptions, start_batches
@@ -63,6 +68,8 @@ def _move_in(lake: BillingLake, staged: BillingLake, prefix: str, lookback_days:
         if manifest and _includes(manifest, prefix):
             continue
         folder = lake.month_folder(month)
+        if not manifest and folder.data_files() != folder.data_files(prefix):
+            raise IncompleteLake(f"{folder.path} has earlier files but no manifest to extend")
         staged.month_folder(month).move_data_files(folder, prefix)
         added += [f"{folder.path}/{name}" for name in folder.data_files(prefix)]
     for contents in lake.measure(added):

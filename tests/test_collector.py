@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,9 +18,11 @@ from monthlake.collector.sync import (
     sync_months,
 )
 from monthlake.collector.validation import load_records
+from monthlake.costs.queries import monthly_cost_rollup
 from monthlake.export import WHOLE_HISTORY, export_billing
+from monthlake.plans import run_export
 from monthlake.schemas import SchemaError
-from monthlake.sources import read_tables
+from monthlake.sources import open_source, read_tables
 from monthlake.sql_files import load_sql
 from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.folders import Folder
@@ -197,6 +200,17 @@ def test_open_format_describes_a_late_discounted_retraction(spark, tmp_path):
     assert json.loads(charge["Tags"]) == {"team": "sales"}
 
 
+def test_reports_on_an_export_keep_the_regions_it_was_given(spark, odd, config):
+    region_map = '{"https://ws-001.example.test": "far"}'
+    in_two_regions = replace(config, metastore_id="aws:home:id", region_map=region_map)
+    run_export(spark, open_source(spark, odd), in_two_regions)
+
+    charges = queries.open_cost_format_export(spark, config.root)
+    rollup = monthly_cost_rollup(spark, config.root).filter(F.col("grain") == "region")
+
+    assert set(values(charges, "RegionId")) == set(values(rollup, "region")) == {"far", "home"}
+
+
 def test_metric_history_keeps_each_sample_once(spark, tmp_path):
     def snapshot(*days):
         sample = {"cluster_id": "c", "instance_id": "i", "node_type": "gp.large"}

@@ -116,6 +116,22 @@ def test_month_that_lost_its_rows_is_retracted_once_and_can_return(spark, config
     assert values(lake.read_folders([MAY])) == ["may"]
 
 
+def test_months_are_published_also_where_a_write_leaves_old_manifests(
+    spark, config, lake, filled, monkeypatch
+):
+    replace_months = BillingLake.replace_months
+
+    def replace_only_data(*arguments):
+        replace_months(*arguments)
+        for old in filled.published:
+            lake.month_folder(old.contents.month).write_text("manifest.json", old.to_json())
+
+    monkeypatch.setattr(BillingLake, "replace_months", replace_only_data)
+    result = export_billing(usage_frame(spark, *HISTORY), config)
+
+    assert (months_of(result.published), result.retracted) == ([MAY, JUNE], ())
+
+
 def test_stopped_run_leaves_no_manifest_beside_new_files(spark, config, lake, filled):
     with crash_at(BillingLake, "publish"):
         export_billing(usage_frame(spark, *HISTORY), config)

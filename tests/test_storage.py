@@ -44,6 +44,15 @@ def test_small_file_is_replaced_on_a_mounted_store_too(spark, tmp_path):
     assert (folder.names(), folder.read_text("note")) == (["note"], "second")
 
 
+def test_small_file_is_not_renamed_where_uploads_are_atomic(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("monthlake.storage.folders.ATOMIC_UPLOADS", ["file"])
+    monkeypatch.delattr(Folder, "_rename")
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("note", "a longer text")
+    folder.write_text("note", "second")
+    assert (folder.names(), folder.read_text("note")) == (["note"], "second")
+
+
 # Deliberately corrupted manifests, made up for the test.
 @pytest.mark.parametrize("text", ["", "{", "[]", "null", '{"assemblyId": "a"}'])
 def test_damaged_manifest_is_no_manifest(text):

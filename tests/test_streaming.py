@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from monthlake.storage.billing_lake import BillingLake
+from monthlake.storage.billing_lake import BillingLake, IncompleteLake
 from monthlake.storage.folders import Folder
 from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
 from monthlake.streaming.runner import StreamOptions, arriving_files, redelivered_within
@@ -72,6 +72,16 @@ def test_billing_batch_is_added_once_wherever_it_stopped(spark, lake, step):
     assert values(lake.read()) == values(lake.read_folders()) == ["a", "a", "b", "b"]
 
 
+def test_billing_batch_does_not_hide_the_rows_of_a_lost_manifest(spark, lake):
+    rows = usage_frame(spark, usage_row("a", "2025-05-01"))
+    billing.append_batch(lake, rows, "batch-1-", 3)
+    lose_files(lake.month_folder(date(2025, 5, 1)).path, "manifest.json")
+
+    with pytest.raises(IncompleteLake, match="month=05"):
+        billing.append_batch(lake, rows, "batch-2-", 3)
+    assert not lake.manifests()
+
+
 def test_daily_cost_counts_redelivered_records_once(spark, tmp_path, deliver):
     table = cost.daily_cost_table(spark, str(tmp_path / "table"))
     prices = frame(spark, "list_prices", [price_row("COMPUTE", "2")])
