@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.compute.nodes import load_samples, node_samples
+from monthlake.compute.nodes import load_samples, node_samples, total_cpu
 from monthlake.functions.amounts import sum_or_zero, total_cost
-from monthlake.functions.dates import HOUR, MINUTE, slot_number, utc_date
+from monthlake.functions.dates import HOUR, MINUTE, slot_number, slot_start, utc_date
 from monthlake.operators.ordered import accumulate, following, number_sessions, position
 from monthlake.operators.percentiles import banded_percentiles
 from monthlake.operators.pricing import priced_records
@@ -88,11 +88,21 @@ def _merged_statistics(name: str) -> list[Column]:
 
 
 def cluster_minutes(timeline: DataFrame) -> DataFrame:
-    """Each reported ``minute`` of a cluster. It is ``idle`` if it has CPU readings, all low."""
-    minute = F.timestamp_seconds(slot_number("start_time", MINUTE) * MINUTE).alias("minute")
-    idle = F.coalesce(F.max("cpu") < IDLE_CPU_PERCENT, F.lit(False))
-    by_minute = node_samples(timeline).groupBy(*CLUSTER_KEY, minute)
-    return by_minute.agg(F.count("*").alias("samples"), idle.alias("idle"))
+    """Each reported ``minute`` of a cluster. It is ``idle`` if it has CPU readings, all low.
+
+    Only idle minutes get their number of ``samples``. Busy samples, which are most, therefore need
+    not be told apart, and collapse to one row per minute before the shuffle.
+    """
+    minute = slot_start("start_time", MINUTE).alias("minute")
+    busy = total_cpu() >= IDLE_CPU_PERCENT
+    quiet_sample = F.when(busy, None).otherwise(F.struct("instance_id", "start_time"))
+    return (
+        timeline.select(*CLUSTER_KEY, minute, busy.alias("busy"), quiet_sample.alias("sample"))
+        .distinct()
+        .groupBy(*CLUSTER_KEY, "minute")
+        .agg(F.count("*").alias("samples"), F.bool_or("busy").eqNullSafe(False).alias("idle"))
+        .withColumn("samples", F.when(F.col("idle"), F.col("samples")))
+    )
 
 
 def idle_periods(minutes: DataFrame, min_minutes: int) -> DataFrame:
@@ -153,7 +163,12 @@ def rightsizing(timeline: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def idle_cost(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """The cost of each cluster's measured hours, and the part of it that idle samples stand for."""
+    """The cost of each cluster's measured hours, and the part of it that idle samples stand for.
+
+    Metrics are kept far shorter than usage, so usage from before the first sample is left unread.
+    """
+    first_hour = timeline.select(slot_start(F.min("start_time"), HOUR)).scalar()
+    measurable = usage.filter(F.col("usage_start_time") >= first_hour)
     hours = (
         node_samples(timeline)
         .filter(F.col("cpu").isNotNull())
@@ -161,7 +176,7 @@ def idle_cost(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataF
         .agg(F.avg((F.col("cpu") < IDLE_CPU_PERCENT).cast("int")).alias("idle_share"))
     )
     billed = (
-        priced_records(usage, prices, "workspace_id", "usage_metadata.cluster_id")
+        priced_records(measurable, prices, "workspace_id", "usage_metadata.cluster_id")
         .groupBy(*CLUSTER_KEY, slot_number("usage_start_time", HOUR).alias("hour"))
         .agg(total_cost().alias("cost"))
     )

@@ -9,10 +9,14 @@ from monthlake.operators.versions import once_per
 from monthlake.schemas import SAMPLE_KEY
 
 
+def total_cpu() -> Column:
+    """A sample's CPU use in percent, which is null if either of its parts is."""
+    return F.col("cpu_user_percent") + F.col("cpu_system_percent")
+
+
 def node_samples(timeline: DataFrame, *columns: Column | str) -> DataFrame:
     """Each sample once: its cluster, machine, ``start_time``, total ``cpu`` and ``columns``."""
-    cpu = (F.col("cpu_user_percent") + F.col("cpu_system_percent")).alias("cpu")
-    return once_per(timeline, SAMPLE_KEY, "workspace_id", cpu, *columns)
+    return once_per(timeline, SAMPLE_KEY, "workspace_id", total_cpu().alias("cpu"), *columns)
 
 
 def load_samples(timeline: DataFrame, *columns: Column | str) -> DataFrame:

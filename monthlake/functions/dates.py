@@ -30,6 +30,11 @@ def slot_number(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def slot_start(instant: Column | str, seconds: int) -> Column:
+    """The start of the slot of ``seconds`` that holds an instant."""
+    return F.timestamp_seconds(slot_number(instant, seconds) * seconds)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))

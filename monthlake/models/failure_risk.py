@@ -9,7 +9,6 @@ from monthlake.compute.runs import finished_runs
 from monthlake.functions.dates import midnight
 from monthlake.operators.joins import lookup
 from monthlake.schemas import JOB_KEY, RUN_KEY
-from monthlake.storage.scratch import materialize
 
 # The account's failure rate counts as much as this many runs of the job itself.
 PRIOR_RUNS = 2
@@ -24,15 +23,13 @@ def failure_risks(timeline: DataFrame, train_before: date) -> DataFrame:
     runs = finished_runs(timeline)
     is_past = F.col("started") < midnight(train_before)
     past = runs.filter(is_past).groupBy(*JOB_KEY)
-    records = materialize(
-        past.agg(F.count("*").alias("past_runs"), F.count_if("failed").alias("past_failures")),
-        "job-records",
-    )
-    account_rate = records.select(F.sum("past_failures") / F.sum("past_runs")).first()[0] or 0.0
+    records = past.agg(F.count("*").alias("past_runs"), F.count_if("failed").alias("past_failures"))
+    overall = records.select(F.zeroifnull(F.sum("past_failures") / F.sum("past_runs")))
+    account_rate = overall.scalar()
     failures, attempts = F.zeroifnull("past_failures"), F.zeroifnull("past_runs")
     return lookup(runs.filter(~is_past), records, JOB_KEY).select(
         *RUN_KEY,
         "failed",
-        F.coalesce(F.try_divide(failures, attempts), F.lit(account_rate)).alias("baseline_risk"),
+        F.coalesce(F.try_divide(failures, attempts), account_rate).alias("baseline_risk"),
         ((failures + PRIOR_RUNS * account_rate) / (attempts + PRIOR_RUNS)).alias("risk"),
     )
