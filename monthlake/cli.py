@@ -23,7 +23,7 @@ from monthlake.periods import run_day
 from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.summary import last_run
 from monthlake.sources import open_source, read_table
-from monthlake.storage.billing_lake import BillingLake
+from monthlake.storage.billing_lake import BillingLake, IncompleteLake
 from monthlake.streaming.billing import start_billing_export
 from monthlake.streaming.bursts import burst_table, start_bursts
 from monthlake.streaming.cost import daily_cost_table, start_daily_cost
@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except ExportFailed as failure:
+    except (ExportFailed, IncompleteLake, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -188,15 +188,18 @@ def _session() -> SparkSession:
 
 
 def _lake(options: Namespace) -> BillingLake:
-    return BillingLake.under(_session(), options.root)
+    return BillingLake.existing(_session(), options.root)
 
 
 def _config(options: Namespace) -> ExportConfig:
     names = [field.name for field in fields(ExportConfig)]
     try:
-        return ExportConfig(run_time=options.as_of, **_given(options, names))
+        config = ExportConfig(run_time=options.as_of, **_given(options, names))
     except ValueError as problem:
         raise SystemExit(f"monthlake: {problem}") from problem
+    if not options.metastore_id:
+        log.warning("without --metastore-id, usage gets the region %s", config.regions.default)
+    return config
 
 
 def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:

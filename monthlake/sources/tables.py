@@ -56,7 +56,7 @@ def _read(spark: SparkSession, location: str, name: str, schema: StructType | No
     is_export = folder.endswith(f"/{SOURCE_FOLDER}")
     if is_export and name == BILLING_TABLE:
         with_region = schemas.EXPORTED_USAGE if schema else None
-        return BillingLake.under(spark, folder).read_whole(with_region).drop(*MONTH_COLUMNS)
+        return BillingLake.existing(spark, folder).read_whole(with_region).drop(*MONTH_COLUMNS)
     if is_export and name == "lake_listing":
         return list_export(spark, folder)
     reader = spark.read.schema(schema) if schema else spark.read

@@ -72,9 +72,17 @@ class BillingLake:
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> BillingLake:
-        """The billing table of an export root."""
+        """The billing table of an export root. Before the first export it has no months."""
         return cls(spark, table_path(root, BILLING_TABLE))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> BillingLake:
+        """``under`` for readers, to whom a mistyped root must not look like an empty lake."""
+        lake = cls.under(spark, root)
+        if not lake.folder.exists():
+            raise FileNotFoundError(f"no billing has been exported to {root}")
+        return lake
+
     def month_folder(self, month: date) -> Folder:
         """The folder of a month, whether or not it exists."""
         return self.folder / month_path(month)

@@ -32,13 +32,17 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def exists(self) -> bool:
+        """Whether there is such a folder."""
+        return self._store.exists(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._store.exists(self._entry(name))
 
     def names(self, prefix: str = "") -> list[str]:
         """The names in the folder that start with ``prefix``; a missing folder has none."""
-        if not self._store.exists(self._root):
+        if not self.exists():
             return []
         with _unless_gone():
             paths = self._hadoop("FileUtil").stat2Paths(self._store.listStatus(self._root))
@@ -88,7 +92,7 @@ class Folder:
 
     def move(self, name: str, target: Folder, new_name: str) -> None:
         """Move one entry into another folder of the same store."""
-        if not self._store.exists(target._root):
+        if not target.exists():
             self._store.mkdirs(target._root)
         self._rename(self._entry(name), target._entry(new_name))
 

@@ -58,6 +58,12 @@ def test_failed_export_has_a_nonzero_status(spark, tmp_path):
     assert main(["export", "--source", f"{tmp_path}/nothing", "--target", f"{tmp_path}/lake"]) == 1
 
 
+@pytest.mark.parametrize("reader", ["reconcile --root", "query net_daily_usage --source"])
+def test_mistyped_root_is_not_taken_for_an_empty_lake(spark, tmp_path, caplog, reader):
+    assert main([*reader.split(), f"{tmp_path}/source=system_tables"]) == 1
+    assert "no billing has been exported" in caplog.text
+
+
 def test_wrong_parameters_are_named_before_anything_is_written(tmp_path):
     with pytest.raises(SystemExit, match="cloud must be one of"):
         main(f"export --source {tmp_path} --target {tmp_path}/lake --cloud moon".split())
