@@ -1,6 +1,7 @@
 """The command line: one subcommand per job that a scheduler would start."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Collection, Sequence
@@ -174,7 +175,10 @@ def _query(options: Namespace) -> None:
     """Run one query by name."""
     query = QUERIES[options.name]
     accepted = inspect.signature(query).parameters
-    _deliver(query(_session(), **_given(options, accepted)), options)
+    own = {name: json.loads(value) for name, value in options.set}
+    if unknown := own.keys() - accepted.keys():
+        raise SystemExit(f"monthlake: {options.name} has no parameter {', '.join(sorted(unknown))}")
+    _deliver(query(_session(), **_given(options, accepted) | own), options)
 
 
 def _list(_: Namespace) -> None:
@@ -262,6 +266,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--redelivered-within", help="how long to remember rows; default for good")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--target", help="where a query that stores a table puts it")
+    query.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=JSON")
 
     now = datetime.now(timezone.utc)
     for options in (export, repair):

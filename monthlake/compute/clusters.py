@@ -1,11 +1,13 @@
 """Cluster configuration, utilisation and idle time."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.compute.nodes import load_samples, node_samples, total_cpu
 from monthlake.functions.amounts import sum_or_zero, total_cost
-from monthlake.functions.dates import HOUR, MINUTE, slot_number, slot_start, utc_date
+from monthlake.functions.dates import HOUR, MINUTE, midnight, slot_number, slot_start, utc_date
 from monthlake.operators.ordered import accumulate, following, number_sessions, position
 from monthlake.operators.percentiles import banded_percentiles
 from monthlake.operators.pricing import priced_records
@@ -168,18 +170,13 @@ def idle_cost(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataF
     Metrics are kept far shorter than usage, so usage from before the first sample is left unread.
     """
     first_hour = timeline.select(slot_start(F.min("start_time"), HOUR)).scalar()
-    measurable = usage.filter(F.col("usage_start_time") >= first_hour)
+    billed = _billed_hours(usage.filter(F.col("usage_start_time") >= first_hour), prices)
     hours = (
         node_samples(timeline)
         .filter(F.col("cpu").isNotNull())
         .groupBy(*CLUSTER_KEY, slot_number("start_time", HOUR).alias("hour"))
         .agg(F.avg((F.col("cpu") < IDLE_CPU_PERCENT).cast("int")).alias("idle_share"))
     )
-    billed = (
-        priced_records(measurable, prices, "workspace_id", "usage_metadata.cluster_id")
-        .groupBy(*CLUSTER_KEY, slot_number("usage_start_time", HOUR).alias("hour"))
-        .agg(total_cost().alias("cost"))
-    )
     return (
         hours.join(billed, [*CLUSTER_KEY, "hour"], "left")
         .groupBy(*CLUSTER_KEY)
@@ -189,3 +186,38 @@ def idle_cost(timeline: DataFrame, usage: DataFrame, prices: DataFrame) -> DataF
             sum_or_zero(F.col("cost") * F.col("idle_share")).alias("idle_cost"),
         )
     )
+
+
+def metric_coverage(
+    timeline: DataFrame, usage: DataFrame, prices: DataFrame, first_day: date
+) -> DataFrame:
+    """How many of each workspace's billed cluster hours since a day have any node metrics.
+
+    The reports on idle time and sizing see only these hours, and can be trusted that far.
+    """
+    billed = _billed_hours(usage.filter(F.col("usage_start_time") >= midnight(first_day)), prices)
+    sampled = (
+        timeline.filter(F.col("start_time") >= midnight(first_day))
+        .select(*CLUSTER_KEY, slot_number("start_time", HOUR).alias("hour"))
+        .distinct()
+        .withColumn("measured", F.lit(True))
+    )
+    return (
+        billed.join(sampled, [*CLUSTER_KEY, "hour"], "left")
+        .groupBy("workspace_id")
+        .agg(
+            F.count("*").alias("billed_hours"),
+            F.count("measured").alias("measured_hours"),
+            total_cost().alias("cost"),
+            total_cost(F.when(F.col("measured"), F.col("cost"))).alias("measured_cost"),
+        )
+    )
+
+
+def _billed_hours(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    cluster = F.col("usage_metadata.cluster_id")
+    return (
+        priced_records(usage.filter(cluster.isNotNull()), prices, "workspace_id", cluster)
+        .groupBy(*CLUSTER_KEY, slot_number("usage_start_time", HOUR).alias("hour"))
+        .agg(total_cost().alias("cost"))
+    )

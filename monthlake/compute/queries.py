@@ -39,6 +39,14 @@ def cluster_idle_cost(spark: SparkSession, source: str) -> DataFrame:
     return clusters.idle_cost(*read_tables(spark, source, "node_timeline", *_BILLING))
 
 
+def cluster_metric_coverage(
+    spark: SparkSession, source: str, as_of: datetime = AS_OF, days: int = METRIC_LOOKBACK_DAYS
+) -> DataFrame:
+    """How much of each workspace's recently billed cluster time has node metrics."""
+    tables = read_tables(spark, source, "node_timeline", *_BILLING)
+    return clusters.metric_coverage(*tables, days_before(as_of, days))
+
+
 def approx_node_load(spark: SparkSession, source: str) -> DataFrame:
     """Estimated weekly load percentiles per node type, which show oversized machine types."""
     return nodes.weekly_node_load(read_table(spark, source, "node_timeline"))

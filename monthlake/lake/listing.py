@@ -4,6 +4,7 @@ A listing has one row per object: ``path``, ``size_bytes``, ``modified_time`` an
 markers, their ``content``.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +12,30 @@ from pyspark.sql import functions as F
 
 from monthlake.functions import documents
 from monthlake.functions.amounts import sum_or_zero
-from monthlake.functions.dates import billing_period, date_literal, midnight
+from monthlake.functions.dates import (
+    DAY,
+    MICROS_PER_SECOND,
+    billing_period,
+    date_literal,
+    micros_between,
+    midnight,
+)
+from monthlake.functions.maps import constant_map
 from monthlake.periods import month_of
-from monthlake.storage.layout import BILLING_TABLE, MANIFEST_FILE, MARKER_FILE, SOURCE_FOLDER
+from monthlake.storage.layout import (
+    BILLING_TABLE,
+    MANIFEST_FILE,
+    MARKER_FILE,
+    SOURCE_FOLDER,
+    TABLE_LEVEL,
+)
 from monthlake.storage.writes import rebuild_table
 
 CATALOG_TABLE = "manifest_catalog"
 
 _ROOT_END = f"/{SOURCE_FOLDER}/"
 _MONTH_FOLDER = rf"^table={BILLING_TABLE}/year=[1-9][0-9]{{3}}/month=(0?[1-9]|1[0-2])/"
+_DATA_FILE = rf"^{TABLE_LEVEL}=([^/]+)/.*\.parquet$"
 _MARKER_HEAD = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\n"
 
 
@@ -62,6 +78,37 @@ def month_inventory(listing: DataFrame) -> DataFrame:
     )
 
 
+def table_coverage(listing: DataFrame, required: Mapping[str, bool]) -> DataFrame:
+    """The data files of every root for each table in ``required``, which says if it must be there.
+
+    A table is ``missing`` without data files, and ``behind`` if its newest is over a day older than
+    the root's newest, as when it has been failing while the others went on.
+    """
+    folder = F.regexp_extract("below_root", _DATA_FILE, 1)
+    table = F.when(folder.isin(*required), folder).alias("table_name")
+    stored = (
+        located_entries(listing)
+        .groupBy("root", table)
+        .agg(
+            F.count("*").alias("data_files"),
+            F.sum("size_bytes").alias("data_bytes"),
+            F.max("modified_time").alias("last_written"),
+        )
+    )
+    written = F.col("last_written")
+    newest = F.max(F.when(F.col("table_name").isNotNull(), written)).alias("newest")
+    tables = F.explode(constant_map(required)).alias("table_name", "required")
+    expected = stored.groupBy("root").agg(newest).select("*", tables)
+    lag = micros_between(written, "newest")
+    state = F.when(written.isNull(), "missing").when(lag > DAY * MICROS_PER_SECOND, "behind")
+    return (
+        expected.join(stored, ["root", "table_name"], "left")
+        .fillna(0, ["data_files", "data_bytes"])
+        .withColumn("state", state.otherwise("current"))
+        .drop("newest")
+    )
+
+
 def watermarks(listing: DataFrame) -> DataFrame:
     """The newest month that each root has a folder for, or null."""
     return located_entries(listing).groupBy("root").agg(F.max("month").alias("watermark"))

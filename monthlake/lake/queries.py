@@ -8,6 +8,7 @@ from monthlake.defaults import AS_OF
 from monthlake.export.cutoff import with_daily_cutoffs
 from monthlake.lake import listing
 from monthlake.periods import days_before, run_day
+from monthlake.plans import DAILY_PLAN
 from monthlake.sources import read_table
 from monthlake.storage.scratch import work_folder
 
@@ -17,6 +18,12 @@ def lake_month_inventory(spark: SparkSession, source: str) -> DataFrame:
     return listing.month_inventory(read_table(spark, source, "lake_listing"))
 
 
+def lake_table_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Which tables of the daily export each root lacks, or has stopped receiving."""
+    required = {table.name: table.required for table in DAILY_PLAN}
+    return listing.table_coverage(read_table(spark, source, "lake_listing"), required)
+
+
 def lake_billing_cutoffs(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where the next daily billing run of each export root has to start."""
     newest = listing.watermarks(read_table(spark, source, "lake_listing"))

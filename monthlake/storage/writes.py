@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from monthlake.storage.folders import Folder
 from monthlake.storage.layout import TABLE_LEVEL, table_path
 
 # Spark's own _SUCCESS files are switched off, since an export's root has a marker of that name.
@@ -39,11 +40,12 @@ def replace_table(rows: DataFrame, root: str, table: str) -> int:
     A plain overwrite would clear the folder before it reads the first row, so the table is written
     as one partition of its root. Each task stores the rows it has read; nothing is shuffled.
     """
-    written = Observation()
+    folder = Folder(rows.sparkSession, table_path(root, table))
+    earlier_files, written = folder.data_files(), Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     replace_partitions(counted.select("*", F.lit(table).alias(TABLE_LEVEL)), root, [TABLE_LEVEL])
-    if not written.get["rows"]:
-        replace_with_nothing(rows, table_path(root, table))
+    if folder.data_files() == earlier_files:
+        replace_with_nothing(rows, folder.path)
     return written.get["rows"]
 
 
@@ -59,5 +61,5 @@ def rebuild_table(rows: DataFrame, root: str, table: str, partition_by: Sequence
 
 
 def replace_with_nothing(like: DataFrame, path: str) -> None:
-    """Leave a partition that has lost all its rows with one file, which keeps its schema."""
+    """Empty one partition, which ``replace_partitions`` cannot. One file keeps its schema."""
     like.limit(0).write.parquet(path, mode="overwrite")

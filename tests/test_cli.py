@@ -9,6 +9,7 @@ from monthlake.catalog import QUERIES
 from monthlake.cli import main
 from monthlake.sql_files import load_sql
 from tests.comparison import assert_matches_sql
+from tests.rows import values
 
 
 @pytest.fixture
@@ -54,6 +55,13 @@ def test_stream_catches_up_and_ends(odd, tmp_path, command, name, table):
     assert list((tmp_path / "target").rglob("*.parquet"))
 
 
+def test_query_takes_its_own_parameters(spark, odd, tmp_path, command):
+    command(f"query top_cost_resources --source {odd} --set how_many=2 --output {tmp_path}/top")
+    assert set(values(spark.read.parquet(f"{tmp_path}/top"), "cost_rank")) == {1, 2}
+    with pytest.raises(SystemExit, match="no parameter days"):
+        command(f"query top_cost_resources --source {odd} --set days=2")
+
+
 def test_failed_export_has_a_nonzero_status(spark, tmp_path):
     assert main(["export", "--source", f"{tmp_path}/nothing", "--target", f"{tmp_path}/lake"]) == 1
 

@@ -10,10 +10,20 @@ from monthlake.defaults import AS_OF
 from monthlake.export import WHOLE_HISTORY, ExportConfig, export_billing
 from monthlake.export.queries import exported_months
 from monthlake.lake import contents, queries
+from monthlake.lake.listing import table_coverage
 from monthlake.plans import run_export
 from monthlake.sources import open_source, read_table
 from monthlake.storage.billing_lake import BillingLake
-from tests.rows import at, lose_files, price_row, usage_frame, usage_row, values, write_tables
+from tests.rows import (
+    at,
+    frame,
+    lose_files,
+    price_row,
+    usage_frame,
+    usage_row,
+    values,
+    write_tables,
+)
 
 ON_A_CLUSTER = {"usage_type": "TIME", "usage_metadata": {"cluster_id": "c", "node_type": "large"}}
 APRIL, MAY = usage_row("april", "2025-04-30"), usage_row("may", "2025-05-20")
@@ -96,6 +106,25 @@ def test_own_export_passes_the_audits_of_listings(spark, root):
     assert rows_of(marker) == [(f"{root}/", "fresh", AS_OF, 11, 0, 9)]
 
 
+def test_tables_that_are_missing_or_have_fallen_behind(spark):
+    written = {
+        "table=jobs/a.parquet": "2025-06-15",
+        "table=clusters/a.parquet": "2025-06-14",
+        "table=billing_usage/year=2025/month=06/a.parquet": "2025-06-13 23:59",
+        "table=pipelines/": "2025-06-15",
+        "table=unplanned/a.parquet": "2025-07-01",
+    }
+    entries = [
+        {"path": f"s3://b/source=system_tables/{path}", "size_bytes": 1, "modified_time": at(time)}
+        for path, time in written.items()
+    ]
+    tables = dict.fromkeys(["billing_usage", "clusters", "jobs", "pipelines"], True)
+
+    found = table_coverage(frame(spark, "lake_listing", entries), tables).orderBy("table_name")
+
+    assert [row.state for row in found.collect()] == ["behind", "current", "current", "missing"]
+
+
 def test_audits_find_the_damage_of_a_real_lake_and_name_the_cure(spark, config, lake):
     usage = usage_frame(spark, usage_row("march", "2025-03-01"), APRIL, MAY)
     export_billing(usage, config, cutoff=WHOLE_HISTORY)
