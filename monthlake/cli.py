@@ -138,7 +138,7 @@ def _inspect(options: Namespace) -> None:
     if options.view in _BILLING_VIEWS:
         result = _BILLING_VIEWS[options.view](_lake(options))
     elif options.view in _SNAPSHOT_VIEWS:
-        result = _SNAPSHOT_VIEWS[options.view](partial(read_table, spark, options.root))
+        result = _SNAPSHOT_VIEWS[options.view](contents.exported_tables(spark, options.root))
     else:
         result = last_run(spark, options.root)
     _deliver(result, options)

@@ -1,5 +1,6 @@
 """Rewriting billing months that consist of many small files, as streaming leaves them."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import accumulate
@@ -13,6 +14,8 @@ from monthlake.storage.billing_lake import MONTH_COLUMNS, BillingLake, folder_pe
 from monthlake.storage.manifest import Manifest
 from monthlake.storage.writes import add_files
 
+log = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 1_000_000
 
 # Names the safety copy and the months it covers while their folders are being replaced.
@@ -27,11 +30,15 @@ def compact(
     A month within the limit ends up as one file, and a larger one as at most twice the fewest files
     possible. The months are copied before their folders are replaced. If the job stops midway, the
     copy stays, and the next call restores from it whichever months are left without a manifest.
+
+    A month with files that its manifest does not name is skipped. They may be the batch of a stream
+    that has stopped, and replacing the folder would lose them.
     """
     if max_rows_per_file < 1:
         raise ValueError("a file must be allowed at least one row")
     restored = _restore_interrupted(lake, run_time, max_rows_per_file)
-    fragmented = fragmented_months(lake, max_rows_per_file)
+    candidates = fragmented_months(lake, max_rows_per_file)
+    fragmented = [each for each in candidates if _names_all_files(lake, each)]
     if not fragmented:
         return restored
     with lake.folder.staging() as copy:
@@ -43,6 +50,11 @@ def compact(
         return restored + _replace_from(copied, lake, fragmented, run_time, max_rows_per_file)
 
 
+def is_being_compacted(lake: BillingLake) -> bool:
+    """Whether a compaction has begun to replace months, and has not yet published them all."""
+    return bool(lake.folder.read_json(_RECOVERY_FILE))
+
+
 def fragmented_months(lake: BillingLake, max_rows_per_file: int) -> list[Manifest]:
     """The manifests of the months that have too many files, or a file over the limit."""
     manifests = [each for each in lake.manifests().values() if not each.retracted]
@@ -60,6 +72,14 @@ def fragmented_months(lake: BillingLake, max_rows_per_file: int) -> list[Manifes
     return [m for m in manifests if has_too_many_files(m) or m.contents.month in oversized]
 
 
+def _names_all_files(lake: BillingLake, manifest: Manifest) -> bool:
+    named = {path.rpartition("/")[2] for path in manifest.contents.paths}
+    others = set(lake.month_folder(manifest.contents.month).data_files()) - named
+    if others:
+        log.warning("%s is not compacted: %d files are unpublished", manifest.period, len(others))
+    return not others
+
+
 def _fewest_files(manifest: Manifest, max_rows_per_file: int) -> int:
     return max(1, ceil(manifest.contents.row_count / max_rows_per_file))
 

@@ -3,14 +3,17 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlake.functions.amounts import sum_or_zero, total_quantity
 from monthlake.functions.dates import utc_date
-from monthlake.schemas import EXPORTED_USAGE
-from monthlake.sources import Source
+from monthlake.schemas import EXPORTED_USAGE, TABLES
+from monthlake.session import no_rows
+from monthlake.sources import Source, read_table
 from monthlake.storage.billing_lake import BillingLake, folder_period
+from monthlake.storage.folders import Folder
+from monthlake.storage.layout import table_path
 from monthlake.storage.manifest import Manifest
 
 # The tables that are exported in full, and the column that says when a row took effect.
@@ -105,6 +108,18 @@ def file_layout(lake: BillingLake) -> DataFrame:
     return months.join(sizes, "billing_period")
 
 
+def exported_tables(spark: SparkSession, root: str) -> Source:
+    """The tables of an export, of which one that every run has skipped so far has no rows."""
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(f"nothing has been exported to {root}")
+
+    def read(name: str) -> DataFrame:
+        is_there = Folder(spark, table_path(root, name)).exists()
+        return read_table(spark, root, name) if is_there else no_rows(spark, TABLES[name])
+
+    return read
+
+
 def table_sizes(exported: Source, tables: Iterable[str]) -> DataFrame:
     """The ``row_count`` of each table."""
     return _stacked({name: exported(name).agg(F.count("*").alias("row_count")) for name in tables})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake.export import ExportConfig
+from monthlake.lake.compaction import is_being_compacted
 from monthlake.storage.billing_lake import (
     MONTH_COLUMNS,
     BillingLake,
@@ -49,7 +50,13 @@ def append_batch(lake: BillingLake, rows: DataFrame, prefix: str, lookback_days:
     The batch's files have names that start with ``prefix``. A month whose manifest names such a
     file is done. Files are only moved into a month once the whole batch has been staged, so a later
     attempt continues with the same stage and never mixes the files of two attempts.
+
+    Raises:
+        IncompleteLake: A month's earlier rows are not all published. A manifest of this batch alone
+            would hide them.
     """
+    if is_being_compacted(lake):
+        raise IncompleteLake(f"the compaction of {lake.folder.path} has to be finished first")
     earlier = lake.folder.read_json(_STAGED_FILE)
     if earlier.get("prefix") == prefix:
         _move_in(lake, BillingLake(lake.spark, earlier["stage"]), prefix, lookback_days)

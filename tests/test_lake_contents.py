@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 import pytest
 
@@ -12,7 +11,7 @@ from monthlake.export.queries import exported_months
 from monthlake.lake import contents, queries
 from monthlake.lake.listing import table_coverage
 from monthlake.plans import run_export
-from monthlake.sources import open_source, read_table
+from monthlake.sources import open_source
 from monthlake.storage.billing_lake import BillingLake
 from tests.rows import (
     at,
@@ -67,7 +66,7 @@ def test_billing_views(spark, root):
 
 
 def test_snapshot_views(spark, root):
-    exported = partial(read_table, spark, root)
+    exported = contents.exported_tables(spark, root)
     sizes = contents.table_sizes(exported, ["jobs", "clusters"])
     assert rows_of(sizes) == [("clusters", 0), ("jobs", 2)]
     assert rows_of(contents.dimension_entities(exported)) == [
@@ -81,6 +80,15 @@ def test_snapshot_views(spark, root):
     ]
 
 
+def test_table_that_was_never_exported_has_no_rows(spark, config):
+    with pytest.raises(FileNotFoundError):
+        contents.exported_tables(spark, config.root)
+    export_billing(usage_frame(spark, JUNE), config)
+    exported = contents.exported_tables(spark, config.root)
+    sizes = contents.table_sizes(exported, ["billing_usage", "pipelines"])
+    assert rows_of(sizes) == [("billing_usage", 1), ("pipelines", 0)]
+
+
 def test_changes_since_earlier_manifests(spark, config, lake):
     first = export_billing(usage_frame(spark, APRIL, MAY, JUNE), config, cutoff=WHOLE_HISTORY)
     second = export_billing(usage_frame(spark, JUNE, JUNE), config)

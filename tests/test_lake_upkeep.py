@@ -10,7 +10,7 @@ from monthlake.export import WHOLE_HISTORY, export_billing
 from monthlake.lake.compaction import compact
 from monthlake.lake.reconcile import drifted_months, missing_records, reconcile_months
 from monthlake.lake.repair import repair_drift
-from monthlake.storage.billing_lake import BillingLake
+from monthlake.storage.billing_lake import BillingLake, IncompleteLake
 from monthlake.storage.manifest import MonthContents
 from monthlake.streaming.billing import append_batch
 from tests.faults import crash_at
@@ -108,6 +108,18 @@ def test_compaction_bounds_files_and_keeps_rows(config, lake, fragmented):
     assert compact(lake, config.run_time, max_rows_per_file=40) == []
 
 
+def test_compaction_spares_the_files_of_a_stream_that_died(spark, config, lake, fragmented):
+    late = usage_frame(spark, usage_row("late", "2025-02-02"))
+    with crash_at(BillingLake, "publish"):
+        append_batch(lake, late, "batch-3-", 3)
+
+    compacted = compact(lake, config.run_time)
+    append_batch(lake, late, "batch-3-", 3)
+
+    assert values(lake.read()) == [*fragmented, "late"]
+    assert [each.period for each in compacted] == ["2025-03"]
+
+
 def test_compaction_that_died_before_the_swap_leaves_the_lake_readable(config, lake, fragmented):
     with crash_at(BillingLake, "replace_months"):
         compact(lake, config.run_time)
@@ -124,3 +136,17 @@ def test_compaction_that_died_with_a_month_gone_restores_it(config, lake, fragme
 
     assert values(lake.read()) == fragmented
     assert [len(each.contents.paths) for each in lake.manifests().values()] == [1, 1, 1]
+
+
+def test_stream_waits_for_a_compaction_that_died_with_a_month_gone(spark, config, lake, fragmented):
+    with crash_at(BillingLake, "publish"):
+        compact(lake, config.run_time)
+    lose_files(lake.month_folder(MARCH).path)
+    late = usage_frame(spark, usage_row("late", "2025-03-02"))
+
+    with pytest.raises(IncompleteLake, match="compaction"):
+        append_batch(lake, late, "batch-3-", 3)
+    compact(lake, config.run_time)
+    append_batch(lake, late, "batch-3-", 3)
+
+    assert values(lake.read()) == [*fragmented, "late"]
