@@ -121,6 +121,16 @@ class Folder:
         self._store.deleteOnExit(made._root)
         return made
 
+    @contextmanager
+    def transient(self, purpose: str) -> Iterator[Folder]:
+        """A new, empty subfolder that is removed when the block ends, however it ends."""
+        made = self.temporary(purpose)
+        try:
+            yield made
+        finally:
+            self._store.delete(made._root, True)
+            self._store.cancelDeleteOnExit(made._root)
+
     @cached_property
     def _root(self):
         return self._hadoop("Path")(self.path)

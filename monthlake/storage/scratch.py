@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthlake.session import settings
 from monthlake.storage.folders import Folder
 from monthlake.storage.writes import add_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines share for checkpoints and intermediate tables.
@@ -38,6 +45,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage this gives the planner the true size, which a checkpoint does not.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).temporary(purpose).path
-    add_files(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, Folder(spark, shared_folder(spark)).temporary(purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one job, whose tables are removed when the block ends.
+
+    Each step also releases its shuffle files once it is stored, so a job of many steps needs the
+    disk of its largest step. Whatever is to outlast the block has to be stored elsewhere.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with shared.transient(purpose) as folder, settings(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: _stored(rows, folder / uuid.uuid4().hex)
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    add_files(rows, folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
