@@ -1,5 +1,8 @@
 """Array steps that several operators run inside their tasks."""
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -36,10 +39,16 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the columns."""
     starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts[1:] = reduce(or_, [column[1:] != column[:-1] for column in columns])
     return starts
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values once each, in ascending order. For hashes this is faster than ``np.unique``."""
+    ascending = np.sort(values)
+    return ascending[run_starts(ascending)]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join half-open spans that overlap or touch, given in ascending order of their starts.
 

@@ -20,6 +20,11 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = _PORTION_BYTES) -> I
             yield list(zip(*(column.to_pylist() for column in batch.slice(start, step).columns)))
 
 
+def arrow_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as a batch."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def each_portion(compute: Callable[[list], list], result: str, *columns: Column | str) -> Column:
     """An Arrow function that turns each portion of rows into as many values of type ``result``."""
     spark_type = DataType.fromDDL(result)

@@ -18,7 +18,7 @@ def whole_text(name: str = "text") -> Column:
 
 def text_digest() -> Column:
     """A value that two texts share only if they are equal."""
-    return F.unhex(F.sha2(whole_text(), 256))
+    return F.sha2(whole_text(), 256)
 
 
 def word_count() -> Column:
