@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlake.llm.documents import whole_text, word_count
+from monthlake.llm.jaccard import Similarity, group_near_duplicates
 from monthlake.llm.language import identify_language, train_language_model
 from monthlake.llm.licenses import default_catalogue, scan_licenses
 from monthlake.llm.mixing import deal_schedules, plan_mix
 from monthlake.llm.packing import Limits, pack_examples
+from monthlake.llm.passages import remove_repeated_passages
 from monthlake.llm.quality import judge_quality
+from monthlake.llm.repeats import remove_repeats
 from monthlake.llm.sharding import shard_by_bytes
 from monthlake.llm.tokens import document_pieces, tokenizer_file
 from monthlake.sources import open_source
@@ -39,6 +42,29 @@ def declared_licenses(spark: SparkSession, location: str) -> DataFrame:
     return scan_licenses(_documents(spark, location), default_catalogue(spark))
 
 
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% of their four-word shingles."""
+    return group_near_duplicates(_documents(spark, location), Similarity(width=4, threshold=0.85))
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier one has, or nearly has."""
+    cut = remove_repeated_passages(_documents(spark, location).select("doc_id", "text"))
+    n_spans = F.size("passages").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_removed", n_spans, "passages", "text")
+
+
+def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that have occurred before."""
+    return remove_repeats(_documents(spark, location).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """How many words of each document a curriculum of one and a half epochs takes, and when."""
     docs = _documents(spark, location)
