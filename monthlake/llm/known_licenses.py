@@ -146,7 +146,9 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     """Licence, terms and text of every notice, and of every wording under its usual headings."""
     yield "LicenseRef-All-Rights-Reserved", "reserved", RESERVATION
     for identifier, terms, names in NAMES:
-        titles = [" ".join(words) for words in product(("", "the", "a"), (identifier, *names))]
+        titles = [" ".join(words) for words in product(("", "the"), (identifier, *names))]
+        # Spaces do not count, so before an abbreviation this article could turn GPL into AGPL.
+        titles += [f"a {name}" for name in names if " " in name]
         texts = [notice.format(title) for notice in NOTICES for title in titles]
         if identifier in WORDINGS:
             parts = product(("", *titles), ("", RESERVATION), [WORDINGS[identifier]])
