@@ -6,13 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from monthlake.schemas import TABLES
-
 
 def data_folder(name: str) -> str:
-    """One of the generated data sets, such as ``sf0.01``."""
+    """One of the generated data sets, such as ``sf0.01``. Without them the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated data sets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -20,11 +21,9 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement, with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
