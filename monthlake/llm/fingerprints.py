@@ -29,7 +29,7 @@ _LOTS = 1 << 20
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Every ``term`` whose ``idf``, the natural logarithm of rows over rows with it, is in the band.
+    """Every ``term`` whose ``idf``, the natural log of rows over rows with it, is in the band.
 
     A term is a lower-case run of letters and digits, kept as a 64-bit hash. All rows count, also
     repeated ones and those without text. However large the corpus is, the lexicon has at most

@@ -168,7 +168,7 @@ def _blocks(
         .select("block", "node", (F.col("size") + _TEXT_WEIGHT).alias("weight"))
         .distinct()
     )
-    blocks = members.groupBy("block").agg(_parts(similarity).alias("parts"), F.count("*").alias("n"))
+    blocks = members.groupBy("block").agg(*named(parts=_parts(similarity), n=F.count("*")))
     return texts, sets, store(lookup(members, blocks.filter("n > 1").drop("n"), ["block"], "inner"))
 
 
@@ -184,8 +184,9 @@ def _distinct_texts(content: DataFrame, similarity: Similarity, keep: Store) ->
         shingles = similarity.shingles(text)
         return len(shingles), shingles[shingles < bound]
 
-    outlined = content.withColumn("outline", each_row(outline, "size long, low array<long>", "text"))
-    once = outlined.groupBy("digest").agg(
+    outlined = each_row(outline, "size long, low array<long>", "text")
+    copies = content.withColumn("outline", outlined).groupBy("digest")
+    once = copies.agg(
         *named(count=F.count("*"), first_id=F.min("doc_id"), outline=F.first("outline"))
     )
     node = F.monotonically_increasing_id().alias("node")
@@ -247,7 +248,7 @@ def _cross_tiles(askers: DataFrame, members: DataFrame, similarity: Similarity)
 def _search(
     tiles: DataFrame, sets: DataFrame, similarity: Similarity, merge: bool = True
 ) -> DataFrame:
-    """Links between labels: all of them, or with ``merge`` one from each to the least it reaches."""
+    """Links between labels: all, or with ``merge`` one from each to the least it reaches."""
 
     def search_tile(shingles: list[np.ndarray], given: np.ndarray, asks: np.ndarray) -> list[tuple]:
         labels = given.copy()

@@ -140,7 +140,7 @@ def _candidates(texts: DataFrame, search: PassageSearch, keep: Store) -> DataFra
 
 
 def _after_earliest(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows whose ``signature`` an earlier document has, with its earliest place as ``source``."""
+    """The rows whose ``signature`` an earlier document has, with its first place as ``source``."""
     earliest = rows.groupBy("signature").agg(
         F.count("*").alias("count"), F.min(F.struct(*IDENTITY, "centre")).alias("source")
     )
@@ -157,7 +157,8 @@ def _intervals(search: PassageSearch, batches: Batches) -> Batches:
             seeds = range(band * search.band_size, (band + 1) * search.band_size)
             signature, *places = signature_intervals(tokens, bounds, search.width, seeds)
             text = np.searchsorted(bounds, places[0], "right") - 1
-            columns = [signature, np.take(ids, text), np.take(variants, text), *places - bounds[text]]
+            owners = [np.take(ids, text), np.take(variants, text)]
+            columns = [signature, *owners, *(places - bounds[text])]
             yield pa.record_batch(columns, ["signature", *IDENTITY, "first", "last", "centre"])
 
 
@@ -184,7 +185,7 @@ def _aligned_tokens(candidates: DataFrame, texts: DataFrame, width: int) -> Data
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Batches:
-    """Per candidate its runs of matching passages, and if it is contested the passages that fail."""
+    """Per candidate its runs of matching passages, and if it is contested those that fail."""
     width, size = search.width, _TOKEN.itemsize
     for rows in portions(batches):
         padded = [(bytes(gap * size) + theirs).ljust(len(ours)) for *_, gap, ours, theirs in rows]
@@ -227,7 +228,8 @@ def _contents(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A hash of all tokens of the passage at each start."""
     if not len(starts):
         return starts
-    return (sliding_window_view(tokens, width)[starts] @ powers(_CONTENT_BASE, width)).view(np.int64)
+    passages = sliding_window_view(tokens, width)[starts]
+    return (passages @ powers(_CONTENT_BASE, width)).view(np.int64)
 
 
 def _copies_among_failures(verdicts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:

@@ -112,7 +112,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) -> C
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most so many successes, summed in logarithms lest it underflow."""
+    """The exact probability of at most so many successes. Logarithms prevent underflow."""
 
     def add_term(sums: Column, k: Column) -> Column:
         term = sums["term"] + F.log((trials - k + 1) / k * (chance / (1 - chance)))
@@ -184,11 +184,12 @@ def _certify(good_texts: DataFrame, cutoffs: dict[str, float], guarantee: Guaran
     rate, loosenings = guarantee.max_false_rejection, F.lit(list(LOOSENINGS))
     rejected = F.transform(loosenings, lambda factor: F.size(_broken_rules(cutoffs, factor)) > 0)
     tests = range(len(LOOSENINGS))
-    strata = good_texts.select("stratum", rejected.alias("rejected")).groupBy("stratum").agg(
+    judged = good_texts.select("stratum", rejected.alias("rejected"))
+    tallies = judged.groupBy("stratum").agg(
         F.count("*").alias("good"),
         F.array(*[F.count_if(F.col("rejected")[test]) for test in tests]).alias("lost"),
     )
-    strata = materialize(strata, "strata")
+    strata = materialize(tallies, "strata")
 
     # The pool takes the place of at least one stratum, so there are no more tests than strata.
     level = (1 - guarantee.confidence) / max(strata.count(), 1)

@@ -30,8 +30,11 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, location: str) -> DataFrame:
-    """Predict every document's language, having learned from three quarters of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Predict every document's language, having learned from three quarters of them.
+
+    A checksum of the id picks the quarter that is held out. A null id is not in it.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = _documents(spark, location).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = train_language_model(docs.filter(~F.col("held_out")))
     return identify_language(docs, model).drop("text", "lang")

@@ -62,7 +62,7 @@ class _HashedSuffixes:
 def _mergesort(hashed: _HashedSuffixes, opens: np.ndarray) -> np.ndarray:
     """Bottom up, with all merges of a level done together.
 
-    Each suffix of a left run searches the right run for its place, and the right run fills the gaps.
+    Each suffix of a left run searches the right run for its place; the right run fills the gaps.
     """
     slots = np.arange(len(opens))
     bounds, group = np.append(slots[opens], len(slots)), np.cumsum(opens) - 1

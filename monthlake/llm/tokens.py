@@ -99,9 +99,10 @@ def conversation_pieces(
     Turns with one number, repeated rows among them, are all kept and ordered by role and content.
     A null number comes first, and a null id is a conversation like any other.
     """
+    order = F.struct("turn", "role", F.xxhash64("text"), F.monotonically_increasing_id())
     encoded = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.struct("turn", "role", F.xxhash64("text"), F.monotonically_increasing_id()).alias("order"),
+        order.alias("order"),
         F.col("role").eqNullSafe(learned_role).alias("learned"),
         _encoded(turns.sparkSession, tokenizer, end_id, max_tokens).alias("parts"),
     ).select("conversation", "order", "learned", F.posexplode("parts").alias("part", "ids"))

@@ -18,7 +18,8 @@ def test_rows_of_a_hot_key_are_spread_over_all_tasks(spark, monkeypatch):
     counts = rows.groupBy("key").count().filter("count > 1")
 
     with settings(spark, NO_HELP_FROM_SPARK):
-        found = join_counts(rows, counts, "key").withColumn("task", F.spark_partition_id()).collect()
+        joined = join_counts(rows, counts, "key")
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
 
     expected = rows.join(counts, "key").select("id", "key", "count").collect()
     assert sorted(row[:3] for row in found) == sorted(expected)

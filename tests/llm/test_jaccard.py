@@ -55,7 +55,7 @@ def components(rows, rule):
 @given(st.lists(st.sets(st.integers(-12, 12), min_size=1), min_size=1, max_size=90))
 def test_tree_rules_out_no_similar_set(sets):
     tree = CountTree([np.array(sorted(tokens)) * 6 for tokens in sets], Fraction(3, 5))
-    similar = {n for n, other in enumerate(sets) if 5 * len(sets[0] & other) >= 3 * len(sets[0] | other)}
+    similar = {n for n, b in enumerate(sets) if 5 * len(sets[0] & b) >= 3 * len(sets[0] | b)}
     assert similar <= set(tree.search(0, np.ones(len(sets), bool)).tolist())
 
 
@@ -76,7 +76,8 @@ def test_pairs_are_all_links_between_different_texts(spark):
     rows, rule = near_copies(), Similarity(tile_weight=5000)
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(rows)}.values())
     found = similar_pairs(documents(spark, rows), rule).collect()
-    assert sorted(found) == sorted((*pair, value) for pair, value in all_links(firsts, rule).items())
+    expected = [(*pair, value) for pair, value in all_links(firsts, rule).items()]
+    assert sorted(found) == sorted(expected)
 
 
 def test_threshold_case_short_texts_and_odd_rows(spark):
@@ -121,7 +122,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, rows)).collect()
 
     assert_extra_columns_survive(kept)
-    assert sorted(str(row.doc_id) for row in kept) == "2 9000 9001 9002 9003 9004 9005 9005 None".split()
+    assert sorted((row.doc_id for row in kept), key=str) == [2, *range(9000, 9006), 9005, None]
 
 
 def test_no_documents(spark):

@@ -57,7 +57,7 @@ def test_decoding_corrects_wrong_bits_and_discounts_untrusted_ones():
 
 
 def test_held_out_texts_are_recognised_whatever_their_label_says(spark, model):
-    rows = [(0, speech(name, seed).upper(), "l0", name) for name in LANGUAGES for seed in range(10, 20)]
+    rows = [(0, speech(name, n).upper(), "l0", name) for name in LANGUAGES for n in range(10, 20)]
     found = identify_language(documents(spark, rows, "lang string, truth string"), model).collect()
     assert model.languages == LANGUAGES
     assert all(row.lang_pred == row.truth and not row.ambiguous for row in found)

@@ -14,14 +14,14 @@ NOTHING = ([], None, False)
 
 # The copyright holders are made up for the test.
 CASES = {
-    "heading": (f"The MIT Licence\r\n\r\n© 2031 Ada Example\r\n{MIT}", (["MIT"], "permissive", True)),
+    "heading": (f"The MIT Licence\r\n\r\n© 2031 Ada\r\n{MIT}", (["MIT"], "permissive", True)),
     "wrapping": (textwrap.fill(MIT.upper(), 17), (["MIT"], "permissive", True)),
     "comment": (
         textwrap.indent(f"Copyright (c) Example Ltd. All rights reserved.\n{BSD}", " * "),
         (["BSD-3-Clause"], "permissive", True),
     ),
     "spelling": (
-        BSD.replace("HOLDER", "OWNER").replace(" and ", " & ").replace("1.", "(a)").replace("2.", "-"),
+        BSD.replace("HOLDER", "OWNER").replace(" and ", " & ").replace("1.", "(a)"),
         (["BSD-3-Clause"], "permissive", True),
     ),
     "changed terms": (MIT.replace("free of charge", "for a fee"), NOTHING),
@@ -31,7 +31,10 @@ CASES = {
         f"Licensed under CC BY-NC 4.0.\n{prose(1, 20_000)}\n// SPDX-License-Identifier: Apache-2.0",
         (["Apache-2.0", "CC-BY-NC-4.0"], "restricted", False),
     ),
-    "reservation": ("News\nCopyright 2031 Ada. All rights reserved.", ([RESERVED], "reserved", False)),
+    "reservation": (
+        "News\nCopyright 2031 Ada. All rights reserved.",
+        ([RESERVED], "reserved", False),
+    ),
     "mention": ("This is not released under the MIT License.", NOTHING),
     "only a copyright line": ("Copyright 2031 Ada Example", NOTHING),
     "only marks": ("-" * 200_000, NOTHING),

@@ -44,13 +44,15 @@ def test_every_stretch_of_training_follows_the_schedules(spark):
     stream = training_order(plan_mix(docs, F.lit(1), schedules, volume=1600 / 1610)).collect()
 
     assert len(stream) == 1600
-    assert [row.position for row in stream] == pytest.approx([n / 1600 for n in range(1600)], abs=2e-3)
-    eighths = [sum(row.source == "peak" for row in stream[at : at + 200]) for at in range(0, 1600, 200)]
+    assert [row.position * 1600 for row in stream] == pytest.approx(list(range(1600)), abs=3)
+    origins = [row.source for row in stream]
+    eighths = [origins[at : at + 200].count("peak") for at in range(0, 1600, 200)]
     assert eighths == pytest.approx([25, 75, 125, 175, 175, 125, 75, 25], abs=1)
 
 
 def test_odd_rows_and_a_source_of_one_repeated_row(spark):
-    rows = [(*row, None) for row in odd_rows()] + [(1, "a b c d", "copies")] * 3000 + [(2, "", "mute")]
+    rows = [(*row, None) for row in odd_rows()]
+    rows += [(1, "a b c d", "copies")] * 3000 + [(2, "", "mute")]
     docs = documents(spark, rows, "source string")
 
     planned = plan_mix(docs, word_count(), deal_schedules(docs), volume=1).collect()

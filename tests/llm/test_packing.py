@@ -72,8 +72,9 @@ def test_documents_come_back_from_their_sequences(spark, encode):
     placed, restored = packed.orderBy("start").collect(), defaultdict(list)
     for piece in placed:
         assert piece.start == len(restored[piece.line])
-        assert piece.offset in sequences[piece.sequence_id].segment_starts
-        restored[piece.line] += numbers(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
+        sequence = sequences[piece.sequence_id]
+        assert piece.offset in sequence.segment_starts
+        restored[piece.line] += numbers(sequence.ids)[piece.offset :][: piece.length]
     assert restored == {line: encode(text) for line, (_, text) in enumerate(rows)}
     assert all(piece.doc_tokens == len(restored[piece.line]) for piece in placed)
     assert_extra_columns_survive(placed)

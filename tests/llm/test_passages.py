@@ -28,11 +28,12 @@ def words_in_near_duplicates(rows, search):
     """Every (id, word) in a passage that is similar to any passage of an earlier document."""
     holders, sizes, covered = defaultdict(list), [], set()
     for doc_id, text in rows:
-        tokens = shingles(text, search.shingle_words)
-        passages = [set(tokens[at : at + search.width]) for at in range(len(tokens) - search.width + 1)]
+        tokens, width = shingles(text, search.shingle_words), search.width
+        passages = [set(tokens[at : at + width]) for at in range(len(tokens) - width + 1)]
         for at, passage in enumerate(passages):
             overlaps = Counter(other for token in passage for other in holders[token])
-            if any(n >= search.threshold * (len(passage) + sizes[o] - n) for o, n in overlaps.items()):
+            similarities = [n / (len(passage) + sizes[other] - n) for other, n in overlaps.items()]
+            if max(similarities, default=0) >= search.threshold:
                 covered |= {(doc_id, word) for word in range(at, at + search.words)}
         for passage in passages:
             for token in passage:
@@ -61,7 +62,8 @@ def test_passages_with_equal_tokens_share_their_signature(texts, width):
     for signature, first, last, _ in zip(*signature_intervals(tokens, bounds, width, [0, 1])):
         for start in range(first, last + 1):
             starts.append(start)
-            assert signatures.setdefault(frozenset(tokens[start : start + width]), signature) == signature
+            content = frozenset(tokens[start : start + width])
+            assert signatures.setdefault(content, signature) == signature
     assert starts == [at for a, b in zip(bounds, bounds[1:]) for at in range(a, b - width + 1)]
 
 
@@ -82,7 +84,7 @@ def test_nine_in_ten_words_of_near_duplicates_go_and_no_others(spark):
     ]
     found = remove_repeated_passages(documents(spark, rows)).collect()
 
-    removed = {(r.doc_id, word) for r in found for p in r.passages for word in range(p.start, p.end)}
+    removed = {(r.doc_id, at) for r in found for p in r.passages for at in range(p.start, p.end)}
     expected = words_in_near_duplicates(rows, PassageSearch())
     assert removed <= expected
     assert len(removed) >= 0.9 * len(expected) > 3000
@@ -90,7 +92,7 @@ def test_nine_in_ten_words_of_near_duplicates_go_and_no_others(spark):
 
 def test_copies_are_found_behind_an_earlier_holder_that_is_no_match(spark):
     passages = [prose(seed, 50).split() for seed in range(20)]
-    parts = [f"{' '.join(p[:38])} {prose(100 + n, 30)} {' '.join(p[12:])}" for n, p in enumerate(passages)]
+    parts = [" ".join([*p[:38], prose(100 + n, 30), *p[12:]]) for n, p in enumerate(passages)]
     rows = list(enumerate(parts + 2 * [" ".join(words) for words in passages]))
 
     found = remove_repeated_passages(documents(spark, rows), PassageSearch(bands=1)).collect()
@@ -116,7 +118,8 @@ def test_exactly_the_passage_is_cut_and_odd_rows_stay(spark):
 
     assert_extra_columns_survive(found)
     assert len(found) == len(rows)
-    changed = {r.doc_id: (r.text, r.n_removed, r.passages[0][:3]) for r in found if r.text != r.given}
+    assert all(row.text == row.given for row in found if not row.passages)
+    changed = {r.doc_id: (r.text, r.n_removed, r.passages[0][:3]) for r in found if r.passages}
     assert changed == {2: (f"{head}\n{tail}", 55, (70, 125, 1)), None: ("", 55, (0, 55, 1))}
 
 

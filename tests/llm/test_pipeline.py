@@ -17,6 +17,7 @@ from tests.llm.corpus import (
 
 COLUMNS = "lang string, source string"
 CLEAN, JUNK, COPY, NEAR_COPY, QUOTING = range(200), range(200, 240), 300, 301, 302
+ODD_BUT_SOUND = (9003, 9004, 9005, None)
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +46,11 @@ def test_each_stages_decisions_take_effect(spark, folder, tmp_path):
         results.append(docs.collect())
     good, distinct, cut, mixed, packed = results
 
-    assert {row.doc_id for row in good} == {*CLEAN, COPY, NEAR_COPY, QUOTING, 9003, 9004, 9005, None}
+    assert {row.doc_id for row in good} == {*CLEAN, COPY, NEAR_COPY, QUOTING, *ODD_BUT_SOUND}
     gone = Counter(row.doc_id for row in good) - Counter(row.doc_id for row in distinct)
     assert gone == {COPY: 1, NEAR_COPY: 1, 9004: 1}
-    assert {row.text for row in cut} - {row.text for row in distinct} == {f"\n{prose(QUOTING, 100)}"}
+    shortened = {row.text for row in cut} - {row.text for row in distinct}
+    assert shortened == {f"\n{prose(QUOTING, 100)}"}
     assert all(row.n_chars == len(row.text) for row in cut)
     uses = Counter(row.text for row in mixed)
     assert uses.keys() <= {row.text for row in cut} and max(uses.values()) == 2

@@ -95,7 +95,7 @@ def test_unlabelled_good_documents_are_rejected_less_often_than_allowed(strata):
     verdicts = judge_quality(docs, labels, guarantee=Guarantee(good_weight=1)).collect()
 
     def rejected(*kind):
-        fates = [not row.kept for row in verdicts if row.doc_id % 2 and rows[row.doc_id][2:] == kind]
+        fates = [not v.kept for v in verdicts if v.doc_id % 2 and rows[v.doc_id][2:] == kind]
         return sum(fates) / len(fates)
 
     assert rejected("prose", 1) <= 0.05 and rejected("code", 1) <= 0.05

@@ -53,7 +53,8 @@ def test_calibrated_rules_catch_junk_that_the_base_rules_pass(spark, generated):
 
 def test_licence_lines_are_found(spark, generated, docs):
     found = queries.declared_licenses(spark, generated).collect()
-    stated = {i for i, row in docs.items() if "Released under the MIT License." in row["text"].split("\n")}
+    notice = "Released under the MIT License."
+    stated = {doc_id for doc_id, row in docs.items() if notice in row["text"].split("\n")}
     assert {row.doc_id for row in found if "MIT" in row.licenses} == stated != set()
 
 
@@ -70,7 +71,8 @@ def test_sources_come_near_their_targets(spark, generated, docs):
 
 def test_pieces_have_the_checksums_of_their_ids_and_leave_little_padding(spark, generated, docs):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
-    encoded = tokenizer.encode_batch([row["text"] for row in docs.values()], add_special_tokens=False)
+    texts = [row["text"] for row in docs.values()]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
     ids = {doc_id: np.array([*each.ids, 2], "<u4") for doc_id, each in zip(docs, encoded)}
     filled = Counter()
     for piece in queries.packed_documents(spark, generated).orderBy("offset").collect():

@@ -1,5 +1,7 @@
 """Exact substring deduplication against looking at every window."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -46,7 +48,7 @@ def test_suffixes_are_sorted_within_their_groups(rows):
     order, common = sort_suffixes(suffixes, np.array([group for group, _ in rows]))
 
     assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
-    for (group, text), (next_group, other), shared in zip(sorted(rows), sorted(rows)[1:], common[1:]):
+    for ((group, text), (next_group, other)), shared in zip(pairwise(sorted(rows)), common[1:]):
         longest = max(n for n in range(10) if text[:n] == other[:n])
         assert shared == (longest if group == next_group else -1)
 

@@ -21,7 +21,8 @@ def in_order(sharded):
 def test_bytes_are_balanced_although_one_key_has_a_third_of_the_rows(spark, tolerance):
     number = F.col("id")
     key = F.when(number % 3 == 0, 77).otherwise(number * number * number - 10**9)
-    rows = spark.range(6000).select(key.alias("k"), (number % 50 + number / 100 + 1).cast("int").alias("n"))
+    size = (number % 50 + number / 100 + 1).cast("int")
+    rows = spark.range(6000).select(key.alias("k"), size.alias("n"))
 
     found = in_order(shard_by_bytes(rows, [F.col("k")], F.col("n"), 8, tolerance))
 
