@@ -59,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataF
     stored_at = F.struct(
         F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     )
-    return packing_layout(docs.select("doc_id", "text", stored_at.alias("stored_at")), ["stored_at"])
+    return packing_layout(docs.select("doc_id", "text", stored_at.alias("place")), ["place"])
 
 
 STAGES = [
