@@ -18,17 +18,19 @@ from monthlake.collector import history
 from monthlake.collector.sync import collected_usage, reader_agreement, sync_months
 from monthlake.export import ExportConfig
 from monthlake.lake import compaction, contents
+from monthlake.lake.reading import settled_result
 from monthlake.lake.reconcile import missing_records, reconcile_months
 from monthlake.lake.repair import repair_drift
-from monthlake.periods import run_day
+from monthlake.periods import parse_period, run_day
 from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.summary import last_run
 from monthlake.sources import open_source, read_table
-from monthlake.storage.billing_lake import BillingLake, IncompleteLake
+from monthlake.storage.billing_lake import BillingLake
+from monthlake.storage.swaps import IncompleteTable
 from monthlake.streaming.billing import start_billing_export
 from monthlake.streaming.bursts import burst_table, start_bursts
 from monthlake.streaming.cost import daily_cost_table, start_daily_cost
-from monthlake.streaming.runner import StreamOptions, arriving_files, redelivered_within
+from monthlake.streaming.runner import StreamOptions, arriving_files
 from monthlake.streaming.utilization import load_window_table, start_cluster_load
 from monthlake.streaming.warehouse_state import start_warehouse_state, warehouse_state_table
 
@@ -58,12 +60,14 @@ _SNAPSHOT_VIEWS = {
     ),
 }
 
+_RUN_PARAMETERS = {"as_of"} | {field.name for field in fields(ExportConfig)} - {"run_time", "retry"}
+
 _LOCATIONS = {
     "source": "the system tables: a folder of extracts, catalog:NAMESPACE or an export's root",
     "root": "the root of an export, ending in source=system_tables",
     "target": "where to write",
     "inbox": "the folder in which new Parquet files arrive",
-    "progress": "the shared folder that keeps the stream's offsets and state",
+    "progress": "the shared folder that keeps the stream's offsets",
 }
 
 
@@ -74,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (ExportFailed, IncompleteLake, FileNotFoundError) as failure:
+    except (ExportFailed, IncompleteTable, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -124,7 +128,7 @@ def _drift(options: Namespace) -> None:
 
 
 def _repair(options: Namespace) -> None:
-    """Export again the billing months that differ from the source."""
+    """Mend the billing months that differ from the source."""
     config, source = _config(options), open_source(_session(), options.source, dict(options.table))
     usage = source("billing_usage")
     repaired = repair_drift(usage, config, config.regions.workspaces_for(usage, source))
@@ -161,24 +165,23 @@ def _start_stream(rows: DataFrame, options: Namespace) -> StreamingQuery:
         return start_warehouse_state(rows, warehouse_state_table(spark, target), how)
     if options.name == "bursts":
         return start_bursts(rows, burst_table(spark, target), how)
-    if options.redelivered_within:
-        rows = redelivered_within(rows, options.redelivered_within)
     if options.name == "cluster-load":
         return start_cluster_load(rows, load_window_table(spark, target), how)
     if not options.source:
         raise SystemExit("monthlake: daily-cost needs --source for its prices")
-    prices = read_table(spark, options.source, "list_prices")
+    prices = partial(read_table, spark, options.source, "list_prices")
     return start_daily_cost(rows, prices, daily_cost_table(spark, target), how)
 
 
 def _query(options: Namespace) -> None:
     """Run one query by name."""
     query = QUERIES[options.name]
-    accepted = inspect.signature(query).parameters
+    signature = inspect.getfullargspec(query)
+    accepted = {*signature.args, *(_RUN_PARAMETERS if signature.varkw else ())}
     own = {name: json.loads(value) for name, value in options.set}
-    if unknown := own.keys() - accepted.keys():
+    if unknown := own.keys() - accepted:
         raise SystemExit(f"monthlake: {options.name} has no parameter {', '.join(sorted(unknown))}")
-    _deliver(query(_session(), **_given(options, accepted) | own), options)
+    _deliver(settled_result(partial(query, _session(), **_given(options, accepted) | own)), options)
 
 
 def _list(_: Namespace) -> None:
@@ -196,14 +199,11 @@ def _lake(options: Namespace) -> BillingLake:
 
 
 def _config(options: Namespace) -> ExportConfig:
-    names = [field.name for field in fields(ExportConfig)]
+    given = {"metastore_id": ""} | _given(options, _RUN_PARAMETERS)
     try:
-        config = ExportConfig(run_time=options.as_of, **_given(options, names))
+        return ExportConfig(run_time=given.pop("as_of"), **given)
     except ValueError as problem:
         raise SystemExit(f"monthlake: {problem}") from problem
-    if not options.metastore_id:
-        log.warning("without --metastore-id, usage gets the region %s", config.regions.default)
-    return config
 
 
 def _given(options: Namespace, names: Collection[str]) -> dict[str, Any]:
@@ -263,7 +263,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--source", help="where prices and workspaces are read from")
     stream.add_argument("--interval", help="time between batches; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int, help="splits a backlog into several batches")
-    stream.add_argument("--redelivered-within", help="how long to remember rows; default for good")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--target", help="where a query that stores a table puts it")
     query.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=JSON")
@@ -273,6 +272,12 @@ def _parser() -> ArgumentParser:
         options.add_argument(
             "--table", type=_assignment, action="append", default=[], metavar="NAME=CATALOG_TABLE"
         )
+        options.add_argument(
+            "--retained-from",
+            type=parse_period,
+            required=options is repair,
+            help="the first month, yyyy-MM, that the source still holds in full",
+        )
     for options in (export, repair, stream):
         options.add_argument("--org")
         options.add_argument("--cloud")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthlake import schemas
-from monthlake.functions.dates import date_literal, utc_week
+from monthlake.functions.dates import date_literal, utc_date
 from monthlake.schemas import JOB_KEY, SAMPLE_KEY
 from monthlake.storage.partitioned import PartitionedTable, shard_of
 
 METRIC_HISTORY = schemas.extended(
-    schemas.NODE_TIMELINE, first_loaded=schemas.DAY, last_loaded=schemas.DAY, week=schemas.DAY
+    schemas.NODE_TIMELINE, first_loaded=schemas.DAY, last_loaded=schemas.DAY, day=schemas.DAY
 )
 
 JOB_CATALOG = schemas.struct(
@@ -31,22 +31,22 @@ JOB_CATALOG = schemas.struct(
 
 
 def metric_history(spark: SparkSession, path: str) -> PartitionedTable:
-    """Every node sample ever loaded. A merge rewrites only the weeks that its snapshot covers."""
-    return PartitionedTable(spark, path, METRIC_HISTORY, "week")
+    """Every node sample ever loaded. A merge rewrites only the days that its snapshot covers."""
+    return PartitionedTable(spark, path, METRIC_HISTORY, "day")
 
 
 def merge_metric_snapshot(history: PartitionedTable, snapshot: DataFrame, run_day: date) -> None:
     """Insert the snapshot's new samples and mark the known ones as seen on ``run_day``."""
     loaded = date_literal(run_day)
     arrivals = snapshot.select(*schemas.NODE_TIMELINE.names).withColumns(
-        {"first_loaded": loaded, "last_loaded": loaded, "week": utc_week("start_time")}
+        {"first_loaded": loaded, "last_loaded": loaded, "day": utc_date("start_time")}
     )
     readings = [name for name in schemas.NODE_TIMELINE.names if name not in SAMPLE_KEY]
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         merged = (
             stored.unionByName(new)
-            .groupBy("week", *SAMPLE_KEY)
+            .groupBy("day", *SAMPLE_KEY)
             .agg(
                 F.max_by(F.struct(*readings), "last_loaded").alias("latest"),
                 F.min("first_loaded").alias("first_loaded"),

@@ -37,8 +37,8 @@ def sync_months(
 
 
 def loaded_months(table: PartitionedTable) -> DataFrame:
-    """The ``row_count`` and ``net_quantity`` of each billing period in the reader's table."""
-    months = table.read().groupBy("billing_period")
+    """The ``row_count`` and ``net_quantity`` of each billing period that the reader has now."""
+    months = table.read(table.partitions()).groupBy("billing_period")
     return months.agg(F.count("*").alias("row_count"), total_quantity().alias("net_quantity"))
 
 

@@ -3,7 +3,7 @@
 from datetime import datetime, timezone
 
 # The moment a query describes. It is fixed so that a call without arguments can be repeated with
-# the same result; scheduled jobs and the command line pass the current time instead.
+# the same result. The command line, and every export that is given a target, go by the clock.
 AS_OF = datetime(2025, 6, 15, 18, tzinfo=timezone.utc)
 
 # Days of metrics and events that a snapshot holds, and that reports on them look at.
@@ -12,5 +12,5 @@ METRIC_LOOKBACK_DAYS = 30
 # Days for which a newly ingested record makes its month be exported again.
 CORRECTION_LOOKBACK_DAYS = 7
 
-# The account's metastore, written cloud:region:id.
+# The metastore of a sample account, for previews and trial runs. No real export falls back on it.
 METASTORE_ID = "aws:us-east-1:m1"

@@ -1,6 +1,6 @@
 """Exporting single tables: billing by replaceable months, everything else as snapshots."""
 
-from monthlake.export.billing import BillingExport, export_billing
+from monthlake.export.billing import BillingExport, export_billing, export_live_billing
 from monthlake.export.config import ExportConfig
 from monthlake.export.cutoff import NO_WINDOW, WHOLE_HISTORY, Cutoff
 from monthlake.export.snapshot import export_snapshot
@@ -12,5 +12,6 @@ __all__ = [
     "Cutoff",
     "ExportConfig",
     "export_billing",
+    "export_live_billing",
     "export_snapshot",
 ]

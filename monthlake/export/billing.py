@@ -9,6 +9,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,9 @@ from monthlake.export.cutoff import Cutoff, billing_cutoff
 from monthlake.export.selection import list_corrected_months, rows_of_months
 from monthlake.periods import parse_period, period_name
 from monthlake.session import small_table
+from monthlake.sources import LiveRows, Source, current
 from monthlake.storage.billing_lake import BillingLake, arranged_by_month
+from monthlake.storage.layout import BILLING_TABLE
 from monthlake.storage.manifest import Manifest, MonthContents
 
 log = logging.getLogger(__name__)
@@ -86,51 +89,75 @@ def export_billing(
     names months before the cutoff that are to be exported again.
     """
     lake = BillingLake.under(usage.sparkSession, config.root)
-    written = write_months(usage, lake, config, workspaces, cutoff, also)
-    result = publish_months(written, lake, config)
-    log.info("%s: %d rows written", lake.folder.path, result.row_count)
-    return result
+    return publish_months(write_months(usage, lake, config, workspaces, cutoff, also), lake, config)
+
+
+def export_live_billing(
+    spark: SparkSession, source: Source, config: ExportConfig, cutoff: Cutoff | None = None
+) -> BillingExport:
+    """``export_billing`` from a source whose files may be replaced while they are read."""
+    lake = BillingLake.under(spark, config.root)
+    usage, workspaces = partial(source, BILLING_TABLE), partial(source, "workspaces")
+    return publish_months(write_months(usage, lake, config, workspaces, cutoff), lake, config)
 
 
 def next_cutoff(lake: BillingLake, config: ExportConfig, wanted: Cutoff | None = None) -> Cutoff:
-    """The cutoff of a run that starts now. That of an unfinished run applies if it is earlier."""
+    """The cutoff of a run that starts now. That of an unfinished run applies if it is earlier.
+
+    It never reaches into the months that the source no longer holds in full.
+    """
     watermark = max(lake.months(), default=None)
     cutoff = wanted or billing_cutoff(config.run_day, watermark, config.backfill_months)
     unfinished = lake.folder.read_json(_UNFINISHED_FILE)
     if unfinished and parse_period(unfinished["cutoff"]) < cutoff.start:
-        return Cutoff(parse_period(unfinished["cutoff"]), unfinished["cutoff_mode"])
-    return cutoff
+        cutoff = Cutoff(parse_period(unfinished["cutoff"]), unfinished["cutoff_mode"])
+    return Cutoff(max(cutoff.start, config.retained_from or date.min), cutoff.mode)
 
 
 def write_months(
-    usage: DataFrame,
+    usage: LiveRows,
     lake: BillingLake,
     config: ExportConfig,
-    workspaces: DataFrame | None = None,
+    workspaces: LiveRows | None = None,
     cutoff: Cutoff | None = None,
     also: Collection[date] = (),
 ) -> WrittenMonths:
-    """Replace the data of all months that are due, including any that an earlier run left open."""
-    schemas.require_columns(usage.schema, schemas.struct(usage_date=schemas.DAY))
-    cutoff = next_cutoff(lake, config, cutoff)
-    files_before = lake.data_files()
-    unpublished = [month for month in files_before if lake.manifest(month) is None]
-    left_open = lake.folder.read_json(_UNFINISHED_FILE).get("older_months", [])
-    older = list_corrected_months(usage, cutoff, config.correction_cutoff)
-    older.update(also, unpublished, map(parse_period, left_open))
-    intent = {
-        "cutoff": period_name(cutoff.start),
-        "cutoff_mode": cutoff.mode,
-        "older_months": sorted(map(period_name, older)),
-    }
-    log.info("exporting billing to %s: %s", lake.folder.path, intent)
-
-    rows = config.regions.attach(rows_of_months(usage, cutoff, older), workspaces)
-    _note_unfinished(lake, config, intent)
-    config.retry.run(lake.folder.path, lambda: lake.replace_months(arranged_by_month(rows)))
-    files = lake.data_files()
-    replaced = tuple(month for month in files if files[month] != files_before.get(month))
-    return WrittenMonths(cutoff, frozenset(also), replaced)
+    """Replace the data of all months that are due, including any that an earlier run left open.
+
+    Each attempt opens the source anew. Files are listed only in the months that are due.
+    """
+    cutoff, stored = next_cutoff(lake, config, cutoff), lake.months()
+    earlier = lake.folder.read_json(_UNFINISHED_FILE)
+    named = frozenset([*also, *map(parse_period, earlier.get("named_months", []))])
+    unpublished = [m for m in stored if not lake.manifest(m) and lake.month_folder(m).data_files()]
+    wanted = {*named, *unpublished, *map(parse_period, earlier.get("older_months", []))}
+
+    def attempt() -> WrittenMonths:
+        rows = current(usage)
+        schemas.require_columns(rows.schema, schemas.struct(usage_date=schemas.DAY))
+        wanted.update(list_corrected_months(rows, cutoff, config.correction_cutoff))
+        older = {month for month in wanted if month >= (config.retained_from or date.min)}
+        intent = {
+            "cutoff": period_name(cutoff.start),
+            "cutoff_mode": cutoff.mode,
+            "older_months": sorted(map(period_name, older)),
+            "named_months": sorted(map(period_name, named & older)),
+        }
+        log.info("exporting billing to %s: %s", lake.folder.path, intent)
+
+        def due_files() -> dict[date, list[str]]:
+            due = (month for month in lake.months() if month >= cutoff.start or month in older)
+            return {month: lake.month_folder(month).data_files() for month in due}
+
+        lookup = config.regions.workspaces_for(rows, lambda _: current(workspaces))
+        located = config.regions.attach(rows_of_months(rows, cutoff, older), lookup)
+        before = due_files()
+        lake.folder.write_json(_UNFINISHED_FILE, intent)
+        lake.replace_months(arranged_by_month(located))
+        replaced = [m for m, files in due_files().items() if files and files != before.get(m)]
+        return WrittenMonths(cutoff, named & older, tuple(replaced))
+
+    return config.retry.run(lake.folder.path, attempt)
 
 
 def publish_months(
@@ -152,18 +179,16 @@ def publish_months(
     published = tuple(map(publish, lake.measure(folders)))
     retracted = tuple(
         publish(MonthContents.empty(month))
-        for month in lake.months()
+        for month in sorted(lake.months() + lake.lost_months())
         if written.found_empty(month) and _had_rows(lake, month)
     )
-    _note_unfinished(lake, config, {})
-    return BillingExport(written.cutoff, published, retracted)
+    config.retry.run(_UNFINISHED_FILE, lambda: lake.folder.write_json(_UNFINISHED_FILE, {}))
+    result = BillingExport(written.cutoff, published, retracted)
+    log.info("%s: %d rows written", lake.folder.path, result.row_count)
+    return result
 
 
 def _had_rows(lake: BillingLake, month: date) -> bool:
     """Whether a reader may still hold rows of the month."""
-    manifest = lake.manifest(month)
-    return not manifest.retracted if manifest else bool(lake.month_folder(month).data_files())
-
-
-def _note_unfinished(lake: BillingLake, config: ExportConfig, intent: dict) -> None:
-    config.retry.run(_UNFINISHED_FILE, lambda: lake.folder.write_json(_UNFINISHED_FILE, intent))
+    manifest, folder = lake.manifest(month), lake.month_folder(month)
+    return not manifest.retracted if manifest else not folder.exists() or bool(folder.data_files())

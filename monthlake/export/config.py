@@ -3,12 +3,16 @@
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from functools import cached_property
+from typing import Any
 from urllib.parse import urlsplit
 
+from pyspark.sql import SparkSession
+
 from monthlake import defaults, periods
 from monthlake.operators.regions import Regions
 from monthlake.storage.layout import export_root
 from monthlake.storage.retry import Retry
+from monthlake.storage.scratch import work_folder
 
 CLOUDS = ("aws", "azure", "gcp")
 
@@ -23,6 +27,7 @@ class ExportConfig:
 
     Attributes:
         target: Bucket URI or absolute path under which the lake lies.
+        metastore_id: ``cloud:region:id``; its region applies to all unmapped usage.
         org: The organisation whose tables these are.
         cloud: The cloud the account runs on.
         lookback: Days recorded in manifests and summaries for readers. It selects no rows.
@@ -32,12 +37,14 @@ class ExportConfig:
         correction_lookback: Export an older month again if it got a record within this many days.
             0 turns that off.
         region_map: JSON object of workspace URL to region, for accounts in several regions.
-        metastore_id: ``cloud:region:id``; its region applies to all unmapped usage.
+        retained_from: The first month that the source still holds in full, if it expires usage.
+            Earlier months are then never replaced, not even after a correction; a repair adds it.
         run_time: The moment of the run. All cutoffs derive from its UTC day.
         retry: How often each write is attempted.
     """
 
     target: str
+    metastore_id: str
     org: str = "1"
     cloud: str = "aws"
     lookback: int = 3
@@ -45,7 +52,7 @@ class ExportConfig:
     backfill_months: int = 0
     correction_lookback: int = defaults.CORRECTION_LOOKBACK_DAYS
     region_map: str = "{}"
-    metastore_id: str = defaults.METASTORE_ID
+    retained_from: date | None = None
     run_time: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
     retry: Retry = field(default_factory=Retry)
 
@@ -86,12 +93,14 @@ class ExportConfig:
     def _problems(self) -> list[str]:
         rules = [
             ("target", _is_supported(self.target), "a bucket URI or an absolute path"),
+            ("metastore_id", bool(self.metastore_id), "the account's own, as cloud:region:id"),
             ("org", self.org != "" and "/" not in self.org, "non-empty and free of slashes"),
             ("cloud", self.cloud in CLOUDS, f"one of {', '.join(CLOUDS)}"),
             ("lookback", self.lookback >= 1, "at least 1"),
             ("metric_lookback", self.metric_lookback >= 1, "at least 1"),
             ("backfill_months", self.backfill_months >= 0, "at least 0"),
             ("correction_lookback", self.correction_lookback >= 0, "at least 0"),
+            ("retained_from", (self.retained_from or date.min).day == 1, "the first of a month"),
             ("run_time", self.run_time.tzinfo is not None, "given with a time zone"),
         ]
         return [
@@ -101,6 +110,22 @@ class ExportConfig:
         ]
 
 
+def config_for(
+    spark: SparkSession, target: str | None = None, as_of: datetime | None = None, **parameters: Any
+) -> ExportConfig:
+    """The configuration of a run into ``target``, or without one of a trial run in a work folder.
+
+    A real run has to be given its ``metastore_id`` and goes by the clock unless told otherwise.
+    Only a trial run falls back on the sample account. Parameters that are None count as not given.
+    """
+    given = {name: value for name, value in parameters.items() if value is not None}
+    if target is None:
+        given = {"metastore_id": defaults.METASTORE_ID} | given
+        return ExportConfig(work_folder(spark, "lake"), run_time=as_of or defaults.AS_OF, **given)
+    run_time = as_of or datetime.now(timezone.utc)
+    return ExportConfig(target, given.pop("metastore_id", ""), run_time=run_time, **given)
+
+
 def _is_supported(target: str) -> bool:
     uri = urlsplit(target)
     if uri.scheme in OBJECT_STORES:

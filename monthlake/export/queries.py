@@ -1,11 +1,13 @@
 """Entry points that preview or run the export of one table.
 
-Those that write return what a reader then finds in the lake. Without a ``target`` they export into
-a new work folder, which makes them trial runs.
+Those that write return what a reader then finds in the lake. They take the arguments of
+``config_for``; without a ``target`` they are trial runs.
 """
 
 import json
 from datetime import datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from monthlake import schemas
 from monthlake.defaults import AS_OF, CORRECTION_LOOKBACK_DAYS, METASTORE_ID
 from monthlake.export import selection
-from monthlake.export.billing import export_billing
-from monthlake.export.config import ExportConfig
+from monthlake.export.billing import export_billing, export_live_billing
+from monthlake.export.config import ExportConfig, config_for
 from monthlake.export.cutoff import WHOLE_HISTORY, Cutoff, billing_cutoff
 from monthlake.export.snapshot import export_snapshot
 from monthlake.functions.tags import tag_entries
@@ -24,8 +26,7 @@ from monthlake.operators.regions import Regions
 from monthlake.periods import days_before, run_day
 from monthlake.sources import open_source, read_table
 from monthlake.storage.billing_lake import BillingLake, folder_period
-from monthlake.storage.layout import BILLING_TABLE, table_path
-from monthlake.storage.scratch import work_folder
+from monthlake.storage.layout import BILLING_TABLE
 
 # The workspaces that lie outside the metastore's region, unless the caller names others.
 WORKSPACE_REGIONS = json.dumps(
@@ -77,54 +78,41 @@ def region_override(
     )
 
 
-def billing_export_first_run(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def billing_export_first_run(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Export the open and recently corrected billing months, and return the stored records."""
-    lake = _exported_billing(spark, source, _config(spark, target, as_of))
+    lake = _exported_billing(spark, source, config_for(spark, **run))
     stored = lake.read(schema=schemas.EXPORTED_USAGE)
     return stored.select(*_RECORD_COLUMNS, "region", "year", "month")
 
 
 def billing_export_multi_region(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    as_of: datetime = AS_OF,
-    metastore_id: str = METASTORE_ID,
-    region_map: str = WORKSPACE_REGIONS,
+    spark: SparkSession, source: str, region_map: str = WORKSPACE_REGIONS, **run: Any
 ) -> DataFrame:
     """Export all billing with per-workspace regions, and total it by month and workspace."""
-    config = _config(spark, target, as_of, metastore_id=metastore_id, region_map=region_map)
+    config = config_for(spark, region_map=region_map, **run)
     lake = _exported_billing(spark, source, config, WHOLE_HISTORY)
     return published_totals(lake, folder_period(), "workspace_id", "region")
 
 
-def billing_month_manifests(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def billing_month_manifests(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Export all billing, and return each stored manifest beside the rows its files hold."""
-    lake = _exported_billing(spark, source, _config(spark, target, as_of), WHOLE_HISTORY)
+    lake = _exported_billing(spark, source, config_for(spark, **run), WHOLE_HISTORY)
     months = published_months(lake).drop("net_quantity")
     return months.withColumnRenamed("data_rows", "rows_in_files")
 
 
-def exported_months(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def exported_months(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Run the daily billing export, and inventory the month folders that the store then lists."""
-    config = _config(spark, target, as_of)
+    config = config_for(spark, **run)
     _exported_billing(spark, source, config)
     months = month_inventory(read_table(spark, config.root, "lake_listing"))
     return months.select("billing_period", "data_files", "data_bytes", "has_manifest")
 
 
-def billing_nested_roundtrip(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def billing_nested_roundtrip(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Export all billing, verify the stored schema, and spell out the nested fields read back."""
     usage = open_source(spark, source)(BILLING_TABLE)
-    config = _config(spark, target, as_of)
+    config = config_for(spark, **run)
     export_billing(usage, config, cutoff=WHOLE_HISTORY)
     stored = BillingLake.under(spark, config.root).read()
     expected = usage.withColumns(dict.fromkeys(["region", "year", "month"], F.lit("")))
@@ -145,11 +133,9 @@ def billing_nested_roundtrip(
     )
 
 
-def node_timeline_snapshot(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def node_timeline_snapshot(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Export the recent per-minute node metrics, and return the stored samples."""
-    stored = _exported_recent(spark, source, "node_timeline", _config(spark, target, as_of))
+    stored = _exported_recent(spark, source, "node_timeline", config_for(spark, **run))
     return stored.select(
         "cluster_id",
         "workspace_id",
@@ -164,11 +150,9 @@ def node_timeline_snapshot(
     )
 
 
-def query_history_snapshot(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def query_history_snapshot(spark: SparkSession, source: str, **run: Any) -> DataFrame:
     """Export the recent SQL statements with their whole texts, and return the stored ones."""
-    stored = _exported_recent(spark, source, "query_history", _config(spark, target, as_of))
+    stored = _exported_recent(spark, source, "query_history", config_for(spark, **run))
     return stored.select(
         "statement_id",
         "workspace_id",
@@ -182,22 +166,15 @@ def query_history_snapshot(
     )
 
 
-def _config(spark: SparkSession, target: str | None, as_of: datetime, **more: str) -> ExportConfig:
-    return ExportConfig(target or work_folder(spark, "lake"), run_time=as_of, **more)
-
-
 def _exported_billing(
     spark: SparkSession, source: str, config: ExportConfig, cutoff: Cutoff | None = None
 ) -> BillingLake:
-    tables = open_source(spark, source)
-    usage = tables(BILLING_TABLE)
-    export_billing(usage, config, config.regions.workspaces_for(usage, tables), cutoff)
+    export_live_billing(spark, open_source(spark, source), config, cutoff)
     return BillingLake.under(spark, config.root)
 
 
 def _exported_recent(
     spark: SparkSession, source: str, table: str, config: ExportConfig
 ) -> DataFrame:
-    rows = open_source(spark, source)(table)
-    export_snapshot(rows, table, config, "start_time")
-    return spark.read.schema(rows.schema).parquet(table_path(config.root, table))
+    export_snapshot(partial(open_source(spark, source), table), table, config, "start_time")
+    return read_table(spark, config.root, table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monthlake import schemas
 from monthlake.export.config import ExportConfig
 from monthlake.functions.dates import date_literal, midnight
+from monthlake.sources import LiveRows, current
 from monthlake.storage.layout import table_path
 from monthlake.storage.writes import replace_table
 
@@ -23,7 +24,7 @@ def recent_rows(rows: DataFrame, time_column: str, first_day: date) -> DataFrame
 
 
 def export_snapshot(
-    rows: DataFrame, table: str, config: ExportConfig, time_column: str | None = None
+    rows: LiveRows, table: str, config: ExportConfig, time_column: str | None = None
 ) -> int:
     """Replace a table's folder by ``rows``, unflattened, and return how many were written.
 
@@ -31,8 +32,13 @@ def export_snapshot(
     the source, so a small table gets one and a large table many. The earlier snapshot stays until
     the new one is complete.
     """
+
+    def attempt() -> int:
+        opened = current(rows)
+        kept = recent_rows(opened, time_column, config.metric_cutoff) if time_column else opened
+        return replace_table(kept, config.root, table)
+
     path = table_path(config.root, table)
-    kept = recent_rows(rows, time_column, config.metric_cutoff) if time_column else rows
-    row_count = config.retry.run(path, lambda: replace_table(kept, config.root, table))
+    row_count = config.retry.run(path, attempt)
     log.info("%s: %d rows written", path, row_count)
     return row_count

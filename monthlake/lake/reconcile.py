@@ -1,5 +1,8 @@
 """Checking a billing lake against its own manifests and against its source."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,15 +66,20 @@ def missing_records(usage: DataFrame, lake: BillingLake) -> DataFrame:
     records = rows_of_months(usage, NO_WINDOW, months).select(
         "record_id", "usage_date", "workspace_id", "record_type", "ingestion_date", "usage_quantity"
     )
-    exported = lake.read(filter(None, map(lake.manifest, months)), _DATED_IDS)
     return (
-        records.dropDuplicates(["record_id"])
-        .join(exported.select("record_id").distinct(), "record_id", "left_anti")
+        not_yet_exported(records.dropDuplicates(["record_id"]), lake, months)
         .withColumn("usage_date", billing_period("usage_date"))
         .withColumnRenamed("usage_date", "billing_period")
     )
 
 
+def not_yet_exported(rows: DataFrame, lake: BillingLake, months: Iterable[date]) -> DataFrame:
+    """The rows whose record is in none of the given months of the lake."""
+    exported = lake.read(filter(None, map(lake.manifest, months)), _DATED_IDS)
+    known = exported.select("record_id").distinct()
+    return rows.join(known, "record_id", "left_anti").select(*rows.columns)
+
+
 def _fingerprints(usage: DataFrame, side: str) -> DataFrame:
     return usage.groupBy(month_start("usage_date").alias("month")).agg(
         F.count("*").alias(f"{side}_rows"),

@@ -4,25 +4,50 @@ The daily export only returns to a closed month if it got a record in the last f
 that arrive during a longer outage, and rows that are taken out of the source, go unnoticed.
 """
 
+import uuid
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from monthlake.export import NO_WINDOW, BillingExport, ExportConfig, export_billing
-from monthlake.functions.dates import month_start
-from monthlake.lake.reconcile import drifted_months
+from monthlake.export.selection import rows_of_months
+from monthlake.lake.appending import append_batch, last_batch
+from monthlake.lake.reconcile import drifted_months, not_yet_exported
 from monthlake.storage.billing_lake import BillingLake
+from monthlake.storage.manifest import Manifest
+
+_ADDED_FILES = "repair-"
 
 
 def repair_drift(
     usage: DataFrame, config: ExportConfig, workspaces: DataFrame | None = None
 ) -> BillingExport:
-    """Export the drifted months again, and no others.
+    """Mend the months that differ from the source, and no others.
 
-    Sources expire old usage, and the lake is then its only copy. Up to the source's first month,
-    a month that has shrunk is therefore left alone. A later one without any rows is retracted.
+    From ``config.retained_from`` on the source is complete, so such a month is exported again, or
+    retracted if it has no rows. Of earlier months the lake may be the only copy. They lose nothing,
+    and only gain the records that they lack.
     """
+    if config.retained_from is None:
+        raise ValueError("a repair needs retained_from, the first month the source holds in full")
     lake = BillingLake.under(usage.sparkSession, config.root)
-    first_month = usage.select(month_start(F.min("usage_date"))).scalar()
-    not_expired = (F.col("month") > first_month) | (F.col("source_rows") >= F.col("lake_rows"))
-    months = [row.month for row in drifted_months(usage, lake).filter(not_expired).collect()]
-    return export_billing(usage, config, workspaces, NO_WINDOW, also=months)
+    if (interrupted := last_batch(lake)).startswith(_ADDED_FILES):
+        append_batch(lake, usage.limit(0), interrupted, config.lookback)
+    months = {row.month for row in drifted_months(usage, lake).collect()}
+    expired = {month for month in months if month < config.retained_from}
+    exported = export_billing(usage, config, workspaces, NO_WINDOW, also=months - expired)
+    extended = _add_missing(usage, lake, config, workspaces, expired) if expired else []
+    return replace(exported, published=(*extended, *exported.published))
+
+
+def _add_missing(
+    usage: DataFrame,
+    lake: BillingLake,
+    config: ExportConfig,
+    workspaces: DataFrame | None,
+    months: set[date],
+) -> list[Manifest]:
+    missing = not_yet_exported(rows_of_months(usage, NO_WINDOW, months), lake, months)
+    rows, prefix = config.regions.attach(missing, workspaces), f"{_ADDED_FILES}{uuid.uuid4().hex}-"
+    return config.retry.run(prefix, lambda: append_batch(lake, rows, prefix, config.lookback))

@@ -3,48 +3,21 @@
 Copies and versions collapse before the shuffle, however many there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 COPIES = "copies"
-ARRIVAL = "arrival_time"
 
 
 def once_per(rows: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
     """``identity`` and ``columns`` once per row, where rows that agree in ``identity`` are copies.
 
-    A batch groups by all these columns, which Spark can hash where picking a first row would make
-    it sort. The result of ``count_copies`` has no copies left, and is not shuffled again.
-
-    A stream remembers the identities it has seen: for good, or as long as the watermark on its
-    ``ARRIVAL`` column allows.
+    It groups by all these columns: Spark can hash those, and would sort to pick a first row.
     """
-    chosen = rows.select(*identity, *columns)
-    if not rows.isStreaming:
-        return chosen if COPIES in rows.columns else chosen.distinct()
-    if ARRIVAL not in rows.columns:
-        return _thinned(chosen).dropDuplicates(list(identity))
-    stamped = rows.select(*identity, *columns, ARRIVAL)
-    return _thinned(stamped).dropDuplicatesWithinWatermark(list(identity)).drop(ARRIVAL)
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the copies inside each Arrow batch.
-
-    A stream's deduplication does nothing before its shuffle, so without this all copies of a much
-    repeated row would go to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    return rows.select(*identity, *columns).distinct()
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """The tables of the daily export."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from monthlake.export import ExportConfig, export_billing, export_snapshot
+from pyspark.sql import SparkSession
+
+from monthlake.export import ExportConfig, export_live_billing, export_snapshot
 from monthlake.sources import Source
 from monthlake.storage.layout import BILLING_TABLE
 
@@ -21,12 +24,11 @@ class TableExport:
     required: bool = True
     time_column: str | None = None
 
-    def run(self, source: Source, config: ExportConfig) -> int:
-        """Export the table and return the number of rows written."""
-        rows = source(self.name)
-        if self.name != BILLING_TABLE:
-            return export_snapshot(rows, self.name, config, self.time_column)
-        return export_billing(rows, config, config.regions.workspaces_for(rows, source)).row_count
+    def run(self, spark: SparkSession, source: Source, config: ExportConfig) -> int:
+        """Export the table and return the number of rows written. Each attempt opens it anew."""
+        if self.name == BILLING_TABLE:
+            return export_live_billing(spark, source, config).row_count
+        return export_snapshot(partial(source, self.name), self.name, config, self.time_column)
 
 
 DAILY_PLAN = (

@@ -1,30 +1,32 @@
 """Entry point of the daily job."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthlake.defaults import AS_OF
-from monthlake.export import ExportConfig
+from monthlake.export.config import config_for
 from monthlake.plans.run import run_export
 from monthlake.sources import open_source
-from monthlake.storage.scratch import work_folder
 
 
 def export_run_daily(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
+    metastore_id: str | None = None,
+    catalog_names: Mapping[str, str] | None = None,
     **parameters: Any,
 ) -> DataFrame:
     """Export all eleven system tables, and report the status and rows written of each.
 
-    ``parameters`` are those of ``ExportConfig``: org, cloud, lookback, metric_lookback,
-    backfill_months, correction_lookback, region_map and metastore_id. Without a ``target`` the
-    run goes into a new work folder.
+    A run into a ``target`` needs the account's ``metastore_id``, and is for the current time unless
+    ``as_of`` is given. Without a target it is a trial run. ``catalog_names`` locates tables outside
+    ``source``. The other ``parameters`` are those of ``ExportConfig``: org, cloud, lookback,
+    metric_lookback, backfill_months, correction_lookback, region_map and retained_from.
     """
-    target = work_folder(spark, "lake") if target is None else target
-    config = ExportConfig(target, run_time=as_of, **parameters)
-    return run_export(spark, open_source(spark, source), config).outcome_table(spark).drop("error")
+    config = config_for(spark, target, as_of, metastore_id=metastore_id, **parameters)
+    summary = run_export(spark, open_source(spark, source, catalog_names), config)
+    return summary.outcome_table(spark).drop("error")

@@ -58,7 +58,7 @@ def export_tables(
     cutoff = _cutoff_for_summary(spark, config)
     with ThreadPoolExecutor(max(len(plan), 1), thread_name_prefix="export") as threads:
         started = [
-            threads.submit(inheritable_thread_target(spark)(_attempt), table, source, config)
+            threads.submit(inheritable_thread_target(spark)(_attempt), spark, table, source, config)
             for table in plan
         ]
     summary = RunSummary(config, cutoff, tuple(job.result() for job in started))
@@ -76,9 +76,11 @@ def _cutoff_for_summary(spark: SparkSession, config: ExportConfig) -> Cutoff:
         return billing_cutoff(config.run_day, None, config.backfill_months)
 
 
-def _attempt(table: TableExport, source: Source, config: ExportConfig) -> Outcome:
+def _attempt(
+    spark: SparkSession, table: TableExport, source: Source, config: ExportConfig
+) -> Outcome:
     try:
-        return Outcome(table, rows=table.run(source, config))
+        return Outcome(table, rows=table.run(spark, source, config))
     except Exception as error:
         log.warning("could not export %s: %s", table.name, error)
         return Outcome(table, error=describe_error(error))

@@ -20,6 +20,13 @@ from monthlake.storage.layout import BILLING_TABLE, SOURCE_FOLDER, table_path
 CATALOG_PREFIX = "catalog:"
 
 Source = Callable[[str], DataFrame]
+# A DataFrame keeps the files that it was opened with. A function can open the table as it is now.
+LiveRows = DataFrame | Callable[[], DataFrame]
+
+
+def current(rows: LiveRows) -> DataFrame:
+    """The rows, opened anew if they can be."""
+    return rows() if callable(rows) else rows
 
 
 def open_source(

@@ -17,13 +17,11 @@ from monthlake.session import no_rows
 from monthlake.storage.folders import Folder
 from monthlake.storage.layout import BILLING_TABLE, MANIFEST_FILE, month_path, table_path
 from monthlake.storage.manifest import MANIFEST_SCHEMA, Manifest, MonthContents
+from monthlake.storage.swaps import IncompleteTable, lost_folders, swapping
 from monthlake.storage.writes import replace_partitions
 
 MONTH_COLUMNS = ("year", "month")
 
-GATHERED_ROWS_SETTING = "spark.monthlake.maxGatheredRows"
-_GATHERED_ROWS = 1_000_000
-
 _YEAR_FOLDER = re.compile(r"year=(?!0000)([0-9]{4})")
 _MONTH_FOLDER = re.compile(r"month=(0?[1-9]|1[0-2])")
 
@@ -39,15 +37,8 @@ def with_month_columns(usage: DataFrame) -> DataFrame:
 
 
 def arranged_by_month(usage: DataFrame) -> DataFrame:
-    """Lay rows out for writing, after a count that reads only their dates.
-
-    Few rows are gathered by month, which gives each month one file. Many are written by the tasks
-    that read them: the source lies roughly in order of time, so these hold few months each, and
-    shuffling whole rows would cost more than writing them.
-    """
-    limit = int(usage.sparkSession.conf.get(GATHERED_ROWS_SETTING, str(_GATHERED_ROWS)))
-    rows = with_month_columns(usage)
-    return rows.hint("rebalance", *MONTH_COLUMNS) if usage.count() <= limit else rows
+    """Lay rows out for writing. A small month gets one task, and a large one is split by bytes."""
+    return with_month_columns(usage).hint("rebalance", *MONTH_COLUMNS)
 
 
 def folder_period() -> Column:
@@ -55,8 +46,8 @@ def folder_period() -> Column:
     return F.concat_ws("-", *MONTH_COLUMNS).alias("billing_period")
 
 
-class IncompleteLake(RuntimeError):
-    """A month has data but no manifest: a writer is at work, or has stopped between the two."""
+class IncompleteLake(IncompleteTable):
+    """A month lacks its folder or its manifest: a writer is at work, or has stopped halfway."""
 
 
 class BillingLake:
@@ -105,10 +96,15 @@ class BillingLake:
         """The manifests of all complete months, oldest first."""
         return {month: found for month in self.months() if (found := self.manifest(month))}
 
-    def data_files(self) -> dict[date, list[str]]:
-        """The names of the data files in each month that has any, whatever the manifests say."""
-        listed = {month: self.month_folder(month).data_files() for month in self.months()}
-        return {month: names for month, names in listed.items() if names}
+    def lost_months(self) -> list[date]:
+        """The months whose folder a writer has deleted and not yet put back."""
+        names = lost_folders(self.folder)
+        return [date(*map(int, re.findall("[0-9]+", name)), 1) for name in names]
+
+    def require_all_folders(self) -> None:
+        """Raise ``IncompleteLake`` if there are ``lost_months``."""
+        if lost := self.lost_months():
+            raise IncompleteLake(f"{self.month_folder(lost[0]).path} is being replaced")
 
     def manifest_table(self) -> DataFrame:
         """The stored manifests as a DataFrame with their declared schema."""
@@ -134,12 +130,13 @@ class BillingLake:
         """``read`` for reports, whose totals would be wrong if a month were left out.
 
         Raises:
-            IncompleteLake: A month has data but no manifest, as while it is being exported.
+            IncompleteLake: A month is gone or has data but no manifest, as while it is exported.
         """
         manifests = self.manifests()
         for month in self.months():
             if month not in manifests and self.month_folder(month).data_files():
                 raise IncompleteLake(f"{self.month_folder(month).path} has not been published")
+        self.require_all_folders()
         return self.read(manifests.values(), schema)
 
     def read_folders(
@@ -194,7 +191,8 @@ class BillingLake:
 
     def replace_months(self, arranged: DataFrame, max_rows_per_file: int | None = None) -> None:
         """Replace the folder of every month that ``arranged`` has rows for, and no other."""
-        replace_partitions(arranged, self.folder.path, MONTH_COLUMNS, max_rows_per_file)
+        with swapping(self.folder, filter(self.folder.has, map(month_path, self.months()))):
+            replace_partitions(arranged, self.folder.path, MONTH_COLUMNS, max_rows_per_file)
 
     def publish(self, contents: MonthContents, run_time: datetime, lookback_days: int) -> Manifest:
         """Declare a month complete under a new version id."""

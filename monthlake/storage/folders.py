@@ -96,7 +96,7 @@ class Folder:
             self._store.mkdirs(target._root)
         self._rename(self._entry(name), target._entry(new_name))
 
-    def move_data_files(self, target: Folder, prefix: str) -> None:
+    def move_data_files(self, target: Folder, prefix: str = "") -> None:
         """Move all data files, with ``prefix`` before their names.
 
         An object store moves a file by copying it, so several are moved at a time.

@@ -1,6 +1,6 @@
 """A plain partitioned Parquet table that is kept current by rewriting only what changes."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,13 @@ from pyspark.sql.types import StructType
 
 from monthlake.session import no_rows
 from monthlake.storage.folders import Folder
-from monthlake.storage.writes import replace_partitions, replace_with_nothing
+from monthlake.storage.swaps import IncompleteTable, lost_folders, swapping
+from monthlake.storage.writes import (
+    add_files,
+    replace_all_partitions,
+    replace_partitions,
+    replace_with_nothing,
+)
 
 _PROGRESS_FILE = "_progress.json"
 
@@ -33,16 +39,24 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The values of the stored partitions, as their folders spell them."""
-        prefix = f"{self.partition_by}="
+        prefix = self._folder_name("")
         return [name.removeprefix(prefix) for name in self.folder.names(prefix)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of those of ``partitions`` that exist."""
-        chosen = [name for name in self.partitions() if partitions is None or name in partitions]
-        if not chosen:
+        """The rows of the whole table, or of those of ``partitions`` that exist.
+
+        Raises:
+            IncompleteTable: A writer has not finished swapping one of them.
+        """
+        swapped = self.folder.read_json(_PROGRESS_FILE).get("swapping", [])
+        lost = [name.partition("=")[2] for name in lost_folders(self.folder)]
+        if unready := _among(swapped + lost, partitions):
+            raise IncompleteTable(f"{self._partition(unready[0]).path} is being replaced")
+        paths = [self._partition(name).path for name in _among(self.partitions(), partitions)]
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._partition_path, chosen)).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def position(self) -> dict[str, Any]:
         """How far the writer has come, after completing a rewrite that was cut short."""
@@ -51,6 +65,11 @@ class PartitionedTable:
             self._install(progress)
         return progress.get("position", {})
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions, in few files each."""
+        arranged = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        add_files(arranged, self.folder.path, [self.partition_by])
+
     def replace(
         self,
         rows: DataFrame,
@@ -61,7 +80,9 @@ class PartitionedTable:
 
         The rows must come from outside the table, so that a failed call can simply be repeated.
         """
-        self._overwrite(rows, clear)
+        with swapping(self.folder, map(self._folder_name, self.partitions())):
+            replace_partitions(rows, self.folder.path, [self.partition_by])
+            self._empty(clear)
         if position is not None:
             self.folder.write_json(_PROGRESS_FILE, {"position": position})
 
@@ -73,23 +94,18 @@ class PartitionedTable:
     ) -> None:
         """Replace the rows of ``partitions`` by what ``change`` makes of them.
 
-        Those rows exist nowhere else, so the result is staged in full before any folder is touched,
-        and the next writer completes a rewrite that stopped halfway. With no stored rows to lose
-        and no ``position`` to record, the result is written straight into the table.
+        Those rows exist nowhere else, so the result is staged in full before any folder is touched.
+        Its files are then moved in, and the next writer completes a rewrite that stopped halfway.
         """
         earlier = self.position()
-        stored = set(partitions).intersection(self.partitions())
-        changed = change(self.read(stored)).select(*self.schema.names)
-        rows = changed.hint("rebalance", self.partition_by)
-        if not stored and position is None:
-            self.replace(rows)
-            return
+        stored = _among(self.partitions(), partitions)
         with self.folder.staging() as stage:
-            staged = self._beside(stage)
-            staged.replace(rows)
+            staged = self._beside(stage.path)
+            staged.append(change(self.read(stored)))
             progress = {
                 "staged": stage.path,
-                "clear": sorted(stored.difference(staged.partitions())),
+                "swapping": sorted({*stored, *staged.partitions()}),
+                "outdated": stored,
                 "position": earlier if position is None else position,
             }
             self.folder.write_json(_PROGRESS_FILE, progress)
@@ -103,47 +119,47 @@ class PartitionedTable:
         if touched:
             self.rewrite(touched, lambda stored: combine(stored, changes))
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows with a new key and replace those with a known one; null keys are equal.
-
-        ``changes`` has one row per key, and the key determines the partition.
-        """
-
-        def prefer_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        self.merge(changes, prefer_changes)
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belongs to."""
         return sorted(str(row[0]) for row in rows.select(self.partition_by).distinct().collect())
 
     def _install(self, progress: dict[str, Any]) -> None:
-        """Bring staged partitions into the table. Every step can be repeated."""
-        staged = self._beside(Folder(self.spark, progress["staged"]))
-        self._overwrite(staged.read(), progress["clear"])
+        """Empty the outdated partitions, then move the staged files in. Both can be repeated."""
+        self._empty(progress["outdated"])
+        self.folder.write_json(_PROGRESS_FILE, progress | {"outdated": []})
+        staged = self._beside(progress["staged"])
+        for name in staged.partitions():
+            staged._partition(name).move_data_files(self._partition(name))
         self.folder.write_json(_PROGRESS_FILE, {"position": progress["position"]})
 
-    def _overwrite(self, rows: DataFrame, clear: Collection[str]) -> None:
-        replace_partitions(rows, self.folder.path, [self.partition_by])
-        for name in clear:
-            replace_with_nothing(rows.drop(self.partition_by), self._partition_path(name))
+    def _empty(self, partitions: Collection[str]) -> None:
+        if partitions:
+            like = no_rows(self.spark, self.schema).drop(self.partition_by)
+            replace_with_nothing(like, *[self._partition(name).path for name in partitions])
+
+    def _beside(self, path: str) -> "PartitionedTable":
+        return PartitionedTable(self.spark, path, self.schema, self.partition_by)
 
-    def _beside(self, folder: Folder) -> "PartitionedTable":
-        return PartitionedTable(self.spark, folder.path, self.schema, self.partition_by)
+    def _partition(self, name: str) -> Folder:
+        return self.folder / self._folder_name(name)
 
-    def _partition_path(self, name: str) -> str:
-        return f"{self.folder.path}/{self.partition_by}={name}"
+    def _folder_name(self, name: str) -> str:
+        return f"{self.partition_by}={name}"
 
 
 def store_by_month(rows: DataFrame, path: str) -> PartitionedTable:
-    """Replace the billing periods that ``rows`` covers in the table at ``path``."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, "billing_period")
-    table.replace(rows.hint("rebalance", "billing_period"))
-    return table
+    """Make ``rows`` the content of the table at ``path``; a month without rows is emptied.
+
+    Each task writes a file per month that it holds, so the rows should be laid out by month.
+    """
+    replace_all_partitions(rows, path, ["billing_period"])
+    return PartitionedTable(rows.sparkSession, path, rows.schema, "billing_period")
 
 
 def shard_of(*key: str) -> Column:
     """A partition for tables that have no date to be split by."""
     return F.pmod(F.hash(*key), F.lit(_SHARDS))
+
+
+def _among(names: list[str], wanted: Collection[str] | None) -> list[str]:
+    return names if wanted is None else sorted(set(names).intersection(wanted))

@@ -22,12 +22,19 @@ class Retry:
         if self.attempts < 1 or self.pause_seconds < 0:
             raise ValueError("a write needs at least one attempt, and pauses cannot be negative")
 
-    def run(self, what: str, write: Callable[[], Result]) -> Result:
-        """Call ``write``, which must be safe to repeat. The last attempt's error is raised."""
+    def run(
+        self,
+        what: str,
+        write: Callable[[], Result],
+        may_pass: Callable[[Exception], bool] = lambda _: True,
+    ) -> Result:
+        """Call ``write``, which must be safe to repeat, again after an error that ``may_pass``."""
         for failures in range(1, self.attempts):
             try:
                 return write()
             except Exception as error:
+                if not may_pass(error):
+                    raise
                 log.warning("attempt %d at %s failed: %s", failures, what, describe_error(error))
                 time.sleep(failures * self.pause_seconds)
         return write()

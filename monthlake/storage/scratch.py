@@ -1,5 +1,6 @@
 """Intermediate results in shared storage, where losing an executor cannot lose them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthlake.session import settings
 from monthlake.storage.folders import Folder
+from monthlake.storage.retry import describe_error
 from monthlake.storage.writes import add_files
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -48,6 +52,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows, Folder(spark, shared_folder(spark)).temporary(purpose))
 
 
+def materialize_if_readable(rows: Callable[[], DataFrame], purpose: str) -> DataFrame | None:
+    """``materialize`` for rows that a job can do without, or None if they cannot be read.
+
+    They are read ahead of the rest, so that a missing or damaged table cannot fail the job later.
+    """
+    try:
+        return materialize(rows(), purpose)
+    except Exception as error:
+        log.warning("going on without %s: %s", purpose, describe_error(error))
+        return None
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A ``materialize`` for the steps of one job, whose tables are removed when the block ends.

@@ -5,12 +5,17 @@ succeeded. A failing source or a lost executor therefore costs no stored row.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from monthlake.storage.folders import Folder
 from monthlake.storage.layout import TABLE_LEVEL, table_path
+from monthlake.storage.swaps import lost_folders, swapping
+
+_CONCURRENT_WRITES = 8
 
 # Spark's own _SUCCESS files are switched off, since an export's root has a marker of that name.
 _REPLACING = {
@@ -49,17 +54,35 @@ def replace_table(rows: DataFrame, root: str, table: str) -> int:
     return written.get["rows"]
 
 
-def rebuild_table(rows: DataFrame, root: str, table: str, partition_by: Sequence[str]) -> DataFrame:
-    """Clear and refill a partitioned table below ``root``, and return what is stored.
+def replace_all_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """``replace_partitions``, and then empty every partition that it has left as it was."""
+    table, names = Folder(rows.sparkSession, path), [""]
+    for column in partition_by:
+        names = [f"{up}{name}/" for up in names for name in (table / up).names(f"{column}=")]
+    # A new file has a new name, so one old name tells whether a folder has been replaced.
+    old_files = [f"{name}{file}" for name in names for file in (table / name).data_files()[:1]]
+    with swapping(table, [name.rstrip("/") for name in names]):
+        replace_partitions(rows, path, partition_by)
+        stale = [file.rpartition("/")[0] for file in old_files if table.has(file)]
+        unfilled = [(table / name).path for name in stale + lost_folders(table)]
+        replace_with_nothing(rows.drop(*partition_by), *unfilled)
 
-    A failure leaves the table empty, so this is only for tables that can be computed again.
-    """
+
+def rebuild_table(rows: DataFrame, root: str, table: str, partition_by: Sequence[str]) -> DataFrame:
+    """Make ``rows`` the content of a partitioned table below ``root``, and read that back."""
     path = table_path(root, table)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replace_all_partitions(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_with_nothing(like: DataFrame, path: str) -> None:
-    """Empty one partition, which ``replace_partitions`` cannot. One file keeps its schema."""
-    like.limit(0).write.parquet(path, mode="overwrite")
+def replace_with_nothing(like: DataFrame, *paths: str) -> None:
+    """Empty partitions, which ``replace_partitions`` cannot. One file in each keeps its schema."""
+
+    def empty(path: str) -> None:
+        like.limit(0).write.parquet(path, mode="overwrite")
+
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as threads:
+        in_thread = inheritable_thread_target(like.sparkSession)
+        writes = [threads.submit(in_thread(empty), path) for path in paths]
+    for write in writes:
+        write.result()

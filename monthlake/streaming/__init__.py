@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as new files arrive.
 
-None of them has a watermark on event time, because corrections arrive months late and must still
-count. State is kept in RocksDB on disk, and ``runner.redelivered_within`` bounds most of it.
+None of them has a watermark, because corrections arrive months late and must still count. Spark's
+state stores would then grow for good, so each stream remembers what it needs in stored tables, of
+which a batch rewrites only the parts that it concerns.
 """

@@ -1,10 +1,10 @@
 """Bursts of SQL statements per warehouse. Between two bursts a warehouse could have stopped.
 
 Spark's session windows either drop late rows or emit all sessions in every batch. The stored bursts
-therefore serve as the state, and each batch is merged into the newest part of them.
+therefore serve as the state, and a batch rewrites only the weeks of the bursts that it changes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from monthlake.compute.statements import on_warehouses
 from monthlake.functions.dates import MINUTE, slot_number, utc_week
 from monthlake.operators.ordered import number_sessions
 from monthlake.schemas import WAREHOUSE_KEY
+from monthlake.session import cached
 from monthlake.storage.partitioned import PartitionedTable
 from monthlake.streaming.runner import StreamOptions, start_batches
 
@@ -37,9 +38,8 @@ def start_bursts(
 ) -> StreamingQuery:
     """Group statements that start at most ``gap_minutes`` apart. A late one can join two bursts."""
 
-    def store(statements: DataFrame, batch: int) -> None:
-        position = {"stream": options.progress, "batch": batch}
-        merge_statements(table, statements, gap_minutes * MINUTE, position)
+    def store(statements: DataFrame, batch: str) -> None:
+        merge_statements(table, statements, gap_minutes * MINUTE, {"batch": batch})
 
     started = on_warehouses(history).filter(F.col("start_time").isNotNull())
     needed = started.select(*WAREHOUSE_KEY, "start_time", "total_task_duration_ms")
@@ -53,11 +53,12 @@ def merge_statements(
     if table.position() == position:
         return
     earliest_reach = F.timestamp_seconds(F.unix_seconds(F.min("start_time")) - gap_seconds)
-    first_week = statements.select(utc_week(earliest_reach)).first()[0]
+    latest_reach = F.unix_seconds(F.max("start_time")) + gap_seconds + 1
+    first_week, reach = statements.select(utc_week(earliest_reach), latest_reach).first()
     if first_week is None:
         return
     # Statements within one clock slot as long as the gap always share a burst.
-    slots = (
+    arrived = (
         statements.select(
             *WAREHOUSE_KEY,
             slot_number("start_time", gap_seconds).alias("slot"),
@@ -68,16 +69,29 @@ def merge_statements(
         )
         .groupBy(*WAREHOUSE_KEY, "slot")
         .agg(*_joined_burst())
+        .withColumns({"last_week": utc_week("last_start"), "new": F.lit(True)})
+        .drop("slot")
     )
 
-    def join_bursts(stored: DataFrame) -> DataFrame:
-        pieces = stored.drop("last_week").unionByName(slots.drop("slot"))
+    def sessions(stored: DataFrame) -> GroupedData:
+        pieces = stored.unionByName(arrived, allowMissingColumns=True)
         numbered = number_sessions(pieces, WAREHOUSE_KEY, "burst_start", "last_start", gap_seconds)
-        joined = numbered.groupBy(*WAREHOUSE_KEY, "session").agg(*_joined_burst())
+        return numbered.groupBy(*WAREHOUSE_KEY, "session")
+
+    def join_bursts(stored: DataFrame) -> DataFrame:
+        joined = sessions(stored).agg(*_joined_burst())
         return joined.withColumn("last_week", utc_week("last_start"))
 
-    within_reach = [week for week in table.partitions() if week >= first_week.isoformat()]
-    table.rewrite(within_reach, join_bursts, position)
+    with cached(arrived):
+        not_earlier = table.read([week for week in table.partitions() if week >= str(first_week)])
+        within_reach = not_earlier.filter(F.col("burst_start") < F.timestamp_seconds(F.lit(reach)))
+        changed = (
+            sessions(within_reach.join(arrived, WAREHOUSE_KEY, "left_semi"))
+            .agg(F.bool_or("new").alias("changes"), F.collect_set("last_week").alias("weeks"))
+            .filter("changes")
+        )
+        weeks = table.partitions_of(changed.select(F.explode("weeks").alias("last_week")))
+        table.rewrite(weeks, join_bursts, position)
 
 
 def _joined_burst() -> list[Column]:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
 from monthlake.functions.amounts import total_cost
-from monthlake.functions.dates import billing_period
 from monthlake.functions.usage import product
-from monthlake.operators.pricing import priced_records
+from monthlake.operators.pricing import with_prices
+from monthlake.sources import LiveRows, current
 from monthlake.storage.partitioned import PartitionedTable
-from monthlake.streaming.runner import StreamOptions, start_upserts
+from monthlake.streaming.runner import StreamOptions, start_daily_totals
 
 DAILY_COST = schemas.struct(
     usage_date=schemas.DAY,
@@ -18,24 +18,34 @@ DAILY_COST = schemas.struct(
     product=schemas.TEXT,
     records=schemas.LONG,
     cost=schemas.COST,
-    billing_period=schemas.TEXT,
 )
 
 
 def daily_cost_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Records and cost per day, workspace and product."""
-    return PartitionedTable(spark, path, DAILY_COST, "billing_period")
+    return PartitionedTable(spark, path, DAILY_COST, "usage_date")
 
 
 def start_daily_cost(
-    usage: DataFrame, prices: DataFrame, table: PartitionedTable, options: StreamOptions
+    usage: DataFrame, prices: LiveRows, table: PartitionedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Count each record once, in whichever batches its copies come, on the day that it bills."""
-    key = ["usage_date", "workspace_id", "product"]
-    days = (
-        priced_records(usage, prices, "workspace_id", product().alias("product"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("records"), total_cost().alias("cost"))
-        .withColumn("billing_period", billing_period("usage_date"))
+    """Count each record once, in whichever batches its copies come, on the day that it bills.
+
+    A day is priced by the list as it was when the day last got a record.
+    """
+    records = usage.filter(F.col("usage_date").isNotNull()).select(
+        "record_id",
+        "usage_date",
+        "workspace_id",
+        product().alias("product"),
+        "sku_name",
+        "usage_start_time",
+        "usage_quantity",
     )
-    return start_upserts(days, table, key, options)
+
+    def total(distinct: DataFrame) -> DataFrame:
+        priced = with_prices(distinct, current(prices))
+        groups = priced.groupBy("usage_date", "workspace_id", "product")
+        return groups.agg(F.count("*").alias("records"), total_cost().alias("cost"))
+
+    return start_daily_totals(records, ["record_id"], total, table, options)

@@ -4,21 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.operators.versions import ARRIVAL
-from monthlake.session import cached, settings
+from monthlake.session import cached
+from monthlake.storage.folders import Folder
 from monthlake.storage.partitioned import PartitionedTable
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_SEEN_FOLDER = "_seen"
 
 
 @dataclass(frozen=True)
@@ -26,16 +19,13 @@ class StreamOptions:
     """How a stream runs.
 
     Attributes:
-        progress: The shared folder for offsets and state. A restart must name the same one.
+        progress: The shared folder for its offsets. A restart must name the same one.
         interval: The time between batches, such as ``10 minutes``. Without it the stream
             processes what has arrived and then ends.
-        state_partitions: The number of state stores, fixed at the first start. The session's
-            shuffle partitions by default.
     """
 
     progress: str
     interval: str | None = None
-    state_partitions: int | None = None
 
 
 def arriving_files(
@@ -48,38 +38,44 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
-def redelivered_within(rows: DataFrame, delay: str) -> DataFrame:
-    """Declare that copies of a row arrive at most ``delay`` apart, such as ``14 days``.
+def start_batches(
+    rows: DataFrame, store: Callable[[DataFrame, str], None], options: StreamOptions
+) -> StreamingQuery:
+    """Call ``store`` with the rows and the name of each batch. It may see the last batch twice.
 
-    Streams then forget older rows, which bounds their state. The clock is that of arrival, so a
-    correction of long-past usage still counts. A copy that comes later than that counts again.
+    The name is made of the id that the stream keeps with its offsets and the batch's number. It is
+    thus the same after a restart, however the folder's path is spelled then.
     """
-    return rows.withColumn(ARRIVAL, F.current_timestamp()).withWatermark(ARRIVAL, delay)
+    progress = Folder(rows.sparkSession, options.progress)
 
+    def store_named(batch: DataFrame, number: int) -> None:
+        store(batch, f"{progress.read_json('metadata')['id']}-{number}")
 
-def start_batches(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], options: StreamOptions
-) -> StreamingQuery:
-    """Call ``store`` with each batch's new or changed rows. It may see the last batch twice."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    tuning = dict(_STATE_ON_DISK)
-    if options.state_partitions:
-        tuning["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    writer = rows.writeStream.foreachBatch(store).outputMode("update").trigger(**trigger)
-    with settings(rows.sparkSession, tuning):
-        return writer.start(checkpointLocation=options.progress)
+    writer = rows.writeStream.foreachBatch(store_named).trigger(**trigger)
+    return writer.start(checkpointLocation=options.progress)
 
 
-def start_upserts(
-    groups: DataFrame, table: PartitionedTable, key: Sequence[str], options: StreamOptions
+def start_daily_totals(
+    rows: DataFrame,
+    identity: Sequence[str],
+    total: Callable[[DataFrame], DataFrame],
+    table: PartitionedTable,
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Keep a streaming aggregate in a table.
+    """Keep the ``total`` of a stream's distinct rows in a table that is partitioned by day.
 
-    A batch delivers the new totals of the groups it changed, so storing it twice does no harm.
+    The rows seen so far are stored by that day, hidden inside the table's folder. A batch adds
+    those whose ``identity`` is new to their day, and only its days are totalled again. No row is
+    too late for this, the work does not grow with the history, and a replayed batch adds nothing.
     """
+    path = (table.folder / _SEEN_FOLDER).path
 
-    def store(changed: DataFrame, _batch: int) -> None:
-        with cached(changed):
-            table.upsert(changed, key)
+    def store(batch: DataFrame, _name: str) -> None:
+        seen = PartitionedTable(batch.sparkSession, path, batch.schema, table.partition_by)
+        with cached(batch.distinct()) as arrived:
+            days = seen.partitions_of(arrived)
+            seen.append(arrived.join(seen.read(days), [seen.partition_by, *identity], "left_anti"))
+        table.replace(total(seen.read(days)).hint("rebalance", table.partition_by))
 
-    return start_batches(groups, store, options)
+    return start_batches(rows, store, options)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.compute.nodes import node_samples
-from monthlake.functions.dates import utc_week
-from monthlake.schemas import CLUSTER_KEY
+from monthlake.compute.nodes import total_cpu
+from monthlake.functions.dates import MINUTE, slot_number, utc_date
+from monthlake.schemas import CLUSTER_KEY, SAMPLE_KEY
 from monthlake.storage.partitioned import PartitionedTable
-from monthlake.streaming.runner import StreamOptions, start_upserts
+from monthlake.streaming.runner import StreamOptions, start_daily_totals
 
 LOAD_WINDOWS = schemas.struct(
     workspace_id=schemas.LONG,
@@ -18,32 +18,49 @@ LOAD_WINDOWS = schemas.struct(
     samples=schemas.LONG,
     avg_cpu=schemas.DOUBLE,
     max_mem=schemas.DOUBLE,
-    week=schemas.DAY,
+    day=schemas.DAY,
 )
 
 
 def load_window_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Average CPU and peak memory per cluster and window."""
-    return PartitionedTable(spark, path, LOAD_WINDOWS, "week")
+    return PartitionedTable(spark, path, LOAD_WINDOWS, "day")
 
 
 def start_cluster_load(
     timeline: DataFrame,
     table: PartitionedTable,
     options: StreamOptions,
-    length: str = "15 minutes",
-    slide: str = "5 minutes",
+    window_minutes: int = 15,
+    slide_minutes: int = 5,
 ) -> StreamingQuery:
-    """Keep sliding windows current. Late samples revise theirs, and repeated ones count once."""
-    windows = (
-        node_samples(timeline, "mem_used_percent")
-        .groupBy(*CLUSTER_KEY, F.window("start_time", length, slide))
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg("cpu").alias("avg_cpu"),
-            F.max("mem_used_percent").alias("max_mem"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "week": utc_week("window.start")})
-        .drop("window")
+    """Keep sliding windows current. Late samples revise theirs, and repeated ones count once.
+
+    A window belongs to the day on which it starts, so a sample just after midnight is in two days.
+    """
+    second, slide = F.unix_seconds("start_time"), slide_minutes * MINUTE
+    latest = slot_number("start_time", slide) * slide
+    earliest = F.floor((second - window_minutes * MINUTE) / slide + 1) * slide
+    days = F.sequence(*[utc_date(F.timestamp_seconds(start)) for start in (earliest, latest)])
+    samples = timeline.select(
+        *SAMPLE_KEY,
+        "workspace_id",
+        total_cpu().alias("cpu"),
+        "mem_used_percent",
+        F.explode(days).alias("day"),
     )
-    return start_upserts(windows, table, [*CLUSTER_KEY, "window_start"], options)
+
+    def total(distinct: DataFrame) -> DataFrame:
+        window = F.window("start_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+        return (
+            distinct.withColumn("window_start", window["start"])
+            .filter(utc_date("window_start") == F.col("day"))
+            .groupBy("day", *CLUSTER_KEY, "window_start")
+            .agg(
+                F.count("*").alias("samples"),
+                F.avg("cpu").alias("avg_cpu"),
+                F.max("mem_used_percent").alias("max_mem"),
+            )
+        )
+
+    return start_daily_totals(samples, SAMPLE_KEY, total, table, options)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from monthlake.defaults import AS_OF
+from monthlake.defaults import AS_OF, METASTORE_ID
 from monthlake.export import ExportConfig
 from monthlake.session import settings
 from monthlake.storage.billing_lake import BillingLake
@@ -65,7 +65,8 @@ def tables(request):
 @pytest.fixture
 def config(tmp_path):
     """A run on 2025-06-15 into an empty lake."""
-    return ExportConfig(str(tmp_path / "lake"), run_time=AS_OF, retry=Retry(pause_seconds=0))
+    retry = Retry(pause_seconds=0)
+    return ExportConfig(str(tmp_path / "lake"), METASTORE_ID, run_time=AS_OF, retry=retry)
 
 
 @pytest.fixture

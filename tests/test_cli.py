@@ -23,8 +23,8 @@ def command(spark, capsys):
 
 def test_export_then_read_the_lake(spark, odd, tmp_path, command):
     when = "--as-of 2025-06-15T18:00"
-    export = f"export --source {odd} --target {tmp_path}/lake --org 7 --backfill-months 24 {when}"
-    root = json.loads(command(export))["base"]
+    account = f"--source {odd} --target {tmp_path}/lake --org 7 --metastore-id aws:home:id"
+    root = json.loads(command(f"export {account} --backfill-months 24 {when}"))["base"]
 
     assert root == f"{tmp_path}/lake/org=7/cloud=aws/source=system_tables"
     assert "2025-06 added" in command(f"sync --root {root} --target {tmp_path}/usage")
@@ -35,7 +35,7 @@ def test_export_then_read_the_lake(spark, odd, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/history/jobs").count() == 12
     command(f"drift --root {root} --source {odd} --output {tmp_path}/drift")
     assert spark.read.parquet(f"{tmp_path}/drift").isEmpty()
-    assert command(f"repair --source {odd} --target {tmp_path}/lake --org 7") == ""
+    assert command(f"repair {account} --retained-from 2020-01") == ""
     assert "|SUCCESS|11 " in command(f"inspect last-run --root {root}")
     assert command(f"inspect months --root {root}").count("|billing_usage") == 10
     assert "|workspaces      |4 " in command(f"inspect tables --root {root}")
@@ -51,7 +51,7 @@ def test_stream_catches_up_and_ends(odd, tmp_path, command, name, table):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd}/{table}.parquet", tmp_path / "inbox")
     folders = f"--inbox {tmp_path}/inbox --target {tmp_path}/target --progress {tmp_path}/progress"
-    command(f"stream {name} {folders} --source {odd}")
+    command(f"stream {name} {folders} --source {odd} --metastore-id aws:home:id")
     assert list((tmp_path / "target").rglob("*.parquet"))
 
 
@@ -62,8 +62,10 @@ def test_query_takes_its_own_parameters(spark, odd, tmp_path, command):
         command(f"query top_cost_resources --source {odd} --set days=2")
 
 
-def test_failed_export_has_a_nonzero_status(spark, tmp_path):
-    assert main(["export", "--source", f"{tmp_path}/nothing", "--target", f"{tmp_path}/lake"]) == 1
+def test_failed_export_has_a_nonzero_status(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("monthlake.storage.retry.time.sleep", lambda _: None)
+    folders = f"--source {tmp_path}/nothing --target {tmp_path}/lake"
+    assert main(f"export {folders} --metastore-id aws:home:id".split()) == 1
 
 
 @pytest.mark.parametrize("reader", ["reconcile --root", "query net_daily_usage --source"])
@@ -73,7 +75,7 @@ def test_mistyped_root_is_not_taken_for_an_empty_lake(spark, tmp_path, caplog, r
 
 
 def test_wrong_parameters_are_named_before_anything_is_written(tmp_path):
-    with pytest.raises(SystemExit, match="cloud must be one of"):
+    with pytest.raises(SystemExit, match="metastore_id must be .* cloud must be one of"):
         main(f"export --source {tmp_path} --target {tmp_path}/lake --cloud moon".split())
     assert not list(tmp_path.iterdir())
 

@@ -1,6 +1,7 @@
 """Billing exports over lakes that earlier runs have left, whole or half-finished."""
 
 import json
+import shutil
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -10,18 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from monthlake.export import WHOLE_HISTORY, export_billing
+from monthlake.export import WHOLE_HISTORY, export_billing, export_live_billing, export_snapshot
 from monthlake.export.billing import publish_months, write_months
 from monthlake.export.queries import billing_month_manifests
+from monthlake.lake.reading import settled_result
 from monthlake.session import settings
 from monthlake.sources import read_table
 from monthlake.sql_files import load_sql
-from monthlake.storage.billing_lake import (
-    GATHERED_ROWS_SETTING,
-    BillingLake,
-    IncompleteLake,
-    arranged_by_month,
-)
+from monthlake.storage import billing_lake
+from monthlake.storage.billing_lake import BillingLake, IncompleteLake, arranged_by_month
+from monthlake.storage.folders import Folder
 from tests.comparison import assert_matches_sql
 from tests.faults import crash_at
 from tests.rows import arrow_table, at, lose_files, stored_files, usage_frame, usage_row, values
@@ -219,10 +218,69 @@ def test_large_month_is_written_by_several_tasks(spark, config, lake):
     assert manifest.contents.row_count == lake.read().count() == 40_000
 
 
-@pytest.mark.parametrize(("row_limit", "files"), [("1000", 1), ("999", 4)])
-def test_rows_are_gathered_only_up_to_the_limit(spark, config, lake, row_limit, files):
-    usage = spark.range(1000, numPartitions=4).withColumn("usage_date", F.lit(JUNE))
-    with settings(spark, {GATHERED_ROWS_SETTING: row_limit}):
-        (manifest,) = export_billing(usage, config).published
-    assert len(manifest.contents.paths) == files
-    assert values(lake.read(), "id") == list(range(1000))
+def test_small_month_gets_one_file_from_many_splits_also_beside_a_large_one(spark, config):
+    usage = spark.range(1_100_000, numPartitions=16).withColumn(
+        "usage_date", F.when(F.col("id") % 1000 == 0, F.lit(MAY)).otherwise(F.lit(JUNE))
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}):
+        small, large = (each.contents for each in export_billing(usage, config).published)
+    assert (len(small.paths), small.row_count, large.row_count) == (1, 1100, 1_098_900)
+    assert 1 < len(large.paths) < 16
+
+
+def test_daily_run_lists_files_only_in_the_months_that_are_due(spark, config, filled, monkeypatch):
+    listed, data_files = set(), Folder.data_files
+
+    def noting(folder, *arguments):
+        listed.add(folder.path.rpartition("/")[2])
+        return data_files(folder, *arguments)
+
+    monkeypatch.setattr(Folder, "data_files", noting)
+    export_billing(usage_frame(spark, *HISTORY), config)
+    assert listed == {"month=05", "month=06"}
+
+
+def test_source_whose_files_are_replaced_is_opened_again(spark, config, lake, tmp_path):
+    source, deliveries = str(tmp_path / "usage"), [HISTORY]
+    usage_frame(spark, HISTORY[2]).write.parquet(source)
+
+    def open_just_before_a_delivery():
+        opened = spark.read.parquet(source)
+        if deliveries:
+            usage_frame(spark, *deliveries.pop()).write.parquet(source, mode="overwrite")
+        return opened
+
+    export_live_billing(spark, lambda _: open_just_before_a_delivery(), config)
+    assert values(lake.read()) == ["jun", "may"]
+    deliveries.append(HISTORY[:3])
+    assert export_snapshot(open_just_before_a_delivery, "copy", config) == 3
+
+
+def test_report_that_overlaps_an_export_starts_over(spark, config, filled):
+    exports = [usage_frame(spark, *HISTORY, usage_row("new", "2025-06-14"))]
+
+    def plan_just_before_an_export():
+        planned = read_table(spark, config.root, "billing_usage")
+        if exports:
+            export_billing(exports.pop(), config)
+        return planned
+
+    report = settled_result(plan_just_before_an_export, config.retry)
+    assert values(report) == ["jan", "jun", "mar", "may", "new"]
+
+
+def test_month_lost_in_a_swap_is_refused_until_the_next_run(spark, config, lake, filled):
+    with crash_at(billing_lake, "replace_partitions"):
+        export_billing(usage_frame(spark, *HISTORY), config)
+    shutil.rmtree(lake.month_folder(MAY).path)
+
+    with pytest.raises(IncompleteLake, match="month=05"):
+        read_table(spark, config.root, "billing_usage")
+    assert months_of(export_billing(usage_frame(spark, HISTORY[3]), config).retracted) == [MAY]
+    assert values(read_table(spark, config.root, "billing_usage")) == ["jan", "jun", "mar"]
+
+
+def test_correction_does_not_replace_a_month_that_has_expired(spark, config, lake, filled):
+    usage = usage_frame(spark, *HISTORY[2:], usage_row("fix", "2025-01-02", "2025-06-14"))
+    export_billing(usage, replace(config, retained_from=MAY, backfill_months=12))
+    assert values(lake.read()) == ["jan", "jun", "mar", "may"]

@@ -17,6 +17,8 @@ from monthlake.session import small_table
         {"target": "relative/folder"},
         {"target": "ftp://host/folder"},
         {"target": "s3://"},
+        {"metastore_id": ""},
+        {"retained_from": date(2025, 1, 2)},
         {"org": "  "},
         {"org": "1/../2"},
         {"cloud": "basement"},
@@ -30,17 +32,17 @@ from monthlake.session import small_table
 )
 def test_wrong_parameter_is_rejected_by_name(wrong):
     with pytest.raises(ValueError, match=f"^{next(iter(wrong))} must"):
-        ExportConfig(**{"target": "s3://bucket", **wrong})
+        ExportConfig(**{"target": "s3://bucket", "metastore_id": "aws:home:id", **wrong})
 
 
 def test_parameters_are_tidied_before_they_name_folders():
-    config = ExportConfig(" s3://bucket/ ", org=" 7 ", cloud=" Azure ")
+    config = ExportConfig(" s3://bucket/ ", "azure:home:id", org=" 7 ", cloud=" Azure ")
     assert config.root == "s3://bucket/org=7/cloud=azure/source=system_tables"
 
 
 def test_lookbacks_count_from_the_utc_day():
     evening_before = datetime(2025, 6, 14, 20, tzinfo=timezone(timedelta(hours=-7)))
-    config = ExportConfig("/lake", run_time=evening_before)
+    config = ExportConfig("/lake", "aws:home:id", run_time=evening_before)
     assert (config.metric_cutoff, config.correction_cutoff) == (date(2025, 5, 16), date(2025, 6, 8))
 
 

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -13,10 +13,10 @@ from monthlake.export import export_snapshot
 from monthlake.export.snapshot import recent_rows
 from monthlake.plans import DAILY_PLAN, ExportFailed, run_export
 from monthlake.plans.daily import plan_for
+from monthlake.plans.queries import export_run_daily
 from monthlake.plans.summary import SUMMARY_SCHEMA, read_marker
-from monthlake.session import settings
 from monthlake.sources import open_source, read_table
-from monthlake.storage.billing_lake import GATHERED_ROWS_SETTING, BillingLake
+from monthlake.storage.billing_lake import BillingLake
 from monthlake.storage.layout import table_path
 from monthlake.storage.retry import Retry
 from tests.faults import dying_once
@@ -130,13 +130,11 @@ def test_unlistable_billing_folder_stops_no_other_table(spark, config, odd, monk
     assert [outcome.status for outcome in raised.value.summary.outcomes] == ["failed", "ok"]
 
 
-@pytest.mark.parametrize("gathered_rows", ["0", "1000"])
-def test_tasks_that_die_halfway_double_nothing(spark, config, lake, gathered_rows):
+def test_tasks_that_die_halfway_double_nothing(spark, config, lake):
     rows = dying_once(spark, 1000).withColumn("usage_date", F.lit(date(2025, 6, 1)))
     once = replace(config, retry=Retry(attempts=1))
 
-    with settings(spark, {GATHERED_ROWS_SETTING: gathered_rows}):
-        summary = run_export(spark, lambda _: rows, once, plan_for("billing_usage", "jobs"))
+    summary = run_export(spark, lambda _: rows, once, plan_for("billing_usage", "jobs"))
 
     for outcome in summary.outcomes:
         stored = open_source(spark, config.root)(outcome.table.name)
@@ -153,6 +151,22 @@ def test_marker_that_cannot_be_written_only_warns(spark, config, odd, monkeypatc
     assert "read-only" in caplog.text
 
 
+def test_real_run_goes_by_the_clock_and_needs_the_accounts_metastore(spark, empty, odd, tmp_path):
+    with pytest.raises(ValueError, match="metastore_id"):
+        export_run_daily(spark, empty, str(tmp_path), cloud="azure")
+    assert not stored_files(tmp_path)
+    read_table(spark, odd, "jobs").limit(2).createOrReplaceTempView("scheduled")
+    started = datetime.now(timezone.utc).replace(microsecond=0)
+
+    outcomes = export_run_daily(
+        spark, empty, str(tmp_path), metastore_id="aws:home:id", catalog_names={"jobs": "scheduled"}
+    )
+
+    (marker,) = tmp_path.glob("*/*/*/_SUCCESS")
+    assert datetime.fromisoformat(marker.read_text().split("\n")[0]) >= started
+    assert values(outcomes.filter("row_count > 0"), "table_name") == ["jobs"]
+
+
 def test_tables_can_come_from_the_catalog(spark, config, odd):
     jobs, pipelines = read_table(spark, odd, "jobs"), read_table(spark, odd, "pipelines").limit(3)
     jobs.createOrReplaceGlobalTempView("jobs")

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from monthlake.defaults import AS_OF
+from monthlake.defaults import AS_OF, METASTORE_ID
 from monthlake.export import WHOLE_HISTORY, ExportConfig, export_billing
 from monthlake.export.queries import exported_months
 from monthlake.lake import contents, queries
@@ -44,7 +44,7 @@ def root(spark, tmp_path_factory):
         ],
         warehouse_events=[{"event_time": at(time)} for time in times],
     )
-    config = ExportConfig(str(folder / "the lake"), run_time=AS_OF)
+    config = ExportConfig(str(folder / "the lake"), METASTORE_ID, run_time=AS_OF)
     run_export(spark, open_source(spark, source), config)
     return config.root
 

@@ -1,22 +1,23 @@
 """Reconciling, repairing and compacting a billing lake."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from monthlake.export import WHOLE_HISTORY, export_billing
+from monthlake.lake.appending import append_batch
 from monthlake.lake.compaction import compact
 from monthlake.lake.reconcile import drifted_months, missing_records, reconcile_months
 from monthlake.lake.repair import repair_drift
 from monthlake.storage.billing_lake import BillingLake, IncompleteLake
 from monthlake.storage.manifest import MonthContents
-from monthlake.streaming.billing import append_batch
 from tests.faults import crash_at
 from tests.rows import lose_files, stored_files, usage_frame, usage_row, values
 
-JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 1) for month in range(1, 5))
+JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2025, month, 1) for month in range(1, 6))
 
 
 def test_reconciling_names_each_kind_of_damage(spark, config, lake):
@@ -61,7 +62,7 @@ def test_repair_touches_exactly_the_months_that_differ(spark, config, lake, clos
     kept = [closed[name] for name in "1a 1b 2a 4a 4b 4b".split()]
     usage = usage_frame(spark, *kept, usage_row("2c", "2025-02-10"), usage_row("undated", None))
 
-    result = repair_drift(usage, config)
+    result = repair_drift(usage, replace(config, retained_from=JANUARY))
 
     assert [each.period for each in result.published] == ["2025-02", "2025-04"]
     assert [each.period for each in result.retracted] == ["2025-03"]
@@ -70,16 +71,37 @@ def test_repair_touches_exactly_the_months_that_differ(spark, config, lake, clos
     assert drifted_months(usage, lake).isEmpty()
 
 
-@pytest.mark.parametrize("remaining", ["2b 3a 3b 4a 4b", ""])
-def test_repair_keeps_what_the_source_has_expired(spark, config, lake, closed, remaining):
-    repair_drift(usage_frame(spark, *[closed[name] for name in remaining.split()]), config)
+@pytest.mark.parametrize(("remaining", "retained_from"), [("2b 3a 3b 4a 4b", MARCH), ("", MAY)])
+def test_repair_keeps_what_has_expired(spark, config, lake, closed, remaining, retained_from):
+    usage = usage_frame(spark, *[closed[name] for name in remaining.split()])
+    assert not repair_drift(usage, replace(config, retained_from=retained_from)).published
     assert values(lake.read()) == list(closed)
 
 
+@pytest.mark.parametrize("dies", [False, True])
+def test_late_correction_to_an_expired_month_is_added(spark, config, lake, closed, dies):
+    late = usage_row("1c", "2025-01-20", "2025-06-01")
+    usage = usage_frame(spark, closed["1b"], late, closed["4a"], closed["4b"])
+    retaining = replace(config, retained_from=APRIL)
+    if dies:
+        with crash_at(BillingLake, "publish"):
+            repair_drift(usage, retaining)
+
+    assert not repair_drift(usage, retaining).retracted
+    assert values(lake.read()) == values(lake.read_folders()) == sorted([*closed, "1c"])
+
+
+def test_daily_run_retracts_for_a_repair_that_died_before_it_could(spark, config, lake, closed):
+    usage = usage_frame(spark, *[row for name, row in closed.items() if name[0] != "2"])
+    with crash_at(BillingLake, "publish"):
+        repair_drift(usage, replace(config, retained_from=JANUARY))
+    assert [each.period for each in export_billing(usage, config).retracted] == ["2025-02"]
+
+
 def test_daily_run_finishes_a_repair_that_died(spark, config, lake, closed):
     usage = usage_frame(spark, *closed.values(), usage_row("2c", "2025-02-10"))
     with crash_at(BillingLake, "replace_months"):
-        repair_drift(usage, config)
+        repair_drift(usage, replace(config, retained_from=JANUARY))
     assert export_billing(usage, config).cutoff.start == APRIL
     assert values(lake.read()) == values(usage)
 

@@ -1,20 +1,24 @@
 """Control files, retries, work folders and partitioned tables."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake.schemas import INT, TEXT, struct
 from monthlake.session import small_table
+from monthlake.storage import partitioned
 from monthlake.storage.folders import Folder
 from monthlake.storage.manifest import Manifest
 from monthlake.storage.partitioned import PartitionedTable
 from monthlake.storage.retry import Retry
-from monthlake.storage.scratch import materialize, shared_folder
+from monthlake.storage.scratch import materialize, shared_folder, workspace
+from monthlake.storage.swaps import IncompleteTable
 from tests.faults import crash_at
-from tests.rows import lose_files, stored_files
+from tests.rows import stored_files
 
 SCHEMA = struct(key=TEXT, amount=INT, part=INT)
 ROWS = {("a", 1, 1), (None, 2, 1), ("b", 3, 2)}
@@ -87,16 +91,40 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_workspace_leaves_only_what_was_stored_outside_it(spark):
+    with workspace(spark, "steps") as store:
+        step = store(spark.range(3))
+        result = materialize(step, "result")
+    assert result.count() == 3
+    assert not list(Path(shared_folder(spark)).glob("steps-*"))
+
+
+def test_merge_writes_once_and_only_the_partitions_it_touches(spark, table, monkeypatch):
     untouched = stored_files(f"{table.folder.path}/part=2")
+    monkeypatch.delattr("monthlake.storage.partitioned.replace_partitions")
 
-    table.upsert(small_table(spark, [(None, 20, 1), ("c", 4, 3)], SCHEMA), ["key"])
+    table.merge(small_table(spark, [(None, 20, 1), ("c", 4, 3)], SCHEMA), DataFrame.union)
 
-    assert set(table.read().collect()) == {("a", 1, 1), (None, 20, 1), ("b", 3, 2), ("c", 4, 3)}
+    assert set(table.read().collect()) == ROWS | {(None, 20, 1), ("c", 4, 3)}
+    assert table.read().count() == 5
     assert stored_files(f"{table.folder.path}/part=2") == untouched
     assert not list(Path(table.folder.path).glob("_staging*"))
 
 
+def test_partition_lost_in_a_swap_is_refused_until_it_is_replaced(spark, table):
+    rows = small_table(spark, ROWS, SCHEMA)
+    with crash_at(partitioned, "replace_partitions"):
+        table.replace(rows)
+    shutil.rmtree(f"{table.folder.path}/part=1")
+    table.replace(rows.filter("part = 2"))
+
+    with pytest.raises(IncompleteTable, match="part=1"):
+        table.read()
+    assert table.read(["2"]).count() == 1
+    table.replace(rows)
+    assert set(table.read().collect()) == ROWS
+
+
 def test_rewrite_empties_a_partition_whose_rows_moved_away(table):
     table.rewrite(["2"], lambda rows: rows.withColumn("part", F.lit(3)))
     assert set(table.read().collect()) == {("a", 1, 1), (None, 2, 1), ("b", 3, 3)}
@@ -108,10 +136,17 @@ def test_rewrite_that_died_while_staging_changes_nothing(table):
     assert (table.position(), set(table.read().collect())) == ({}, ROWS)
 
 
-def test_rewrite_that_died_with_a_partition_gone_is_completed(table):
-    with crash_at(PartitionedTable, "_install"):
-        table.rewrite(["1"], lambda rows: rows.withColumn("amount", -rows.amount), {"batch": 1})
-    lose_files(f"{table.folder.path}/part=1")
+@pytest.mark.parametrize(
+    "step",
+    [(PartitionedTable, "_install", 1), (Folder, "write_json", 2), (Folder, "move_data_files", 2)],
+    ids=lambda step: step[1],
+)
+def test_rewrite_that_died_while_swapping_is_refused_and_then_completed(table, step):
+    negated = {"amount": -F.col("amount")}
+    with crash_at(*step):
+        table.rewrite(["1", "2"], lambda rows: rows.withColumns(negated), {"batch": 1})
+    with pytest.raises(IncompleteTable):
+        table.read()
 
     assert table.position() == {"batch": 1}
-    assert set(table.read().collect()) == {("a", -1, 1), (None, -2, 1), ("b", 3, 2)}
+    assert sorted(table.read().collect(), key=str) == [("a", -1, 1), ("b", -3, 2), (None, -2, 1)]

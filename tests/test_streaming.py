@@ -5,21 +5,37 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from monthlake.compute.statements import on_warehouses
+from monthlake.lake.appending import append_batch
 from monthlake.storage.billing_lake import BillingLake, IncompleteLake
 from monthlake.storage.folders import Folder
 from monthlake.streaming import billing, bursts, cost, utilization, warehouse_state
-from monthlake.streaming.runner import StreamOptions, arriving_files, redelivered_within
+from monthlake.streaming.runner import StreamOptions, arriving_files
 from tests.faults import crash_at
-from tests.rows import arrow_table, at, frame, lose_files, price_row, usage_frame, usage_row, values
+from tests.rows import (
+    arrow_table,
+    at,
+    frame,
+    lose_files,
+    price_row,
+    stored_files,
+    usage_frame,
+    usage_row,
+    values,
+)
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add a file and let a restarted stream catch up. Each batch is then replayed once."""
+    """Add a file and let a restarted stream catch up. Each batch is then replayed once.
+
+    The replay spells the progress folder differently, as another script might.
+    """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    options = StreamOptions(str(tmp_path / "progress"), state_partitions=2)
+    options = StreamOptions(str(tmp_path / "progress"))
 
     def run(table, rows, start):
         batch = len(list(inbox.iterdir()))
@@ -27,7 +43,8 @@ def deliver(spark, tmp_path):
         start(arriving_files(spark, str(inbox), table), options).awaitTermination()
         assert Path(options.progress, "commits", str(batch)).exists()
         lose_files(f"{options.progress}/commits", f"*{batch}*")
-        start(arriving_files(spark, str(inbox), table), options).awaitTermination()
+        respelled = StreamOptions(f"{options.progress}/")
+        start(arriving_files(spark, str(inbox), table), respelled).awaitTermination()
 
     return run
 
@@ -62,23 +79,23 @@ def test_billing_batches_touch_only_their_months(config, lake, deliver):
 )
 def test_billing_batch_is_added_once_wherever_it_stopped(spark, lake, step):
     rows = usage_frame(spark, usage_row("a", "2025-05-01"), usage_row("b", "2025-06-01"))
-    billing.append_batch(lake, rows, "batch-1-", 3)
+    append_batch(lake, rows, "batch-1-", 3)
     with crash_at(*step):
-        billing.append_batch(lake, rows, "batch-10-", 3)
+        append_batch(lake, rows, "batch-10-", 3)
     assert lake.read().count() == sum(m.contents.row_count for m in lake.manifests().values())
 
-    billing.append_batch(lake, rows, "batch-10-", 3)
+    append_batch(lake, rows, "batch-10-", 3)
 
     assert values(lake.read()) == values(lake.read_folders()) == ["a", "a", "b", "b"]
 
 
 def test_billing_batch_does_not_hide_the_rows_of_a_lost_manifest(spark, lake):
     rows = usage_frame(spark, usage_row("a", "2025-05-01"))
-    billing.append_batch(lake, rows, "batch-1-", 3)
+    append_batch(lake, rows, "batch-1-", 3)
     lose_files(lake.month_folder(date(2025, 5, 1)).path, "manifest.json")
 
     with pytest.raises(IncompleteLake, match="month=05"):
-        billing.append_batch(lake, rows, "batch-2-", 3)
+        append_batch(lake, rows, "batch-2-", 3)
     assert not lake.manifests()
 
 
@@ -94,41 +111,45 @@ def test_daily_cost_counts_redelivered_records_once(spark, tmp_path, deliver):
     deliver("billing_usage", [first, first, usage_row("newer", "2025-06-10")], start)
     deliver("billing_usage", [first, retraction], start)
 
-    assert sorted(table.read().drop("billing_period").collect()) == [
+    assert sorted(table.read().collect()) == [
         (date(2025, 1, 10), None, "UNKNOWN", 2, 0),
         (date(2025, 6, 10), 1, "UNKNOWN", 1, 2),
     ]
 
 
-@pytest.mark.parametrize(("delay", "records"), [("1 hour", 2), ("1 millisecond", 3)])
-def test_records_are_remembered_for_as_long_as_copies_may_come(spark, tmp_path, delay, records):
+def test_batch_touches_only_its_days_and_keeps_no_state_in_spark(spark, tmp_path):
     table = cost.daily_cost_table(spark, str(tmp_path / "table"))
     prices, inbox = frame(spark, "list_prices", []), tmp_path / "inbox"
-    options = StreamOptions(str(tmp_path / "progress"), state_partitions=2)
+    options = StreamOptions(str(tmp_path / "progress"))
     inbox.mkdir()
 
-    for number, record_id in enumerate(["first", "second", "first"]):
-        years_late = arrow_table("billing_usage", [usage_row(record_id, "2020-01-10")])
-        pq.write_table(years_late, inbox / f"{number}.parquet")
-        usage = redelivered_within(arriving_files(spark, str(inbox), "billing_usage"), delay)
-        cost.start_daily_cost(usage, prices, table, options).awaitTermination()
+    def files_of_june_after(name, *rows):
+        pq.write_table(arrow_table("billing_usage", rows), inbox / f"{name}.parquet")
+        usage = arriving_files(spark, str(inbox), "billing_usage")
+        stream = cost.start_daily_cost(usage, prices, table, options)
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+        return {path for path in stored_files(table.folder.path) if "=2025-06-01" in path}
 
-    assert values(table.read(), "records") == [records]
+    years_late = usage_row("late", "2020-01-10")
+    before = files_of_june_after("first", usage_row("june", "2025-06-01"), years_late)
+    assert files_of_june_after("copies", *[years_late] * 5000) == before
+    assert values(table.read(), "records") == [1, 1]
 
 
-def test_copies_are_thinned_before_they_reach_the_state_store(spark, tmp_path):
+def test_rows_that_were_noted_as_seen_just_before_a_crash_still_count(spark, tmp_path, monkeypatch):
     table = cost.daily_cost_table(spark, str(tmp_path / "table"))
-    prices, inbox = frame(spark, "list_prices", []), tmp_path / "inbox"
-    inbox.mkdir()
-    copies = arrow_table("billing_usage", [usage_row("again", "2025-06-01")] * 5000)
-    pq.write_table(copies, inbox / "copies.parquet")
-    usage = arriving_files(spark, str(inbox), "billing_usage")
+    usage_frame(spark, usage_row("a", "2025-06-01")).write.parquet(str(tmp_path / "inbox"))
 
-    stream = cost.start_daily_cost(usage, prices, table, StreamOptions(str(tmp_path / "progress")))
-    stream.awaitTermination()
+    def catch_up():
+        usage = arriving_files(spark, str(tmp_path / "inbox"), "billing_usage")
+        prices, options = frame(spark, "list_prices", []), StreamOptions(str(tmp_path / "progress"))
+        cost.start_daily_cost(usage, prices, table, options).awaitTermination()
 
-    states = {each.operatorName: each for each in stream.recentProgress[0].stateOperators}
-    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] == 0
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(table, "replace", None)
+        catch_up()
+    catch_up()
     assert values(table.read(), "records") == [1]
 
 
@@ -181,3 +202,21 @@ def test_late_statement_joins_two_bursts_across_a_week_boundary(spark, tmp_path,
     assert values(table.read(), "statements") == [1, 1, 1]
     deliver("query_history", [statement(0)], start)
     assert values(table.read(), "statements") == [1, 3]
+
+
+def test_late_statement_leaves_the_weeks_of_other_bursts_alone(spark, tmp_path):
+    table = bursts.burst_table(spark, str(tmp_path / "table"))
+
+    def merge(batch, warehouse, *days):
+        place = {"workspace_id": 1, "compute": {"warehouse_id": warehouse}}
+        rows = [{**place, "start_time": at("2025-04-07") + timedelta(day)} for day in days]
+        statements = on_warehouses(frame(spark, "query_history", rows))
+        bursts.merge_statements(table, statements, 600, {"batch": batch})
+        return {path for path in stored_files(table.folder.path) if "last_week" in path}
+
+    before = merge(1, "w", *range(0, 70, 7))
+    merge(2, "unrelated", 1)
+    after = merge(3, "w", 2)
+
+    assert {Path(path).parent.name for path in before ^ after} == {"last_week=2025-04-07"}
+    assert table.read().count() == 12
