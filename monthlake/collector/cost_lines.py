@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.functions.dates import billing_period
 from monthlake.functions.usage import is_correction
 from monthlake.operators.names import with_workspace_names
-from monthlake.operators.pricing import priced_records
+from monthlake.operators.pricing import MONTH_LAYOUT, by_month_and_record, priced_records
 from monthlake.schemas import COST
 
 
 def cost_lines(usage: DataFrame, prices: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each dated record at its list and effective price. Without a price its costs are null."""
-    records = priced_records(usage, prices, "workspace_id", is_correction().alias("is_correction"))
+    columns = [*MONTH_LAYOUT, "workspace_id", is_correction().alias("is_correction")]
+    records = priced_records(by_month_and_record(usage), prices, *columns)
     return with_workspace_names(records, workspaces).select(
         "record_id",
-        billing_period("usage_date").alias("billing_period"),
+        "billing_period",
         "workspace_name",
         "sku_name",
         "is_correction",

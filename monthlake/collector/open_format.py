@@ -7,12 +7,12 @@ column names and fixed values are those of the specification; ``x_`` marks a col
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.functions.dates import billing_period, day_start, month_start
+from monthlake.functions.dates import day_start, month_start
 from monthlake.functions.maps import constant_map
 from monthlake.functions.tags import tag_entries
 from monthlake.functions.usage import is_correction, product, resource_id, resource_type
 from monthlake.operators.names import with_resource_names, with_workspace_names
-from monthlake.operators.pricing import priced_records
+from monthlake.operators.pricing import MONTH_LAYOUT, by_month_and_record, priced_records
 from monthlake.schemas import COST
 
 # The specification's service category for each billed product. All others are "Other".
@@ -42,9 +42,14 @@ def open_format_charges(
     """
     endpoint = F.col("usage_metadata.endpoint_name")
     endpoint_type = F.when(endpoint.isNotNull(), "endpoint")
+    resources = {
+        "resource_type": F.coalesce(resource_type(), endpoint_type),
+        "resource_id": F.coalesce(resource_id(), endpoint),
+    }
     records = priced_records(
-        usage,
+        by_month_and_record(with_resource_names(usage.withColumns(resources), names)),
         prices,
+        *MONTH_LAYOUT,
         "account_id",
         "workspace_id",
         "cloud",
@@ -54,11 +59,11 @@ def open_format_charges(
         "usage_unit",
         "ingestion_date",
         product().alias("product"),
-        F.coalesce(resource_type(), endpoint_type).alias("resource_type"),
-        F.coalesce(resource_id(), endpoint).alias("resource_id"),
+        *resources,
+        "resource_name",
         tag_entries().alias("tags"),
     )
-    named = with_resource_names(with_workspace_names(records, workspaces), names)
+    named = with_workspace_names(records, workspaces)
     columns = _parties(provider) | _charge() | _amounts(currency) | _resource() | _own_columns()
     return named.select(*[value.alias(name) for name, value in columns.items()])
 
@@ -134,5 +139,5 @@ def _own_columns() -> dict[str, Column]:
         "x_RecordType": F.col("record_type"),
         "x_Cloud": F.col("cloud"),
         "x_Priced": F.col("unit_price").isNotNull(),
-        "billing_period": billing_period("usage_date"),
+        "billing_period": F.col("billing_period"),
     }

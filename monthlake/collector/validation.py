@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthlake import schemas
-from monthlake.functions.dates import billing_period
 from monthlake.operators.joins import broadcast_if_small
-from monthlake.operators.pricing import with_prices
+from monthlake.operators.pricing import by_month_and_record, with_prices
 from monthlake.operators.versions import COPIES, count_copies
 from monthlake.storage.writes import rebuild_table
 
@@ -38,14 +37,11 @@ def load_records(
 ) -> DataFrame:
     """Store the checked records below ``target``, by ``outcome`` and month, and return them.
 
-    One write replaces both outcomes, so a record is never in both, even after a rerun that accepts
-    what was quarantined before.
+    Both outcomes are replaced, so a record is not left in both by a rerun that accepts what was
+    quarantined before. A load that fails leaves the earlier one as it was.
     """
-    routed = check_records(usage, workspaces, prices).withColumns(
-        {
-            "outcome": F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED),
-            "billing_period": F.coalesce(billing_period("usage_date"), F.lit("none")),
-        }
-    )
+    schemas.require_columns(usage.schema, schemas.BILLING_USAGE)
+    checked = check_records(by_month_and_record(usage), workspaces, prices).drop("bucket")
+    outcome = F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED)
     folders = ["outcome", "billing_period"]
-    return rebuild_table(routed.hint("rebalance", *folders), target, CHECKED_TABLE, folders)
+    return rebuild_table(checked.withColumn("outcome", outcome), target, CHECKED_TABLE, folders)

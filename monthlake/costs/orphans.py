@@ -8,27 +8,24 @@ from pyspark.sql import functions as F
 from monthlake.functions.amounts import total_cost
 from monthlake.functions.usage import resource_id, resource_type
 from monthlake.operators.joins import lookup
-from monthlake.operators.names import CHANGE_LOGS, resource_versions
+from monthlake.operators.names import readable_logs
 from monthlake.operators.pricing import priced_records
 from monthlake.operators.versions import greatest_version
 from monthlake.schemas import RESOURCE_KEY
 from monthlake.sources import Source
 
 
-def deletion_times(source: Source) -> DataFrame:
-    """Every logged resource, with a ``delete_time`` if its latest version records a deletion."""
-    logs = [resource_versions(source, kind, "delete_time") for kind in CHANGE_LOGS]
-    versions = reduce(DataFrame.unionByName, logs)
-    return greatest_version(versions, RESOURCE_KEY, "change_time", "delete_time")
-
-
-def orphaned_resources(usage: DataFrame, prices: DataFrame, logged: DataFrame) -> DataFrame:
+def orphaned_resources(source: Source) -> DataFrame:
     """The cost of each resource that was ``never_logged``, or that ran ``after_deletion``.
 
     Nobody owns such usage, so nobody stops it. It is picked out before copies are dropped, which
-    leaves few rows to be compared.
+    leaves few rows to be compared. Resources of a type whose log cannot be read are not judged.
     """
-    billed = usage.filter(resource_id().isNotNull()).withColumns(
+    usage, prices = source("billing_usage"), source("list_prices")
+    logs = readable_logs(source, lambda _: "delete_time")
+    versions = reduce(DataFrame.unionByName, logs.values())
+    logged = greatest_version(versions, RESOURCE_KEY, "change_time", "delete_time")
+    billed = usage.filter(resource_type().isin(*logs)).withColumns(
         {"resource_type": resource_type(), "resource_id": resource_id()}
     )
     finding = F.when(F.col("change_time").isNull(), "never_logged").when(

@@ -66,8 +66,7 @@ def cluster_owner_cost(spark: SparkSession, source: str) -> DataFrame:
 
 def orphaned_usage(spark: SparkSession, source: str) -> DataFrame:
     """Resources that are billed although they were deleted or never logged."""
-    logged = orphans.deletion_times(partial(read_table, spark, source))
-    return orphans.orphaned_resources(*read_tables(spark, source, *_BILLING), logged)
+    return orphans.orphaned_resources(partial(read_table, spark, source))
 
 
 def price_list_faults(spark: SparkSession, source: str) -> DataFrame:
@@ -133,5 +132,6 @@ def approx_active_resources(
 ) -> DataFrame:
     """Estimated distinct clusters, job runs and users per month, from stored daily sketches."""
     sketches = activity.daily_sketches(read_table(spark, source, "billing_usage"))
-    stored = store_by_month(sketches, target or work_folder(spark, "sketches"))
+    by_month = sketches.hint("rebalance", "billing_period")
+    stored = store_by_month(by_month, target or work_folder(spark, "sketches"))
     return activity.active_counts(stored.read())

@@ -1,7 +1,6 @@
 """Readable names for the ids in usage records."""
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +10,7 @@ from monthlake.operators.joins import broadcast_if_small, lookup
 from monthlake.operators.versions import greatest_version
 from monthlake.schemas import RESOURCE_KEY
 from monthlake.sources import Source
-from monthlake.storage.retry import describe_error
-from monthlake.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from monthlake.storage.scratch import materialize_if_readable
 
 # The change log of each resource type, and the column that holds the name.
 CHANGE_LOGS: Mapping[str, tuple[str, str]] = {
@@ -37,25 +33,35 @@ def resource_versions(source: Source, kind: str, *columns: Column | str) -> Data
     )
 
 
-def current_names(source: Source) -> DataFrame:
-    """The latest ``name`` of every logged resource, deleted ones included.
+def readable_logs(source: Source, column: Callable[[str], Column | str]) -> dict[str, DataFrame]:
+    """The ``resource_versions`` of each resource type, with one ``column`` chosen by the type.
 
-    Pipelines are exported on a best-effort basis, so their log is read ahead of the rest. If that
-    fails, pipelines go without names and the caller's job does not fail.
+    Pipelines are exported on a best-effort basis, and are left out if their log cannot be read.
     """
-    logs = [_named_versions(source, kind) for kind in CHANGE_LOGS if kind != "pipeline"]
-    try:
-        logs.append(materialize(_named_versions(source, "pipeline"), "pipeline-names"))
-    except Exception as error:
-        log.warning("pipelines keep their raw ids: %s", describe_error(error))
-    versions = reduce(DataFrame.unionByName, logs)
+
+    def versions(kind: str) -> DataFrame:
+        return resource_versions(source, kind, column(kind))
+
+    logs = {kind: versions(kind) for kind in CHANGE_LOGS if kind != "pipeline"}
+    pipelines = materialize_if_readable(lambda: versions("pipeline"), "pipelines")
+    return logs if pipelines is None else logs | {"pipeline": pipelines}
+
+
+def current_names(source: Source) -> DataFrame:
+    """The latest ``name`` of every resource in the ``readable_logs``, deleted ones included."""
+    logs = readable_logs(source, lambda kind: F.col(CHANGE_LOGS[kind][1]).alias("name"))
+    versions = reduce(DataFrame.unionByName, logs.values())
     return greatest_version(versions, RESOURCE_KEY, "change_time", "name").drop("change_time")
 
 
 def with_resource_names(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``resource_name``, which is the raw id where ``named`` is false."""
-    name = F.nullif(F.col("name"), F.lit(""))
-    return lookup(rows, names, RESOURCE_KEY).select(
+    """Add ``resource_name``, which is the raw id where ``named`` is false.
+
+    Rows without a resource can match nothing, and would be one hot key. They go around the join.
+    """
+    has_resource, name = F.col("resource_id").isNotNull(), F.nullif(F.col("name"), F.lit(""))
+    joined = lookup(rows.filter(has_resource), names, RESOURCE_KEY)
+    return joined.unionByName(rows.filter(~has_resource), allowMissingColumns=True).select(
         *rows.columns,
         F.coalesce(name, "resource_id").alias("resource_name"),
         name.isNotNull().alias("named"),
@@ -68,8 +74,3 @@ def with_workspace_names(rows: DataFrame, workspaces: DataFrame) -> DataFrame:
     joined = rows.join(names, "workspace_id", "left")
     name = F.coalesce("workspace_name", F.col("workspace_id").cast("string"))
     return joined.select(*rows.columns, name.alias("workspace_name"))
-
-
-def _named_versions(source: Source, kind: str) -> DataFrame:
-    _, name_column = CHANGE_LOGS[kind]
-    return resource_versions(source, kind, F.col(name_column).alias("name"))

@@ -1,11 +1,19 @@
 """Turning usage into cost. Every cost in the library comes from here."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthlake.functions.dates import billing_period
 from monthlake.operators.joins import broadcast_if_small
 from monthlake.operators.versions import once_per
 
+MONTH_LAYOUT = ("billing_period", "bucket")
+
+# A single month keeps a quarter of the tasks busy, and a year gives each task three files to write.
+_TASKS_PER_BUCKET = 4
+
 
 def price_spans(prices: DataFrame) -> DataFrame:
     """The price list cut into spans that never overlap, so that a lookup cannot multiply usage.
@@ -69,6 +77,19 @@ def dated_records(usage: DataFrame, *columns: Column | str) -> DataFrame:
     return once_per(dated, ["record_id"], "usage_date", *columns)
 
 
+def by_month_and_record(usage: DataFrame) -> DataFrame:
+    """Add the columns of ``MONTH_LAYOUT`` and partition by them, for records to be stored by month.
+
+    Copies of a record then lie together. Dropping them needs no further shuffle as long as these
+    columns are kept, and each task has rows of only a few months to write.
+    """
+    tasks = int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash("record_id"), F.lit(math.ceil(tasks / _TASKS_PER_BUCKET)))
+    period = F.coalesce(billing_period("usage_date"), F.lit("none"))
+    keyed = usage.withColumns({"billing_period": period, "bucket": bucket})
+    return keyed.repartition(*MONTH_LAYOUT)
+
+
 def priced_records(usage: DataFrame, prices: DataFrame, *columns: Column | str) -> DataFrame:
     """``dated_records`` with their SKU, start time, quantity, prices and cost."""
     records = dated_records(usage, "sku_name", "usage_start_time", "usage_quantity", *columns)

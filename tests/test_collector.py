@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from monthlake.collector import history, queries
@@ -18,7 +19,7 @@ from monthlake.collector.sync import (
     sync_months,
 )
 from monthlake.collector.validation import load_records
-from monthlake.costs.queries import monthly_cost_rollup
+from monthlake.costs.queries import approx_active_resources, monthly_cost_rollup
 from monthlake.export import WHOLE_HISTORY, export_billing
 from monthlake.plans import run_export
 from monthlake.schemas import SchemaError
@@ -132,10 +133,23 @@ def test_wrong_source_columns_are_named_before_anything_is_written(spark, odd, t
     assert not stored_files(tmp_path)
 
 
-def test_cost_lines_are_replaced_by_a_rerun(spark, odd, tmp_path):
-    first = values(queries.cost_line_export(spark, odd, str(tmp_path)))
-    assert values(queries.cost_line_export(spark, odd, str(tmp_path))) == first
-    assert (tmp_path / "billing_period=2025-06").is_dir()
+@pytest.mark.parametrize(
+    "query", [queries.cost_line_export, queries.open_cost_format_export, approx_active_resources]
+)
+def test_rerun_doubles_nothing_and_clears_a_month_that_is_gone(spark, tmp_path, query):
+    target = tmp_path / "stored"
+    query(spark, write_tables(tmp_path / "before", billing_usage=[APRIL, MAY]), str(target))
+    query(spark, write_tables(tmp_path / "after", billing_usage=[APRIL, JUNE]), str(target))
+    assert values(spark.read.parquet(str(target)), "billing_period") == ["2025-04", "2025-06"]
+
+
+def test_failed_load_leaves_the_accepted_records(spark, odd, tmp_path):
+    usage, *lookups = read_tables(spark, odd, *CHECK_INPUTS)
+    stored = load_records(usage, *lookups, str(tmp_path))
+    broken = usage.withColumn("cloud", F.raise_error("unreadable").cast("string"))
+    with pytest.raises(PySparkException, match="unreadable"):
+        load_records(broken, *lookups, str(tmp_path))
+    assert values(stored) == sorted(set(values(usage)))
 
 
 # The second case is a deliberately corrupted file, made up for the test.

@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.catalog import QUERIES
-from monthlake.collector.validation import load_records
-from monthlake.costs.allocation import chargeback
 from monthlake.export import Cutoff
 from monthlake.export.selection import rows_of_months
 from monthlake.export.snapshot import recent_rows
@@ -17,6 +15,7 @@ from monthlake.operators.pricing import with_prices
 from monthlake.session import settings
 from monthlake.sources import read_table
 from monthlake.sql_files import load_sql
+from monthlake.storage import writes
 from tests.comparison import assert_matches_sql
 from tests.rows import frame, price_row
 
@@ -78,14 +77,22 @@ def test_cost_report_reads_only_the_nested_fields_it_needs(spark, generated, pla
     assert "custom_tags" not in plan
 
 
-def test_reports_do_not_shuffle_records_that_are_already_checked(spark, odd, plan_of, tmp_path):
-    usage, prices = (read_table(spark, odd, name) for name in ("billing_usage", "list_prices"))
-    checked = load_records(usage, read_table(spark, odd, "workspaces"), prices, str(tmp_path))
+@pytest.mark.parametrize(
+    "name", ["cost_line_export", "open_cost_format_export", "usage_load_validation"]
+)
+def test_records_are_shuffled_once_to_be_stored_by_month(spark, odd, plan_of, monkeypatch, name):
+    plans, replace_partitions = [], writes.replace_partitions
 
-    report = chargeback(checked, prices)
+    def explaining(rows, *arguments):
+        plans.append(plan_of(rows))
+        replace_partitions(rows, *arguments)
 
-    assert "record_id" not in plan_of(report)
-    assert_matches_sql(report, load_sql()["team_chargeback"], odd)
+    monkeypatch.setattr(writes, "replace_partitions", explaining)
+    QUERIES[name](spark, odd)
+
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plans[0])
+    (of_records,) = [key for key in keys if re.search("record_id|billing_period", key)]
+    assert "bucket" in of_records
 
 
 def test_hot_key_of_a_lookup_is_split(spark, plan_of):
