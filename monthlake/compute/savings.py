@@ -1,8 +1,8 @@
 """Ranked advice on lowering the cost of clusters and SQL warehouses.
 
-Each rule names the share of a resource's recent cost that one change of settings would save. Only
-tables that every export must deliver are used. The shares are estimates, and the constants below
-are the assumptions they rest on.
+Each rule names the share of a resource's recent cost that one change of settings would save. The
+shares are estimates, and the constants below are the assumptions they rest on. Advice whose saving
+cannot be estimated is given all the same, with a null saving and after the rest.
 """
 
 from datetime import date
@@ -13,15 +13,9 @@ from pyspark.sql import functions as F
 
 from monthlake.compute import clusters, warehouses
 from monthlake.compute.nodes import load_samples
+from monthlake.compute.statements import on_warehouses
 from monthlake.functions.amounts import total_cost
-from monthlake.functions.dates import (
-    MICROS_PER_SECOND,
-    MINUTE,
-    date_literal,
-    micros_between,
-    midnight,
-    slot_number,
-)
+from monthlake.functions.dates import MINUTE, date_literal, midnight, slot_number
 from monthlake.functions.maps import constant_map
 from monthlake.operators.joins import lookup
 from monthlake.operators.ordered import accumulate, position
@@ -29,7 +23,7 @@ from monthlake.operators.pricing import priced_records, with_prices
 from monthlake.operators.versions import greatest_version
 from monthlake.schemas import CLUSTER_KEY, JOB_KEY, RESOURCE_KEY, WAREHOUSE_KEY
 from monthlake.sources import Source
-from monthlake.storage.scratch import materialize
+from monthlake.storage.scratch import materialize, materialize_if_readable
 
 # Node types are named family.size. Each size has half the capacity and cost of the next.
 NODE_SIZES = ["small", "medium", "large", "xlarge"]
@@ -46,7 +40,6 @@ def recommendations(source: Source, first_day: date) -> DataFrame:
     """Advice for resources that still exist, ranked by what it would have saved since a day."""
     usage = source("billing_usage").filter(F.col("usage_date") >= date_literal(first_day))
     timeline = source("node_timeline").filter(F.col("start_time") >= midnight(first_day))
-    events = source("warehouse_events").filter(F.col("event_time") >= midnight(first_day))
 
     cluster_settings = _current(
         source("clusters"),
@@ -64,16 +57,7 @@ def recommendations(source: Source, first_day: date) -> DataFrame:
         .join(_worker_load(timeline), CLUSTER_KEY, "left")
         .join(_overlong_idling(timeline), CLUSTER_KEY, "left")
     )
-    warehouse_settings = _current(
-        source("warehouses"), WAREHOUSE_KEY, "warehouse_name", "auto_stop_minutes"
-    )
-    warehouse_facts = (
-        _billed(usage, source("list_prices"), "warehouse_id")
-        .groupBy("account_id", *WAREHOUSE_KEY)
-        .agg(total_cost().alias("recent_cost"))
-        .join(warehouse_settings, WAREHOUSE_KEY)
-        .join(_warehouse_activity(events), WAREHOUSE_KEY)
-    )
+    warehouse_facts = _warehouse_facts(source, usage, first_day)
     cluster_rules = [_smaller_nodes(), _autoscaling(), _auto_termination(), _job_compute()]
     advice = _apply_rules(cluster_facts, "cluster", cluster_rules)
     return _ranked(advice.unionByName(_apply_rules(warehouse_facts, "warehouse", [_auto_stop()])))
@@ -148,22 +132,69 @@ def _overlong_idling(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _warehouse_activity(events: DataFrame) -> DataFrame:
-    up_minutes = F.sum(micros_between("up_from", "up_until")) / (MINUTE * MICROS_PER_SECOND)
-    uptime = warehouses.up_spans(events).groupBy(*WAREHOUSE_KEY).agg(up_minutes.alias("up_minutes"))
-    stops = events.filter(F.col("event_type") == warehouses.STOPPED).groupBy(*WAREHOUSE_KEY)
-    return uptime.join(stops.agg(F.count_distinct("event_time").alias("stops")), WAREHOUSE_KEY)
+def _warehouse_facts(source: Source, usage: DataFrame, first_day: date) -> DataFrame:
+    """Each warehouse's cost, up time, stops and, where its statements are known, its idling.
+
+    A warehouse that is up after its last event is taken to run for as long as it is billed.
+    """
+    costs = materialize(
+        _billed(usage, source("list_prices"), "warehouse_id", "usage_end_time")
+        .groupBy("account_id", *WAREHOUSE_KEY)
+        .agg(total_cost().alias("recent_cost"), F.max("usage_end_time").alias("billed_until")),
+        "warehouse-cost",
+    )
+    logged = source("warehouse_events").select(*WAREHOUSE_KEY, "event_type", "event_time")
+    time, is_stop = F.col("event_time"), F.col("event_type") == warehouses.STOPPED
+    stops = F.count_distinct(F.when(is_stop & (time >= midnight(first_day)), time)).alias("stops")
+    activity = logged.groupBy(*WAREHOUSE_KEY).agg(stops, F.max(time).alias("last_event"))
+    facts = costs.join(activity, WAREHOUSE_KEY, "left")
+    still_billed = facts.filter(F.col("billed_until") > F.col("last_event"))
+    events = logged.union(
+        still_billed.select(*WAREHOUSE_KEY, F.lit(warehouses.STOPPED), "billed_until")
+    )
+    awake = _awake_spans(source, logged, first_day)
+    measured = on_warehouses(awake).groupBy(*WAREHOUSE_KEY).agg(F.max("measured").alias("measured"))
+    settings = _current(source("warehouses"), WAREHOUSE_KEY, "warehouse_name", "auto_stop_minutes")
+    return (
+        facts.join(settings, WAREHOUSE_KEY)
+        .join(warehouses.idle_time(events, awake, first_day), WAREHOUSE_KEY, "left")
+        .join(measured, WAREHOUSE_KEY, "left")
+    )
+
+
+def _awake_spans(source: Source, events: DataFrame, first_day: date) -> DataFrame:
+    """When warehouses would be up under the suggested setting: after a start or a statement."""
+
+    def statements() -> DataFrame:
+        recent = source("query_history").filter(F.col("end_time") > midnight(first_day))
+        return on_warehouses(recent).select(*WAREHOUSE_KEY, "start_time", "end_time")
+
+    starts = events.filter(F.col("event_type") == "STARTING")
+    spans = starts.select(*WAREHOUSE_KEY, "event_time", "event_time", F.lit(False))
+    if (known := materialize_if_readable(statements, "statements")) is not None:
+        spans = spans.union(known.withColumn("measured", F.lit(True)))
+    grace = F.make_dt_interval(mins=F.lit(AUTO_STOP_MINUTES))
+    return spans.toDF(*WAREHOUSE_KEY, "start_time", "end_time", "measured").withColumns(
+        {"compute": F.struct("warehouse_id"), "end_time": F.col("end_time") + grace}
+    )
 
 
 def _rule(
-    action: str, current: Column, suggested: Column, share: Column, evidence: Column
+    action: str,
+    current: Column,
+    suggested: Column,
+    share: Column,
+    evidence: Column,
+    applies: Column | None = None,
 ) -> Column:
+    """Advice applies where it saves something. A share beyond the whole cost is no estimate."""
     return F.struct(
         F.lit(action).alias("action"),
         current.alias("current_setting"),
         suggested.alias("suggested_setting"),
         evidence.alias("evidence"),
-        share.cast("double").alias("saving_share"),
+        F.when(share <= 1, share).cast("double").alias("saving_share"),
+        (share > 0 if applies is None else applies).alias("applies"),
     )
 
 
@@ -225,17 +256,29 @@ def _job_compute() -> Column:
 
 
 def _auto_stop() -> Column:
-    """An earlier stop for a warehouse, which idles for its whole setting before each stop."""
-    setting, stops, up_minutes = F.col("auto_stop_minutes"), F.col("stops"), F.col("up_minutes")
-    # At most half of a session is taken to be waiting, also where the warehouse is stopped by hand.
-    waiting = F.least(F.nullifzero(setting), up_minutes / stops / 2)
-    return _rule(
-        "shorter_auto_stop",
-        _minutes(setting),
-        _minutes(F.lit(AUTO_STOP_MINUTES)),
-        F.when(setting.isNotNull(), stops * (waiting - AUTO_STOP_MINUTES) / up_minutes),
-        F.format_string("%d stops in %.0f minutes of up time", stops, up_minutes),
+    """An earlier stop for a warehouse.
+
+    Its idling is measured between its statements. If none are known, it has idled for its whole
+    setting before each stop, which says nothing about one that never stops by itself.
+    """
+    setting, stops, up = F.col("auto_stop_minutes"), F.col("stops"), F.col("up_seconds")
+    measured = F.col("idle_seconds") / F.when(F.col("measured"), up)
+    inferred = F.nullifzero(stops) * (F.nullifzero(setting) - AUTO_STOP_MINUTES) * MINUTE / up
+    share = F.coalesce(measured, inferred)
+    evidence = (
+        F.when(
+            measured.isNotNull(),
+            F.format_string("idle beyond that for %.0f%% of its up time", measured * 100),
+        )
+        .when(
+            up.isNotNull(),
+            F.format_string("%d stops in %.0f minutes of up time", stops, up / MINUTE),
+        )
+        .otherwise("billed without any recorded up time")
     )
+    applies = ~setting.between(1, AUTO_STOP_MINUTES) & (share.isNull() | (share > 0))
+    suggested = _minutes(F.lit(AUTO_STOP_MINUTES))
+    return _rule("shorter_auto_stop", _minutes(setting), suggested, share, evidence, applies)
 
 
 def _apply_rules(facts: DataFrame, kind: str, rules: list[Column]) -> DataFrame:
@@ -248,7 +291,7 @@ def _apply_rules(facts: DataFrame, kind: str, rules: list[Column]) -> DataFrame:
         "recent_cost",
         F.inline(F.array(*rules)),
     )
-    return advice.filter((F.col("saving_share") > 0) & (F.col("saving_share") < 1))
+    return advice.filter("applies").drop("applies")
 
 
 def _ranked(advice: DataFrame) -> DataFrame:

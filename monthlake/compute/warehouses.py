@@ -67,16 +67,19 @@ def idle_time(events: DataFrame, history: DataFrame, first_day: date) -> DataFra
     Events and the starts and ends of statements form one timeline. Nothing changes between two of
     its instants, so overlaps never have to be matched with each other.
     """
+    # Earlier events shrink to one instant, where the last wins; of equal times, a stop.
+    just_before = F.timestamp_micros(F.unix_micros(midnight(first_day)) - 1)
+    stops = (F.col("event_type") == STOPPED).cast("long")
     states = events.filter(F.col("event_time").isNotNull()).select(
         *WAREHOUSE_KEY,
-        F.col("event_time").alias("instant"),
-        (F.col("event_type") != STOPPED).alias("up"),
+        F.greatest("event_time", just_before).alias("instant"),
+        (2 * F.unix_micros("event_time") + stops).alias("precedence"),
     )
     recent = running_changes(history.filter(F.col("end_time") > midnight(first_day)))
     instants = (
         states.unionByName(recent, allowMissingColumns=True)
         .groupBy(*WAREHOUSE_KEY, "instant")
-        .agg(F.bool_and("up").alias("up"), sum_or_zero("change").alias("change"))
+        .agg((F.max("precedence") % 2 == 0).alias("up"), sum_or_zero("change").alias("change"))
     )
     is_event = F.col("up").isNotNull()
     timeline = accumulate(

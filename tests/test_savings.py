@@ -75,9 +75,48 @@ def test_each_rule_finds_its_case_and_leaves_sound_resources_alone(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("has_history", [True, False])
+def test_warehouse_that_never_stops_gets_advice(spark, tmp_path, has_history):
+    window, names = at("2025-05-16"), ["measured", "unqueried", "by_hand", "prompt"]
+
+    def minute(number):
+        return window + timedelta(minutes=number)
+
+    def of(name, **columns):
+        return {"workspace_id": 1, "warehouse_id": name, **columns}
+
+    source = write_tables(
+        tmp_path,
+        list_prices=[price_row("PLUS_JOBS_COMPUTE", "1")],
+        billing_usage=[charge(name, "warehouse", usage_end_time=minute(1000)) for name in names],
+        warehouses=[
+            of(name, auto_stop_minutes=setting, change_time=START)
+            for name, setting in zip(names, [0, 0, 5000, 5])
+        ],
+        warehouse_events=[
+            *[of(name, event_type="RUNNING", event_time=minute(-9000)) for name in names],
+            of("by_hand", event_type="STOPPED", event_time=minute(30)),
+        ],
+        query_history=[
+            of("measured", compute=of("measured"), start_time=minute(100), end_time=minute(290))
+        ],
+    )
+    if not has_history:
+        (tmp_path / "query_history.parquet").unlink()
+
+    advice = savings_recommendations(spark, source).collect()
+
+    assert {row.resource_id: row.estimated_saving for row in advice} == {
+        "measured": pytest.approx(80) if has_history else None,
+        "unqueried": None,
+        "by_hand": None,
+    }
+
+
 def test_advice_is_ranked_and_never_saves_more_than_was_spent(spark, tables):
     advice = savings_recommendations(spark, tables).toPandas().sort_values("saving_rank")
     assert advice.saving_rank.tolist() == list(range(1, len(advice) + 1))
-    assert advice.estimated_saving.is_monotonic_decreasing
-    for _, resource in advice.groupby(["workspace_id", "resource_type", "resource_id"]):
-        assert 0 < resource.estimated_saving.sum() < resource.recent_cost.iloc[0]
+    assert advice.estimated_saving.fillna(0).is_monotonic_decreasing
+    estimated = advice.dropna(subset="estimated_saving")
+    for _, resource in estimated.groupby(["workspace_id", "resource_type", "resource_id"]):
+        assert 0 < resource.estimated_saving.sum() <= float(resource.recent_cost.iloc[0])
