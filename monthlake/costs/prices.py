@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthlake.functions.amounts import cost_difference, total_cost, total_quantity
@@ -11,6 +11,7 @@ from monthlake.functions.dates import HOUR, billing_period, midnight, month_star
 from monthlake.functions.usage import product
 from monthlake.operators.pricing import dated_records, priced_records, with_price_spans
 from monthlake.schemas import COST
+from monthlake.storage.scratch import materialize
 
 
 def usage_without_clear_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
@@ -37,38 +38,49 @@ def usage_without_clear_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def price_and_volume_effects(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Split each SKU's change in cost from one month to the next into its two causes.
+    """Split each SKU's change in cost from one month to the next into its three causes.
 
-    ``volume_effect`` is the change in quantity at the earlier month's average price, and
-    ``price_effect`` is the rest. Without an earlier quantity, all of the change is volume.
+    A SKU has a row for every month from its first to the last of the data, so its changes add up to
+    its latest cost. ``volume_effect`` is the change in quantity, priced or not, at the SKU's last
+    average price. ``unpriced_effect`` is what gaps in the price list took off or gave back at that
+    price, and ``price_effect`` is the rest. A SKU's first price also serves as its last.
     """
-    months = (
+    totals = (
         priced_records(usage, prices)
-        .filter(F.col("cost").isNotNull())
         .groupBy("sku_name", month_start("usage_date").alias("month"))
-        .agg(total_quantity().alias("net_quantity"), total_cost().alias("cost"))
-    )
-    month_number = F.year("month") * 12 + F.month("month")
-    month_before = Window.partitionBy("sku_name").orderBy(month_number).rangeBetween(-1, -1)
-    compared = months.withColumns(
-        {
-            "earlier_quantity": F.max("net_quantity").over(month_before),
-            "earlier_cost": F.zeroifnull(F.max("cost").over(month_before)),
-        }
+        .agg(
+            total_quantity().alias("net_quantity"),
+            total_quantity(F.when(F.isnull("cost"), F.col("usage_quantity"))).alias("unpriced"),
+            total_cost().alias("cost"),
+        )
     )
-    change = cost_difference(F.col("cost"), F.col("earlier_cost"))
-    more = (F.col("net_quantity") - F.col("earlier_quantity")).cast("double")
-    earlier_price = F.try_divide(F.col("earlier_cost").cast("double"), "earlier_quantity")
-    volume_effect = F.coalesce(more * earlier_price, change.cast("double"))
-    return compared.select(
+    used = materialize(totals, "sku-months")
+    last_month = F.lit(used.agg(F.max("month")).first()[0]).cast("date")
+    every_month = F.sequence(F.min("month"), last_month, F.expr("INTERVAL 1 MONTH"))
+    calendar = used.groupBy("sku_name").agg(F.explode(every_month).alias("month"))
+    months = calendar.join(used, ["sku_name", "month"], "left").fillna(0)
+
+    in_order = Window.partitionBy("sku_name").orderBy("month")
+    priced = (F.col("net_quantity") - F.col("unpriced")).cast("double")
+    price = F.try_divide(F.col("cost").cast("double"), priced)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_price = F.coalesce(F.last(price, ignorenulls=True).over(earlier), price, F.lit(0.0))
+
+    def worth_of_change(quantity: str) -> Column:
+        return (F.col(quantity) - F.lag(quantity, 1, 0).over(in_order)).cast("double") * last_price
+
+    effects = months.select(
         billing_period("month").alias("billing_period"),
         "sku_name",
         "net_quantity",
+        F.col("unpriced").alias("unpriced_quantity"),
         "cost",
-        change.alias("cost_change"),
-        volume_effect.alias("volume_effect"),
-        F.round(change - volume_effect, COST.scale).alias("price_effect"),
+        cost_difference(F.col("cost"), F.lag("cost", 1, 0).over(in_order)).alias("cost_change"),
+        worth_of_change("net_quantity").alias("volume_effect"),
+        (0 - worth_of_change("unpriced")).alias("unpriced_effect"),
     )
+    rest = F.col("cost_change") - F.col("volume_effect") - F.col("unpriced_effect")
+    return effects.withColumn("price_effect", F.round(rest, COST.scale))
 
 
 def best_commitments(
