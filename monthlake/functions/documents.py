@@ -4,10 +4,13 @@
 document from a damaged one. Variants keep each value's JSON type.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# No text can foresee the mark, so none can end the array early and pass for whole.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column) -> Column:
@@ -25,7 +28,7 @@ def field(document: Column, path: str, kind: str = "variant") -> Column:
 
 
 def is_whole(document: Column) -> Column:
-    """Whether the text was exactly one well-formed JSON value."""
+    """Whether the text was exactly one well-formed JSON value, in which no object repeats a key."""
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
 
 

@@ -118,16 +118,17 @@ def month_gaps(listing: DataFrame, run_day: date) -> DataFrame:
     """Stretches of months without a manifest between two that have one, up to the current month.
 
     A daily run starts from the newest month and never looks further back, so only an export with
-    the given ``backfill_months`` closes such a gap.
+    the given ``backfill_months`` closes such a gap. The later month may be a future-dated one.
     """
     current = date_literal(month_of(run_day))
     published = located_entries(listing.filter(F.col("path").endswith(f"/{MANIFEST_FILE}"))).select(
         "root", F.when(F.col("in_month") == MANIFEST_FILE, F.col("month")).alias("month")
     )
     in_order = Window.partitionBy("root").orderBy("month")
-    steps = published.distinct().withColumn("next_month", F.lead("month").over(in_order))
+    until = F.lead(F.least("month", F.add_months(current, 1))).over(in_order)
+    steps = published.distinct().withColumn("next_month", until)
     missing = F.months_between("next_month", "month").cast("int") - 1
-    return steps.filter((missing > 0) & (F.col("next_month") <= current)).select(
+    return steps.filter(missing > 0).select(
         "root",
         billing_period(F.add_months("month", 1)).alias("first_missing"),
         billing_period(F.add_months("next_month", -1)).alias("last_missing"),

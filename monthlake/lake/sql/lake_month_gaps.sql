@@ -1,9 +1,9 @@
 WITH published AS (
     SELECT root, (billing_period || '-01')::DATE AS month
     FROM {{lake_month_inventory}}
-    WHERE has_manifest AND billing_period <= '2025-06'
+    WHERE has_manifest
 ), steps AS (
-    SELECT a.root, a.month, min(b.month) AS next_month
+    SELECT a.root, a.month, least(min(b.month), DATE '2025-07-01') AS next_month
     FROM published a JOIN published b ON b.root = a.root AND b.month > a.month
     GROUP BY ALL
 )
