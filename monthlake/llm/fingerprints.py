@@ -22,7 +22,7 @@ from monthlake.storage.scratch import materialize
 # Terms in at most one document of 7 and at least one of 1,100.
 IDF_BAND = (2.0, 7.0)
 # The share of the lexicon in each subset. Large ones tell texts apart, small ones bear more edits.
-SUBSET_SHARES = tuple(0.5**halvings for halvings in range(1, 9) for _ in range(4))
+SUBSET_SHARES = 4 * (2 / 3,) + 2 * (1 / 3, 1 / 8) + 8 * (1 / 32, 1 / 64, 1 / 128, 1 / 256, 1 / 512)
 
 _SEPARATOR = "-"
 _LOTS = 1 << 20
