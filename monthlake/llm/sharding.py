@@ -1,8 +1,8 @@
 """Cutting a table into key ranges of equal bytes, by histogram sort.
 
-Spark's own range partitioning balances a sample of rows. Here every round counts the exact bytes
+Spark's own range partitioning balances a sample of rows. Here every pass counts the exact bytes
 between a set of probe keys, and adds probes only inside the ranges that are still too coarse. The
-rounds read nothing but keys and sizes. The rows themselves are exchanged once, at the end.
+passes read nothing but keys and sizes. The rows themselves are exchanged once, at the end.
 
 See Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993).
 """

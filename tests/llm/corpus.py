@@ -1,9 +1,11 @@
 """Small corpora of made-up words, and the awkward rows that every operator has to take."""
 
+import os
 import random
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,10 @@ from monthlake.session import small_table
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "row id variant digest key number node count tokens order rest guess a.b".split()
 
+needs_vocabularies = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabulary files"
+)
+
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
     """Words that no other seed has in the same order."""

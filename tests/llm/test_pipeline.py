@@ -10,11 +10,14 @@ from tests.llm.corpus import (
     assert_extra_columns_survive,
     documents,
     edited,
+    needs_vocabularies,
     odd_rows,
     prose,
     table,
 )
 
+pytestmark = needs_vocabularies
+
 COLUMNS = "lang string, source string"
 CLEAN, JUNK, COPY, NEAR_COPY, QUOTING = range(200), range(200, 240), 300, 301, 302
 ODD_BUT_SOUND = (9003, 9004, 9005, None)

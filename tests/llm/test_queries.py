@@ -11,7 +11,7 @@ from monthlake.llm import queries
 from monthlake.llm.tokens import tokenizer_file
 from monthlake.sql_files import load_sql
 from tests.comparison import assert_matches_sql, data_folder
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import needs_vocabularies, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,7 @@ def test_sources_come_near_their_targets(spark, generated, docs):
         assert all(row.taken <= 2 * row.size for row in own)
 
 
+@needs_vocabularies
 def test_pieces_have_the_checksums_of_their_ids_and_leave_little_padding(spark, generated, docs):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
     texts = [row["text"] for row in docs.values()]
