@@ -36,6 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
     A document of which this leaves nothing goes. One that was null or empty to begin with stays.
     """
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    # The wrapped row travels without its own copy of the text.
     cut = remove_repeats(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     left = cut.filter((F.col("n_removed") == 0) | (F.col("text") != ""))
     counted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
