@@ -1,6 +1,7 @@
 """What identifies a document, and how its columns are kept apart from an operator's own."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ def unwrap(wrapped: DataFrame, *kept: str, **results: Column) -> DataFrame:
     return wrapped.select(*named(**given | results))
 
 
+def constant_lists(values: Sequence[Sequence[int]]) -> Column:
+    """A constant array of arrays, sent to the JVM as one text instead of value by value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<array<long>>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if a lambda in the body refers to it."""
     return F.transform(F.array(value), body)[0]

@@ -15,14 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthlake.llm.documents import bind, whole_text
-from monthlake.operators.joins import broadcast_if_small
+from monthlake.llm.documents import bind, constant_lists, unwrap, whole_text, wrap
+from monthlake.operators.joins import lookup
 from monthlake.storage.scratch import materialize
 
 # Terms in at most one document of 7 and at least one of 1,100.
 IDF_BAND = (2.0, 7.0)
 # The share of the lexicon in each subset. Large ones tell texts apart, small ones bear more edits.
 SUBSET_SHARES = 4 * (2 / 3,) + 2 * (1 / 3, 1 / 8) + 8 * (1 / 32, 1 / 64, 1 / 128, 1 / 256, 1 / 512)
+MAX_BROADCAST_TERMS = 200_000
 
 _SEPARATOR = "-"
 _LOTS = 1 << 20
@@ -44,37 +45,22 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 def fingerprint_documents(
     docs: DataFrame,
     lexicon: DataFrame,
-    key: Sequence[str] = ("doc_id",),
     subset_shares: Sequence[float] = SUBSET_SHARES,
     min_terms: int = 5,
 ) -> DataFrame:
-    """The ``key``, the number of lexicon terms ``n_terms`` and the ``fingerprint`` of each text.
+    """Add the number of lexicon terms ``n_terms`` and the ``fingerprint`` of each row's text.
 
     A fingerprint is the signatures in hex with dashes between; that of a subset without any of the
     text's terms is blank. Equal texts have equal fingerprints. Fewer than ``min_terms`` terms say
     too little, so such a text, like an empty or null one, has a hash of itself as its only
-    signature. There is one row per distinct key and text; nulls in the key are values.
+    signature.
     """
-    terms = docs.select(
-        F.struct(*key).alias("key"),
-        F.xxhash64(whole_text()).alias("variant"),
-        F.posexplode_outer(_terms()).alias("place", "term"),
-    )
-    in_lexicon = F.col("idf").isNotNull()
-    # A text's first term stays in any case, so that a text without lexicon terms keeps a row.
-    gathered = (
-        terms.join(broadcast_if_small(lexicon), "term", "left")
-        .filter(in_lexicon | (F.zeroifnull("place") == 0))
-        .groupBy("variant", "key")
-        .agg(F.sort_array(F.collect_set(F.when(in_lexicon, F.col("term")))).alias("terms"))
-    )
-    signatures = [_signature(subset, share) for subset, share in enumerate([1, *subset_shares])]
+    lots = F.lit([math.ceil(share * _LOTS) for share in (1, *subset_shares)])
     fingerprint = F.when(F.size("terms") < min_terms, F.hex("variant")).otherwise(
-        F.concat_ws(_SEPARATOR, *signatures)
-    )
-    return gathered.select(
-        "key.*", F.size("terms").alias("n_terms"), F.lower(fingerprint).alias("fingerprint")
+        F.concat_ws(_SEPARATOR, F.transform(lots, _signature))
     )
+    rows = _keep_lexicon_terms(wrap(docs, variant=F.xxhash64(whole_text()), all=_terms()), lexicon)
+    return unwrap(rows, n_terms=F.size("terms"), fingerprint=F.lower(fingerprint))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -95,12 +81,30 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _signature(subset: int, share: float) -> Column:
-    """The hash of those sorted terms that a hash of their own puts into the subset."""
-    drawn = math.ceil(share * _LOTS)
-    members = F.filter(
-        "terms", lambda term: F.xxhash64(term, F.lit(subset)).bitwiseAND(_LOTS - 1) < drawn
-    )
+def _keep_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``terms``: those of ``all`` that are in the lexicon, sorted.
+
+    A lexicon of the usual size is sent to every task as a hash table, and nothing is shuffled. A
+    larger one is joined term by term, to the same result.
+    """
+    known = lexicon.select("term").dropna()
+    listed = known.limit(MAX_BROADCAST_TERMS + 1).toArrow()["term"].to_pylist()
+    if len(listed) > MAX_BROADCAST_TERMS:
+        held = rows.select("variant", F.explode("all").alias("term")).join(known, "term")
+        found = held.groupBy("variant").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        return lookup(rows, found, ["variant"]).withColumn("terms", F.coalesce("terms", F.array()))
+
+    buckets = [[] for _ in range(len(listed) // 2 + 1)]
+    for term in listed:
+        buckets[term % len(buckets)].append(term)
+    table = constant_lists(buckets)
+    kept = F.filter("all", lambda term: F.array_contains(table[F.pmod(term, len(buckets))], term))
+    return rows.withColumn("terms", F.sort_array(kept))
+
+
+def _signature(lots: Column, subset: Column) -> Column:
+    """The hash of those sorted terms that draw one of the subset's lots, by a hash of their own."""
+    members = F.filter("terms", lambda term: F.xxhash64(term, subset).bitwiseAND(_LOTS - 1) < lots)
     return bind(
         members, lambda terms: F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise("")
     )

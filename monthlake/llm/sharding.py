@@ -7,7 +7,6 @@ passes read nothing but keys and sizes. The rows themselves are exchanged once,
 See Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993).
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -16,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthlake.llm.documents import unwrap, wrap
+from monthlake.llm.documents import constant_lists, unwrap, wrap
 from monthlake.storage.scratch import materialize
 
 Probe = tuple[int, ...]
@@ -72,7 +71,7 @@ def shard_by_bytes(
         places[span.number] = (shard, filled[shard])
         filled[shard] += span.rows
 
-    place = _literal(places)[F.col("range")]
+    place = constant_lists(places)[F.col("range")]
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("key"))
     ranged = stored.withColumn("range", _probes_passed(probes))
     return unwrap(ranged, shard=place[0].cast("int"), slot=place[1] + in_range - 1)
@@ -126,15 +125,10 @@ def _histogram(stored: DataFrame, key_parts: int, probes: list[Probe]) -> list[_
 def _probes_passed(probes: list[Probe]) -> Column:
     """How many probes are at most the row's key, by binary search."""
     steps = [F.lit(1 << bit) for bit in reversed(range(len(probes).bit_length() or 1))]
-    ascending = _literal(probes)
+    ascending = constant_lists(probes)
 
     def advance(passed: Column, step: Column) -> Column:
         reached = F.get(ascending, passed + step - 1) <= F.col("key")
         return F.when(reached, passed + step).otherwise(passed)
 
     return F.aggregate(F.array(*steps), F.lit(0), advance)
-
-
-def _literal(values: Sequence[Sequence[int]]) -> Column:
-    """A constant array of arrays, sent to the JVM as one text instead of value by value."""
-    return F.from_json(F.lit(json.dumps(values)), "array<array<long>>")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import assert_extra_columns_survive, documents, odd_rows
 
 BAND = (1.0, 3.0)
 VOCABULARY = [f"term{number}" for number in range(600)]
@@ -35,7 +35,7 @@ def expected_lexicon():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return documents(spark, [(*row, row[1]) for row in ROWS], "given string")
+    return documents(spark, ROWS)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def lexicon(docs):
 
 @pytest.fixture(scope="module")
 def prints(docs, lexicon):
-    return fingerprint_documents(docs, lexicon, ["doc_id", "given"]).collect()
+    return fingerprint_documents(docs, lexicon).collect()
 
 
 def test_lexicon_is_the_band_of_inverse_frequencies(lexicon):
@@ -57,15 +57,22 @@ def test_fingerprints_are_equal_exactly_if_the_lexicon_terms_are(prints):
     band = expected_lexicon().keys()
 
     def essence(row):
-        kept = terms(row.given) & band
+        kept = terms(row.text) & band
         assert row.n_terms == len(kept)
-        return kept if len(kept) >= 5 else row.given or ""
+        return kept if len(kept) >= 5 else row.text or ""
 
-    assert len(prints) == len(set(ROWS))
+    assert_extra_columns_survive(prints)
+    assert len(prints) == len(ROWS)
     for (one, a), (other, b) in combinations([(row, essence(row)) for row in prints], 2):
         assert (one.fingerprint == other.fingerprint) == (a == b)
 
 
+def test_lexicon_too_large_to_broadcast_gives_the_same_result(docs, lexicon, prints, monkeypatch):
+    monkeypatch.setattr("monthlake.llm.fingerprints.MAX_BROADCAST_TERMS", 10)
+    joined = fingerprint_documents(docs, lexicon).collect()
+    assert sorted(joined, key=str) == sorted(prints, key=str)
+
+
 def test_subsets_survive_an_edit_that_changes_the_first_signature(spark, prints):
     by_id = {row.doc_id: F.lit(row.fingerprint) for row in prints}
     pairs = [(0, 100), (1, 101), (1, 2), (9000, 9001), (9000, 9004), (9000, 1)]
