@@ -61,6 +61,7 @@ _SNAPSHOT_VIEWS = {
 }
 
 _RUN_PARAMETERS = {"as_of"} | {field.name for field in fields(ExportConfig)} - {"run_time", "retry"}
+_NO_REGIONS = {"metastore_id": "", "region_map": "{}"}
 
 _LOCATIONS = {
     "source": "the system tables: a folder of extracts, catalog:NAMESPACE or an export's root",
@@ -181,7 +182,10 @@ def _query(options: Namespace) -> None:
     own = {name: json.loads(value) for name, value in options.set}
     if unknown := own.keys() - accepted:
         raise SystemExit(f"monthlake: {options.name} has no parameter {', '.join(sorted(unknown))}")
-    _deliver(settled_result(partial(query, _session(), **_given(options, accepted) | own)), options)
+    # A report that is not told the account's regions shows none, rather than the sample's.
+    unnamed = {} if signature.varkw or "metastore_id" not in accepted else _NO_REGIONS
+    arguments = unnamed | _given(options, accepted) | own
+    _deliver(settled_result(partial(query, _session(), **arguments)), options)
 
 
 def _list(_: Namespace) -> None:

@@ -65,10 +65,14 @@ def open_cost_format_export(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    metastore_id: str = METASTORE_ID,
+    metastore_id: str | None = None,
     region_map: str = "{}",
 ) -> DataFrame:
-    """Store usage as FOCUS charges by month, and return them. Exported usage keeps its regions."""
+    """Store usage as FOCUS charges by month, and return them. Exported usage keeps its regions.
+
+    Other usage that is stored in a ``target`` without a ``metastore_id`` has no default region.
+    """
+    metastore_id = metastore_id or ("" if target else METASTORE_ID)
     table = partial(read_table, spark, source)
     workspaces = table("workspaces")
     usage = Regions.parse(metastore_id, region_map).fill_in(table("billing_usage"), workspaces)

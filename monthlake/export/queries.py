@@ -101,11 +101,11 @@ def billing_month_manifests(spark: SparkSession, source: str, **run: Any) -> Dat
     return months.withColumnRenamed("data_rows", "rows_in_files")
 
 
-def exported_months(spark: SparkSession, source: str, **run: Any) -> DataFrame:
-    """Run the daily billing export, and inventory the month folders that the store then lists."""
-    config = config_for(spark, **run)
-    _exported_billing(spark, source, config)
-    months = month_inventory(read_table(spark, config.root, "lake_listing"))
+def exported_months(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Dry run: the month folders that a daily billing export would leave in an empty lake."""
+    trial = config_for(spark, as_of=as_of)
+    _exported_billing(spark, source, trial)
+    months = month_inventory(read_table(spark, trial.root, "lake_listing"))
     return months.select("billing_period", "data_files", "data_bytes", "has_manifest")
 
 

@@ -147,8 +147,9 @@ def test_audits_find_the_damage_of_a_real_lake_and_name_the_cure(spark, config,
     assert queries.lake_file_audit(spark, config.root).isEmpty()
 
 
-def test_exported_months_are_those_on_disk(spark, tables, tmp_path):
-    months = exported_months(spark, tables, str(tmp_path))
+def test_exported_months_are_those_on_disk(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("monthlake.export.config.work_folder", lambda *_: str(tmp_path))
+    months = exported_months(spark, tables)
     on_disk = [
         (f"{file.parts[-3][-4:]}-{file.parts[-2][-2:]}", 1, file.stat().st_size, True)
         for file in tmp_path.rglob("part-*.parquet")
