@@ -1,18 +1,19 @@
 """Exact removal of repeated substrings, with sparse suffix arrays that are spread over tasks.
 
 One suffix array of a corpus would be several times its size. Equal strings have equal anchors
-(see ``fragments``), so it is enough to sort the suffixes at anchors, and each anchor's on their own:
+(see ``fragments``), so only the suffixes at anchors need sorting, and each anchor's on their own:
 
 1. Count the anchors of all texts. Only their hashes are shuffled.
 2. Cut out the fragments whose anchor occurs again, and bring each anchor's together.
 3. Sort their suffixes, and read the repeats off the suffix arrays.
 
-The fragments of a very common anchor are dealt into parts of bounded size. Each part settles its
-own repeats, and the windows that are left, one of a kind per part, are then compared directly.
+The fragments of a very common anchor are dealt into parts of bounded size, and each part settles
+its own repeats. What is left goes through the same steps with much longer anchors, which few
+different windows share. The windows that are left even then are compared directly.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from monthlake.storage.scratch import Store, materialize, workspace
 
 Batches = Iterator[pa.RecordBatch]
 
+_PLACE = (*IDENTITY, "start")
 # A row without a piece is a span that is known to repeat.
-_SPANS = pa.schema(dict.fromkeys([*IDENTITY, "start", "end"], pa.int64()) | {"piece": pa.binary()})
+_SPANS = pa.schema(dict.fromkeys([*_PLACE, "end"], pa.int64()) | {"piece": pa.binary()})
 _FRAGMENTS = pa.schema([*_SPANS, ("group", "int64"), ("lead", "int64"), ("is_part", "bool")])
 _NEIGHBOURHOOD_BYTES = 2 << 20
 
@@ -50,7 +52,7 @@ def remove_repeats(
     A null text counts as empty and stays null, and a null id comes last. Rows equal in id and text
     are one document and get one result; other rows with one id are ordered by a hash of the text.
     """
-    spans = _find_spans(docs, Fragmenter(length, min(anchor_length, length)), max_group)
+    spans = _find_spans(docs, length, min(anchor_length, length), max_group)
     rows = wrap(docs, **identity()).join(spans, list(IDENTITY), "left")
     content = whole_text("row.text").cast("binary")
     to_cut = F.when(F.isnotnull("starts"), content)
@@ -67,31 +69,40 @@ def remove_repeats(
     )
 
 
-def _find_spans(docs: DataFrame, fragmenter: Fragmenter, max_group: int) -> DataFrame:
+def _find_spans(docs: DataFrame, length: int, anchor_length: int, max_group: int) -> DataFrame:
     """The ``starts`` and ``ends`` of what is to go, for each document that has a repeat."""
-    texts = docs.select(*named(**identity(), text=whole_text().cast("binary")))
-    texts = texts.withColumn("holder", F.xxhash64(*IDENTITY))
+    whole = named(**identity(), start=F.lit(0).cast("long"), piece=whole_text().cast("binary"))
+    pieces, settled = docs.select(*whole), []
     with workspace(docs.sparkSession, "repeats") as store:
-        compared = store(
-            texts.join(_recurring_anchors(texts, fragmenter, max_group, store), "holder")
-            .select(*IDENTITY, "text", "recurring.anchor", "recurring.parts")
-            .mapInArrow(partial(_cut_fragments, fragmenter), from_arrow_schema(_FRAGMENTS))
-            .repartition("group")
-            .sortWithinPartitions("group")
-            .mapInArrow(partial(_compare_fragments, fragmenter.length), from_arrow_schema(_SPANS))
-        )
-        across_parts = _later_windows(compared.filter(F.isnotnull("piece")), fragmenter.length)
-        found = compared.filter(F.isnull("piece")).drop("piece").unionByName(across_parts)
+        for width in (anchor_length, (anchor_length + 3 * length) // 4):
+            compared = _compare(pieces, Fragmenter(length, width), max_group, store)
+            settled.append(compared.filter(F.isnull("piece")).drop("piece"))
+            if (pieces := compared.filter(F.isnotnull("piece"))).isEmpty():
+                break
+        found = reduce(DataFrame.unionByName, settled, _later_windows(pieces, length))
         listed = found.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "end")).alias("all"))
         merged = each_row(_merge, "starts array<long>, ends array<long>", "all.start", "all.end")
         spans = listed.withColumn("merged", merged).select(*IDENTITY, "merged.*")
         return materialize(spans, "repeated-spans")
 
 
+def _compare(pieces: DataFrame, fragmenter: Fragmenter, max_group: int, store: Store) -> DataFrame:
+    """The spans that are found to repeat in some pieces of text, and the pieces that are left."""
+    pieces = pieces.withColumn("holder", F.xxhash64(*_PLACE))
+    return store(
+        pieces.join(_recurring_anchors(pieces, fragmenter, max_group, store), "holder")
+        .select(*_PLACE, "piece", "recurring.anchor", "recurring.parts")
+        .mapInArrow(partial(_cut_fragments, fragmenter), from_arrow_schema(_FRAGMENTS))
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(partial(_compare_fragments, fragmenter.length), from_arrow_schema(_SPANS))
+    )
+
+
 def _recurring_anchors(
-    texts: DataFrame, fragmenter: Fragmenter, max_group: int, keep: Store
+    pieces: DataFrame, fragmenter: Fragmenter, max_group: int, keep: Store
 ) -> DataFrame:
-    """Per text, its anchors that the corpus has more than once, and into how many parts they go."""
+    """Per piece, its anchors that occur more than once in all, and into how many parts they go."""
 
     def count_anchors(batches: Batches) -> Batches:
         for rows in portions(batches):
@@ -100,9 +111,9 @@ def _recurring_anchors(
             anchors, uses = map(np.concatenate, zip(*found))
             yield pa.record_batch({"holder": holders, "anchor": anchors, "uses": uses})
 
-    with workspace(texts.sparkSession, "anchors") as store:
+    with workspace(pieces.sparkSession, "anchors") as store:
         schema = "holder long, anchor long, uses long"
-        anchors = store(texts.select("holder", "text").mapInArrow(count_anchors, schema))
+        anchors = store(pieces.select("holder", "piece").mapInArrow(count_anchors, schema))
         counts = anchors.groupBy("anchor").agg(F.sum("uses").alias("count"))
         recurring = join_counts(anchors.drop("uses"), store(counts.filter("count > 1")), "anchor")
         entry = F.struct("anchor", F.ceil(F.col("count") / max_group).alias("parts"))
@@ -114,25 +125,26 @@ def _cut_fragments(fragmenter: Fragmenter, batches: Batches) -> Batches:
     """The fragments with a recurring anchor. Those seen in a nearby, earlier text are not sent."""
     for rows in portions(batches, _NEIGHBOURHOOD_BYTES):
         seen, fragments = set(), []
-        for document, (text, recurring, parts) in sorted({r[:2]: r[2:] for r in rows}.items()):
+        for place, (text, recurring, parts) in sorted({row[:3]: row[3:] for row in rows}.items()):
+            *document, offset = place
             found, recurring = fragmenter.cut(text), np.array(recurring)
             entry = np.searchsorted(recurring, found[0]) % len(recurring)
             is_wanted = recurring[entry] == found[0]
-            anchors, starts, ends, places = found[:, is_wanted]
+            anchors, (starts, ends, centres) = found[0, is_wanted], found[1:, is_wanted] + offset
             parts = np.take(parts, entry[is_wanted])
-            lots = scramble((starts ^ hash(document)).view(np.uint64)).view(np.int64)
-            columns = (starts, ends, anchors + lots % parts, places - starts, parts > 1)
+            lots = scramble((starts ^ hash(place)).view(np.uint64)).view(np.int64)
+            columns = (starts, ends, anchors + lots % parts, centres - starts, parts > 1)
 
             known = []
             for start, end, *routing in zip(*(column.tolist() for column in columns)):
-                if (piece := text[start:end]) not in seen:
+                if (piece := text[start - offset : end - offset]) not in seen:
                     seen.add(piece)
                     fragments.append((*document, start, end, piece, *routing))
                 elif known and start <= known[-1][1]:
                     known[-1][1] = end
                 else:
                     known.append([start, end])
-            fragments += [(*document, *span, None, hash(document), 0, False) for span in known]
+            fragments += [(*document, *span, None, hash(place), 0, False) for span in known]
         yield arrow_rows(fragments, _FRAGMENTS)
 
 
@@ -140,7 +152,7 @@ def _compare_fragments(length: int, batches: Batches) -> Batches:
     """Per fragment the span of its repeats, and for parts of a group the piece that is left."""
     for rows in whole_groups(batches, "group"):
         yield from rows.filter(rows["piece"].is_null()).select(_SPANS.names).to_batches()
-        place = ["group", *IDENTITY, "start"]
+        place = ["group", *_PLACE]
         rows = rows.drop_null().sort_by([(name, "ascending") for name in place])
         if not rows.num_rows:
             continue
@@ -151,7 +163,8 @@ def _compare_fragments(length: int, batches: Batches) -> Batches:
 
         def report(hulls: np.ndarray, chosen: np.ndarray, content: pa.Array) -> pa.RecordBatch:
             documents = [rows[name].to_numpy()[chosen] for name in IDENTITY]
-            return pa.record_batch([*documents, *(starts + hulls)[:, chosen], content], _SPANS.names)
+            spans = (starts + hulls)[:, chosen]
+            return pa.record_batch([*documents, *spans, content], _SPANS.names)
 
         chosen = np.flatnonzero(repeated[1])
         yield report(repeated, chosen, pa.nulls(len(chosen), pa.binary()))
@@ -181,7 +194,7 @@ def _later_windows(pieces: DataFrame, length: int) -> DataFrame:
         (F.col("start") + F.col("offset")).alias("start"),
         F.substring("piece", F.col("offset") + 1, length).alias("content"),
     )
-    place = F.rank().over(Window.partitionBy("content").orderBy(*IDENTITY, "start"))
+    place = F.rank().over(Window.partitionBy("content").orderBy(*_PLACE))
     later = windows.withColumn("place", place).filter("place > 1")
     return later.select(*IDENTITY, "start", (F.col("start") + length).alias("end"))
 
