@@ -15,34 +15,30 @@ from numpy.lib.stride_tricks import sliding_window_view
 from monthlake.llm.arrays import powers, run_starts, scramble
 from monthlake.llm.suffix_sort import sort_suffixes
 
+MAX_WINDOWS = 1 << 15
+
 _BASE = 0xD1342543DE82EF95
-_WINDOWS_PER_STEP = 1 << 15
 _OFFSET_BITS = 24
 
 
 class Fragmenter:
-    """Finds the fragments of texts, a bounded number of windows at a time."""
+    """Finds the fragments of pieces of text that have at most ``MAX_WINDOWS`` windows."""
 
     def __init__(self, length: int, anchor_length: int):
         if not 0 < anchor_length <= length < 1 << (_OFFSET_BITS - 1):
             raise ValueError("an anchor must have at least one byte and fit into a window")
         self.length, self.anchor_length = length, anchor_length
 
-    def cut(self, text: bytes) -> np.ndarray:
-        """Four rows, with each fragment's anchor hash, start, end and anchor position."""
-        data, steps = np.frombuffer(text, np.uint8), [np.empty((4, 0), np.int64)]
-        for start in range(0, len(text) - self.length + 1, _WINDOWS_PER_STEP):
-            steps.append(self._cut(data[start : start + _WINDOWS_PER_STEP + self.length - 1]))
-            steps[-1][1:] += start
-        return np.concatenate(steps, axis=1)
-
     @cached_property
     def _powers(self) -> list[np.ndarray]:
-        bases = (_BASE, pow(_BASE, -1, 2**64))
-        return [powers(base, _WINDOWS_PER_STEP + self.length) for base in bases]
+        return [powers(base, MAX_WINDOWS + self.length) for base in (_BASE, pow(_BASE, -1, 2**64))]
 
-    def _cut(self, data: np.ndarray) -> np.ndarray:
-        (rising, falling), width = self._powers, self.anchor_length
+    def cut(self, piece: bytes) -> np.ndarray:
+        """Four rows, with each fragment's anchor hash, start, end and anchor position."""
+        if len(piece) < self.length:
+            return np.empty((4, 0), np.int64)
+        data, width = np.frombuffer(piece, np.uint8), self.anchor_length
+        rising, falling = self._powers
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * rising[: len(data)], out=sums[1:])
         places = np.arange(len(data) - width + 1, dtype=np.uint64)

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from monthlake.llm.arrays import merge_spans, outside, run_starts, scramble
 from monthlake.llm.batches import arrow_rows, each_row, portions, whole_groups
 from monthlake.llm.documents import IDENTITY, identity, named, unwrap, whole_text, wrap
-from monthlake.llm.fragments import Fragmenter, find_repeated_windows
+from monthlake.llm.fragments import MAX_WINDOWS, Fragmenter, find_repeated_windows
 from monthlake.llm.hot_keys import join_counts
 from monthlake.storage.scratch import Store, materialize, workspace
 
@@ -71,8 +71,7 @@ def remove_repeats(
 
 def _find_spans(docs: DataFrame, length: int, anchor_length: int, max_group: int) -> DataFrame:
     """The ``starts`` and ``ends`` of what is to go, for each document that has a repeat."""
-    whole = named(**identity(), start=F.lit(0).cast("long"), piece=whole_text().cast("binary"))
-    pieces, settled = docs.select(*whole), []
+    pieces, settled = _pieces(docs, length), []
     with workspace(docs.sparkSession, "repeats") as store:
         for width in (anchor_length, (anchor_length + 3 * length) // 4):
             compared = _compare(pieces, Fragmenter(length, width), max_group, store)
@@ -86,6 +85,15 @@ def _find_spans(docs: DataFrame, length: int, anchor_length: int, max_group: int
         return materialize(spans, "repeated-spans")
 
 
+def _pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Each window in exactly one piece of bounded size, so that a long text burdens no task."""
+    texts = docs.select(*named(**identity(), text=whole_text().cast("binary")))
+    last_start = F.greatest(F.length("text").cast("long") - length, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(MAX_WINDOWS)))
+    piece = F.substring("text", F.col("start") + 1, MAX_WINDOWS + length - 1)
+    return texts.withColumn("start", starts).select(*_PLACE, piece.alias("piece"))
+
+
 def _compare(pieces: DataFrame, fragmenter: Fragmenter, max_group: int, store: Store) -> DataFrame:
     """The spans that are found to repeat in some pieces of text, and the pieces that are left."""
     pieces = pieces.withColumn("holder", F.xxhash64(*_PLACE))
