@@ -25,13 +25,15 @@ def arrow_rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def each_portion(compute: Callable[[list], list], result: str, *columns: Column | str) -> Column:
+def each_portion(
+    compute: Callable[[list], list], result: str, *columns: Column | str, size: int = _PORTION_BYTES
+) -> Column:
     """An Arrow function that turns each portion of rows into as many values of type ``result``."""
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def evaluate(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in portions(map(pa.RecordBatch.from_struct_array, arrays)):
+        for rows in portions(map(pa.RecordBatch.from_struct_array, arrays), size):
             yield pa.array(compute(rows), arrow_type)
 
     # Spark would otherwise copy the call into every filter on its result.

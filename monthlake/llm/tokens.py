@@ -4,10 +4,12 @@ Ids are held as binary values of little-endian unsigned 32-bit numbers, as train
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,10 +22,14 @@ from monthlake.storage.scratch import materialize
 ID_BYTES = 4
 
 _ID_TYPE = "<u4"
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 1_000_000
+# Scripts without spaces make long words that never recur.
+_CACHED_WORD_LENGTH = 40
 _WORDS_PER_CALL = 128
-_WORD_BREAK = b"\x01"
-_SPACING_PROBE = b"One two\nthree  4,5\tsix's.\r\n"
+_WORD_BREAK = "\x01"
+_CLOSING_MARKS = ".,;:!?"
+_PROBE = "One, TWO:\nthree?  4,5\tsix's; Café.\r\n"
+_PORTION_BYTES = 6 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,40 +40,52 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer that encodes each distinct word once, if white space means nothing to it.
 
-    The ids of a bounded number of words are remembered in ``known``.
+    If it also ignores capitals and parts letters from punctuation, ``Word,`` is put together from
+    ``word`` and ``,``. Both are found out by trial. ``known`` remembers a bounded number of words.
     """
 
     def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
         self._tokenizer = tokenizer
         self._known = known
         self._break = self._encode(_WORD_BREAK)
-        word_by_word = b"".join(map(self._encode, _SPACING_PROBE.split()))
-        self._ignores_spacing = self._encode(_SPACING_PROBE) == word_by_word
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, without special tokens around them."""
-        if not self._ignores_spacing:
+        whole, words = self._encode(_PROBE), _PROBE.split()
+        parts = " ".join(_parted(pa.array(words)).to_pylist()).split()
+        self._by_word = whole == b"".join(map(self._encode, words))
+        self._by_stem = whole == b"".join(map(self._encode, parts))
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, without special tokens around them."""
+        if not self._by_word:
             return [self._encode(text) for text in texts]
+        return _word_by_word(pa.array(texts, pa.string()), self._of_words).to_pylist()
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        return _word_by_word(_parted(words), self._recall) if self._by_stem else self._recall(words)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        known, worded = self._known, [text.split() for text in texts]
-        unknown = list(set().union(*worded).difference(known))
+        words = distinct.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, words))
+        unknown = [at for at, found in enumerate(ids) if found is None]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            words = unknown[start : start + _WORDS_PER_CALL]
-            known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(known.__getitem__, words)) for words in worded]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+            places = unknown[start : start + _WORDS_PER_CALL]
+            for at, word, encoded in zip(places, words[places], self._encode_all(words[places])):
+                ids[at] = encoded
+                if len(word) <= _CACHED_WORD_LENGTH:
+                    self._known[word] = encoded
+        return pa.array(ids, pa.binary())
+
+    def _encode_all(self, words: Sequence[str]) -> list[bytes]:
         """A call costs more than a word, so words are sent together with a mark between them."""
         if self._break:
-            parts = self._encode((b" %b " % _WORD_BREAK).join(words)).split(self._break)
+            parts = self._encode(f" {_WORD_BREAK} ".join(words)).split(self._break)
             if len(parts) == len(words):
                 return parts
         return [self._encode(word) for word in words]
 
-    def _encode(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        (encoding,) = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, _ID_TYPE).tobytes()
 
 
@@ -142,6 +160,23 @@ def concatenated(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part))
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of texts, from those of their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.values.dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def _parted(words: pa.Array) -> pa.Array:
+    """Words of letters and at most a closing mark, in lower case and with the mark set apart."""
+    parted = pc.ascii_lower(words)
+    for mark in _CLOSING_MARKS:
+        parted = pc.replace_substring(parted, mark, f" {mark}")
+    is_plain = pc.match_substring_regex(words, rf"^\pL+[{_CLOSING_MARKS}]?$")
+    return pc.if_else(is_plain, parted, words)
+
+
 def _id_count(ids: Column | str) -> Column:
     return (F.length(ids) / ID_BYTES).cast("long")
 
@@ -158,7 +193,8 @@ def _encoded(spark: SparkSession, tokenizer: str, end_id: int, max_tokens: int)
     def pieces(rows: list[tuple[bytes]]) -> list[list[bytes]]:
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ended = (ids + end for ids in Encoder(*shared.value).encode([text for (text,) in rows]))
+        texts = [text.decode(errors="replace") for (text,) in rows]
+        ended = (ids + end for ids in Encoder(*shared.value).encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
 
-    return each_portion(pieces, "array<binary>", whole_text().cast("binary"))
+    return each_portion(pieces, "array<binary>", whole_text().cast("binary"), size=_PORTION_BYTES)

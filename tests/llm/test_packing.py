@@ -13,10 +13,20 @@ from tokenizers import Tokenizer
 from monthlake.llm.packing import Limits, assemble_sequences, dot_product_fit, pack_examples
 from monthlake.llm.queries import VOCABULARY
 from monthlake.llm.tokens import Encoder, conversation_pieces, document_pieces, tokenizer_file
-from tests.llm.corpus import assert_extra_columns_survive, documents, odd_rows, prose, table
+from tests.llm.corpus import (
+    assert_extra_columns_survive,
+    documents,
+    needs_vocabularies,
+    odd_rows,
+    prose,
+    table,
+)
+
+pytestmark = needs_vocabularies
 
 END, PAD = 2, 7
-AWKWARD = ["<|endoftext|>", "\x01", "é", " ́", "ΟΔΟΣ", " ", "\x1c", "it's", " ", "\n"]
+AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "Word", ".", "!?"]
+AWKWARD += ["\x01", "é", " ́", "ΟΔΟΣ", " ", "\x1c", "it's", " ", "\n"]
 
 
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_50k.json"])
@@ -39,7 +49,7 @@ def numbers(ids):
 def test_remembered_words_give_the_tokenizers_own_ids(any_tokenizer, text):
     expected = any_tokenizer.encode(text, add_special_tokens=False).ids
     encoder = Encoder(any_tokenizer, {})
-    assert [numbers(encoder.encode([text.encode()])[0]) for _ in range(2)] == [expected] * 2
+    assert [numbers(encoder.encode([text])[0]) for _ in range(2)] == [expected] * 2
 
 
 @settings(deadline=None)
