@@ -44,7 +44,7 @@ class Encoder:
     ``word`` and ``,``. Both are found out by trial. ``known`` remembers a bounded number of words.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
         self._tokenizer = tokenizer
         self._known = known
         self._break = self._encode(_WORD_BREAK)
@@ -80,7 +80,7 @@ class Encoder:
         """A call costs more than a word, so words are sent together with a mark between them."""
         if self._break:
             parts = self._encode(f" {_WORD_BREAK} ".join(words)).split(self._break)
-            if len(parts) == len(words):
+            if len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts):
                 return parts
         return [self._encode(word) for word in words]
 
