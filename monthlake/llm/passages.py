@@ -105,7 +105,7 @@ def _find_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     tokens = each_row(tokenize, "binary", whole_text().cast("binary"))
     with workspace(docs.sparkSession, "passages") as store:
-        texts = store(docs.select(*named(**identity(), tokens=tokens)))
+        texts = store(docs.select(*named(**identity(), tokens=tokens)).dropDuplicates([*IDENTITY]))
         candidates = _candidates(texts, search, store)
         pairs = _aligned_tokens(candidates, texts, search.width)
         verdicts = store(pairs.mapInArrow(partial(_verify, search), from_arrow_schema(_VERDICTS)))
@@ -163,17 +163,19 @@ def _intervals(search: PassageSearch, batches: Batches) -> Batches:
 
 
 def _aligned_tokens(candidates: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Each candidate with its own tokens, and as many of the opposite ones as its source has."""
+    """Each candidate with its own tokens, and as many of the opposite ones as its source has.
+
+    With the texts on the left of a join, Spark loads each once and not once per candidate.
+    """
 
     def between(start: Column, end: Column) -> Column:
         return F.substring("tokens", start * _TOKEN.itemsize + 1, (end - start) * _TOKEN.itemsize)
 
     first, end, shift = F.col("first"), F.col("last") + width, F.col("shift")
-    documents = texts.dropDuplicates(list(IDENTITY))
     theirs = between(F.greatest(first + shift, F.lit(0)), end + shift)
-    with_source = candidates.join(documents.toDF(*_SOURCE, "tokens"), list(_SOURCE))
+    with_source = texts.toDF(*_SOURCE, "tokens").join(candidates, list(_SOURCE))
     facing = with_source.withColumn("theirs", theirs).drop("tokens")
-    return facing.join(documents, list(IDENTITY)).select(
+    return texts.join(facing, list(IDENTITY)).select(
         *IDENTITY,
         "source_id",
         "contested",
