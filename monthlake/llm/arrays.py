@@ -1,5 +1,6 @@
 """Array steps that several operators run inside their tasks."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,6 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 # The multipliers of the SplitMix64 finalizer.
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -36,6 +38,12 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     return scramble(shingles)
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """The offset of each word that ``bytes.split`` finds."""
+    is_space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
+    return np.flatnonzero(is_space[:-1] & ~is_space[1:])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the columns."""
     starts = np.ones(len(columns[0]), bool)
@@ -59,6 +67,6 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return opening, np.maximum.reduceat(ends, opening)
 
 
-def outside(text: bytes, starts: list[int], ends: list[int]) -> list[bytes]:
+def outside(text: bytes, starts: Sequence[int], ends: Sequence[int]) -> list[bytes]:
     """The parts of a text before, between and after disjoint, ascending spans."""
     return [text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])]

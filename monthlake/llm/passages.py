@@ -11,7 +11,6 @@ The earliest holder of a signature may owe it to a common phrase and be no match
 fail against it are grouped once more, by all of their words, which finds the copies among them.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from monthlake.llm.arrays import merge_spans, outside, powers, shingle_hashes
+from monthlake.llm.arrays import merge_spans, outside, powers, shingle_hashes, word_starts
 from monthlake.llm.batches import arrow_rows, each_row, portions
 from monthlake.llm.compact_windows import signature_intervals, sliding_jaccard
-from monthlake.llm.documents import IDENTITY, WORD, identity, named, unwrap, whole_text, wrap
+from monthlake.llm.documents import IDENTITY, identity, named, unwrap, whole_text, wrap
 from monthlake.llm.hot_keys import join_counts
 from monthlake.storage.scratch import Store, materialize, workspace
 
@@ -235,13 +234,12 @@ def _contents(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _copies_among_failures(verdicts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
+    """Matches between equal passages. Those that start near enough to overlap become one."""
     listed = F.inline(F.arrays_zip("failed_starts", "failed_contents"))
     failed = verdicts.select(*IDENTITY, listed.alias("centre", "signature"))
-    start, source_id = F.col("centre"), F.col("source.id")
-    return _after_earliest(failed, store).select(
-        *IDENTITY,
-        *named(source_id=source_id, start=start, end=start + search.words, similarity=F.lit(1.0)),
-    )
+    run = named(start=F.min("centre"), end=F.max("centre") + search.words, similarity=F.lit(1.0))
+    nearby = named(source_id=F.col("source.id"), stretch=F.floor(F.col("centre") / search.words))
+    return _after_earliest(failed, store).groupBy(*IDENTITY, *nearby).agg(*run).drop("stretch")
 
 
 def _merge(matches: list[dict]) -> list[dict]:
@@ -253,5 +251,5 @@ def _cut_out(text: bytes | None, starts: list[int], ends: list[int]) -> bytes |
     """A run of words goes together with the white space after it."""
     if text is None:
         return None
-    offsets = [word.start() for word in re.finditer(WORD.encode(), text)] + [len(text)]
-    return b"".join(outside(text, [offsets[at] for at in starts], [offsets[at] for at in ends]))
+    offsets = np.append(word_starts(text), len(text))
+    return b"".join(outside(text, offsets[starts], offsets[ends]))
