@@ -4,15 +4,19 @@ WITH RECURSIVE worded AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, text,
-           list_distinct([array_to_string(words[i:i + 3], ' ')
-                          FOR i IN generate_series(1, least(len(words), greatest(len(words) - 3, 1)))])
-               AS shingles
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           unnest(range(len(words))) AS place
     FROM worded
-), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), runs AS (
+    SELECT doc_id,
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    FROM words
+    QUALIFY place = 0 OR place + 4 <= n_words
+), held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (SELECT DISTINCT * FROM runs)
+), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other_id
     FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -22,7 +26,8 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other_id) FROM reached r WHERE r.doc_id = sets.doc_id) AS component_id,
-       if(len(shingles) > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS copy_of
-FROM sets
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
+       if(size > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS copy_of
+FROM documents
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
+JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
