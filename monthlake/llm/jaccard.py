@@ -127,10 +127,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts, sets, members = _blocks(docs, similarity, store)
         leaders = connected_components(_search(_own_tiles(members), sets, similarity), [])
         if not (divided := members.filter("parts > 1")).isEmpty():
-            labelled = store(_labelled(divided, leaders))
-            tiles = _cross_tiles(store(_strays(labelled)), labelled, similarity)
-            if not (further := store(_search(tiles, sets, similarity))).isEmpty():
-                leaders = connected_components(further.select("a", "b").union(leaders), [])
+            leaders = _link_strays(store(_labelled(divided, leaders)), leaders, sets, similarity)
 
         grouped = _labelled(texts, leaders)
         precedence = F.struct(F.isnull("first_id"), "first_id", "digest")
@@ -146,6 +143,20 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(components, "near-duplicates")
 
 
+def _link_strays(
+    members: DataFrame, leaders: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The leaders after holding the members outside a block's largest component against all."""
+    sizes = members.groupBy("block", "label").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    with workspace(members.sparkSession, "strays") as store:
+        strays = store(lookup(members, largest, ["block", "label"], "left_anti"))
+        if strays.isEmpty():
+            return leaders
+        links = store(_search(_cross_tiles(strays, members, similarity), sets, similarity))
+        return connected_components(links.select("a", "b").union(leaders), [])
+
+
 def _blocks(
     docs: DataFrame, similarity: Similarity, store: Store
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -165,11 +176,31 @@ def _blocks(
         join_counts(held, store(counts.filter("count > 1")), "shingle")
         .withColumn("place", F.row_number().over(commonest_first))
         .filter(F.col("place") >= similarity.least_overlap(F.col("size")))
-        .select("block", "node", (F.col("size") + _TEXT_WEIGHT).alias("weight"))
-        .distinct()
+        .groupBy("block", "node", "size")
+        .agg(F.max("place").alias("reach"))
+    )
+    return texts, sets, _divide(members, similarity, store)
+
+
+def _divide(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The members that can link in their block, with its number of ``parts`` and its ``hub``.
+
+    A pair has to meet only in the block of its rarest common shingle. Its overlap is then at most
+    either member's ``reach``, the shingles from there on, and that rules out most texts that merely
+    share a template. The hub is the member with the least besides the block's common shingles.
+    """
+    numerator, denominator = similarity.fraction.as_integer_ratio()
+    size, reach = F.col("size"), F.col("reach")
+    smallest = members.groupBy("block").agg(F.min(size).alias("smallest"))
+    able = store(
+        lookup(members, smallest, ["block"])
+        .filter(reach * (numerator + denominator) >= (size + F.col("smallest")) * numerator)
+        .withColumn("weight", size + _TEXT_WEIGHT)
     )
-    blocks = members.groupBy("block").agg(*named(parts=_parts(similarity), n=F.count("*")))
-    return texts, sets, store(lookup(members, blocks.filter("n > 1").drop("n"), ["block"], "inner"))
+    hub = F.max_by("node", reach / size)
+    blocks = able.groupBy("block").agg(*named(parts=_parts(similarity), hub=hub, n=F.count("*")))
+    divided = lookup(able, blocks.filter("n > 1"), ["block"], "inner")
+    return store(divided.select("block", "node", "weight", "parts", "hub"))
 
 
 def _distinct_texts(content: DataFrame, similarity: Similarity, keep: Store) -> DataFrame:
@@ -215,19 +246,12 @@ def _labelled(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("leader", "node")).drop("leader")
 
 
-def _strays(labelled: DataFrame) -> DataFrame:
-    """The members that are not in their block's largest component."""
-    sizes = labelled.groupBy("block", "label").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
-    return lookup(labelled, largest, ["block", "label"], "left_anti")
-
-
 def _own_tiles(members: DataFrame) -> DataFrame:
-    """A tile per part of a block. Large blocks are dealt twice, so that their parts interlock."""
-    deals = F.sequence(F.lit(1), F.least("parts", F.lit(2)))
-    part = F.pmod(F.xxhash64("block", "deal", "node"), "parts")
-    tile = F.xxhash64("block", "deal", part)
-    dealt = members.withColumn("deal", F.explode(deals))
+    """A tile per part of a block. The hub is in every part, which ties its near copies together."""
+    own = F.array(F.pmod(F.xxhash64("block", "node"), "parts"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    parts = F.when(F.col("node") == F.col("hub"), every).otherwise(own)
+    dealt, tile = members.withColumn("part", F.explode(parts)), F.xxhash64("block", "part")
     return dealt.select("node", *named(tile=tile, label=F.col("node"), asks=F.lit(True)))
 
 

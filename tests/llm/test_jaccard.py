@@ -72,6 +72,20 @@ def test_groups_are_the_components_of_all_links(spark, tile_weight):
     assert 12 < len({row.component_id for row in found}) < 40
 
 
+def test_crowd_around_one_text_needs_no_search_across_parts(spark, monkeypatch):
+    monkeypatch.delattr("monthlake.llm.jaccard._cross_tiles")
+    words = prose(1, 100).split()
+    rows = [(999, " ".join(words))]
+    for number in range(300):
+        first, second = 5 + number % 40, 55 + number % 37
+        own = {first: f"first{number}", second: f"second{number}"}
+        rows.append((number, " ".join(own.get(at, word) for at, word in enumerate(words))))
+
+    found = group_near_duplicates(documents(spark, rows), Similarity(tile_weight=12_000)).collect()
+
+    assert {row.component_id for row in found} == {0}
+
+
 def test_pairs_are_all_links_between_different_texts(spark):
     rows, rule = near_copies(), Similarity(tile_weight=5000)
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(rows)}.values())
