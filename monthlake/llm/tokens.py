@@ -22,14 +22,13 @@ from monthlake.storage.scratch import materialize
 ID_BYTES = 4
 
 _ID_TYPE = "<u4"
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 650_000
 # Scripts without spaces make long words that never recur.
 _CACHED_WORD_LENGTH = 40
 _WORDS_PER_CALL = 128
 _WORD_BREAK = "\x01"
 _CLOSING_MARKS = ".,;:!?"
 _PROBE = "One, TWO:\nthree?  4,5\tsix's; Café.\r\n"
-_PORTION_BYTES = 6 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -197,4 +196,4 @@ def _encoded(spark: SparkSession, tokenizer: str, end_id: int, max_tokens: int)
         ended = (ids + end for ids in Encoder(*shared.value).encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
 
-    return each_portion(pieces, "array<binary>", whole_text().cast("binary"), size=_PORTION_BYTES)
+    return each_portion(pieces, "array<binary>", whole_text().cast("binary"))
