@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
-from monthlake.session import cached
+from monthlake.session import cached, settings
 from monthlake.storage.folders import Folder
 from monthlake.storage.partitioned import PartitionedTable
 
 _SEEN_FOLDER = "_seen"
+# A batch of few bytes can still touch hundreds of days, and each of them is a file to write.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -78,4 +80,5 @@ def start_daily_totals(
             seen.append(arrived.join(seen.read(days), [seen.partition_by, *identity], "left_anti"))
         table.replace(total(seen.read(days)).hint("rebalance", table.partition_by))
 
-    return start_batches(rows, store, options)
+    with settings(rows.sparkSession, _USE_ALL_CORES):
+        return start_batches(rows, store, options)
