@@ -1,35 +1,51 @@
-"""Strict reading of JSON documents held in a text column.
+"""Strict reading of JSON objects held in a text column.
 
-``from_json`` turns numbers into strings and half-reads broken text, so it cannot tell a sound
-document from a damaged one. Variants keep each value's JSON type.
+On its own, ``from_json`` turns numbers into strings and half-reads broken text, so it cannot tell a
+sound document from a damaged one. Here values are read as variants, which keep their JSON type, and
+every fault is recorded.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # No text can foresee the mark, so none can end the array early and pass for whole.
-_END_MARK = uuid.uuid4().hex
+_END_MARK = f"end_{uuid.uuid4().hex}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def parse_document(text: Column) -> Column:
-    """Parse text for ``field``, ``is_whole`` and the ``has_*`` checks.
+def parse_document(text: Column, keys: Sequence[str]) -> Column:
+    """Parse the given keys of an object for ``field``, ``is_whole`` and the ``has_*`` checks.
+
+    Other keys only have to be well-formed. Of a key that is repeated, the last value counts.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first element of an array, whose end mark is only reached if nothing follows.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    members = ", ".join(f"`{key}` variant" for key in (*keys, _END_MARK))
+    marked = F.concat(F.lit('{"objects":['), text, F.lit(f',{{"{_END_MARK}":1}}]}}'))
+    return F.from_json(marked, f"objects array<struct<{members}>>, fault string", _STRICT)
 
 
 def field(document: Column, path: str, kind: str = "variant") -> Column:
     """The value at a dotted path, or null if it is absent or cannot be cast to ``kind``."""
-    return F.try_variant_get(document, f"$[0].{path}", kind)
+    key, *below = path.split(".")
+    return F.try_variant_get(F.get(document["objects"], 0)[key], ".".join(["$", *below]), kind)
 
 
 def is_whole(document: Column) -> Column:
-    """Whether the text was exactly one well-formed JSON value, in which no object repeats a key."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    """Whether the text was exactly one well-formed JSON object.
+
+    An object that repeats a key inside one of the parsed values is ambiguous, and counts as damage.
+    """
+    given, last = (F.get(document["objects"], place) for place in (0, 1))
+    return document["fault"].isNull() & given.isNotNull() & last[_END_MARK].isNotNull()
 
 
 def has_string(document: Column, path: str) -> Column:

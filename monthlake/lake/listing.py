@@ -37,6 +37,7 @@ _ROOT_END = f"/{SOURCE_FOLDER}/"
 _MONTH_FOLDER = rf"^table={BILLING_TABLE}/year=[1-9][0-9]{{3}}/month=(0?[1-9]|1[0-2])/"
 _DATA_FILE = rf"^{TABLE_LEVEL}=([^/]+)/.*\.parquet$"
 _MARKER_HEAD = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\n"
+_MANIFEST_KEYS = ("assemblyId", "billing_period", "run_ts", "row_count", "date_range", "dataFiles")
 
 
 def located_entries(listing: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def parse_manifests(listing: DataFrame) -> DataFrame:
     )
     return (
         listing.filter(F.col("path").endswith(f"/{MANIFEST_FILE}"))
-        .withColumn("document", documents.parse_document(F.col("content")))
+        .withColumn("document", documents.parse_document(F.col("content"), _MANIFEST_KEYS))
         .select("path", "content", F.inline(F.array(F.when(readable, fields))))
         .fillna({"state": "corrupt"})
     )
@@ -239,7 +240,7 @@ def _parse_markers(markers: DataFrame) -> DataFrame:
     parsed = markers.select(
         "root",
         F.regexp_extract("content", _MARKER_HEAD, 1).try_cast("timestamp").alias("last_run"),
-        documents.parse_document(after_head).alias("summary"),
+        documents.parse_document(after_head, ["exported", "skipped"]).alias("summary"),
     )
     summary = F.col("summary")
     exported = documents.field(summary, "exported", "array<variant>")
