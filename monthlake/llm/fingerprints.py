@@ -88,12 +88,12 @@ def _keep_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     larger one is joined term by term, to the same result.
     """
     known = lexicon.select("term").dropna()
-    listed = known.limit(MAX_BROADCAST_TERMS + 1).toArrow()["term"].to_pylist()
-    if len(listed) > MAX_BROADCAST_TERMS:
+    if known.count() > MAX_BROADCAST_TERMS:
         held = rows.select("variant", F.explode("all").alias("term")).join(known, "term")
         found = held.groupBy("variant").agg(F.sort_array(F.collect_set("term")).alias("terms"))
         return lookup(rows, found, ["variant"]).withColumn("terms", F.coalesce("terms", F.array()))
 
+    (listed,) = known.agg(F.collect_list("term")).first()
     buckets = [[] for _ in range(len(listed) // 2 + 1)]
     for term in listed:
         buckets[term % len(buckets)].append(term)

@@ -4,14 +4,14 @@ Copies of a licence differ in case, punctuation, wrapping, copyright lines and s
 removed they are equal, so one hash join finds them all, however large the catalogue is.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from monthlake.llm.documents import IDENTITY, bind, identity, named, whole_text
 from monthlake.llm.known_licenses import TERMS, known_texts
 from monthlake.operators.joins import broadcast_if_small
-from monthlake.session import small_table
 
 # Spellings that mean the same in a licence, as parts of words, each with the one that is kept.
 EQUIVALENT_SPELLINGS = {
@@ -49,8 +49,10 @@ _IGNORED = rf"(?m)^[^\p{{L}}\p{{N}}\r\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """The built-in licences and notices, as ``scan_licenses`` takes them."""
-    schema = StructType.fromDDL("license string, terms string, text string")
-    return small_table(spark, known_texts(), schema)
+    entries = F.from_json(F.lit(json.dumps(list(known_texts()))), "array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+    entry = F.col("entry")
+    return listed.select(*named(license=entry[0], terms=entry[1], text=entry[2]))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
