@@ -1,6 +1,6 @@
 """A plain partitioned Parquet table that is kept current by rewriting only what changes."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,9 +65,10 @@ class PartitionedTable:
             self._install(progress)
         return progress.get("position", {})
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions, in few files each."""
-        arranged = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+    def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Add rows to their partitions, in few files each, which ascend by ``sort_by``."""
+        gathered = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+        arranged = gathered.sortWithinPartitions(self.partition_by, *sort_by)
         add_files(arranged, self.folder.path, [self.partition_by])
 
     def replace(

@@ -8,6 +8,7 @@ from monthlake import schemas
 from monthlake.functions.amounts import total_cost
 from monthlake.functions.usage import product
 from monthlake.operators.pricing import with_prices
+from monthlake.session import cached
 from monthlake.sources import LiveRows, current
 from monthlake.storage.partitioned import PartitionedTable
 from monthlake.streaming.runner import StreamOptions, start_daily_totals
@@ -18,12 +19,16 @@ DAILY_COST = schemas.struct(
     product=schemas.TEXT,
     records=schemas.LONG,
     cost=schemas.COST,
+    month=schemas.DAY,
 )
 
 
 def daily_cost_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Records and cost per day, workspace and product."""
-    return PartitionedTable(spark, path, DAILY_COST, "usage_date")
+    """Records and cost per day, workspace and product.
+
+    A wave of corrections touches hundreds of days, so the days of a month share their files.
+    """
+    return PartitionedTable(spark, path, DAILY_COST, "month")
 
 
 def start_daily_cost(
@@ -41,11 +46,17 @@ def start_daily_cost(
         "sku_name",
         "usage_start_time",
         "usage_quantity",
+        F.trunc("usage_date", "month").alias("month"),
     )
 
-    def total(distinct: DataFrame) -> DataFrame:
+    def store_totals(distinct: DataFrame) -> None:
         priced = with_prices(distinct, current(prices))
-        groups = priced.groupBy("usage_date", "workspace_id", "product")
-        return groups.agg(F.count("*").alias("records"), total_cost().alias("cost"))
+        groups = priced.groupBy("month", "usage_date", "workspace_id", "product")
+        with cached(groups.agg(F.count("*").alias("records"), total_cost().alias("cost"))) as days:
+            table.merge(days, _with_days_replaced)
+
+    return start_daily_totals(records, "usage_date", ["record_id"], store_totals, table, options)
+
 
-    return start_daily_totals(records, ["record_id"], total, table, options)
+def _with_days_replaced(stored: DataFrame, days: DataFrame) -> DataFrame:
+    return stored.join(days, "usage_date", "left_anti").unionByName(days)

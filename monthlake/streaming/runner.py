@@ -1,9 +1,11 @@
 """Starting a stream that can be stopped and restarted at any point."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthlake import schemas
@@ -12,7 +14,7 @@ from monthlake.storage.folders import Folder
 from monthlake.storage.partitioned import PartitionedTable
 
 _SEEN_FOLDER = "_seen"
-# A batch of few bytes can still touch hundreds of days, and each of them is a file to write.
+# A batch of few bytes can still touch many partitions, and each of them is a file to write.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
@@ -60,25 +62,35 @@ def start_batches(
 
 def start_daily_totals(
     rows: DataFrame,
+    day: str,
     identity: Sequence[str],
-    total: Callable[[DataFrame], DataFrame],
+    store_totals: Callable[[DataFrame], None],
     table: PartitionedTable,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Keep the ``total`` of a stream's distinct rows in a table that is partitioned by day.
+    """After each batch, call ``store_totals`` with all distinct rows of the days that it touched.
 
-    The rows seen so far are stored by that day, hidden inside the table's folder. A batch adds
-    those whose ``identity`` is new to their day, and only its days are totalled again. No row is
-    too late for this, the work does not grow with the history, and a replayed batch adds nothing.
+    The rows seen so far are hidden inside the table's folder, partitioned as the table is and
+    sorted by ``day``, so that a scan skips other days. A batch adds those whose ``identity`` is new
+    to their day. No row is too late for this, the work does not grow with the history, and a
+    replayed batch adds nothing.
     """
     path = (table.folder / _SEEN_FOLDER).path
 
     def store(batch: DataFrame, _name: str) -> None:
         seen = PartitionedTable(batch.sparkSession, path, batch.schema, table.partition_by)
         with cached(batch.distinct()) as arrived:
-            days = seen.partitions_of(arrived)
-            seen.append(arrived.join(seen.read(days), [seen.partition_by, *identity], "left_anti"))
-        table.replace(total(seen.read(days)).hint("rebalance", table.partition_by))
+            places = dict(arrived.select(day, seen.partition_by).distinct().collect())
+            partitions, is_touched = set(map(str, places.values())), _is_among(day, places)
+            known = seen.read(partitions).filter(is_touched)
+            seen.append(arrived.join(known, [day, *identity], "left_anti"), sort_by=[day])
+        store_totals(seen.read(partitions).filter(is_touched))
 
     with settings(rows.sparkSession, _USE_ALL_CORES):
         return start_batches(rows, store, options)
+
+
+def _is_among(column: str, days: Collection[date]) -> Column:
+    """One SQL text for all days, since ``isin`` would call into the JVM several times for each."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)

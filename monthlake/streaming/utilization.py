@@ -50,9 +50,9 @@ def start_cluster_load(
         F.explode(days).alias("day"),
     )
 
-    def total(distinct: DataFrame) -> DataFrame:
+    def store_totals(distinct: DataFrame) -> None:
         window = F.window("start_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-        return (
+        table.replace(
             distinct.withColumn("window_start", window["start"])
             .filter(utc_date("window_start") == F.col("day"))
             .groupBy("day", *CLUSTER_KEY, "window_start")
@@ -61,6 +61,7 @@ def start_cluster_load(
                 F.avg("cpu").alias("avg_cpu"),
                 F.max("mem_used_percent").alias("max_mem"),
             )
+            .hint("rebalance", "day")
         )
 
-    return start_daily_totals(samples, SAMPLE_KEY, total, table, options)
+    return start_daily_totals(samples, "day", SAMPLE_KEY, store_totals, table, options)

@@ -111,13 +111,30 @@ def test_daily_cost_counts_redelivered_records_once(spark, tmp_path, deliver):
     deliver("billing_usage", [first, first, usage_row("newer", "2025-06-10")], start)
     deliver("billing_usage", [first, retraction], start)
 
-    assert sorted(table.read().collect()) == [
+    assert sorted(table.read().drop("month").collect()) == [
         (date(2025, 1, 10), None, "UNKNOWN", 2, 0),
         (date(2025, 6, 10), 1, "UNKNOWN", 1, 2),
     ]
 
 
-def test_batch_touches_only_its_days_and_keeps_no_state_in_spark(spark, tmp_path):
+def test_batch_totals_only_its_days_and_adds_one_file_per_month(spark, tmp_path, deliver):
+    table = cost.daily_cost_table(spark, str(tmp_path / "table"))
+
+    def priced_at(price):
+        prices = frame(spark, "list_prices", [price_row("COMPUTE", price)])
+        return lambda rows, options: cost.start_daily_cost(rows, prices, table, options)
+
+    first_days = [usage_row(f"day-{day}", f"2025-06-0{day}") for day in (1, 2, 3)]
+    deliver("billing_usage", first_days, priced_at("2"))
+    deliver("billing_usage", [usage_row("undated", None)], priced_at("3"))
+    deliver("billing_usage", [usage_row("late", "2025-06-02")], priced_at("5"))
+
+    totals = table.read().orderBy("usage_date").select("records", "cost")
+    assert totals.collect() == [(1, 2), (2, 10), (1, 2)]
+    assert len(list(Path(table.folder.path, "_seen").rglob("*.parquet"))) == 2
+
+
+def test_batch_touches_only_its_months_and_keeps_no_state_in_spark(spark, tmp_path):
     table = cost.daily_cost_table(spark, str(tmp_path / "table"))
     prices, inbox = frame(spark, "list_prices", []), tmp_path / "inbox"
     options = StreamOptions(str(tmp_path / "progress"))
@@ -133,11 +150,12 @@ def test_batch_touches_only_its_days_and_keeps_no_state_in_spark(spark, tmp_path
 
     years_late = usage_row("late", "2020-01-10")
     before = files_of_june_after("first", usage_row("june", "2025-06-01"), years_late)
-    assert files_of_june_after("copies", *[years_late] * 5000) == before
+    assert before and files_of_june_after("copies", *[years_late] * 5000) == before
     assert values(table.read(), "records") == [1, 1]
 
 
-def test_rows_that_were_noted_as_seen_just_before_a_crash_still_count(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["merge", "_install"])
+def test_rows_noted_as_seen_just_before_a_crash_still_count(spark, tmp_path, monkeypatch, step):
     table = cost.daily_cost_table(spark, str(tmp_path / "table"))
     usage_frame(spark, usage_row("a", "2025-06-01")).write.parquet(str(tmp_path / "inbox"))
 
@@ -147,7 +165,7 @@ def test_rows_that_were_noted_as_seen_just_before_a_crash_still_count(spark, tmp
         cost.start_daily_cost(usage, prices, table, options).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(table, "replace", None)
+        patch.setattr(table, step, None)
         catch_up()
     catch_up()
     assert values(table.read(), "records") == [1]
