@@ -42,7 +42,8 @@ def plan_mix(
     Sources share ``volume`` times the sum of all sizes by their mean weights. No target is above
     ``max_epochs`` times its source's size; the excess goes to the others, again by weight. Each
     source is read in an order that ``seed`` and the ids fix, and starts over when it runs out.
-    Documents are taken whole, so a source misses its target by at most half of one.
+    Documents are taken whole. Once the next would overshoot, the waiting one that best fills the
+    gap is the last, so a source misses its target by at most half a document, and mostly far less.
 
     Adds ``size``, ``source_size``, ``target``, ``taken`` and ``positions``: the moment, from 0 to
     1, of each use. Null is a source like any other, and a repeated row a document of its own. Rows
@@ -60,15 +61,18 @@ def plan_mix(
     )
     stored = materialize(rows, "mix-input")
     sources = _targets(stored, schedules, volume, max_epochs)
-    queued = accumulate(
+    counted = accumulate(
         stored.drop("row"), ["origin"], ["lot", "size", "number"], through=running_total("size")
     )
+    queued = materialize(counted.drop("lot"), "mix-queue")
 
-    middle = F.col("through") - F.col("size") / 2
-    due = F.array(*[middle + epoch * F.col("source_size") for epoch in range(max_epochs)])
-    uses = F.filter(due, lambda tokens: (F.col("size") > 0) & (tokens < F.col("target")))
+    ends = F.array(*[F.col("through") + turn * F.col("source_size") for turn in range(max_epochs)])
+    fitting = F.filter(ends, lambda end: (F.col("size") > 0) & (end <= F.col("target")))
+    middles = F.transform(fitting, lambda end: end - F.col("size") / 2)
+    closing = F.when(F.col("number") == F.col("closer"), F.col("target") - F.col("gap") / 2)
+    uses = F.array_compact(F.array_append(middles, closing))
     moments = F.transform(uses, lambda tokens: _moment(tokens / F.col("target")))
-    planned = lookup(queued, sources, ["origin"]).select(
+    planned = lookup(queued, _with_closers(sources, queued), ["origin"]).select(
         "number", "source_size", "target", moments.alias("positions")
     )
     return unwrap(
@@ -111,6 +115,24 @@ def _targets(stored: DataFrame, schedules: DataFrame, volume: float, max_epochs:
     return sources.select("origin", "source_size", "weights", "demand", target.alias("target"))
 
 
+def _with_closers(sources: DataFrame, queued: DataFrame) -> DataFrame:
+    """Add the ``gap`` that a source's queue leaves to its target, and the row that best fills it.
+
+    That ``closer`` is one that the last epoch has not reached. It is null if none would get nearer.
+    """
+    size, through, gap = F.col("size"), F.col("through"), F.col("gap")
+    last_epochs = sources.select("origin", F.try_mod("target", "source_size").alias("wanted"))
+    waiting = lookup(queued, last_epochs, ["origin"]).filter(through > F.col("wanted"))
+    gaps = waiting.groupBy("origin").agg(F.max(F.col("wanted") - (through - size)).alias("gap"))
+    closers = (
+        lookup(waiting, gaps, ["origin"])
+        .filter((size > 0) & (size < 2 * gap))
+        .groupBy("origin", "gap")
+        .agg(F.min_by("number", F.struct(F.abs(size - gap), through)).alias("closer"))
+    )
+    return sources.join(closers, "origin", "left")
+
+
 def _tokens_per_weight(sources: DataFrame, volume: float) -> float:
     """Raise the level until what the full sources cannot supply has been shared out."""
     level, full_before = 0.0, -1

@@ -37,6 +37,18 @@ def test_excess_is_reshared_until_no_source_is_over_its_cap(spark):
     assert sorted(planned) == sorted(plan_mix(docs.repartition(5), F.lit(10), schedules).collect())
 
 
+@pytest.mark.parametrize(("volume", "times"), [(0.01, 0), (1.01, 1)])
+def test_short_document_fills_the_gap_before_a_long_one(spark, volume, times):
+    rows = [(2 * n + i, str(n), size) for n in range(12) for i, size in enumerate((10, 990))]
+    docs = table(spark, rows, "doc_id long, source string, words long")
+    schedules = table(spark, [(str(n), [1.0]) for n in range(12)], SCHEDULES)
+
+    planned = plan_mix(docs, F.col("words"), schedules, volume).collect()
+
+    assert {(row.size, len(row.positions)) for row in planned} == {(10, times + 1), (990, times)}
+    assert all(row.positions == sorted(row.positions) for row in planned)
+
+
 def test_every_stretch_of_training_follows_the_schedules(spark):
     docs = sources(spark, peak=800, trough=800, unlisted=10)
     schedules = table(spark, [("peak", [0.0, 1.0, None]), ("trough", [1.0, -1.0, 1.0])], SCHEDULES)
