@@ -125,12 +125,12 @@ def _with_closers(sources: DataFrame, queued: DataFrame) -> DataFrame:
     waiting = lookup(queued, last_epochs, ["origin"]).filter(through > F.col("wanted"))
     gaps = waiting.groupBy("origin").agg(F.max(F.col("wanted") - (through - size)).alias("gap"))
     closers = (
-        lookup(waiting, gaps, ["origin"])
+        lookup(waiting, materialize(gaps, "mix-gaps"), ["origin"])
         .filter((size > 0) & (size < 2 * gap))
         .groupBy("origin", "gap")
         .agg(F.min_by("number", F.struct(F.abs(size - gap), through)).alias("closer"))
     )
-    return sources.join(closers, "origin", "left")
+    return materialize(sources.join(closers, "origin", "left"), "mix-closers")
 
 
 def _tokens_per_weight(sources: DataFrame, volume: float) -> float:
