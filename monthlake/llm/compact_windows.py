@@ -68,11 +68,11 @@ def signature_intervals(
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     """For each start, the Jaccard similarity of the next ``width`` tokens of two equally long
     arrays of 32-bit tokens. Values for starts too near the end mean nothing."""
-    union = _sliding_distinct(np.column_stack([ours, theirs]).ravel(), 2 * width)[::2]
-    return (_sliding_distinct(ours, width) + _sliding_distinct(theirs, width) - union) / union
+    union = sliding_distinct(np.column_stack([ours, theirs]).ravel(), 2 * width)[::2]
+    return (sliding_distinct(ours, width) + sliding_distinct(theirs, width) - union) / union
 
 
-def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
+def sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """A passage has one distinct token less for each token whose previous use it also holds."""
     coded = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
     places = coded.astype(np.uint32).astype(np.int64)

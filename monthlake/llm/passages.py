@@ -6,26 +6,26 @@
    million documents makes a million candidates and not all their pairs.
 3. Candidates of one alignment are joined into an interval, and each of its passages is verified by
    its Jaccard similarity.
-
-The earliest holder of a signature may owe it to a common phrase and be no match. The passages that
-fail against it are grouped once more, by all of their words, which finds the copies among them.
+4. The earliest holder of a signature may owe it to a common phrase and be no match. Passages that
+   still have words to lose are compared with every place of their signature in earlier documents:
+   by a hash for equal ones, and for the rest through an index (see ``holder_search``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from monthlake.llm.arrays import merge_spans, outside, powers, shingle_hashes, word_starts
-from monthlake.llm.batches import arrow_rows, each_row, portions
+from monthlake.llm.arrays import merge_spans, outside, run_starts, shingle_hashes, word_starts
+from monthlake.llm.batches import arrow_rows, each_row, portions, whole_groups
 from monthlake.llm.compact_windows import signature_intervals, sliding_jaccard
 from monthlake.llm.documents import IDENTITY, identity, named, unwrap, whole_text, wrap
+from monthlake.llm.holder_search import HolderIndex
 from monthlake.llm.hot_keys import join_counts
 from monthlake.storage.scratch import Store, materialize, workspace
 
@@ -33,16 +33,15 @@ Batches = Iterator[pa.RecordBatch]
 
 _TOKEN = np.dtype(np.uint32)
 _INTERVALS = "signature long, id long, variant long, first long, last long, centre long"
-_MATCH = pa.struct({"start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
-_VERDICTS = pa.schema(
-    dict.fromkeys([*IDENTITY, "source_id"], pa.int64())
-    | {"matches": pa.list_(_MATCH)}
-    | dict.fromkeys(["failed_starts", "failed_contents"], pa.list_(pa.int64()))
+_MATCHES = pa.schema(
+    dict.fromkeys([*IDENTITY, "source_id", "start", "end"], pa.int64())
+    | {"similarity": pa.float64()}
 )
 _SOURCE = ("source_id", "source_variant")
 # Candidates are joined within stretches of this many tokens, which bounds the work for each.
 _STRETCH = 2048
-_CONTENT_BASE = 0xD1342543DE82EF95
+# The holders of a signature are dealt into parts of about this many. Every two parts share a tile.
+_PART = 4096
 
 
 @dataclass(frozen=True)
@@ -105,46 +104,50 @@ def _find_passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     tokens = each_row(tokenize, "binary", whole_text().cast("binary"))
     with workspace(docs.sparkSession, "passages") as store:
         texts = store(docs.select(*named(**identity(), tokens=tokens)).dropDuplicates([*IDENTITY]))
-        candidates = _candidates(texts, search, store)
+        recurring, candidates = _candidates(texts, search, store)
         pairs = _aligned_tokens(candidates, texts, search.width)
-        verdicts = store(pairs.mapInArrow(partial(_verify, search), from_arrow_schema(_VERDICTS)))
+        matches = store(pairs.mapInArrow(partial(_verify, search), from_arrow_schema(_MATCHES)))
+        unsettled = _unsettled(recurring, store(_passages(matches)), search, store)
+        further = _further_matches(unsettled, texts, search, store)
+        return materialize(_passages(matches.unionByName(further)), "repeated-passages")
+
 
-        matches = verdicts.select(*IDENTITY, "source_id", F.inline("matches"))
-        found = matches.unionByName(_copies_among_failures(verdicts, search, store))
-        match = F.struct("start", (-F.col("end")).alias("longest"), "source_id", "similarity")
-        listed = found.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
-        runs = "array<struct<start: long, end: long, source_id: long, similarity: double>>"
-        passages = listed.select(*IDENTITY, each_row(_merge, runs, "matches").alias("passages"))
-        return materialize(passages, "repeated-passages")
+def _passages(matches: DataFrame) -> DataFrame:
+    match = F.struct("start", (-F.col("end")).alias("longest"), "source_id", "similarity")
+    listed = matches.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    runs = "array<struct<start: long, end: long, source_id: long, similarity: double>>"
+    return listed.select(*IDENTITY, each_row(_merge, runs, "matches").alias("passages"))
 
 
-def _candidates(texts: DataFrame, search: PassageSearch, keep: Store) -> DataFrame:
-    """Intervals of starts, each with the source to compare it with at a ``shift``.
+def _candidates(
+    texts: DataFrame, search: PassageSearch, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The intervals whose signature recurs, and their alignments with its earliest holder.
 
-    An interval is ``contested`` if a third place has one of its signatures too.
+    An alignment is an interval of starts, with the source to compare it with at a ``shift``.
     """
     intervals = texts.mapInArrow(partial(_intervals, search), _INTERVALS)
     with workspace(texts.sparkSession, "signatures") as store:
         # Most signatures are unique. Counting them alone first spares storing all intervals.
         counts = store(intervals.groupBy("signature").count().filter("count > 1"))
-        recurring = store(join_counts(intervals, counts, "signature").drop("count"))
-        alignments = _after_earliest(recurring, store).groupBy(
+        recurring = keep(join_counts(intervals, counts, "signature").drop("count"))
+        later = _with_earliest(recurring, "signature", store).filter("is_later")
+        alignments = later.groupBy(
             *IDENTITY,
             *named(source_id=F.col("source.id"), source_variant=F.col("source.variant")),
             (F.col("source.centre") - F.col("centre")).alias("shift"),
             F.floor(F.col("centre") / _STRETCH).alias("stretch"),
         )
-        joined = named(first=F.min("first"), last=F.max("last"), contested=F.max("count") > 2)
-        return keep(alignments.agg(*joined))
+        return recurring, keep(alignments.agg(*named(first=F.min("first"), last=F.max("last"))))
 
 
-def _after_earliest(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows whose ``signature`` an earlier document has, with its first place as ``source``."""
-    earliest = rows.groupBy("signature").agg(
+def _with_earliest(rows: DataFrame, key: str, store: Store) -> DataFrame:
+    """Add the first place of each row's ``key`` as ``source``, and if its document ``is_later``."""
+    earliest = rows.groupBy(key).agg(
         F.count("*").alias("count"), F.min(F.struct(*IDENTITY, "centre")).alias("source")
     )
-    joined = join_counts(rows, store(earliest.filter("count > 1")), "signature")
-    return joined.filter(F.struct("source.id", "source.variant") < F.struct(*IDENTITY))
+    is_later = F.struct("source.id", "source.variant") < F.struct(*IDENTITY)
+    return join_counts(rows, store(earliest), key).withColumn("is_later", is_later)
 
 
 def _intervals(search: PassageSearch, batches: Batches) -> Batches:
@@ -166,27 +169,26 @@ def _aligned_tokens(candidates: DataFrame, texts: DataFrame, width: int) -> Data
 
     With the texts on the left of a join, Spark loads each once and not once per candidate.
     """
-
-    def between(start: Column, end: Column) -> Column:
-        return F.substring("tokens", start * _TOKEN.itemsize + 1, (end - start) * _TOKEN.itemsize)
-
     first, end, shift = F.col("first"), F.col("last") + width, F.col("shift")
-    theirs = between(F.greatest(first + shift, F.lit(0)), end + shift)
+    theirs = _between(F.greatest(first + shift, F.lit(0)), end + shift)
     with_source = texts.toDF(*_SOURCE, "tokens").join(candidates, list(_SOURCE))
     facing = with_source.withColumn("theirs", theirs).drop("tokens")
     return texts.join(facing, list(IDENTITY)).select(
         *IDENTITY,
         "source_id",
-        "contested",
         "first",
         F.greatest(-shift - first, F.lit(0)).alias("unopposed"),
-        between(first, end).alias("ours"),
+        _between(first, end).alias("ours"),
         "theirs",
     )
 
 
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("tokens", start * _TOKEN.itemsize + 1, (end - start) * _TOKEN.itemsize)
+
+
 def _verify(search: PassageSearch, batches: Batches) -> Batches:
-    """Per candidate its runs of matching passages, and if it is contested those that fail."""
+    """The runs of matching passages of each candidate."""
     width, size = search.width, _TOKEN.itemsize
     for rows in portions(batches):
         padded = [(bytes(gap * size) + theirs).ljust(len(ours)) for *_, gap, ours, theirs in rows]
@@ -194,52 +196,129 @@ def _verify(search: PassageSearch, batches: Batches) -> Batches:
         all_theirs = np.frombuffer(b"".join(padded), _TOKEN)
         similarities = sliding_jaccard(all_ours, all_theirs, width)
 
-        verdicts, offset = [], 0
-        for *names, contested, first, gap, own, opposite in rows:
+        matches, offset = [], 0
+        for *names, first, gap, own, opposite in rows:
             span = slice(offset, offset := offset + len(own) // size)
             ours, theirs, similarity = all_ours[span], all_theirs[span], similarities[span]
             matching = similarity[: len(ours) - width + 1] >= search.threshold
             matching[:gap] = matching[gap + len(opposite) // size - width + 1 :] = False
-            matches = [
-                (first + start, first + end + search.shingle_words - 1, mean)
-                for start, end, mean in _runs(matching, similarity, ours, theirs, width)
+            matches += [
+                (*names, first + start, first + end, mean)
+                for start, end, mean in _runs(
+                    matching, similarity, range(len(ours)), ours, theirs, search
+                )
             ]
-            failed = np.flatnonzero(~matching & contested)
-            verdicts.append((*names, matches, first + failed, _contents(ours, failed, width)))
-        yield arrow_rows(verdicts, _VERDICTS)
+        yield arrow_rows(matches, _MATCHES)
 
 
 def _runs(
-    matching: np.ndarray, similarity: np.ndarray, ours: np.ndarray, theirs: np.ndarray, width: int
+    matching: np.ndarray,
+    similarity: np.ndarray,
+    partners: Sequence[int],
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    search: PassageSearch,
 ) -> Iterator[tuple[int, int, float]]:
-    """The tokens under each run of matching passages, less unshared ones at its two ends."""
+    """The words under each run of matching passages, less unshared shingles at its two ends.
 
-    def unshared(passage: slice, step: int) -> int:
-        opposite = set(theirs[passage].tolist())
-        return [token in opposite for token in ours[passage].tolist()[::step]].index(True)
+    ``partners`` has for each of our passages the start of the one that it was compared with.
+    """
+
+    def unshared(at: int, step: int) -> int:
+        opposite = set(theirs[partners[at] :][: search.width].tolist())
+        own = ours[at : at + search.width].tolist()
+        return [token in opposite for token in own[::step]].index(True)
 
     edges = np.flatnonzero(np.diff(matching, prepend=False, append=False)).tolist()
     for start, stop in zip(edges[::2], edges[1::2]):
-        end = stop + width - 1
-        head, tail = unshared(slice(start, start + width), 1), unshared(slice(stop - 1, end), -1)
-        yield start + head, end - tail, similarity[start:stop].mean()
-
-
-def _contents(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A hash of all tokens of the passage at each start."""
-    if not len(starts):
-        return starts
-    passages = sliding_window_view(tokens, width)[starts]
-    return (passages @ powers(_CONTENT_BASE, width)).view(np.int64)
-
-
-def _copies_among_failures(verdicts: DataFrame, search: PassageSearch, store: Store) -> DataFrame:
-    """Matches between equal passages. Those that start near enough to overlap become one."""
-    listed = F.inline(F.arrays_zip("failed_starts", "failed_contents"))
-    failed = verdicts.select(*IDENTITY, listed.alias("centre", "signature"))
-    run = named(start=F.min("centre"), end=F.max("centre") + search.words, similarity=F.lit(1.0))
-    nearby = named(source_id=F.col("source.id"), stretch=F.floor(F.col("centre") / search.words))
-    return _after_earliest(failed, store).groupBy(*IDENTITY, *nearby).agg(*run).drop("stretch")
+        head, tail = unshared(start, 1), unshared(stop - 1, -1)
+        yield start + head, stop - 1 + search.words - tail, similarity[start:stop].mean()
+
+
+def _unsettled(
+    intervals: DataFrame, found: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """All intervals of the signatures by which a later holder could lose more than was ``found``.
+
+    Each has the ``cuts`` that overlap it, and ``is_open`` unless they take all of its words.
+    """
+    first, end = F.col("first"), F.col("last") + search.words
+    near = F.filter(F.coalesce("passages", F.array()), lambda p: (p.start < end) & (first < p.end))
+    cuts = F.transform(near, lambda p: F.array(p.start - first, p.end - first))
+    is_open = ~F.exists("cuts", lambda cut: (cut[0] <= 0) & (end - first <= cut[1]))
+    joined = found.join(intervals, list(IDENTITY), "right").withColumn("cuts", cuts)
+    marked = joined.drop("passages").withColumn("is_open", is_open)
+    document = F.struct(*IDENTITY)
+    has_later = F.min(document) < F.max(F.when(F.col("is_open"), document))
+    signatures = marked.groupBy("signature").agg(*named(count=F.count("*"), wanted=has_later))
+    counts = store(signatures.filter("wanted").drop("wanted"))
+    return store(join_counts(marked, counts, "signature").drop("count"))
+
+
+def _further_matches(
+    intervals: DataFrame, texts: DataFrame, search: PassageSearch, store: Store
+) -> DataFrame:
+    """The matches of open intervals among all places of their signature in earlier documents."""
+    first, last = F.col("first"), F.col("last")
+
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        excerpt = _between(first, last + search.width)
+        return texts.join(rows, list(IDENTITY)).withColumn("tokens", excerpt)
+
+    # Excerpts overlap, so cutting them twice takes less disk than storing them.
+    content = F.xxhash64("signature", "tokens")
+    hashed = store(with_tokens(intervals).withColumn("content", content).drop("tokens"))
+    grouped = store(_with_earliest(hashed, "content", store).drop("content", "count", "centre"))
+    whole = named(start=first, end=last + search.words, similarity=F.lit(1.0))
+    copies = grouped.filter("is_later AND is_open").select(
+        *IDENTITY, F.col("source.id").alias("source_id"), *whole
+    )
+    distinct = grouped.filter("NOT is_later").drop("source")
+    crowds = store(distinct.groupBy("signature").count().filter(F.col("count") > _PART))
+    tiles = _tiles(with_tokens(distinct), crowds)
+    near_copies = tiles.mapInArrow(partial(_search_tiles, search), from_arrow_schema(_MATCHES))
+    return copies.unionByName(store(near_copies))
+
+
+def _tiles(excerpts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Sort excerpts into tiles of bounded size, so that any two of one signature meet in a tile.
+
+    ``crowds`` has the ``count`` of each signature that needs more than one part.
+    """
+    parts = F.ceil(F.coalesce("count", F.lit(1)) / _PART)
+    own = F.pmod(F.xxhash64(*IDENTITY, "first"), parts)
+    tile = F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other"))
+    return (
+        excerpts.join(F.broadcast(crowds), "signature", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(tile.alias("tile"), *IDENTITY, "first", "cuts", "tokens")
+        .repartition("tile")
+        .sortWithinPartitions("tile", *IDENTITY, "first")
+    )
+
+
+def _search_tiles(search: PassageSearch, batches: Batches) -> Batches:
+    for rows in whole_groups(batches, "tile"):
+        tiles, ids, variants, firsts = (column.to_numpy() for column in rows.columns[:4])
+        excerpts = rows["tokens"].to_pylist()
+        tokens = np.frombuffer(b"".join(excerpts), _TOKEN)
+        bounds = np.cumsum([0, *map(len, excerpts)]) // _TOKEN.itemsize
+        removed = np.zeros(len(tokens), bool)
+        for left, right, cuts in zip(bounds, bounds[1:], rows["cuts"].to_pylist()):
+            for start, end in cuts:
+                removed[left:right][max(start, 0) : max(end - search.shingle_words + 1, 0)] = True
+
+        groups, documents = np.cumsum(run_starts(tiles)) - 1, np.cumsum(run_starts(ids, variants))
+        index = HolderIndex(tokens, bounds, groups, documents, search.width, search.threshold)
+        matches = []
+        for at, holder, matching, similarities in index.matches(removed):
+            best, partners = similarities.max(axis=1), similarities.argmax(axis=1)
+            runs = _runs(matching, best, partners, index.excerpt(at), index.excerpt(holder), search)
+            matches += [
+                (ids[at], variants[at], ids[holder], firsts[at] + start, firsts[at] + end, mean)
+                for start, end, mean in runs
+            ]
+        yield arrow_rows(matches, _MATCHES)
 
 
 def _merge(matches: list[dict]) -> list[dict]:

@@ -3,9 +3,11 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthlake.llm.arrays import shingle_hashes
 from monthlake.llm.compact_windows import compact_windows, signature_intervals, sliding_jaccard
 from monthlake.llm.passages import PassageSearch, remove_repeated_passages
 from tests.llm.corpus import (
@@ -102,6 +104,25 @@ def test_copies_are_found_behind_an_earlier_holder_that_is_no_match(spark):
     ]
 
 
+@pytest.mark.parametrize("part", [4096, 16])
+def test_near_copies_are_found_behind_frequent_boilerplate(spark, monkeypatch, part):
+    monkeypatch.setattr("monthlake.llm.passages._PART", part, raising=False)
+    texts = [f"{prose(1000, 35)} {prose(seed, 15)}" for seed in range(150)]
+    changed = [" ".join([*text.split()[:42], "changed", *text.split()[43:]]) for text in texts]
+
+    found = remove_repeated_passages(documents(spark, enumerate(texts + changed))).collect()
+
+    def signatures(text):
+        tokens, bounds = shingle_hashes(text.encode(), 5).astype(np.uint32), np.array([0, 46])
+        return {signature_intervals(tokens, bounds, 46, [n, n + 1])[0][0] for n in (0, 2, 4)}
+
+    expected = [n for n in range(150) if signatures(texts[n]) & signatures(changed[n])]
+    assert len(expected) >= 0.9 * 150
+    assert {row.doc_id: row.passages for row in found if row.passages} == {
+        150 + n: [(0, 50, n, 41 / 51)] for n in expected
+    }
+
+
 def test_exactly_the_passage_is_cut_and_odd_rows_stay(spark):
     passage, head, tail = prose(1, 55), prose(2, 70), prose(3, 70)
     rows = [
