@@ -123,6 +123,18 @@ def test_near_copies_are_found_behind_frequent_boilerplate(spark, monkeypatch, p
     }
 
 
+def test_copies_are_found_behind_a_decoy_in_their_own_source(spark):
+    paragraphs = [prose(seed, 42) for seed in range(30)]
+    passages = [f"{prose(100 + n, 4)} {p} {prose(200 + n, 4)}" for n, p in enumerate(paragraphs)]
+    sources = [f"{p} {prose(300 + n, 80)} {passages[n]}" for n, p in enumerate(paragraphs)]
+
+    found = remove_repeated_passages(documents(spark, enumerate(sources + passages))).collect()
+
+    assert {row.doc_id: row.passages for row in found if row.passages} == {
+        30 + n: [(0, 50, n, 1.0)] for n in range(30)
+    }
+
+
 def test_exactly_the_passage_is_cut_and_odd_rows_stay(spark):
     passage, head, tail = prose(1, 55), prose(2, 70), prose(3, 70)
     rows = [
