@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from monthlake.llm.documents import bind, constant_lists, unwrap, whole_text, wrap
 from monthlake.operators.joins import lookup
-from monthlake.storage.scratch import materialize
+from monthlake.storage.scratch import materialize, workspace
 
 # Terms in at most one document of 7 and at least one of 1,100.
 IDF_BAND = (2.0, 7.0)
@@ -30,16 +30,20 @@ _LOTS = 1 << 20
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Every ``term`` whose ``idf``, the natural log of rows over rows with it, is in the band.
+    """Every ``term`` whose ``idf``, the natural log of texts over texts with it, is in the band.
 
-    A term is a lower-case run of letters and digits, kept as a 64-bit hash. All rows count, also
-    repeated ones and those without text. However large the corpus is, the lexicon has at most
-    ``exp(idf_band[1])`` times as many terms as the average document.
+    A term is a lower-case run of letters and digits, kept as a 64-bit hash. Equal texts count once,
+    so copies cannot make their words common; null is the empty text. However large the corpus is,
+    the lexicon has at most ``exp(idf_band[1])`` times as many terms as the average text.
     """
-    counted = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    weighed = counted.select("term", idf.alias("idf"))
-    return materialize(weighed.filter(F.col("idf").between(*idf_band)), "lexicon")
+    texts = docs.select(whole_text().alias("text")).distinct()
+    # Every text also has the null term, which thus counts the texts in the same pass.
+    term = F.explode(F.array_append(_terms(), F.lit(None).cast("long")))
+    with workspace(docs.sparkSession, "terms") as store:
+        counted = store(texts.select(term.alias("term")).groupBy("term").count())
+        (total,) = counted.agg(F.max("count")).first()
+        weighed = counted.dropna().select("term", F.log(F.lit(total) / F.col("count")).alias("idf"))
+        return materialize(weighed.filter(F.col("idf").between(*idf_band)), "lexicon")
 
 
 def fingerprint_documents(
@@ -47,20 +51,27 @@ def fingerprint_documents(
     lexicon: DataFrame,
     subset_shares: Sequence[float] = SUBSET_SHARES,
     min_terms: int = 5,
+    min_share: float = 0.1,
 ) -> DataFrame:
     """Add the number of lexicon terms ``n_terms`` and the ``fingerprint`` of each row's text.
 
     A fingerprint is the signatures in hex with dashes between; that of a subset without any of the
-    text's terms is blank. Equal texts have equal fingerprints. Fewer than ``min_terms`` terms say
-    too little, so such a text, like an empty or null one, has a hash of itself as its only
-    signature.
+    text's terms is blank. Equal texts have equal fingerprints.
+
+    Lexicon terms say too little if they are fewer than ``min_terms``, or than ``min_share`` of the
+    text's terms, as when a crowd of near copies has made its words common. Such a text is signed in
+    the same way from the widest lexicon, that of all terms. Only a text without any term, like an
+    empty or null one, has a hash of itself as its only signature.
     """
     lots = F.lit([math.ceil(share * _LOTS) for share in (1, *subset_shares)])
-    fingerprint = F.when(F.size("terms") < min_terms, F.hex("variant")).otherwise(
+    fingerprint = F.when(F.size("terms") == 0, F.hex("variant")).otherwise(
         F.concat_ws(_SEPARATOR, F.transform(lots, _signature))
     )
     rows = _keep_lexicon_terms(wrap(docs, variant=F.xxhash64(whole_text()), all=_terms()), lexicon)
-    return unwrap(rows, n_terms=F.size("terms"), fingerprint=F.lower(fingerprint))
+    too_few = F.size("terms") < F.greatest(F.lit(min_terms), min_share * F.size("all"))
+    widened = F.when(too_few, F.sort_array("all")).otherwise(F.col("terms"))
+    signed = rows.withColumns({"n_terms": F.size("terms"), "terms": widened})
+    return unwrap(signed, "n_terms", fingerprint=F.lower(fingerprint))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

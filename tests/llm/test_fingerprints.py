@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
-from tests.llm.corpus import assert_extra_columns_survive, documents, odd_rows
+from tests.llm.corpus import assert_extra_columns_survive, documents, edited, odd_rows, prose
 
 BAND = (1.0, 3.0)
 VOCABULARY = [f"term{number}" for number in range(600)]
@@ -28,8 +28,9 @@ def terms(text):
 
 
 def expected_lexicon():
-    counts = Counter(term for _, text in ROWS for term in terms(text))
-    weights = {term: math.log(len(ROWS) / count) for term, count in counts.items()}
+    texts = {text or "" for _, text in ROWS}
+    counts = Counter(term for text in texts for term in terms(text))
+    weights = {term: math.log(len(texts) / count) for term, count in counts.items()}
     return {term: idf for term, idf in weights.items() if BAND[0] <= idf <= BAND[1]}
 
 
@@ -59,7 +60,7 @@ def test_fingerprints_are_equal_exactly_if_the_lexicon_terms_are(prints):
     def essence(row):
         kept = terms(row.text) & band
         assert row.n_terms == len(kept)
-        return kept if len(kept) >= 5 else row.text or ""
+        return kept if len(kept) >= 5 else terms(row.text) or row.text or ""
 
     assert_extra_columns_survive(prints)
     assert len(prints) == len(ROWS)
@@ -81,6 +82,28 @@ def test_subsets_survive_an_edit_that_changes_the_first_signature(spark, prints)
     assert scores[2] < 0.15 and 0.5 < scores[1] < 1
 
 
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    copies = [(200 + number, TEXTS[0]) for number in range(60)]
+    skewed = build_lexicon(documents(spark, ROWS + copies), BAND)
+    assert sorted(skewed.collect()) == sorted(lexicon.collect())
+
+
+def test_near_copies_stay_alike_when_their_crowd_makes_their_words_common(spark):
+    text = prose(1, 200)
+    crowd = [edited(text, seed, 2) for seed in range(60)]
+    with_band_terms = " ".join([text, *sorted(expected_lexicon())[:8]])
+    variants = [text, text.upper().replace(" ", " \n"), with_band_terms, prose(2, 200), *crowd]
+    docs = documents(spark, enumerate(variants + TEXTS))
+    prints = fingerprint_documents(docs, build_lexicon(docs, BAND))
+
+    original = prints.filter("doc_id = 0").first()
+    scored = prints.select("doc_id", likeness("fingerprint", F.lit(original.fingerprint)))
+    scores = dict(scored.collect())
+
+    assert (original.n_terms, scores[1], scores[3]) == (0, 1, 0)
+    assert min(scores[number] for number in [2, *range(4, len(variants))]) > 0.5
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fingerprint_documents(docs, build_lexicon(docs)).isEmpty()
