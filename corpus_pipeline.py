@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from monthlake.llm.documents import unwrap, word_count, wrap
 from monthlake.llm.jaccard import drop_near_duplicates
 from monthlake.llm.mixing import deal_schedules, plan_mix, training_order
+from monthlake.llm.packing import Limits, pack_examples
 from monthlake.llm.quality import drop_low_quality
-from monthlake.llm.queries import packing_layout
+from monthlake.llm.queries import END_OF_DOCUMENT, VOCABULARY
 from monthlake.llm.repeats import remove_repeats
+from monthlake.llm.tokens import document_pieces, tokenizer_file
 from monthlake.sources import open_source
 from monthlake.storage.scratch import materialize, workspace
 
@@ -55,12 +57,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Lay every row out in sequences of 4,096 tokens, which follow the order of the stored rows.
 
+    Each piece has its token ``ids`` beside its place, which is what ``assemble_sequences`` takes.
     A document that the mix took twice is packed twice, and a null text is an end token alone.
     """
     stored_at = F.struct(
         F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
     )
-    return packing_layout(docs.select("doc_id", "text", stored_at.alias("place")), ["place"])
+    placed = docs.select("doc_id", "text", stored_at.alias("place"))
+    pieces = document_pieces(placed, tokenizer_file(VOCABULARY), END_OF_DOCUMENT, Limits().tokens)
+    measured = pieces.withColumns({"ids_crc32": F.crc32("ids"), "loss_tokens": F.col("length") - 1})
+    packed = pack_examples(measured, F.col("length"), F.col("loss_tokens"), ["place", "start"])
+    return packed.select(
+        *"doc_id start length ids_crc32 doc_tokens sequence_id offset loss_tokens ids".split()
+    )
 
 
 STAGES = [

@@ -2,10 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from monthlake.llm.packing import assemble_sequences
+from monthlake.llm.queries import END_OF_DOCUMENT, VOCABULARY
+from monthlake.llm.tokens import tokenizer_file
 from tests.llm.corpus import (
     assert_extra_columns_survive,
     documents,
@@ -62,6 +67,18 @@ def test_each_stages_decisions_take_effect(spark, folder, tmp_path):
     assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(packed)
 
 
+def test_the_result_holds_the_tokens_of_the_cut_texts(spark, folder):
+    packed = corpus_pipeline.run(spark, folder)
+    assembled = assemble_sequences(packed, pad_id=0).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    ids = tokenizer.encode(f"\n{prose(QUOTING, 100)}", add_special_tokens=False).ids
+    assert (pieces := packed.filter(F.col("doc_id") == QUOTING).collect())
+    for row in pieces:
+        assert sequences[row.sequence_id][row.offset :][: row.length] == [*ids, END_OF_DOCUMENT]
+
+
 @pytest.mark.parametrize(
     ("name", "left"), [("repeated_substrings", 9), ("source_mix", 0), ("packing", 9)]
 )
