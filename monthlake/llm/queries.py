@@ -100,15 +100,18 @@ def balanced_shards(spark: SparkSession, location: str, shards: int = 8) -> Data
 
     Equal texts are thus neighbours, and are parted only where the balance demands it.
     """
-    sized = _documents(spark, location).select(
+    docs = _documents(spark, location).select("doc_id", "text")
+    size = F.octet_length(whole_text()).cast("long") + 1
+    sharded = shard_by_bytes(docs, [F.xxhash64(whole_text()), F.col("doc_id")], size, shards)
+    return sharded.select(
         "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
+        size.alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = shard_by_bytes(sized, [F.col("text_hash"), F.col("doc_id")], F.col("size"), shards)
-    return sharded.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def _documents(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthlake.llm import queries
@@ -91,3 +92,14 @@ def test_shards_have_equal_bytes(spark, generated, docs):
         assert (row.size, row.text_crc32) == (len(text) + 1, zlib.crc32(text))
         sizes[row.shard] += row.size
     assert all(abs(sizes[n] - sizes.total() / 8) <= max(r.size for r in found) for n in range(8))
+
+
+def test_checksums_are_those_of_the_sharded_texts(spark, generated, monkeypatch):
+    shard = queries.shard_by_bytes
+
+    def shard_and_shorten(*args):
+        return shard(*args).withColumn("text", F.substring("text", 1, 0))
+
+    monkeypatch.setattr(queries, "shard_by_bytes", shard_and_shorten)
+    found = queries.balanced_shards(spark, generated).collect()
+    assert {(row.size, row.text_crc32) for row in found} == {(1, zlib.crc32(b""))}
