@@ -9,7 +9,7 @@ from monthlake.llm.documents import whole_text, word_count
 from monthlake.llm.jaccard import Similarity, group_near_duplicates
 from monthlake.llm.language import identify_language, train_language_model
 from monthlake.llm.licenses import default_catalogue, scan_licenses
-from monthlake.llm.mixing import deal_schedules, plan_mix
+from monthlake.llm.mixing import deal_schedules, plan_mix, training_order
 from monthlake.llm.packing import Limits, pack_examples
 from monthlake.llm.passages import remove_repeated_passages
 from monthlake.llm.quality import judge_quality
@@ -17,6 +17,7 @@ from monthlake.llm.repeats import remove_repeats
 from monthlake.llm.sharding import shard_by_bytes
 from monthlake.llm.tokens import document_pieces, tokenizer_file
 from monthlake.sources import open_source
+from monthlake.storage.scratch import materialize
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -69,10 +70,21 @@ def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
-    """How many words of each document a curriculum of one and a half epochs takes, and when."""
+    """How many words of each document a curriculum of one and a half epochs takes, and when.
+
+    Both are read from the uses in training order. A document without any has 0 words taken.
+    """
     docs = _documents(spark, location)
     sized = docs.select("doc_id", "source", word_count().alias("size"))
-    return plan_mix(sized, F.col("size"), deal_schedules(docs)).drop("source")
+    plan = plan_mix(sized, F.col("size"), deal_schedules(docs)).drop("source", "taken")
+    planned = materialize(plan.withColumn("number", F.monotonically_increasing_id()), "mix-plan")
+    # Unless it is stored, Spark leaves out a sort that only feeds an aggregate.
+    uses = materialize(training_order(planned), "mix-order")
+    used = uses.groupBy("number").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
+    )
+    filled = {"taken": F.zeroifnull("taken"), "positions": F.coalesce("positions", F.array())}
+    return planned.drop("positions").join(used, "number", "left").withColumns(filled).drop("number")
 
 
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from monthlake.llm import queries
+from monthlake.llm.mixing import training_order
 from monthlake.llm.tokens import tokenizer_file
 from monthlake.sql_files import load_sql
 from tests.comparison import assert_matches_sql, data_folder
@@ -70,6 +71,18 @@ def test_sources_come_near_their_targets(spark, generated, docs):
         assert all(row.taken <= 2 * row.size for row in own)
 
 
+def test_words_taken_are_those_of_the_training_order(spark, generated, docs, monkeypatch):
+    def first_half(planned):
+        return training_order(planned).filter("position < 0.5")
+
+    monkeypatch.setattr(queries, "training_order", first_half, raising=False)
+    found = queries.source_mix(spark, generated).collect()
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    assert 0.4 < max(position for row in found for position in row.positions) < 0.5
+    assert all(row.taken == row.size * len(row.positions) for row in found)
+    assert any(row.taken == 0 for row in found)
+
+
 @needs_vocabularies
 def test_pieces_have_the_checksums_of_their_ids_and_leave_little_padding(spark, generated, docs):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
