@@ -59,7 +59,7 @@ def plan_mix(
         size=F.greatest(size.cast("long"), F.lit(0)),
         lot=F.xxhash64(F.lit(seed), "doc_id"),
     )
-    stored = materialize(rows, "mix-input")
+    stored = materialize(rows, "mix-input", bulky=True)
     sources = _targets(stored, schedules, volume, max_epochs)
     counted = accumulate(
         stored.drop("row"), ["origin"], ["lot", "size", "number"], through=running_total("size")

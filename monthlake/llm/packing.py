@@ -55,7 +55,7 @@ def pack_examples(
         tokens=F.greatest(tokens.cast("long"), F.lit(0)),
         loss_tokens=F.greatest(loss_tokens.cast("long"), F.lit(0)),
     )
-    stored = materialize(rows, "examples")
+    stored = materialize(rows, "examples", bulky=True)
     queued = accumulate(
         stored.drop("row").withColumn("queue", F.lit(0)),
         ["queue"],

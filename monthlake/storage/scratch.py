@@ -43,13 +43,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once and continue from a stored copy that lasts as long as the application.
 
     Besides cutting the lineage this gives the planner the true size, which a checkpoint does not.
+    ``bulky`` rows, such as whole texts or their token ids, are stored with Zstandard. That costs
+    some CPU time, and takes about a third less disk than Spark's default codec.
     """
     spark = rows.sparkSession
-    return _stored(rows, Folder(spark, shared_folder(spark)).temporary(purpose))
+    folder = Folder(spark, shared_folder(spark)).temporary(purpose)
+    return _stored(rows, folder, "zstd" if bulky else None)
 
 
 def materialize_if_readable(rows: Callable[[], DataFrame], purpose: str) -> DataFrame | None:
@@ -76,6 +79,6 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _stored(rows, folder / uuid.uuid4().hex)
 
 
-def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
-    add_files(rows, folder.path)
+def _stored(rows: DataFrame, folder: Folder, codec: str | None = None) -> DataFrame:
+    add_files(rows, folder.path, codec=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -24,9 +24,11 @@ _REPLACING = {
 }
 
 
-def add_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` beside whatever the folder holds."""
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+def add_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> None:
+    """Write ``rows`` beside whatever the folder holds, by default with the session's ``codec``."""
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=codec)
 
 
 def replace_partitions(

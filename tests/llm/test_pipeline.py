@@ -1,6 +1,8 @@
 """Every stage of the pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -44,6 +46,10 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+def bytes_behind(rows):
+    return sum(Path(unquote(urlparse(file).path)).stat().st_size for file in rows.inputFiles())
+
+
 def test_each_stages_decisions_take_effect(spark, folder, tmp_path):
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), []
     given = docs.dtypes
@@ -88,6 +94,18 @@ def test_later_stage_takes_rows_that_earlier_ones_would_have_dropped(spark, fold
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, folder).count() == left
 
 
+@pytest.mark.parametrize(("name", "held"), [("source_mix", "input"), ("packing", "result")])
+def test_scratch_tables_are_well_below_a_plain_copy_of_what_they_hold(spark, tmp_path, name, held):
+    rows = [(seed, prose(seed, 1500), "web") for seed in range(100)]
+    table(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/input")
+    docs = spark.read.parquet(f"{tmp_path}/input")
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    result.write.parquet(f"{tmp_path}/result")
+
+    assert 0 < bytes_behind(result) < 0.8 * bytes_behind(spark.read.parquet(f"{tmp_path}/{held}"))
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
