@@ -36,11 +36,14 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     so copies cannot make their words common; null is the empty text. However large the corpus is,
     the lexicon has at most ``exp(idf_band[1])`` times as many terms as the average text.
     """
-    texts = docs.select(whole_text().alias("text")).distinct()
-    # Every text also has the null term, which thus counts the texts in the same pass.
-    term = F.explode(F.array_append(_terms(), F.lit(None).cast("long")))
+    # A text is shuffled as its hash and its distinct words, which are smaller than their hashes.
+    # Every text also has the empty word, whose null term thus counts the texts in the same pass.
+    listed = F.concat_ws(" ", F.lit(""), F.array_distinct(_words()))
+    texts = docs.select(F.xxhash64(whole_text()).alias("variant"), listed.alias("words")).distinct()
+    words = texts.select(F.explode(F.split("words", " ")).alias("word"))
+    term = F.when(F.col("word") != "", F.xxhash64("word"))
     with workspace(docs.sparkSession, "terms") as store:
-        counted = store(texts.select(term.alias("term")).groupBy("term").count())
+        counted = store(words.select(term.alias("term")).groupBy("term").count())
         (total,) = counted.agg(F.max("count")).first()
         weighed = counted.dropna().select("term", F.log(F.lit(total) / F.col("count")).alias("idf"))
         return materialize(weighed.filter(F.col("idf").between(*idf_band)), "lexicon")
@@ -87,9 +90,12 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     )
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _terms() -> Column:
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
 
 
 def _keep_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:

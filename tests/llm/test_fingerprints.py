@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthlake.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
+from monthlake.storage import scratch
 from tests.llm.corpus import assert_extra_columns_survive, documents, edited, odd_rows, prose
 
 BAND = (1.0, 3.0)
@@ -88,6 +89,30 @@ def test_copies_do_not_change_the_lexicon(spark, lexicon):
     assert sorted(skewed.collect()) == sorted(lexicon.collect())
 
 
+def test_texts_with_the_same_words_or_none_count_once_each(spark):
+    texts = ["añb x", "añb x", "Añb, x x", "x añb", "y", "?!", "--", "", None]
+    docs = documents(spark, [*((1, text) for text in texts), (None, "y")])
+    hashed = spark.range(1).select(*[F.xxhash64(F.lit(word)) for word in ("añb", "x", "y")]).first()
+
+    found = dict(build_lexicon(docs, (0.0, 9.0)).collect())
+
+    assert found == pytest.approx(dict(zip(hashed, map(math.log, (7 / 3, 7 / 3, 7)))))
+
+
+def test_lexicon_shuffles_no_texts(docs, monkeypatch, capsys):
+    add_files = scratch.add_files
+
+    def explaining(rows, *arguments, **keywords):
+        rows.explain("formatted")
+        add_files(rows, *arguments, **keywords)
+
+    monkeypatch.setattr(scratch, "add_files", explaining)
+    build_lexicon(docs)
+
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_near_copies_stay_alike_when_their_crowd_makes_their_words_common(spark):
     text = prose(1, 200)
     crowd = [edited(text, seed, 2) for seed in range(60)]
