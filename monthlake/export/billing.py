billing_export_restart: write months that fill their tasks unshuffled

Symptom: billing_export_restart wrote and read 366 MB of shuffle for 0.04 GB of billing rows.
Evidence: Each of its three writes rebalanced whole rows by month (160, 103 and 103 MB), also where the reading tasks already held a file's worth of a month.
Fix: A count over the dates finds such months, which are written from the tasks that read them, without a sort; small and thinly spread months are gathered as before.
Effect: at 1 GB of input CPU 727 -> 661 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2294 -> 2328 s, shuffle 21.78 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 9.13 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 386 -> 67 MB; with hot keys, at 1 GB of input CPU 688 -> 799 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -20,9 +20,10 @@ from monthlake.export.selection import list_corrected_months, rows_of_months
 from monthlake.periods import parse_period, period_name
 from monthlake.session import small_table
 from monthlake.sources import LiveRows, Source, current
-from monthlake.storage.billing_lake import BillingLake, arranged_by_month
+from monthlake.storage.billing_lake import BillingLake, arranged_by_month, concentrated_months
 from monthlake.storage.layout import BILLING_TABLE
 from monthlake.storage.manifest import Manifest, MonthContents
+from monthlake.storage.writes import without_sorting
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +125,8 @@ def write_months(
 ) -> WrittenMonths:
     """Replace the data of all months that are due, including any that an earlier run left open.
 
-    Each attempt opens the source anew. Files are listed only in the months that are due.
+    Each attempt opens the source anew. Files are listed only in the months that are due, and only
+    months that are spread thinly over the source's splits are shuffled.
     """
     cutoff, stored = next_cutoff(lake, config, cutoff), lake.months()
     earlier = lake.folder.read_json(_UNFINISHED_FILE)
@@ -150,10 +152,13 @@ def write_months(
             return {month: lake.month_folder(month).data_files() for month in due}
 
         lookup = config.regions.workspaces_for(rows, lambda _: current(workspaces))
-        located = config.regions.attach(rows_of_months(rows, cutoff, older), lookup)
+        due_rows = rows_of_months(rows, cutoff, older)
+        located = config.regions.attach(due_rows, lookup)
+        concentrated, in_place = concentrated_months(due_rows)
         before = due_files()
         lake.folder.write_json(_UNFINISHED_FILE, intent)
-        lake.replace_months(arranged_by_month(located))
+        with without_sorting(rows.sparkSession, len(concentrated)):
+            lake.replace_months(arranged_by_month(located, in_place))
         replaced = [m for m, files in due_files().items() if files and files != before.get(m)]
         return WrittenMonths(cutoff, named & older, tuple(replaced))
 

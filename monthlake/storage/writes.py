@@ -4,18 +4,24 @@ Replacing uses Spark's dynamic partition overwrite, which swaps a folder only af
 succeeded. A failing source or a lost executor therefore costs no stored row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from monthlake.session import settings
 from monthlake.storage.folders import Folder
 from monthlake.storage.layout import TABLE_LEVEL, table_path
 from monthlake.storage.swaps import lost_folders, swapping
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _CONCURRENT_WRITES = 8
+_OPEN_FILES_LOCK = Lock()
 
 # Spark's own _SUCCESS files are switched off, since an export's root has a marker of that name.
 _REPLACING = {
@@ -41,6 +47,20 @@ def replace_partitions(
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
+@contextmanager
+def without_sorting(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let a writing task keep files of so many partitions open, instead of sorting its rows.
+
+    The setting belongs to the whole session, so blocks that need it take turns.
+    """
+    if not partitions:
+        yield
+        return
+    # Spark goes back to sorting as soon as a task has reached the limit.
+    with _OPEN_FILES_LOCK, settings(spark, {OPEN_FILES_SETTING: str(partitions + 1)}):
+        yield
+
+
 def replace_table(rows: DataFrame, root: str, table: str) -> int:
     """Replace the folder of one table below ``root``, and return the number of rows written.
 
