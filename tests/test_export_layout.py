@@ -1,6 +1,7 @@
 """Which billing months an export shuffles, and the files that they end up in."""
 
 from collections import namedtuple
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from monthlake.export.billing import write_months
 from monthlake.session import settings
 from monthlake.storage import billing_lake
 from tests.faults import crash_at
-from tests.rows import arrow_table, usage_row, values
+from tests.rows import arrow_table, stored_files, usage_row, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Each source file is a task of its own, and about 50 billing rows fill a task.
@@ -69,6 +70,20 @@ def test_stopped_run_and_restart_shuffle_no_concentrated_month(config, lake, sou
     assert values(lake.read_folders()) == values(usage)
 
 
+def test_daily_run_replaces_open_and_corrected_months_unshuffled(config, lake, source, writes):
+    closed = records("2025-01-31", 120) + records("2025-03-01", 60)
+    export_billing(source(closed, records("2025-05-01", 60)), config, cutoff=WHOLE_HISTORY)
+    march = lake.month_folder(date(2025, 3, 1)).path
+    march_before = stored_files(march)
+    late = [usage_row("fix", "2025-01-02", "2025-06-08"), usage_row("missed", "2025-03-02")]
+
+    result = export_billing(source(closed, records("2025-05-01", 80) + late), config)
+
+    assert ["Exchange" in write.plan for write in writes] == [False, False]
+    assert layout(result) == {"2025-01": (121, 2), "2025-05": (80, 1)}
+    assert (stored_files(march), lake.read_folders().count()) == (march_before, 261)
+
+
 def test_thinly_spread_months_are_gathered_from_one_scan(config, source, writes):
     usage = source(*[records("2025-05-31", 3) + records("2025-06-01", 2)] * 3)
 
