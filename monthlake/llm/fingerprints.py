@@ -55,11 +55,13 @@ def fingerprint_documents(
     subset_shares: Sequence[float] = SUBSET_SHARES,
     min_terms: int = 5,
     min_share: float = 0.1,
+    as_text: bool = True,
 ) -> DataFrame:
     """Add the number of lexicon terms ``n_terms`` and the ``fingerprint`` of each row's text.
 
     A fingerprint is the signatures in hex with dashes between; that of a subset without any of the
-    text's terms is blank. Equal texts have equal fingerprints.
+    text's terms is blank. Equal texts have equal fingerprints. Without ``as_text`` it is an array
+    of the signatures as numbers, which is cheaper to shuffle; ``fingerprint_text`` spells it out.
 
     Lexicon terms say too little if they are fewer than ``min_terms``, or than ``min_share`` of the
     text's terms, as when a crowd of near copies has made its words common. Such a text is signed in
@@ -67,14 +69,21 @@ def fingerprint_documents(
     empty or null one, has a hash of itself as its only signature.
     """
     lots = F.lit([math.ceil(share * _LOTS) for share in (1, *subset_shares)])
-    fingerprint = F.when(F.size("terms") == 0, F.hex("variant")).otherwise(
-        F.concat_ws(_SEPARATOR, F.transform(lots, _signature))
+    signatures = F.when(F.size("terms") == 0, F.array("variant")).otherwise(
+        F.transform(lots, _signature)
     )
+    fingerprint = fingerprint_text(signatures) if as_text else signatures
     rows = _keep_lexicon_terms(wrap(docs, variant=F.xxhash64(whole_text()), all=_terms()), lexicon)
     too_few = F.size("terms") < F.greatest(F.lit(min_terms), min_share * F.size("all"))
     widened = F.when(too_few, F.sort_array("all")).otherwise(F.col("terms"))
     signed = rows.withColumns({"n_terms": F.size("terms"), "terms": widened})
-    return unwrap(signed, "n_terms", fingerprint=F.lower(fingerprint))
+    return unwrap(signed, "n_terms", fingerprint=fingerprint)
+
+
+def fingerprint_text(signatures: Column | str) -> Column:
+    """An array of signatures in hex with dashes between, and a blank for each null."""
+    in_hex = F.transform(signatures, lambda signature: F.hex(signature))
+    return F.lower(F.array_join(in_hex, _SEPARATOR, null_replacement=""))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -122,6 +131,4 @@ def _keep_lexicon_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _signature(lots: Column, subset: Column) -> Column:
     """The hash of those sorted terms that draw one of the subset's lots, by a hash of their own."""
     members = F.filter("terms", lambda term: F.xxhash64(term, subset).bitwiseAND(_LOTS - 1) < lots)
-    return bind(
-        members, lambda terms: F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise("")
-    )
+    return bind(members, lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))

@@ -75,6 +75,17 @@ def test_lexicon_too_large_to_broadcast_gives_the_same_result(docs, lexicon, pri
     assert sorted(joined, key=str) == sorted(prints, key=str)
 
 
+def test_fingerprint_is_its_signatures_in_hex(docs, lexicon, prints):
+    def spelled(signatures):
+        return "-".join("" if each is None else f"{each % 2**64:x}" for each in signatures)
+
+    numeric = fingerprint_documents(docs, lexicon, as_text=False).collect()
+
+    found = Counter((row.doc_id, spelled(row.fingerprint)) for row in numeric)
+    assert found == Counter((row.doc_id, row.fingerprint) for row in prints)
+    assert all(len(row.fingerprint) == (49 if terms(row.text) else 1) for row in numeric)
+
+
 def test_subsets_survive_an_edit_that_changes_the_first_signature(spark, prints):
     by_id = {row.doc_id: F.lit(row.fingerprint) for row in prints}
     pairs = [(0, 100), (1, 101), (1, 2), (9000, 9001), (9000, 9004), (9000, 1)]
